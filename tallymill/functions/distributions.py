@@ -70,7 +70,7 @@ def student_two_sided(t: ColumnOrName, dof: ColumnOrName) -> Column:
 
 def chi_square_tail(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
     """The upper tail for a whole ``dof``, by its finite series (Abramowitz and Stegun, 26.4)."""
-    statistic, dof = column(statistic), column(dof)
+    statistic, dof = column(statistic), column(dof).cast("int")
     half, is_odd = statistic / 2, dof % 2 == 1
     start = F.struct(
         F.when(is_odd, normal_two_sided(F.sqrt(statistic))).otherwise(0.0).alias("tail"),

@@ -29,7 +29,7 @@ def active_users(
     events: DataFrame, grains: Sequence[str] = GRAINS, user: str = "user_id", at: str = "started_at"
 ) -> DataFrame:
     """Exact DAU, WAU or MAU as gapless series: ``grain``, ``period_start``, ``active_users``."""
-    seen = _in_periods(events.dropna(subset=user), [user], at, grains).distinct()
+    seen = _in_periods(events.where(F.isnotnull(user)), [user], at, grains).distinct()
     return (
         union_all(seen, calendar(events, grains, at))
         .groupBy("grain", "period_start")
@@ -42,7 +42,7 @@ def monthly_audience(
 ) -> DataFrame:
     """MAU, first-time users and distinct sessions of every month with activity."""
     months = (
-        events.dropna(subset=user)
+        events.where(F.isnotnull(user))
         .groupBy(user, month_of(at).alias("activity_month"))
         .agg(F.count_distinct(session).alias("sessions"))
     )
@@ -63,7 +63,7 @@ def stickiness(events: DataFrame, user: str = "user_id", at: str = "started_at")
     """Mean DAU over MAU for each month, averaged over the days that the log covers."""
     # A user's days in a month fit in one bit mask, so a single shuffle yields both DAU and MAU.
     users = (
-        events.dropna(subset=user)
+        events.where(F.isnotnull(user))
         .groupBy(month_of(at).alias("activity_month"), user)
         .agg(F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, day(`{at}`))"))).alias("active_days"))
     )
@@ -90,7 +90,7 @@ def trailing_users(
     the window length out of the cost.
     """
     longest = max(windows)
-    days = events.dropna(subset=user).select(user, period_start(at, "day").alias("day")).distinct()
+    days = events.where(F.isnotnull(user)).select(user, period_start(at, "day").alias("day")).distinct()
     gap = F.datediff(F.lead("day").over(Window.partitionBy(user).orderBy("day")), "day")
     spans = days.withColumn("span", F.least(gap, F.lit(longest))).groupBy("day", "span").count()
     age = F.explode(F.sequence(F.lit(0), F.col("span") - 1))
@@ -111,7 +111,7 @@ def daily_sketches(
 ) -> DataFrame:
     """One HyperLogLog sketch of the users per day and group, at most 16 KB each."""
     return (
-        events.dropna(subset=user)
+        events.where(F.isnotnull(user))
         .groupBy(period_start(at, "day").alias("activity_date"), *by)
         .agg(F.hll_sketch_agg(user, SKETCH_BITS).alias("users"))
     )

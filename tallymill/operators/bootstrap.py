@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.values import ColumnOrName, column, ratio
 
-BANDS_PER_DOUBLING = 8
+BANDS_PER_DOUBLING = 4
 
 
 def _interval_function(resamples: int, seed: int):
@@ -38,12 +38,12 @@ def bootstrap_difference(
     treated: ColumnOrName,
     value: ColumnOrName,
     by: Sequence[str] = (),
-    resamples: int = 20_000,
+    resamples: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """The 95% percentile interval of the treated mean minus the other, per group with both sides.
 
-    All observations are first summarised in bands of values about 9% wide, of which there can be
+    All observations are first summarised in bands of values about 19% wide, of which there can be
     only a few hundred. A resample draws how many observations come from each band, exactly as
     drawing rows with replacement would, and adds normal noise for the little spread inside the
     bands. Outliers keep bands of their own, so the interval is as skewed as the data.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -11,20 +12,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.values import or_zero
 from tallymill.operators.features import Features, fit_preparation, slot_owners
 from tallymill.operators.joins import union_all
 from tallymill.operators.reshape import stack
-from tallymill.operators.training import cached, concurrently
-
-SEED = 17
+from tallymill.operators.training import SEED, balanced, cached, concurrently
 
 
 def linear(penalty: float = 0.001) -> LogisticRegression:
     """Logistic regression with ``penalty / 2`` times the squared weights added to the mean loss."""
-    return LogisticRegression(regParam=penalty, standardization=False)
+    return LogisticRegression(regParam=penalty, tol=1e-5)
 
 
-def forest(trees: int = 40, depth: int = 7) -> RandomForestClassifier:
+def forest(trees: int = 20, depth: int = 6) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=SEED)
 
 
@@ -32,57 +32,65 @@ def boosted(trees: int = 15, depth: int = 3) -> GBTClassifier:
     return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=SEED)
 
 
-def _constant_model(probability: float) -> list[Transformer]:
+@dataclass(frozen=True)
+class Models:
+    """Named classifiers that share one feature preparation."""
+
+    preparation: PipelineModel
+    classifiers: Mapping[str, Transformer]
+
+    def pipeline(self, name: str) -> PipelineModel:
+        """One classifier together with the preparation, ready to be saved."""
+        return PipelineModel([*self.preparation.stages, self.classifiers[name]])
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """One row per input row and ``model``, with the probability ``name``, from a single scan."""
+        scored, cases = self.preparation.transform(rows), {}
+        for number, (model, classifier) in enumerate(self.classifiers.items()):
+            scored = score(classifier, scored, f"{name}_{number}")
+            cases[model] = {name: f"{name}_{number}"}
+        return stack(scored, rows.columns, "model", cases)
+
+
+def _constant_model(probability: float) -> PipelineModel:
     statement = f"SELECT *, {1 - probability}D AS no, {probability}D AS yes FROM __THIS__"
-    return [
-        SQLTransformer(statement=statement),
-        VectorAssembler(inputCols=["no", "yes"], outputCol="probability"),
-    ]
+    as_vector = VectorAssembler(inputCols=["no", "yes"], outputCol="probability")
+    return PipelineModel([SQLTransformer(statement=statement), as_vector])
 
 
 def fit_classifiers(
     train: DataFrame, features: Features, label: str, estimators: Mapping[str, Estimator]
-) -> dict[str, PipelineModel]:
-    """Fit one shared preparation and then all estimators, for the boolean column ``label``.
+) -> Models:
+    """Fit the preparation and then all estimators, for the boolean column ``label``.
 
     Rows that don't show both classes teach nothing but their base rate, which the models then
     give to everyone.
     """
-    preparation = fit_preparation(train, features)
-    # Declaring the two classes saves every estimator a pass to count them.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    target = F.col(label).cast("double").alias("label", metadata=two_classes)
-    with cached(preparation.transform(train).select("features", target)) as examples:
-        base_rate = examples.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
-
-        def fit(estimator: Estimator) -> PipelineModel:
-            head = [estimator.fit(examples)] if 0 < base_rate < 1 else _constant_model(base_rate)
-            return PipelineModel([*preparation.stages, *head])
+    preparation, outcome = fit_preparation(train, features), F.col(label).cast("double")
+    count, base_rate = train.agg(F.count("*"), or_zero(F.avg(outcome))).first()
+    if not 0 < base_rate < 1:
+        return Models(preparation, dict.fromkeys(estimators, _constant_model(base_rate)))
 
-        return dict(zip(estimators, concurrently(train.sparkSession, fit, estimators.values())))
+    # Declaring the two classes saves every estimator a pass to count them.
+    target = outcome.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    ready = preparation.transform(balanced(train.select(*features.columns, label), count))
+    with cached(ready.select("features", target)) as examples:
+        fitted = concurrently(train.sparkSession, lambda e: e.fit(examples), estimators.values())
+    return Models(preparation, dict(zip(estimators, fitted)))
 
 
 def fit_classifier(
     train: DataFrame, features: Features, label: str, estimator: Estimator
 ) -> PipelineModel:
-    return fit_classifiers(train, features, label, {"model": estimator})["model"]
+    return fit_classifiers(train, features, label, {"model": estimator}).pipeline("model")
 
 
-def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+def score(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
     """Add the probability of the positive class as the column ``name``."""
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
-def score_all(models: Mapping[str, PipelineModel], rows: DataFrame, name: str) -> DataFrame:
-    """One row per input row and ``model``, from a single scan."""
-    scored, cases = rows, {}
-    for number, (key, model) in enumerate(models.items()):
-        scored = score(model, scored, f"{name}_{number}")
-        cases[key] = {name: f"{name}_{number}"}
-    return stack(scored, rows.columns, "model", cases)
-
-
 def out_of_fold_scores(
     rows: DataFrame, features: Features, label: str, estimators: Mapping[str, Estimator], folds: int
 ) -> DataFrame:
@@ -94,7 +102,7 @@ def out_of_fold_scores(
     def hold_out(fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
         models = fit_classifiers(rows.where(~is_held_out), features, label, estimators)
-        return score_all(models, rows.where(is_held_out), "score")
+        return models.score(rows.where(is_held_out), "score")
 
     return union_all(*concurrently(rows.sparkSession, hold_out, range(folds)))
 

@@ -61,7 +61,7 @@ def fill_with_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
         .agg(*[F.max(F.when(F.col("name") == c, F.col("median"))).alias(f"_{c}") for c in columns]),
         ["_group"],
     )
-    overall = medians.table.where(F.col("_group").isNull())
+    overall = medians.table.where(F.isnull("_group"))
     filled = {
         name: F.coalesce(F.col(name).cast("double"), f"_{name}", overall.select(f"_{name}").scalar())
         for name in columns

@@ -25,13 +25,12 @@ def assign_cohorts(
     (earliest start, then lowest id) and ``active_lags``, the periods since the cohort's in which
     the user came. That list is bounded by the calendar, and Spark computes it only if it is used.
     """
-    first = [F.min("started_at").alias("first_visit_at")]
-    if first_touch:
-        visit = F.min(F.struct("started_at", F.col("visit_id").alias("_id"), *first_touch))
-        first += [visit[name].alias(name) for name in first_touch]
+    visit = F.min(F.struct("started_at", F.col("visit_id").alias("_id"), *first_touch))
+    start = visit["started_at"] if first_touch else F.min("started_at")
+    first = [start.alias("first_visit_at"), *[visit[name].alias(name) for name in first_touch]]
     periods = F.collect_set(period_start("started_at", grain)).alias("periods")
     return (
-        visits.dropna(subset="user_id")
+        visits.where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(*first, periods)
         .withColumns(

@@ -30,7 +30,7 @@ def arm_events(log: DataFrame) -> DataFrame:
     Other events are only ever tested for presence, so their copies need no shuffle to remove.
     """
     valid = log.where(F.col("arm").isin(*ARMS))
-    is_order = (F.col("kind") == "order") & F.col("revenue").isNotNull()
+    is_order = (F.col("kind") == "order") & F.isnotnull("revenue")
     return union_all(valid.where(is_order).distinct(), valid.where(~is_order).drop("revenue"))
 
 
@@ -55,13 +55,13 @@ def all_visitors(log: DataFrame) -> DataFrame:
 
 def visitors(log: DataFrame) -> DataFrame:
     """The visitors who take part in each test."""
-    return all_visitors(log).dropna(subset="arm")
+    return all_visitors(log).where(F.isnotnull("arm"))
 
 
 def orders_of(log: DataFrame, taking_part: DataFrame) -> DataFrame:
     """The orders of the given ``visitors``, each with its buyer's order count and largest order."""
     orders = log.where(F.col("arm").isin(*ARMS) & (F.col("kind") == "order"))
-    orders = orders.select(*VISITOR, "event_id", "revenue").where(F.col("revenue").isNotNull())
+    orders = orders.select(*VISITOR, "event_id", "revenue").where(F.isnotnull("revenue"))
     buyers = taking_part.where("is_buyer").select(*VISITOR, "arm", "order_count", "largest_order")
     return salted_join(orders.distinct(), buyers, VISITOR, "inner", sized_like=orders)
 
@@ -69,7 +69,7 @@ def orders_of(log: DataFrame, taking_part: DataFrame) -> DataFrame:
 def excluded_events(log: DataFrame, everyone: DataFrame) -> DataFrame:
     """The log rows that no analysis uses, with the ``reason``, given ``all_visitors``."""
     is_valid = F.coalesce(F.col("arm").isin(*ARMS), F.lit(False))
-    in_both = Lookup(everyone.where(F.col("arm").isNull()).select(*VISITOR), VISITOR)
+    in_both = Lookup(everyone.where(F.isnull("arm")).select(*VISITOR), VISITOR)
     return union_all(
         log.where(~is_valid).withColumn("reason", F.lit("no_valid_arm")),
         in_both.join(log.where(is_valid), "left_semi").withColumn("reason", F.lit("both_arms")),

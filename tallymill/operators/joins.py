@@ -6,61 +6,74 @@ nearly every join here does, so hot keys are split explicitly.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.reshape import small_frame
+from tallymill.session import broadcast_limit, shuffle_width
 from tallymill.sources.scratch import pin_and_measure
 
 HOT_KEY_ROWS = 10_000
 
+# Salts fall into partitions at random; several for each partition even out the collisions.
+SALTS_PER_PARTITION = 16
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The heaviest keys, each with a number of salts in proportion to its rows.
+
+    At most one key per shuffle partition can exceed a partition's fair share, so no more than
+    that many are looked for.
+    """
+    width = shuffle_width(rows.sparkSession)
+    sizes = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_ROWS)
+    heaviest = sizes.orderBy(F.desc("count")).take(width)
+    total = sum(count for _, count in heaviest)
+    return [(key, math.ceil(SALTS_PER_PARTITION * width * count / total)) for key, count in heaviest]
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     sized_like: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has few rows per key.
 
-    Rows of the heaviest keys (null included) are scattered over all shuffle partitions, and only
-    those keys' table rows are repeated to meet them. At most one key per partition can exceed a
-    partition's fair share, so no more than that many need splitting; the rest join as usual.
+    Rows of the heaviest keys (null included) are scattered over the shuffle partitions, and only
+    those keys' table rows are repeated to meet them. All other keys join as usual.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the heavy keys takes
     a pass over ``rows``, or over ``sized_like``, a cheaper frame with similar key frequencies.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    sizes = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("key")).count()
-    heaviest = sizes.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count")).take(slices)
-    if not heaviest:
+    hot_keys = _salts_of_hot_keys(rows if sized_like is None else sized_like, key_hash)
+    if not hot_keys:
         return rows.join(table, list(keys), how)
 
-    is_hot = key_hash.isin([row.key for row in heaviest])
+    salts = F.broadcast(small_frame(rows.sparkSession, hot_keys, "_hash bigint, _salts int"))
+    # Equal values of different types hash differently, so the table's keys take the rows' types.
+    table_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    count = F.coalesce("_salts", F.lit(1))
     # The partition id separates exact copies. Unlike rand(), it is the same when a task is retried.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slices))
-    left = rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
-    right = table.withColumn("_salt", F.explode(salts))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), count)
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
 
+    def salted(side: DataFrame, hashed: Column, salt: Column) -> DataFrame:
+        return side.join(salts, hashed == F.col("_hash"), "left").select(*side.columns, salt.alias("_salt"))
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    left, right = salted(rows, key_hash, scatter), salted(table, table_hash, every_salt)
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:

@@ -39,7 +39,7 @@ def look_up(posts: DataFrame, forms: Lookup, keep: Sequence[str] = ()) -> DataFr
 
 def words_in_order() -> Column:
     """An aggregate over one post's tokens: its non-null ``word`` values in text order."""
-    placed = F.when(F.col("word").isNotNull(), F.struct("position", "word"))
+    placed = F.when(F.isnotnull("word"), F.struct("position", "word"))
     return F.sort_array(F.collect_list(placed))["word"]
 
 

@@ -44,7 +44,7 @@ def ending_rules(word_forms: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("examples"))
     )
     share = F.col("examples") / F.sum("examples").over(Window.partitionBy("lang", "ending"))
-    return rules.withColumn("share", share).dropna(subset="replacement")
+    return rules.withColumn("share", share).where(F.isnotnull("replacement"))
 
 
 def guess_lemmas(words: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def guess_lemmas(words: DataFrame, word_forms: DataFrame) -> DataFrame:
     stem = F.left("word_form", F.length("word_form") - F.length("ending"))
     candidates = rules.join(words.withColumn("ending", F.explode(_endings("word_form"))), "inner")
     is_trusted = (F.col("examples") >= TRUSTED_EXAMPLES) & (F.col("share") >= TRUSTED_SHARE)
-    merit = F.struct(F.col("is_known").isNotNull(), F.length("ending"), "examples", "guess")
+    merit = F.struct(F.isnotnull("is_known"), F.length("ending"), "examples", "guess")
     return (
         candidates.withColumn("guess", F.concat(stem, "replacement"))
         .join(lemmas.distinct(), ["lang", "guess"], "left")
@@ -115,7 +115,7 @@ def lemmatise_in_context(posts: DataFrame, word_forms: DataFrame) -> DataFrame:
             }
         )
     )
-    is_unknown = F.col("word_form").isNotNull() & F.col("lemma").isNull()
+    is_unknown = F.isnotnull("word_form") & F.isnull("lemma")
     unknown = tokens.where(is_unknown).select("lang", "word_form").distinct()
     guesses = Lookup(guess_lemmas(unknown, word_forms), ["lang", "word_form"])
     choices = Lookup(choose_lemmas(tokens, word_forms), ["lang", "word_form", "before", "after"])
@@ -129,6 +129,6 @@ def lemmatise_in_context(posts: DataFrame, word_forms: DataFrame) -> DataFrame:
             F.count_if("is_stop").cast("int").alias("stop_count"),
             F.count("choice").cast("int").alias("chosen_count"),
             F.count("guess").cast("int").alias("guessed_count"),
-            F.count_if(is_unknown & F.col("guess").isNull()).cast("int").alias("unknown_count"),
+            F.count_if(is_unknown & F.isnull("guess")).cast("int").alias("unknown_count"),
         )
     )

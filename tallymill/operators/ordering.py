@@ -35,7 +35,7 @@ def running_totals(
         *[F.sum(w).over(group).alias(f"{w}_total") for w in weights],
     )
     so_far = (
-        Window.partitionBy("_keys", "_slice")
+        Window.partitionBy(*by, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -69,7 +69,7 @@ def distribution(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -
 
     ``n`` counts the value's rows, ``n_before`` those with a smaller value and ``n_total`` all.
     """
-    values = rows.select(*by, column(value).alias("value")).where(F.col("value").isNotNull())
+    values = rows.select(*by, column(value).alias("value")).where(F.isnotnull("value"))
     counts = values.groupBy(*by, "value").agg(F.count("*").alias("n"))
     return running_totals(counts, ["value"], ["n"], by)
 

@@ -14,7 +14,7 @@ STATE = ("user_id", "seller_id", "category", "ordered_at", "order_status", "reve
 
 
 def is_paid() -> Column:
-    return (F.col("order_status") == "paid") & F.col("revenue").isNotNull()
+    return (F.col("order_status") == "paid") & F.isnotnull("revenue")
 
 
 def current_orders(revisions: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def current_orders_within(revisions: DataFrame, first: date, last: date) -> Data
     return (
         current_orders(revisions.where(inside))
         .join(elsewhere, "order_id", "left")
-        .where(F.col("other").isNull() | (F.col("other") < F.col("revision")))
+        .where(F.isnull("other") | (F.col("other") < F.col("revision")))
         .drop("other")
     )
 
@@ -50,7 +50,7 @@ def paid_orders(revisions: DataFrame, months: tuple[date, date] | None = None) -
     # Folding the status into the revenue keeps text out of the aggregate, which can then hash.
     priced = revisions.withColumn("revenue", F.when(is_paid(), F.col("revenue")))
     current = current_orders_within(priced, *months) if months else current_orders(priced)
-    return current.where(F.col("revenue").isNotNull()).drop("order_status", "revision")
+    return current.where(F.isnotnull("revenue")).drop("order_status", "revision")
 
 
 def monthly_sales(paid: DataFrame, *by: ColumnOrName) -> DataFrame:

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import LETTER, word_windows
-from tallymill.functions.values import or_zero, ratio
+from tallymill.functions.values import ColumnOrName, column, or_zero, ratio
 from tallymill.operators.joins import Lookup
 from tallymill.operators.ordering import top_k
 from tallymill.operators.reshape import stack
@@ -38,7 +39,7 @@ def phrases(texts: DataFrame, longest: int, *keep: str) -> DataFrame:
         phrase = F.concat(phrase, F.lit(" "), f"w{length}")
         cases[length] = {"phrase": phrase}
     occurrences = stack(_windows(texts, longest, *keep), ["lang", *keep], "phrase_length", cases)
-    return occurrences.dropna(subset="phrase")
+    return occurrences.where(F.isnotnull("phrase"))
 
 
 def top_phrases(texts: DataFrame, text_id: str, k: int, longest: int = 3) -> DataFrame:
@@ -66,7 +67,7 @@ def collocations(texts: DataFrame, min_count: int) -> DataFrame:
     common_words = Lookup(words.where(F.col("word_count") >= min_count), ["lang", "word"])
     totals = Lookup(pairs.groupBy("lang").agg(F.sum("count").alias("all_words")), ["lang"])
 
-    scored = pairs.where(F.col("w2").isNotNull() & (F.col("count") >= min_count))
+    scored = pairs.where(F.isnotnull("w2") & (F.col("count") >= min_count))
     for source, side in {"w1": "first", "w2": "second"}.items():
         scored = common_words.join(scored.withColumnRenamed(source, "word")).withColumnsRenamed(
             {"word": f"{side}_word", "word_count": f"{side}_count"}
@@ -92,7 +93,7 @@ def heavy_pairs(texts: DataFrame, share: float) -> DataFrame:
     at most 2.625 / m of the total.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    pairs = _windows(texts, 2).dropna(subset="w2").select(
+    pairs = _windows(texts, 2).where(F.isnotnull("w2")).select(
         "lang",
         F.concat_ws(" ", "w1", "w2").alias("phrase"),
         (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"),
@@ -111,21 +112,12 @@ def heavy_pairs(texts: DataFrame, share: float) -> DataFrame:
     )
 
 
-def starts_of_words(stems: Sequence[str]) -> str:
-    """A pattern that matches once in every word that begins with one of the stems."""
-    return f"(?<!{LETTER})(?:{'|'.join(map(re.escape, stems))})"
-
-
-def pattern_counts(posts: DataFrame, text: str, patterns: Mapping[str, str]) -> DataFrame:
-    """Per language and named pattern: its ``mentions`` in the lower-cased text, and in what posts."""
-    lowered = posts.select("lang", F.lower(text).alias("text"))
-    hits = {name: f"hits_{number}" for number, name in enumerate(patterns)}
-    counted = lowered.withColumns(
-        {hits[name]: F.regexp_count("text", F.lit(pattern)) for name, pattern in patterns.items()}
-    )
+def pattern_counts(posts: DataFrame, text: ColumnOrName, patterns: Mapping[str, str]) -> DataFrame:
+    """Per language and named regular expression: its ``mentions``, and the posts that have any."""
+    hits = {name: {"hits": F.regexp_count("text", F.lit(p))} for name, p in patterns.items()}
     mentioning = F.count_if(F.col("hits") > 0)
     return (
-        stack(counted, ["lang"], "pattern", {name: {"hits": hits[name]} for name in patterns})
+        stack(posts.select("lang", column(text).alias("text")), ["lang"], "pattern", hits)
         .groupBy("lang", "pattern")
         .agg(
             or_zero(F.sum("hits")).alias("mentions"),
@@ -133,3 +125,17 @@ def pattern_counts(posts: DataFrame, text: str, patterns: Mapping[str, str]) ->
             ratio(mentioning, F.count("*")).alias("post_share"),
         )
     )
+
+
+def _starts_of_words(stems: Iterable[str]) -> str:
+    """A pattern for the longest of the stems at the beginning of a word."""
+    return f"(?<!{LETTER})(?:{'|'.join(map(re.escape, sorted(stems, key=len, reverse=True)))})"
+
+
+def theme_counts(posts: DataFrame, text: str, themes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``pattern_counts`` of the words that begin with one of a ``theme``'s lower-case stems."""
+    # One search of the whole text finds all stems; each theme then searches only those.
+    any_stem = _starts_of_words(chain.from_iterable(themes.values()))
+    found = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(any_stem), 0), " ")
+    patterns = {theme: _starts_of_words(stems) for theme, stems in themes.items()}
+    return pattern_counts(posts, found, patterns).withColumnRenamed("pattern", "theme")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tallymill.functions.values import ratio
+from tallymill.functions.values import or_zero, ratio
+from tallymill.operators.reshape import stack
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -33,15 +34,31 @@ def profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and the extremes as text."""
 
     def measure(field: StructField) -> dict[str, Column]:
-        value = F.col(field.name)
         return {
-            "null_share": ratio(F.count_if(value.isNull()), F.count("*")),
-            "distinct_count": F.count_distinct(value),
-            "min_value": F.min(value).cast("string"),
-            "max_value": F.max(value).cast("string"),
+            "min_value": F.min(field.name).cast("string"),
+            "max_value": F.max(field.name).cast("string"),
         }
 
-    return _per_column(rows, measure)
+    # Counted apart: next to the extremes of text, Spark would sort the rows once per column.
+    cells = {name: {"value": F.col(name).cast("string")} for name in rows.columns}
+    distinct = (
+        stack(rows, [], "column_name", cells)
+        .groupBy("column_name")
+        .agg(F.count_distinct("value").alias("distinct_count"))
+    )
+    return (
+        _per_column(rows, measure)
+        .join(distinct, "column_name", "left")
+        .select(
+            "column_name",
+            "row_count",
+            "null_count",
+            ratio("null_count", "row_count").alias("null_share"),
+            or_zero("distinct_count").alias("distinct_count"),
+            "min_value",
+            "max_value",
+        )
+    )
 
 
 def quick_profile(rows: DataFrame) -> DataFrame:

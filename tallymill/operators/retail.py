@@ -25,7 +25,7 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
         .when(quantity.isNull() | (quantity == 0), "no_quantity")
         .when(price.isNull() | (price <= 0), "no_price")
     )
-    return lines.withColumn("reason", reason).dropna(subset="reason")
+    return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def receipts(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def rfm_measures(lines: DataFrame) -> DataFrame:
     last_day = period_start(F.max("sold_at"), "day")
     today = lines.where(is_sale()).agg(last_day).scalar()
     return (
-        receipts(lines.where(F.col("customer_id").isNotNull()))
+        receipts(lines.where(F.isnotnull("customer_id")))
         .groupBy("customer_id")
         .agg(
             last_day.alias("last_day"),

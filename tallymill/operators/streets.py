@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.html import element_texts
+from tallymill.operators.reshape import spread
 
 # The guide's markup: the street is the heading, and each district a list item, the main one first.
 STREET_TAGS = ("<h1>", "</h1>")
@@ -19,7 +20,7 @@ def parse_guide(pages: DataFrame, skip_empty_items: bool = True) -> DataFrame:
     and the page is unusable even if it lists others.
     """
     districts = element_texts("html", *DISTRICT_TAGS)
-    parsed = pages.withColumns(
+    parsed = spread(pages, "page_id").withColumns(
         {
             "street": F.get(element_texts("html", *STREET_TAGS), 0),
             "districts": F.array_remove(districts, "") if skip_empty_items else districts,
@@ -27,7 +28,7 @@ def parse_guide(pages: DataFrame, skip_empty_items: bool = True) -> DataFrame:
     )
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "bad_status")
-        .when(F.col("html").isNull(), "no_html")
+        .when(F.isnull("html"), "no_html")
         .when(F.coalesce("street", F.lit("")) == "", "no_street")
         .when(F.coalesce(F.get("districts", 0), F.lit("")) == "", "no_district")
     )
@@ -37,7 +38,7 @@ def parse_guide(pages: DataFrame, skip_empty_items: bool = True) -> DataFrame:
 def latest_pages(parsed: DataFrame) -> DataFrame:
     """For each street, the usable page that was fetched last; the highest id breaks a tie."""
     return (
-        parsed.where(F.col("reason").isNull())
+        parsed.where(F.isnull("reason"))
         .groupBy("street")
         .agg(F.max(F.struct("fetched_at", "page_id", "districts")).alias("page"))
         .select("street", "page.*")

@@ -83,7 +83,7 @@ def flag_outliers(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 
 def box_plot(flagged: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Box, whiskers and outlier counts from the rows of ``flag_outliers``."""
-    inside = F.when(F.col("outlier").isNull(), F.col(value))
+    inside = F.when(F.isnull("outlier"), F.col(value))
     return flagged.groupBy(*by).agg(
         F.count("*").alias("count"),
         *[F.max(name).alias(name) for name in QUARTILES],
@@ -130,18 +130,20 @@ def with_subtotals(rows: DataFrame, dimensions: Sequence[str], *measures: Column
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two columns, each over the rows where both are present."""
     names = sorted(columns)
-    pairs = list(combinations(names, 2))
-    numbers = rows.select(*[F.col(name).cast("double") for name in names])
-    cells = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    points = numbers.selectExpr(f"stack({len(pairs)}, {cells}) as (pair_no, x, y)").dropna()
+    points = (
+        rows.select(F.array(*[F.col(name).cast("double") for name in names]).alias("values"))
+        .select("values", F.posexplode("values").alias("b", "y"))
+        .select("b", "y", F.posexplode(F.slice("values", 1, F.col("b"))).alias("a", "x"))
+        .dropna()
+    )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = ratio(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = points.groupBy("pair_no").agg(
+    measured = points.groupBy("a", "b").agg(
         F.count("*").alias("pair_rows"), F.when(both_vary, coefficient).alias("correlation")
     )
-    labels = small_frame(
+    pairs = small_frame(
         rows.sparkSession,
-        [(number, *pair) for number, pair in enumerate(pairs)],
-        "pair_no int, column_a string, column_b string",
+        [(*first, *second) for first, second in combinations(enumerate(names), 2)],
+        "a int, column_a string, b int, column_b string",
     )
-    return labels.join(measured, "pair_no", "left").fillna({"pair_rows": 0}).drop("pair_no")
+    return pairs.join(measured, ["a", "b"], "left").fillna({"pair_rows": 0}).drop("a", "b")

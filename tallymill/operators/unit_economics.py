@@ -24,8 +24,8 @@ def attribute_orders(users: DataFrame, revisions: DataFrame, how: str = "left")
     """
     paid = paid_orders(revisions).select("order_id", "user_id", "ordered_at", "revenue")
     reason = (
-        F.when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("first_visit_at").isNull(), "user_without_visits")
+        F.when(F.isnull("user_id"), "no_user")
+        .when(F.isnull("first_visit_at"), "user_without_visits")
         .when(F.col("ordered_at") < F.col("first_visit_at"), "before_first_visit")
     )
     return salted_join(paid, users, ["user_id"], how, sized_like=revisions).withColumns(
@@ -35,7 +35,7 @@ def attribute_orders(users: DataFrame, revisions: DataFrame, how: str = "left")
 
 def counted_orders(users: DataFrame, revisions: DataFrame) -> DataFrame:
     """The paid orders that users placed at or after their first visit."""
-    return attribute_orders(users, revisions, "inner").where(F.col("reason").isNull())
+    return attribute_orders(users, revisions, "inner").where(F.isnull("reason"))
 
 
 def ad_spend(costs: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def unit_metrics(activity: DataFrame, by: Sequence[str], user: str = "user_id")
     ``activity`` has a row per visit or order; the orders are the rows with a ``revenue``.
     """
     return (
-        activity.dropna(subset=user)
+        activity.where(F.isnotnull(user))
         .groupBy(*by, user)
         .agg(F.count("revenue").alias("orders"), F.sum("revenue").alias("revenue"))
         .groupBy(*by)

@@ -50,9 +50,7 @@ def advice_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advice_theme_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each language's posts mention sleep, sport, walks, holidays, rest and hobbies."""
-    patterns = {theme: phrases.starts_of_words(stems) for theme, stems in THEME_STEMS.items()}
-    counts = phrases.pattern_counts(_posts(spark, data_dir), "body", patterns)
-    return counts.withColumnRenamed("pattern", "theme")
+    return phrases.theme_counts(_posts(spark, data_dir), "body", THEME_STEMS)
 
 
 def advice_duration_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished visit once, with its length in ``seconds``, which a faulty clock makes negative."""
     return (
         label_sources(VISITS.read(spark, data_dir))
-        .where(F.col("ended_at").isNotNull())
+        .where(F.isnotnull("ended_at"))
         .select(
             "visit_id",
             "device",

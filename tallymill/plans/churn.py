@@ -17,14 +17,17 @@ from tallymill.sources.outputs import Outputs
 from tallymill.sources.scratch import pin
 from tallymill.sources.tables import SUBSCRIBERS
 
+PENALTIES = (0.001, 0.03, 1.0)
+
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SUBSCRIBERS.read(spark, data_dir).where(F.col("churned").isNotNull())
+    return SUBSCRIBERS.read(spark, data_dir).where(F.isnotnull("churned"))
 
 
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """How one standard deviation of each measure moves the odds of leaving."""
-    features, to_convergence = Features(MEASURES), linear(penalty).setTol(1e-15).setMaxIter(500)
+    features = Features(MEASURES)
+    to_convergence = linear(penalty).setParams(standardization=False, tol=1e-15, maxIter=500)
     model = fit_classifier(_labelled(spark, data_dir), features, "churned", to_convergence)
     terms = classifiers.coefficients(model, features).items()
     return small_frame(spark, terms, "term string, coefficient double").withColumn(
@@ -35,7 +38,7 @@ def churn_logistic_coefficients(spark: SparkSession, data_dir: str, penalty: flo
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a random forest relies on them."""
     labelled = _labelled(spark, data_dir)
-    model = fit_classifier(labelled, FEATURES, "churned", forest().setFeatureSubsetStrategy("0.5"))
+    model = fit_classifier(labelled, FEATURES, "churned", forest())
     shares = classifiers.importances(model, labelled, FEATURES)
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
     rows = [(name, shares[name], place) for place, name in enumerate(ranking, 1)]
@@ -54,14 +57,14 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
     models = classifiers.fit_classifiers(train, FEATURES, "churned", contenders)
 
     outputs = Outputs(spark, out_dir)
-    scored = classifiers.score_all(models, test, "churn_probability")
+    scored = models.score(test, "churn_probability")
     predictions = outputs.table(
         "test_predictions", scored.select("model", "subscriber_id", "churned", "churn_probability")
     )
     quality = model_quality(predictions, "churned", "churn_probability")
     comparison = outputs.table(
         "comparison",
-        small_frame(spark, [(name,) for name in models], "model string")
+        small_frame(spark, [(name,) for name in contenders], "model string")
         .join(quality, "model", "left")
         .fillna(0, ["tp", "fp", "fn", "tn"])
         .select(
@@ -73,17 +76,13 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
         ),
     )
     best = comparison.orderBy(F.desc_nulls_last("roc_auc"), "model").first().model
-    outputs.model("model", models[best])
+    outputs.model("model", models.pipeline(best))
     return comparison
 
 
 def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Three model settings compared by their mean ROC AUC over folds of the labelled subscribers."""
-    candidates = {
-        "logistic regression, penalty 0.001": linear(0.001),
-        "logistic regression, penalty 0.1": linear(0.1),
-        "random forest, 20 trees of depth 6": forest(20, 6),
-    }
+    """Three strengths of regularisation compared by their mean ROC AUC over held-out folds."""
+    candidates = {f"logistic regression, penalty {p}": linear(p) for p in PENALTIES}
     fold = F.pmod(F.col("subscriber_id"), F.lit(folds)).cast("int")
     labelled = _labelled(spark, data_dir).withColumn("fold", fold)
     scores = classifiers.out_of_fold_scores(labelled, FEATURES, "churned", candidates, folds)

@@ -101,7 +101,7 @@ def ab_device_tests_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outliers(taking_part: DataFrame, limits: Lookup) -> DataFrame:
     buyers = limits.join(taking_part.where("is_buyer").select(*_BUYING))
-    return buyers.withColumn("reason", outlier_reason()).dropna(subset="reason")
+    return buyers.withColumn("reason", outlier_reason()).where(F.isnotnull("reason"))
 
 
 def ab_outlier_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     log, outputs = AB_EVENTS.read_checked(spark, data_dir), Outputs(spark, out_dir)
     everyone = pin(experiments.all_visitors(log).select(*_BUYING, "is_buyer"))
-    taking_part = everyone.where(F.col("arm").isNotNull())
+    taking_part = everyone.where(F.isnotnull("arm"))
     orders = pin(experiments.orders_of(log, taking_part))
     limits = experiments.outlier_limits(taking_part, orders)
 

@@ -44,7 +44,7 @@ def eatery_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def eatery_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing seats and bills filled with the median of the outlet's type, and flagged."""
     flagged = EATERIES.read(spark, data_dir).withColumns(
-        {"seats_missing": F.col("seats").isNull(), "bill_missing": F.col("avg_bill").isNull()}
+        {"seats_missing": F.isnull("seats"), "bill_missing": F.isnull("avg_bill")}
     )
     return (
         fill_with_median(flagged, ["seats", "avg_bill"], ["outlet_type"])
@@ -56,7 +56,7 @@ def eatery_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def eatery_seats_box_plot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Box-plot numbers of seats per outlet type. Writes the ``outlying_outlets`` for review."""
     flagged = flag_outliers(_typed(EATERIES.read_checked(spark, data_dir)), "seats", ["outlet_type"])
-    Outputs(spark, out_dir).table("outlying_outlets", flagged.dropna(subset="outlier"))
+    Outputs(spark, out_dir).table("outlying_outlets", flagged.where(F.isnotnull("outlier")))
     return box_plot(flagged, "seats", ["outlet_type"]).withColumnRenamed("count", "outlets")
 
 
@@ -74,7 +74,7 @@ def eatery_top_chains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The largest chains of each outlet type, with their usual size and rating."""
     chains = (
         _typed(EATERIES.read(spark, data_dir))
-        .where(F.col("is_chain") & F.col("outlet_name").isNotNull())
+        .where(F.col("is_chain") & F.isnotnull("outlet_name"))
         .groupBy("outlet_type", fold("outlet_name").alias("chain"))
         .agg(
             F.count("*").alias("outlets"),
@@ -130,7 +130,7 @@ def food_market_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     register = EATERIES.read_checked(spark, data_dir)
     guide = pin(parse_guide(STREET_PAGES.read_checked(spark, data_dir), skip_empty_items=False))
     outputs = Outputs(spark, out_dir)
-    outputs.table("unusable_pages", guide.where(F.col("reason").isNotNull()))
+    outputs.table("unusable_pages", guide.where(F.isnotnull("reason")))
 
     main_districts = latest_pages(guide).select("street", F.col("districts")[0].alias("district"))
     outlets = _typed(_distinct_outlets(register)).withColumn("street", street_of("address"))

@@ -13,8 +13,9 @@ from tallymill.functions.periods import month_of
 from tallymill.functions.values import ratio, sum_money
 from tallymill.operators import retail
 from tallymill.operators.cleaning import repeated_keys
-from tallymill.operators.clustering import cluster, standardise
+from tallymill.operators.clustering import cluster
 from tallymill.operators.joins import union_all
+from tallymill.operators.points import standardise
 from tallymill.operators.reshape import small_frame, stack
 from tallymill.operators.significance import adjust_p_values, is_significant, welch_test
 from tallymill.operators.summaries import cross_table, with_subtotals
@@ -100,7 +101,7 @@ def loyalty_shop_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _member_comparison(receipts: DataFrame) -> DataFrame:
     customers = (
-        receipts.where(F.col("customer_id").isNotNull())
+        receipts.where(F.isnotnull("customer_id"))
         .groupBy("customer_id", "is_member")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("receipts"))
     )
@@ -179,7 +180,7 @@ def customer_rfm_clusters(
     """
     customers = pin(retail.rfm_measures(RECEIPT_LINES.read_checked(spark, data_dir)))
     logs = {f"log_{name}": F.log1p(name) for name in RFM}
-    clustered = cluster(standardise(customers.withColumns(logs), list(logs)), clusters)
+    clustered = cluster(standardise(customers.withColumns(logs), list(logs)), list(logs), clusters)
 
     outputs = Outputs(spark, out_dir)
     assigned = outputs.table("customer_clusters", clustered.select(*customers.columns, "cluster_no"))

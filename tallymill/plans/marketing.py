@@ -166,7 +166,7 @@ def campaign_romi(spark: SparkSession, data_dir: str) -> DataFrame:
             "campaign", query_parameter("landing_url", "utm_campaign")
         ),
         ["campaign"],
-    ).dropna(subset="campaign")
+    ).where(F.isnotnull("campaign"))
     orders = counted_orders(users, WEB_ORDERS.read(spark, data_dir))
     spend = ad_spend(AD_COSTS.read(spark, data_dir))
     return acquisition_report(users, orders, ["campaign"], spend).drop("buyers", "ltv")
@@ -187,10 +187,10 @@ def marketing_cost_analysis(
     last_month = last_observed_month(visits)
     users = pin(assign_cohorts(label_sources(visits), ["channel"]))
     attributed = pin(attribute_orders(users.drop("active_lags"), revisions))
-    orders = attributed.where(F.col("reason").isNull())
+    orders = attributed.where(F.isnull("reason"))
 
     uncounted = attributed.select("order_id", "user_id", "ordered_at", "revenue", "reason")
-    outputs.table("uncounted_orders", uncounted.where(F.col("reason").isNotNull()))
+    outputs.table("uncounted_orders", uncounted.where(F.isnotnull("reason")))
     outputs.table("monthly_active_users", monthly_audience(visits))
 
     curves = revenue_curve(users, orders, last_month).join(

@@ -76,7 +76,7 @@ def order_value_normality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_plan_against_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's hand-typed monthly plan against the revenue of their paid orders."""
     keys = ["seller_id", "report_month"]
-    is_unreadable = F.col("plan_text").isNotNull() & F.col("amount").isNull()
+    is_unreadable = F.isnotnull("plan_text") & F.isnull("amount")
     plans = (
         REPORT_SHEET.read(spark, data_dir)
         .dropna(subset=keys)
@@ -95,7 +95,7 @@ def sheet_plan_against_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed_rows(rows: DataFrame, sales: DataFrame) -> DataFrame:
     """One month's sheet rows with that month's figures, and new rows for unlisted sellers."""
     figures = sales.selectExpr("seller_id", "order_count AS new_count", "revenue AS new_revenue")
-    has_seller = F.col("seller_id").isNotNull()
+    has_seller = F.isnotnull("seller_id")
     updated = salted_join(rows, figures, ["seller_id"]).withColumns(
         {
             "order_count": F.when(has_seller, or_zero("new_count")).otherwise(F.col("order_count")),

@@ -29,7 +29,7 @@ counted AS (
 
 LAST_MONTH = "(SELECT date_trunc('month', max(started_at))::DATE FROM visits)"
 
-_STRIPS = 20000
+_STRIPS = 5000
 
 
 def money(amount: str) -> str:
@@ -46,17 +46,21 @@ def variance(value: str, condition: str = "true") -> str:
 
 
 def _mean_over_quarter_turn(term: str) -> str:
-    """The mean of ``term`` over angles up to 90 degrees, where ``s`` is the angle's sine."""
-    sines = f"list_transform(range({_STRIPS}), lambda i: sin((i + 0.5) * pi() / {2 * _STRIPS}))"
-    return f"list_avg(list_transform({sines}, lambda s: {term}))"
+    """The mean of ``term`` over angles up to 90 degrees, whose sine it gets as ``{sine}``.
+
+    The angles lie closer together near 0, where the term changes fast for small statistics.
+    """
+    steps = f"list_transform(range({_STRIPS}), lambda i: (i + 0.5) * pi() / {_STRIPS})"
+    weighted = f"(1 - cos(step)) * {term.format(sine='sin((step - sin(step)) / 2)')}"
+    return f"list_avg(list_transform({steps}, lambda step: {weighted}))"
 
 
 def normal_p(z: str) -> str:
-    return _mean_over_quarter_turn(f"exp(-pow(({z}) / s, 2) / 2)")
+    return _mean_over_quarter_turn(f"exp(-pow(({z}) / {{sine}}, 2) / 2)")
 
 
 def student_p(t: str, dof: str) -> str:
-    return _mean_over_quarter_turn(f"pow(1 + pow({t} / s, 2) / {dof}, -{dof} / 2)")
+    return _mean_over_quarter_turn(f"pow(1 + pow({t} / {{sine}}, 2) / {dof}, -{dof} / 2)")
 
 
 def pooled_z(hits_a: str, n_a: str, hits_b: str, n_b: str) -> str:

@@ -36,12 +36,12 @@ FEATURES = Features(MEASURES, FLAGS, ("tariff",))
 def _by_feature(subscribers: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """The labelled subscribers in long form: ``churned``, ``feature``, ``value``."""
     cases = {name: {"value": F.col(name).cast("double")} for name in names}
-    return stack(subscribers.where(F.col("churned").isNotNull()), ["churned"], "feature", cases)
+    return stack(subscribers.where(F.isnotnull("churned")), ["churned"], "feature", cases)
 
 
 def with_side(subscribers: DataFrame) -> DataFrame:
     """Add ``side``: ``train`` or ``test`` by id, or ``current`` while the outcome is unknown."""
-    side = F.when(F.col("churned").isNull(), "current").otherwise(last_digit_side("subscriber_id"))
+    side = F.when(F.isnull("churned"), "current").otherwise(last_digit_side("subscriber_id"))
     return subscribers.withColumn("side", side)
 
 
@@ -57,7 +57,7 @@ def churn_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("churned", "feature")
         .agg(
             F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
             F.avg("value").alias("mean_value"),
             F.sqrt(sample_variance("value")).alias("stddev_value"),
             F.min("value").alias("min_value"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.periods import moment, period_start
 from tallymill.functions.values import money, or_unknown, or_zero
-from tallymill.operators.classifiers import fit_classifiers, linear, score_all
+from tallymill.operators.classifiers import fit_classifiers, linear
 from tallymill.operators.features import Features, last_digit_side
 from tallymill.operators.joins import union_all
 from tallymill.operators.orders import paid_orders
@@ -34,7 +34,7 @@ BEHAVIOUR = (
 def _features(visits: DataFrame, revisions: DataFrame, cutoff: Column) -> DataFrame:
     started_at, was_loaded = F.col("started_at"), F.col("loaded_at") < cutoff
     browsing = (
-        visits.where(was_loaded & (started_at < cutoff) & F.col("user_id").isNotNull())
+        visits.where(was_loaded & (started_at < cutoff) & F.isnotnull("user_id"))
         .select("visit_id", "user_id", "started_at", "channel")
         .distinct()
         .groupBy("user_id")
@@ -71,14 +71,14 @@ def user_churn_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
     )
     at = F.col("at")
     return (
-        activity.where(F.col("user_id").isNotNull())
+        activity.where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
             F.max(F.when(at < moment(cutoff), at)).alias("last_active_at"),
             F.min(F.when(at >= moment(cutoff), at)).alias("next_active_at"),
         )
-        .dropna(subset="last_active_at")
-        .withColumn("churned", F.col("next_active_at").isNull())
+        .where(F.isnotnull("last_active_at"))
+        .withColumn("churned", F.isnull("next_active_at"))
     )
 
 
@@ -96,7 +96,7 @@ def user_churn_prediction(
         "features",
         _features(visits, revisions, moment(cutoff))
         .join(later_visits, "user_id", "left")
-        .withColumns({"side": last_digit_side("user_id"), "churned": F.col("count").isNull()})
+        .withColumns({"side": last_digit_side("user_id"), "churned": F.isnull("count")})
         .drop("count"),
     )
 
@@ -106,7 +106,7 @@ def user_churn_prediction(
     users = users.withColumns(logs)
     train = users.where(F.col("side") == "train")
     models = fit_classifiers(train, features, "churned", {"linear": linear()})
-    scored = score_all(models, users, "churn_probability")
+    scored = models.score(users, "churn_probability")
     scores = outputs.table(
         "scores", scored.select("model", "user_id", "side", "churned", "churn_probability")
     )

@@ -19,17 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.session import shuffle_width
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import new_folder
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store; ``partition_by`` is a SQL expression over its columns."""
+    """A table of a store; ``partition_by`` is a SQL expression over its columns.
+
+    With an ``ordered_by`` key, files hold ranges of it and all tasks share the writing, which
+    suits tables with many partitions. Otherwise Spark sizes the files by itself.
+    """
 
     name: str
     schema: str
     partition_by: str = "'all'"
+    ordered_by: str | None = None
 
     def partition(self) -> Column:
         return F.expr(f"coalesce(nullif(string({self.partition_by}), ''), 'none')")
@@ -80,18 +86,31 @@ class Store:
 
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes don't alter the returned frame."""
-        return self.spark.read.schema(table.schema).parquet(*self.folders(table, partitions))
+        return self._read_folders(table, self.folders(table, partitions))
+
+    def _read_folders(self, table: StoredTable, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add rows, within a ``change``, and return them as stored."""
+    def append(self, table: StoredTable, rows: DataFrame) -> None:
+        """Add rows, within a ``change``."""
         folder = f"{table.name}/{uuid4().hex}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition())
-        typed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        if table.ordered_by:
+            grouped = typed.repartitionByRange(shuffle_width(self.spark), "part", table.ordered_by)
+        else:
+            grouped = typed.hint("rebalance", "part")
+        grouped.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         current = self._folders.setdefault(table.name, {})
         for name in Folder(self.spark, f"{self.root}/{folder}").names():
             current.setdefault(unquote(name.removeprefix("part=")), []).append(f"{folder}/{name}")
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(f"{self.root}/{folder}", recursiveFileLookup=True)
+
+    def append_and_read(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """``append`` rows and return them as stored, so later steps don't compute them again."""
+        before = set(self.folders(table))
+        self.append(table, rows)
+        return self._read_folders(table, sorted(set(self.folders(table)) - before))
 
     def replace(
         self, table: StoredTable, rows: DataFrame, partitions: Iterable[str] | None = None

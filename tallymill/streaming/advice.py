@@ -35,11 +35,11 @@ def merge_posts(store: Store, delivery: DataFrame, languages: Lookup) -> None:
     outcome = (
         F.when(F.col(RAW_LINE).isNotNull(), "malformed")
         .when(~has_letters("body"), "no_text")
-        .when(F.col("is_known").isNull(), "unknown_language")
+        .when(F.isnull("is_known"), "unknown_language")
     )
     judged = pin(languages.join(delivery).withColumn("outcome", outcome))
-    store.append(POSTS, judged.where(F.col("outcome").isNull()))
-    store.append(REJECTED_POSTS, judged.where(F.col("outcome").isNotNull()))
+    store.append(POSTS, judged.where(F.isnull("outcome")))
+    store.append(REJECTED_POSTS, judged.where(F.isnotnull("outcome")))
 
 
 def merge_word_counts(store: Store, delivery: DataFrame, forms: Lookup) -> None:
@@ -47,7 +47,7 @@ def merge_word_counts(store: Store, delivery: DataFrame, forms: Lookup) -> None:
     keys = ["post_month", "lang", "word"]
     counts = pin(
         look_up(delivery.withColumn("post_month", month_of("posted_at")), forms, ["post_month"])
-        .dropna(subset="word")
+        .where(F.isnotnull("word"))
         .groupBy(*keys)
         .agg(F.count("*").alias("occurrences"), F.count_distinct("post_id").alias("posts"))
     )

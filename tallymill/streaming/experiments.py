@@ -36,7 +36,7 @@ def merge_test_events(store: Store, delivery: DataFrame) -> None:
         .agg(F.max_by(F.struct(*delivery.columns), F.struct("event_at", "event_id")).alias("event"))
         .select("event.*")
     )
-    running = TEST_EVENTS.partitions_of(store.append(TEST_EVENTS, essentials))
+    running = TEST_EVENTS.partitions_of(store.append_and_read(TEST_EVENTS, essentials))
     store.replace(ARM_METRICS, arm_metrics(visitors(store.read(TEST_EVENTS, running))), running)
 
 

@@ -29,8 +29,8 @@ def merge_lines(store: Store, delivery: DataFrame) -> None:
     Equal lines travel as one row with their number of ``copies``.
     """
     fault = (
-        F.when(F.col(RAW_LINE).isNotNull() | F.col("quantity").isNull(), "malformed")
-        .when(F.col("unit_price").isNull(), "no_price")
+        F.when(F.col(RAW_LINE).isNotNull() | F.isnull("quantity"), "malformed")
+        .when(F.isnull("unit_price"), "no_price")
         .when(~is_sale(), "not_a_sale")
     )
     arrived = pin(delivery.groupBy(*delivery.columns).agg(F.count("*").alias("copies")))
@@ -40,7 +40,7 @@ def merge_lines(store: Store, delivery: DataFrame) -> None:
     judged = (
         arrived.select("*", line, fault.alias("fault"))
         .join(stored.select(line, F.lit(True).alias("is_stored")), "line", "left")
-        .withColumn("is_new", F.col("fault").isNull() & F.col("is_stored").isNull())
+        .withColumn("is_new", F.isnull("fault") & F.isnull("is_stored"))
     )
     rejected = judged.withColumns(
         {

@@ -22,7 +22,9 @@ from tallymill.streaming.runner import add_to_totals, follow, unseen
 DAY_SECONDS = 24 * 3600
 MAX_DELAY_DAYS = 7
 
-CLEAN_VISITS = StoredTable("visits", VISITS.schema, partition_by="date(started_at)")
+CLEAN_VISITS = StoredTable(
+    "visits", VISITS.schema, partition_by="date(started_at)", ordered_by="visit_id"
+)
 FAULTY_VISITS = StoredTable(
     "faulty_visits", f"{VISITS.schema}, outcome string", partition_by="trunc(started_at, 'month')"
 )
@@ -35,7 +37,6 @@ COUNTED_SESSIONS = StoredTable(
 DAILY_AUDIENCE = StoredTable(
     "daily_audience",
     "activity_date date, channel string, active_users bigint, sessions bigint",
-    partition_by="trunc(activity_date, 'week')",
 )
 
 COUNTED_VISITS = StoredTable(
@@ -49,7 +50,7 @@ COHORT_ACTIVITY = StoredTable(
 
 def merge_visits(store: Store, delivery: DataFrame) -> None:
     """Store each visit once: in ``CLEAN_VISITS``, or with its fault in ``FAULTY_VISITS``."""
-    fault = F.when(F.col("ended_at").isNull(), "no_end").when(
+    fault = F.when(F.isnull("ended_at"), "no_end").when(
         F.col("ended_at") < F.col("started_at"), "negative_length"
     )
     visits, is_clean = pin(delivery.distinct().withColumn("outcome", fault)), F.isnull("outcome")
@@ -79,16 +80,15 @@ def merge_daily_audience(store: Store, delivery: DataFrame) -> None:
     cell = ["activity_date", "channel"]
     in_time = seconds_between("started_at", "loaded_at") <= MAX_DELAY_DAYS * DAY_SECONDS
     arrived = pin(
-        delivery.where(F.col("user_id").isNotNull() & in_time)
+        delivery.where(F.isnotnull("user_id") & in_time)
         .withColumns(
             {"activity_date": period_start("started_at", "day"), "channel": or_unknown("channel")}
         )
         .select("visit_id", *cell, "user_id")
         .distinct()
     )
-    weeks = COUNTED_SESSIONS.partitions_of(arrived)
-    counted = store.read(COUNTED_SESSIONS, weeks)
-    sessions = store.append(COUNTED_SESSIONS, unseen(arrived, counted, ["visit_id"]))
+    counted = store.read(COUNTED_SESSIONS, COUNTED_SESSIONS.partitions_of(arrived))
+    sessions = store.append_and_read(COUNTED_SESSIONS, unseen(arrived, counted, ["visit_id"]))
     user_day = [*cell, "user_id"]
     present, known = (rows.select(*user_day).distinct() for rows in (sessions, counted))
     users = present.join(known, user_day, "left_anti")
@@ -96,7 +96,7 @@ def merge_daily_audience(store: Store, delivery: DataFrame) -> None:
         users.selectExpr(*cell, "1 AS active_users", "0 AS sessions"),
         sessions.selectExpr(*cell, "0 AS active_users", "1 AS sessions"),
     )
-    add_to_totals(store, DAILY_AUDIENCE, changes, cell, weeks)
+    add_to_totals(store, DAILY_AUDIENCE, changes, cell)
 
 
 def merge_cohort_activity(store: Store, delivery: DataFrame) -> None:
@@ -106,14 +106,14 @@ def merge_cohort_activity(store: Store, delivery: DataFrame) -> None:
     that moves a user, with all their months, to an earlier cohort.
     """
     arrived = pin(
-        delivery.where(F.col("user_id").isNotNull())
+        delivery.where(F.isnotnull("user_id"))
         .select("visit_id", "user_id", month_of("started_at").alias("activity_month"))
         .distinct()
     )
     counted = store.read(COUNTED_VISITS, COUNTED_VISITS.partitions_of(arrived))
     fresh, history = unseen(arrived, counted, ["visit_id"]), store.read(USER_ACTIVITY)
     store.append(COUNTED_VISITS, fresh)
-    gained = store.append(
+    gained = store.append_and_read(
         USER_ACTIVITY, fresh.groupBy("user_id", "activity_month").agg(F.count("*").alias("sessions"))
     )
 
@@ -125,7 +125,7 @@ def merge_cohort_activity(store: Store, delivery: DataFrame) -> None:
         .agg(F.sum("before").alias("before"), F.sum("sessions").alias("after"))
         .withColumns(
             {
-                "old_cohort": F.min(F.when(F.col("before").isNotNull(), month)).over(user),
+                "old_cohort": F.min(F.when(F.isnotnull("before"), month)).over(user),
                 "new_cohort": F.min(month).over(user),
             }
         )
@@ -134,7 +134,7 @@ def merge_cohort_activity(store: Store, delivery: DataFrame) -> None:
         -1: {"cohort_month": "old_cohort", "sessions": -F.col("before")},
         1: {"cohort_month": "new_cohort", "sessions": "after"},
     }
-    changes = stack(months, [month], "active_users", moves).dropna(subset="sessions")
+    changes = stack(months, [month], "active_users", moves).where(F.isnotnull("sessions"))
     add_to_totals(store, COHORT_ACTIVITY, changes, ["cohort_month", "activity_month"])
 
 

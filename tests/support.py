@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.sources.folders import Folder
 from tallymill.sources.tables import ALL_TABLES, Table
 
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -89,3 +98,39 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = list(zip(expected.columns, map(_spark_type, expected.types)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join of all rows with all, no row-by-row Python and no window over a whole table."""
+    plan = plan_of(rows)
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in plan, f"the plan has a {step}"
+    whole_table = r"windowspecdefinition\((specifiedwindowframe|[\w#]+ (ASC|DESC))"
+    assert not re.search(whole_table, plan), "the plan has a window without partitions"
+
+
+def standardised(rows: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
+    """Standard scores, with 0 for nulls and for constant columns."""
+    values = rows[list(names)].astype(float)
+    return ((values - values.mean()) / values.std().where(values.nunique() > 1)).fillna(0)
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Make the block fail at the worst moment: with a change written but not yet published."""
+    publish, commits = Folder.create_text, count(1)
+
+    def fail_or_publish(folder: Folder, name: str, text: str) -> None:
+        if next(commits) == number:
+            raise OSError("stopped by the test")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "create_text", fail_or_publish):
+        with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
+            yield
