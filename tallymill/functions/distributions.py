@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.values import ColumnOrName, column
 
+# The normal quantiles for a two-sided 95% interval and for 80% power.
 Z_95 = 1.959964
+Z_POWER_80 = 0.841621
 
 # Hart's rational approximation of the normal tail (Computer Approximations, 1968):
 # coefficients of the numerator and the denominator, highest power first.

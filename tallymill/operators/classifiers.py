@@ -16,7 +16,8 @@ from tallymill.functions.values import or_zero
 from tallymill.operators.features import Features, fit_preparation, slot_owners
 from tallymill.operators.joins import union_all
 from tallymill.operators.reshape import stack
-from tallymill.operators.training import SEED, balanced, cached, concurrently
+from tallymill.operators.training import SEED, balanced, cached
+from tallymill.session import concurrently
 
 
 def linear(penalty: float = 0.001) -> LogisticRegression:
@@ -28,8 +29,8 @@ def forest(trees: int = 20, depth: int = 6) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=SEED)
 
 
-def boosted(trees: int = 15, depth: int = 3) -> GBTClassifier:
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=SEED)
+def boosted(trees: int = 10, depth: int = 3) -> GBTClassifier:
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=SEED)
 
 
 @dataclass(frozen=True)
@@ -115,11 +116,3 @@ def importances(model: PipelineModel, rows: DataFrame, features: Features) -> di
         for owner, gain in zip(slot_owners(model.transform(rows), features), gains.toArray()):
             shares[owner] += float(gain)
     return shares
-
-
-def coefficients(model: PipelineModel, features: Features) -> dict[str, float | None]:
-    """The intercept and the weights of a linear model's measures; None if nothing was learned."""
-    head, terms = model.stages[-1], ("intercept", *features.measures)
-    if not hasattr(head, "coefficients"):
-        return dict.fromkeys(terms)
-    return dict(zip(terms, [head.intercept, *head.coefficients.toArray().tolist()]))

@@ -17,7 +17,12 @@ def label_sources(visits: DataFrame) -> DataFrame:
 
 
 def assign_cohorts(
-    visits: DataFrame, first_touch: Sequence[str] = (), grain: str = "month"
+    visits: DataFrame,
+    first_touch: Sequence[str] = (),
+    grain: str = "month",
+    user: str = "user_id",
+    at: str = "started_at",
+    session: str = "visit_id",
 ) -> DataFrame:
     """One row per user, from a single aggregate in which a hot user shrinks to a row per task.
 
@@ -25,14 +30,16 @@ def assign_cohorts(
     (earliest start, then lowest id) and ``active_lags``, the periods since the cohort's in which
     the user came. That list is bounded by the calendar, and Spark computes it only if it is used.
     """
-    visit = F.min(F.struct("started_at", F.col("visit_id").alias("_id"), *first_touch))
-    start = visit["started_at"] if first_touch else F.min("started_at")
-    first = [start.alias("first_visit_at"), *[visit[name].alias(name) for name in first_touch]]
-    periods = F.collect_set(period_start("started_at", grain)).alias("periods")
+    visit = F.min(F.struct(at, F.col(session).alias("_id"), *first_touch))
+    start = visit[at] if first_touch else F.min(at)
     return (
-        visits.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
-        .agg(*first, periods)
+        visits.where(F.isnotnull(user))
+        .groupBy(user)
+        .agg(
+            start.alias("first_visit_at"),
+            *[visit[name].alias(name) for name in first_touch],
+            F.collect_set(period_start(at, grain)).alias("periods"),
+        )
         .withColumns(
             {
                 f"cohort_{grain}": period_start("first_visit_at", grain),

@@ -89,8 +89,8 @@ def heavy_pairs(texts: DataFrame, share: float) -> DataFrame:
     """The word pairs that make up ``share`` of a language's pairs, in one pass and fixed memory.
 
     Every such pair is reported, none below half that share is, and counts are off by less than a
-    quarter of it. These bounds are certain: a frequent-items sketch that tracks m items errs by
-    at most 2.625 / m of the total.
+    quarter of it, because a frequent-items sketch that tracks m items errs by at most about
+    2.6 / m of the total.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     pairs = _windows(texts, 2).where(F.isnotnull("w2")).select(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import ratio
+from tallymill.operators.ordering import running_totals
 from tallymill.operators.reshape import stack
 from tallymill.operators.significance import rank_comparison
 
@@ -54,6 +55,28 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     )
 
 
+def gains(rows: DataFrame, label: str, probability: str, bands: int = 10) -> DataFrame:
+    """A gains and calibration table over equal bands of the rows, the likeliest in ``band`` 1.
+
+    ``captured`` is the share of all positives in the bands so far. Equal probabilities share a band.
+    """
+    counts = rows.groupBy(F.col(probability).alias("p")).agg(
+        F.count("*").alias("n"), F.count_if(label).alias("hits")
+    )
+    band = F.expr(f"int(n_before * {bands} DIV n_total) + 1")
+    return (
+        running_totals(counts, [F.desc("p")], ["n", "hits"])
+        .groupBy(band.alias("band"))
+        .agg(
+            F.sum("n").alias("members"),
+            F.sum("hits").alias("positives"),
+            ratio(F.sum(F.col("p") * F.col("n")), F.sum("n")).alias("predicted_rate"),
+            ratio(F.sum("hits"), F.sum("n")).alias("actual_rate"),
+            F.max(ratio(F.col("hits_before") + F.col("hits"), "hits_total")).alias("captured"),
+        )
+    )
+
+
 def model_quality(
     predictions: DataFrame, label: str, probability: str, threshold: float = 0.5
 ) -> DataFrame:

@@ -93,6 +93,23 @@ def welch_test(
     )
 
 
+def paired_test(rows: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
+    """The t test of the mean change from column ``a`` to column ``b``, over rows that have both."""
+    change = F.col(b) - F.col(a)
+    return (
+        rows.where(change.isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(a).alias("mean_a"),
+            F.avg(b).alias("mean_b"),
+            F.avg(change).alias("difference"),
+            ratio(F.avg(change), F.sqrt(ratio(sample_variance(change), F.count("*")))).alias("t"),
+        )
+        .withColumn("p_value", student_two_sided("t", F.nullif(F.col("n") - 1, F.lit(0))))
+    )
+
+
 def rank_comparison(
     rows: DataFrame, treated: ColumnOrName, value: ColumnOrName, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.values import or_zero
 from tallymill.operators import classifiers
 from tallymill.operators.classifiers import boosted, fit_classifier, forest, linear
-from tallymill.operators.features import Features
-from tallymill.operators.quality import model_quality, roc_auc
+from tallymill.operators.coefficients import logistic_coefficients
+from tallymill.operators.quality import gains, model_quality, roc_auc
 from tallymill.operators.reshape import small_frame
 from tallymill.plans.subscribers import FEATURES, MEASURES, with_side
 from tallymill.sources.outputs import Outputs
@@ -26,13 +26,9 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """How one standard deviation of each measure moves the odds of leaving."""
-    features = Features(MEASURES)
-    to_convergence = linear(penalty).setParams(standardization=False, tol=1e-15, maxIter=500)
-    model = fit_classifier(_labelled(spark, data_dir), features, "churned", to_convergence)
-    terms = classifiers.coefficients(model, features).items()
-    return small_frame(spark, terms, "term string, coefficient double").withColumn(
-        "odds_ratio", F.exp("coefficient")
-    )
+    terms = logistic_coefficients(_labelled(spark, data_dir), MEASURES, "churned", penalty)
+    fitted = small_frame(spark, terms.items(), "term string, coefficient double")
+    return fitted.withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +103,17 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     return results.withColumn("is_best", F.col("candidate_no") == best.scalar())
 
 
+def churn_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of those who leave a campaign reaches by calling the riskiest tenth, fifth and so on.
+
+    Measured on held-out subscribers, together with how well the predicted risk matches the real.
+    """
+    subscribers = with_side(SUBSCRIBERS.read(spark, data_dir))
+    train, test = (subscribers.where(F.col("side") == side) for side in ("train", "test"))
+    scored = classifiers.score(fit_classifier(train, FEATURES, "churned", linear()), test, "risk")
+    return gains(scored, "churned", "risk")
+
+
 def train_churn_model(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Fit a churn model on the training side and save it, with its preparation, as ``model``."""
     train = with_side(SUBSCRIBERS.read_checked(spark, data_dir)).where(F.col("side") == "train")

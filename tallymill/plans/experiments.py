@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.distributions import normal_two_sided
+from tallymill.functions.distributions import Z_95, Z_POWER_80, normal_two_sided
 from tallymill.functions.values import ratio
 from tallymill.operators import experiments
 from tallymill.operators.bootstrap import bootstrap_difference
@@ -80,6 +80,26 @@ def ab_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ab_test_sensitivity(spark: SparkSession, data_dir: str, lift: float = 0.1) -> DataFrame:
+    """Whether a test without a verdict should go on: what it can detect, and what more it needs.
+
+    ``detectable_lift`` is the relative gain in conversion to order that the test would find with
+    80% power at the 5% level. ``visitors_needed`` is the total that could find the wanted ``lift``,
+    at the present split between the arms.
+    """
+    counts = proportion_test(_visitors(spark, data_dir), is_treated(), "is_buyer", ["test_id"])
+    visitors, rate = F.col("n_a") + F.col("n_b"), F.col("rate_a")
+    error = F.sqrt(rate * (1 - rate) * ratio(visitors, F.col("n_a").cast("double") * F.col("n_b")))
+    detectable = ratio(F.nullif(error, F.lit(0.0)) * (Z_95 + Z_POWER_80), rate)
+    return counts.select(
+        "test_id",
+        visitors.alias("visitors"),
+        rate.alias("control_conversion"),
+        detectable.alias("detectable_lift"),
+        F.ceil(visitors * (detectable / lift) ** 2).alias("visitors_needed"),
+    )
+
+
 def ab_revenue_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the arms differ in revenue per visitor, with a 95% interval."""
     test = welch_test(_visitors(spark, data_dir), is_treated(), "revenue", ["test_id"])
@@ -152,6 +172,8 @@ def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     orders = pin(experiments.orders_of(log, taking_part))
     limits = experiments.outlier_limits(taking_part, orders)
 
-    outputs.table("excluded_events", experiments.excluded_events(log, everyone))
-    outputs.table("outlying_visitors", _outliers(taking_part, limits))
-    return outputs.table("report", _verdicts(taking_part, orders, limits))
+    return outputs.tables(
+        excluded_events=experiments.excluded_events(log, everyone),
+        outlying_visitors=_outliers(taking_part, limits),
+        report=_verdicts(taking_part, orders, limits),
+    )["report"]

@@ -117,6 +117,20 @@ SELECT * EXCLUDE (a, b, margin), {normal_p("z")} AS p_value,
 FROM counts
 """
 
+AB_TEST_SENSITIVITY = f"""
+WITH {VISITORS},
+counts AS (
+    SELECT test_id, count(*) FILTER (arm = 'A') AS a, count(*) FILTER (arm = 'B') AS b,
+           avg((orders > 0)::INT) FILTER (arm = 'A') AS rate
+    FROM people GROUP BY 1
+)
+SELECT test_id, a + b AS visitors, rate AS control_conversion,
+       CASE WHEN b > 0 AND rate NOT IN (0, 1)
+            THEN (1.959964 + 0.841621) * sqrt((1 - rate) / rate * (1 / a + 1 / b)) END AS detectable_lift,
+       ceil(visitors * pow(detectable_lift / 0.1, 2))::BIGINT AS visitors_needed
+FROM counts
+"""
+
 AB_REVENUE_WELCH_TEST = f"""
 WITH {VISITORS},
 observed AS (SELECT test_id, arm = 'B' AS treated, spent AS x FROM people)

@@ -106,6 +106,22 @@ def street_directory_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.selectExpr("street", "district", "index = 0 AS is_main", "page_id", "fetched_at")
 
 
+def eatery_top_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The streets with the most outlets, with the districts they cross, the main one first."""
+    busiest = (
+        _distinct_outlets(EATERIES.read(spark, data_dir).select("outlet_id", "outlet_name", "address"))
+        .groupBy(street_of("address").alias("street"))
+        .agg(F.count("*").alias("outlets"))
+        .where(F.isnotnull("street"))
+        .orderBy(F.desc("outlets"), "street")
+        .limit(k)
+    )
+    pages = latest_pages(parse_guide(STREET_PAGES.read(spark, data_dir)))
+    return busiest.join(pages, "street", "left").select(
+        "street", "outlets", F.array_distinct("districts").alias("districts")
+    )
+
+
 def _market_summary(outlets: DataFrame) -> DataFrame:
     cell = ["district", "outlet_type"]
     in_district = F.sum("outlets").over(Window.partitionBy("district"))
@@ -129,11 +145,13 @@ def food_market_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     register = EATERIES.read_checked(spark, data_dir)
     guide = pin(parse_guide(STREET_PAGES.read_checked(spark, data_dir), skip_empty_items=False))
-    outputs = Outputs(spark, out_dir)
-    outputs.table("unusable_pages", guide.where(F.isnotnull("reason")))
-
     main_districts = latest_pages(guide).select("street", F.col("districts")[0].alias("district"))
     outlets = _typed(_distinct_outlets(register)).withColumn("street", street_of("address"))
     located = Lookup(main_districts, ["street"]).join(outlets).fillna({"district": UNKNOWN})
-    stored = outputs.table("outlets", located.select(*outlets.columns, "district"))
-    return outputs.table("summary", _market_summary(stored))
+
+    outputs = Outputs(spark, out_dir)
+    stored = outputs.tables(
+        unusable_pages=guide.where(F.isnotnull("reason")),
+        outlets=located.select(*outlets.columns, "district"),
+    )
+    return outputs.table("summary", _market_summary(stored["outlets"]))

@@ -115,28 +115,40 @@ SELECT page_id,
 FROM (SELECT *, regexp_replace(html, {_HIDDEN}, ' ', 'g') AS shown FROM pages)
 """
 
-STREET_DIRECTORY_PARSE = f"""
-WITH {_GUIDE},
+_LATEST = f"""{_GUIDE},
 latest AS (
-    SELECT *, list_filter(items, lambda item: item <> '') AS districts
-    FROM guide WHERE street <> '' AND len(districts) > 0
+    SELECT *, list_filter(items, lambda item: item <> '') AS listed
+    FROM guide WHERE street <> '' AND len(listed) > 0
     QUALIFY row_number() OVER (PARTITION BY street ORDER BY fetched_at DESC, page_id DESC) = 1
-)
-SELECT DISTINCT street, district, district = districts[1] AS is_main, page_id, fetched_at
-FROM (SELECT *, unnest(districts) AS district FROM latest)
+)"""
+
+_LOCATED = f"""{_OUTLETS},
+located AS (
+    SELECT *, list_filter(list_transform(split(address, ','), lambda piece: {_fold("piece")}),
+                          lambda piece: regexp_matches(piece, ' (street|avenue|lane)$'))[1] AS street
+    FROM distinct_outlets
+)"""
+
+STREET_DIRECTORY_PARSE = f"""
+WITH {_LATEST}
+SELECT DISTINCT street, district, district = listed[1] AS is_main, page_id, fetched_at
+FROM (SELECT *, unnest(listed) AS district FROM latest)
+"""
+
+EATERY_TOP_STREETS = f"""
+WITH {_LOCATED}, {_LATEST}
+SELECT street, count(*) AS outlets,
+       list_filter(listed, lambda district, i: list_position(listed, district) = i) AS districts
+FROM located LEFT JOIN latest USING (street) WHERE street IS NOT NULL
+GROUP BY street, listed ORDER BY outlets DESC, street LIMIT 10
 """
 
 FOOD_MARKET_STUDY = f"""
-WITH {_OUTLETS}, {_GUIDE},
+WITH {_LOCATED}, {_GUIDE},
 directory AS (
     SELECT street, items[1] AS main_district FROM guide WHERE street <> '' AND items[1] <> ''
     QUALIFY row_number() OVER (PARTITION BY street ORDER BY fetched_at DESC, page_id DESC) = 1
 ),
-located AS (
-    SELECT *, list_filter(list_transform(split(address, ','), lambda piece: {_fold("piece")}),
-                          lambda piece: regexp_matches(piece, ' (street|avenue|lane)$'))[1] AS street
-    FROM distinct_outlets
-),
 cells AS (
     SELECT coalesce(main_district, 'unknown') AS district,
            coalesce(outlet_type, 'unknown') AS outlet_type, count(*) AS outlets,

@@ -6,18 +6,19 @@ can appear on both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.periods import month_of
+from tallymill.functions.periods import month_of, period_start
 from tallymill.functions.values import ratio, sum_money
 from tallymill.operators import retail
 from tallymill.operators.cleaning import repeated_keys
 from tallymill.operators.clustering import cluster
+from tallymill.operators.cohorts import assign_cohorts, retention
 from tallymill.operators.joins import union_all
 from tallymill.operators.points import standardise
 from tallymill.operators.reshape import small_frame, stack
-from tallymill.operators.significance import adjust_p_values, is_significant, welch_test
+from tallymill.operators.significance import adjust_p_values, is_significant, paired_test, welch_test
 from tallymill.operators.summaries import cross_table, with_subtotals
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.scratch import pin
@@ -99,6 +100,40 @@ def loyalty_shop_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loyalty_joining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers' mean receipt changed once they first showed a card.
+
+    Comparing each customer with themselves removes the objection that big spenders are simply
+    more likely to join. The day of joining counts for neither side, because cards are often taken
+    out for one large purchase.
+    """
+    days = (
+        _receipts(spark, data_dir)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", period_start("sold_at", "day").alias("day"))
+        .agg(F.bool_or("is_member").alias("with_card"), F.sum("amount").alias("amount"), F.count("*").alias("n"))
+    )
+    day, joined = F.col("day"), F.col("joined")
+    first_card_day = F.min(F.when(F.col("with_card"), day)).over(Window.partitionBy("customer_id"))
+    means = [
+        ratio(F.sum(F.when(then, F.col("amount"))), F.sum(F.when(then, F.col("n")))).alias(name)
+        for name, then in {"before": day < joined, "after": day > joined}.items()
+    ]
+    customers = days.withColumn("joined", first_card_day).groupBy("customer_id").agg(*means)
+    return paired_test(customers, "before", "after").withColumnsRenamed(
+        {"n": "customers", "mean_a": "mean_before", "mean_b": "mean_after"}
+    )
+
+
+def loyalty_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers who start with a card come back more: retention by the first receipt's side."""
+    sales = RECEIPT_LINES.read(spark, data_dir).where(retail.is_sale())
+    customers = assign_cohorts(sales, ["is_member"], user="customer_id", at="sold_at", session="receipt_id")
+    return retention(customers, ["is_member"]).select(
+        "is_member", "cohort_month", "lag_months", "cohort_size", "active_users", "retention"
+    )
+
+
 def _member_comparison(receipts: DataFrame) -> DataFrame:
     customers = (
         receipts.where(F.isnotnull("customer_id"))
@@ -137,9 +172,8 @@ def loyalty_programme_analysis(
     Writes ``unusable_lines``, ``receipts`` and the returned ``comparison``.
     """
     lines, outputs = RECEIPT_LINES.read_checked(spark, data_dir), Outputs(spark, out_dir)
-    outputs.table("unusable_lines", retail.unusable_lines(lines))
-    receipts = outputs.table("receipts", retail.receipts(lines))
-    return outputs.table("comparison", _member_comparison(receipts))
+    stored = outputs.tables(unusable_lines=retail.unusable_lines(lines), receipts=retail.receipts(lines))
+    return outputs.table("comparison", _member_comparison(stored["receipts"]))
 
 
 def loyalty_dashboard_extract(

@@ -1,6 +1,6 @@
 """The loyalty reports in DuckDB SQL."""
 
-from tallymill.plans.shared_sql import money, ratio, welch
+from tallymill.plans.shared_sql import money, ratio, student_p, welch
 
 RECEIPTS = """
 sales AS (
@@ -52,6 +52,34 @@ SELECT shop, n_b AS n_member, n_a AS n_other, difference, t, p_value,
 FROM ranked
 """
 
+LOYALTY_JOINING_EFFECT = f"""
+WITH {RECEIPTS},
+cards AS (SELECT customer_id, min(sold_at)::DATE AS joined FROM sales WHERE is_member GROUP BY 1),
+means AS (
+    SELECT avg(amount) FILTER (sold_at::DATE < joined) AS a, avg(amount) FILTER (sold_at::DATE > joined) AS b
+    FROM sales JOIN cards USING (customer_id) GROUP BY customer_id
+),
+test AS (
+    SELECT count(*) AS customers, avg(a) AS mean_before, avg(b) AS mean_after, avg(b - a) AS difference,
+           {ratio("difference * sqrt(customers)", "stddev_samp(b - a)")} AS t
+    FROM means WHERE a + b IS NOT NULL
+)
+SELECT *, {student_p("t", "(customers - 1)")} AS p_value FROM test
+"""
+
+LOYALTY_COHORT_RETENTION = f"""
+WITH {RECEIPTS},
+starts AS (
+    SELECT customer_id, date_trunc('month', min(sold_at))::DATE AS cohort_month,
+           first(is_member ORDER BY sold_at, receipt_id, is_member) AS had_card
+    FROM sales WHERE customer_id IS NOT NULL GROUP BY 1
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY had_card, cohort_month) AS cohort_size FROM starts)
+SELECT had_card AS is_member, cohort_month, date_diff('month', cohort_month, sold_at)::INT AS lag_months,
+       cohort_size, count(DISTINCT customer_id) AS active_users, active_users / cohort_size AS retention
+FROM sales JOIN sized USING (customer_id) GROUP BY 1, 2, 3, 4
+"""
+
 LOYALTY_PROGRAMME_ANALYSIS = f"""
 WITH {RECEIPTS},
 customers AS (

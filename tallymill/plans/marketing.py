@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.html import query_parameter
 from tallymill.functions.periods import month_of, seconds_between
-from tallymill.functions.values import money, or_zero, ratio, sum_money
+from tallymill.functions.values import UNKNOWN, money, or_zero, ratio, sum_money
 from tallymill.operators.activity import monthly_audience
 from tallymill.operators.budget import allocate, response_curves
 from tallymill.operators.cohorts import assign_cohorts, label_sources, last_observed_month, retention
@@ -154,9 +154,10 @@ def budget_reallocation(
 
     Each channel's response to spend is fitted on what its past cohorts earned in their first
     ``months``. The history is observational, so the advice is a starting point for an experiment.
+    Spend without a channel cannot be steered and is left out.
     """
     history = _matured(spark, data_dir, months).withColumnRenamed(f"revenue_{months - 1}", "revenue")
-    return allocate(response_curves(history), budget, max_change)
+    return allocate(response_curves(history.where(F.col("channel") != UNKNOWN)), budget, max_change)
 
 
 def campaign_romi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,44 +173,46 @@ def campaign_romi(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition_report(users, orders, ["campaign"], spend).drop("buyers", "ltv")
 
 
-def marketing_cost_analysis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def _cohort_curves(users: DataFrame, orders: DataFrame, last_month: Column) -> DataFrame:
+    cell = ["cohort_month", "lag_months"]
+    return (
+        revenue_curve(users, orders, last_month)
+        .join(retention(users), cell, "left")
+        .fillna(0, ["active_users", "retention"])
+        .select(*cell, "users", "active_users", "retention", "cumulative_revenue")
+        .withColumn("ltv", ratio("cumulative_revenue", "users"))
+    )
+
+
+def _channel_report(users: DataFrame, orders: DataFrame, spend: DataFrame, last_month: Column) -> DataFrame:
+    cohort = ["channel", "cohort_month"]
+    next_month = retention(users, ["channel"]).where(F.col("lag_months") == 1)
+    is_observed = (F.col("cohort_month") < last_month) & (F.col("users") > 0)
+    return (
+        acquisition_report(users, orders, cohort, spend)
+        .join(next_month.select(*cohort, "retention"), cohort, "left")
+        .withColumn("retention", F.when(is_observed, or_zero("retention")))
+    )
+
+
+def marketing_cost_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw logs to retention, LTV, CAC and ROMI of each channel and monthly cohort.
 
     Writes ``uncounted_orders``, ``monthly_active_users``, ``cohort_curves``, ``channel_test`` and
     the returned ``channel_report``.
     """
-    visits, revisions, costs = (
-        table.read_checked(spark, data_dir) for table in (VISITS, WEB_ORDERS, AD_COSTS)
-    )
-    outputs, cohort = Outputs(spark, out_dir), ["channel", "cohort_month"]
+    visits, revisions, costs = (t.read_checked(spark, data_dir) for t in (VISITS, WEB_ORDERS, AD_COSTS))
     last_month = last_observed_month(visits)
     users = pin(assign_cohorts(label_sources(visits), ["channel"]))
     attributed = pin(attribute_orders(users.drop("active_lags"), revisions))
-    orders = attributed.where(F.isnull("reason"))
-
-    uncounted = attributed.select("order_id", "user_id", "ordered_at", "revenue", "reason")
-    outputs.table("uncounted_orders", uncounted.where(F.isnotnull("reason")))
-    outputs.table("monthly_active_users", monthly_audience(visits))
-
-    curves = revenue_curve(users, orders, last_month).join(
-        retention(users), ["cohort_month", "lag_months"], "left"
-    )
-    outputs.table(
-        "cohort_curves",
-        curves.fillna(0, ["active_users", "retention"])
-        .select("cohort_month", "lag_months", "users", "active_users", "retention", "cumulative_revenue")
-        .withColumn("ltv", ratio("cumulative_revenue", "users")),
-    )
-
-    next_month = retention(users, ["channel"]).where(F.col("lag_months") == 1)
-    is_observed = (F.col("cohort_month") < last_month) & (F.col("users") > 0)
-    report = outputs.table(
-        "channel_report",
-        acquisition_report(users, orders, cohort, ad_spend(costs))
-        .join(next_month.select(*cohort, "retention"), cohort, "left")
-        .withColumn("retention", F.when(is_observed, or_zero("retention"))),
-    )
+    orders, uncounted = attributed.where(F.isnull("reason")), attributed.where(F.isnotnull("reason"))
+
+    outputs = Outputs(spark, out_dir)
+    report = outputs.tables(
+        uncounted_orders=uncounted.select("order_id", "user_id", "ordered_at", "revenue", "reason"),
+        monthly_active_users=monthly_audience(visits),
+        cohort_curves=_cohort_curves(users, orders, last_month),
+        channel_report=_channel_report(users, orders, ad_spend(costs), last_month),
+    )["channel_report"]
     outputs.table("channel_test", _buying_test(report))
     return report

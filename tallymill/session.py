@@ -1,16 +1,20 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""Creating a Spark session (any other works too), reading its limits and keeping it busy."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,3 +40,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark jobs of independent items at once, so that one fills the gaps of another.
+
+    The jobs keep the caller's job group and tags, and are cancelled with them.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        tasks = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [task.result() for task in tasks]

@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources.tables import Table
 
 
-def is_database(source: str) -> bool:
-    return source.startswith("jdbc:")
-
-
 def read_database(
     spark: SparkSession,
     table: Table,

@@ -12,6 +12,7 @@ class Folder:
     """A folder, accessed through Hadoop's file API with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,9 +41,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import concurrently
 from tallymill.sources.files import write_csv
 from tallymill.sources.scratch import new_folder
 
@@ -30,6 +31,10 @@ class Outputs:
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
+    def tables(self, **rows: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables at the same time, and return them as stored."""
+        return dict(zip(rows, concurrently(self.spark, lambda name: self.table(name, rows[name]), rows)))
+
     def csv(self, name: str, rows: DataFrame) -> None:
         write_csv(rows, self.path(name), mode="overwrite")
 

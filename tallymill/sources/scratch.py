@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.folders import Folder
+from tallymill.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -33,20 +38,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _write_temporary(rows: DataFrame) -> tuple[DataFrame, Folder]:
+def _write_temporary(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     spark = rows.sparkSession
-    path = new_folder(spark, "pinned")
-    folder = Folder(spark, path)
-    folder.create_temporary()
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), folder
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+@contextmanager
+def short_lived_pins() -> Iterator[None]:
+    """Remove what the block pins when it ends, so that an endless stream leaves nothing behind."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them from shared storage from then on.
 
     Unlike a checkpoint, a Parquet table lets later steps skip columns and gives the optimizer its
-    true size. The files last until the application ends.
+    true size. The files last until the application or the enclosing ``short_lived_pins`` ends.
     """
     return _write_temporary(rows)[0]
 

@@ -23,6 +23,8 @@ from tallymill.session import shuffle_width
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import new_folder
 
+MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -93,8 +95,8 @@ class Store:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Add rows, within a ``change``."""
+    def _write(self, table: StoredTable, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, one per partition, and add those to the current ones."""
         folder = f"{table.name}/{uuid4().hex}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition())
         if table.ordered_by:
@@ -102,15 +104,26 @@ class Store:
         else:
             grouped = typed.hint("rebalance", "part")
         grouped.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
         current = self._folders.setdefault(table.name, {})
-        for name in Folder(self.spark, f"{self.root}/{folder}").names():
+        for name in names:
             current.setdefault(unquote(name.removeprefix("part=")), []).append(f"{folder}/{name}")
+        return [f"{self.root}/{folder}/{name}" for name in names]
+
+    def append(self, table: StoredTable, rows: DataFrame) -> list[str]:
+        """Add rows, within a ``change``, and return their folders.
+
+        Partitions that many appends have left in pieces are first rewritten in one.
+        """
+        current = self._folders.get(table.name, {})
+        if scattered := [name for name, paths in current.items() if len(paths) >= MAX_FOLDERS]:
+            self.replace(table, self.read(table, scattered), scattered)
+        return self._write(table, rows)
 
     def append_and_read(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """``append`` rows and return them as stored, so later steps don't compute them again."""
-        before = set(self.folders(table))
-        self.append(table, rows)
-        return self._read_folders(table, sorted(set(self.folders(table)) - before))
+        return self._read_folders(table, self.append(table, rows))
 
     def replace(
         self, table: StoredTable, rows: DataFrame, partitions: Iterable[str] | None = None
@@ -122,7 +135,7 @@ class Store:
         current = self._folders.get(table.name, {})
         for name in list(current if partitions is None else partitions):
             current.pop(name, None)
-        self.append(table, rows)
+        self._write(table, rows)
 
     def superseded_folders(self, table: StoredTable) -> list[str]:
         """Folders that the current state does not use, for a retention policy to clear."""

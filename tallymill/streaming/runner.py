@@ -23,7 +23,7 @@ Merge = Callable[[Store, DataFrame], None]
 def apply_once(store: Store, merge: Merge, rows: DataFrame, name: str, number: int = 0) -> None:
     """Merge a named delivery, unless the store has recorded it as done."""
     if not store.is_done(name, number):
-        with store.change(name, number=number):
+        with short_lived_pins(), store.change(name, number=number):
             merge(store, rows)
 
 

@@ -42,7 +42,9 @@ DAILY_AUDIENCE = StoredTable(
 COUNTED_VISITS = StoredTable(
     "counted_visits", "visit_id bigint, activity_month date", partition_by="activity_month"
 )
-USER_ACTIVITY = StoredTable("user_activity", "user_id bigint, activity_month date, sessions bigint")
+USER_ACTIVITY = StoredTable(
+    "user_activity", "user_id bigint, activity_month date, sessions bigint", partition_by="activity_month"
+)
 COHORT_ACTIVITY = StoredTable(
     "cohort_activity", "cohort_month date, activity_month date, active_users bigint, sessions bigint"
 )

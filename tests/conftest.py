@@ -8,6 +8,8 @@ from tallymill.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +19,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             # A zone with daylight saving shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from tallymill.operators.quality import gains
+from tallymill.operators.reshape import small_frame
 from tallymill.plans import churn, subscribers, web_churn
 from tallymill.plans.subscribers import MEASURES
 from tests.awkward import awkward_tables
-from tests.support import duck, standardised, write_tables
+from tests.support import assert_same_rows, duck, standardised, write_tables
 
 
 def auc(labels, scores):
@@ -40,7 +42,7 @@ def test_coefficients_are_the_minimum_of_the_penalised_loss(spark, request, tabl
     weights = result.coefficient[["intercept", *MEASURES]].to_numpy()
     x = np.c_[np.ones(len(rows)), standardised(rows, MEASURES)]
     errors = 1 / (1 + np.exp(-x @ weights)) - rows.churned.to_numpy(float)
-    assert x.T @ errors / len(rows) + 0.01 * np.r_[0, weights[1:]] == approx(0, abs=1e-8)
+    assert x.T @ errors / len(rows) + 0.01 * np.r_[0, weights[1:]] == approx(0, abs=1e-13)
     assert result.odds_ratio.to_numpy() == approx(np.exp(result.coefficient))
 
 
@@ -92,6 +94,18 @@ def test_scores_are_calibrated_and_beat_any_single_measure(spark, sample_dir, he
     assert auc(test.churned, test.churn_probability) > single_feature_aucs(held_out).max()
 
 
+def test_gains_by_hand(spark):
+    scored = [(True, 0.9), (True, 0.6), (False, 0.6), (False, 0.6), (True, 0.2), (False, 0.1)]
+    table = gains(small_frame(spark, scored, "left boolean, p double"), "left", "p", bands=3)
+    assert_same_rows(table.collect(), [(1, 4, 2, 0.675, 0.5, 2 / 3), (3, 2, 1, 0.15, 0.5, 1.0)])
+
+
+def test_the_riskiest_deciles_hold_most_who_leave(spark, sample_dir, held_out):
+    deciles = churn.churn_risk_deciles(spark, sample_dir).toPandas().set_index("band")
+    assert (deciles.members.sum(), deciles.positives.sum()) == (len(held_out), held_out.churned.sum())
+    assert deciles.captured[3] > 0.6
+
+
 def test_labels_of_test_rows_never_reach_the_model(spark, awkward_dir, tmp_path):
     flipped = [
         (*row[:-1], not row[-1]) if row[0] % 10 >= 8 else row for row in awkward_tables()["subscribers"]

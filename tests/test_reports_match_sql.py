@@ -23,6 +23,7 @@ NEVER_EMPTY = [
     "churn_threshold_quality",
     "device_session_rank_test",
     "eatery_column_profile",
+    "loyalty_joining_effect",
     "loyalty_programme_analysis",
     "subscriber_correlations",
 ]

@@ -1,13 +1,14 @@
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
 from tallymill.operators.reshape import small_frame
 from tallymill.sources import files
 from tallymill.sources.database import read_database
-from tallymill.sources.scratch import pin, shared_folder
+from tallymill.sources.scratch import pin, shared_folder, short_lived_pins
 from tallymill.sources.store import Store, StoredTable
 from tallymill.sources.tables import ADVICE_POSTS, WEB_ORDERS, SchemaMismatch
 from tests.support import assert_same_rows, frame
@@ -43,6 +44,16 @@ def test_a_partition_replaced_by_nothing_disappears(spark, store):
     assert amounts(store) == [2, 3]
 
 
+def test_many_appends_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store.MAX_FOLDERS", 2)
+    for amount in (4, 5, 6):
+        with store.change():
+            added = store.append_and_read(SALES, small_frame(spark, [(JAN, amount)], SALES.schema))
+        assert added.collect() == [(JAN, amount)]
+    assert amounts(store) == [1, 2, 3, 4, 5, 6]
+    assert len(store.folders(SALES, ["2024-01-01"])) == 2
+
+
 def test_a_stopped_change_leaves_no_trace(spark, store):
     with pytest.raises(KeyboardInterrupt), store.change("second"):
         store.replace(SALES, small_frame(spark, [(JAN, 10)], SALES.schema))
@@ -91,6 +102,15 @@ def test_pinned_rows_live_in_the_shared_folder(spark):
     assert pinned.count() == 3
 
 
+def test_only_the_pins_of_a_block_end_with_it(spark):
+    lasting = pin(spark.range(3))
+    with short_lived_pins():
+        passing = Path(urlparse(pin(spark.range(3)).inputFiles()[0]).path)
+        assert passing.exists()
+    assert not passing.parent.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
