@@ -63,7 +63,7 @@ def salted_join(
 
     salts = F.broadcast(small_frame(rows.sparkSession, hot_keys, "_hash bigint, _salts int"))
     # Equal values of different types hash differently, so the table's keys take the rows' types.
-    table_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    table_hash = F.xxhash64(*[F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys])
     count = F.coalesce("_salts", F.lit(1))
     # The partition id separates exact copies. Unlike rand(), it is the same when a task is retried.
     scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), count)

@@ -111,7 +111,11 @@ def loyalty_joining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         _receipts(spark, data_dir)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", period_start("sold_at", "day").alias("day"))
-        .agg(F.bool_or("is_member").alias("with_card"), F.sum("amount").alias("amount"), F.count("*").alias("n"))
+        .agg(
+            F.bool_or("is_member").alias("with_card"),
+            F.sum("amount").alias("amount"),
+            F.count("*").alias("n"),
+        )
     )
     day, joined = F.col("day"), F.col("joined")
     first_card_day = F.min(F.when(F.col("with_card"), day)).over(Window.partitionBy("customer_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import union_all
+from tallymill.sources.scratch import short_lived_pins
 from tallymill.sources.store import Store, StoredTable
 
 Merge = Callable[[Store, DataFrame], None]

@@ -53,7 +53,8 @@ def test_subscriber_clusters(spark, data_dir, tmp_path):
     result = result.orderBy("subscriber_id").toPandas()
     labels = result.cluster_no.to_numpy()
     assert_good_clusters(points, labels, 5)
-    assert result.distance.to_numpy() == approx(np.linalg.norm(points - means(points, labels)[labels], axis=1))
+    own_means = means(points, labels)[labels]
+    assert result.distance.to_numpy() == approx(np.linalg.norm(points - own_means, axis=1))
     churn = rows.churned.astype(float).groupby(labels)
     assert result.cluster_churn_rate.to_numpy() == approx(churn.transform("mean"), nan_ok=True)
     profiles = pd.read_parquet(tmp_path / "cluster_profiles").sort_values("cluster_no")

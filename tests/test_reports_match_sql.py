@@ -28,6 +28,15 @@ NEVER_EMPTY = [
     "subscriber_correlations",
 ]
 
+WITH_SKEWED_JOINS = [
+    "ab_outlier_visitors",
+    "advice_collocations",
+    "cohort_ltv",
+    "eatery_fill_missing",
+    "eatery_seats_box_plot",
+    "monthly_sheet_refresh",
+]
+
 
 def check(spark, name, data_dir):
     report, sql = REPORTS[name]
@@ -51,6 +60,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("name", ["advice_collocations", "ab_outlier_visitors", "eatery_fill_missing"])
-def test_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, no_broadcasts, name):
+@pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
+def test_when_joins_are_salted_instead_of_broadcast(spark, awkward_dir, no_broadcasts, monkeypatch, name):
+    monkeypatch.setattr("tallymill.operators.joins.HOT_KEY_ROWS", 2)
     check(spark, name, awkward_dir)

@@ -13,7 +13,7 @@ from tallymill.operators.experiments import arm_metrics, visitors
 from tallymill.operators.orders import current_orders, monthly_sales, paid_orders
 from tallymill.plans.advice import advice_lemmatise
 from tallymill.sources.store import Store
-from tallymill.sources.tables import AB_EVENTS, ADVICE_POSTS, VISITS, WEB_ORDERS
+from tallymill.sources.tables import AB_EVENTS, ADVICE_POSTS, RECEIPT_LINES, VISITS, WEB_ORDERS
 from tallymill.streaming import advice, experiments, orders, receipts, visits
 from tallymill.streaming.runner import apply_once
 from tests.awkward import awkward_tables
@@ -124,7 +124,7 @@ def test_a_late_visit_moves_a_user_and_repeated_deliveries_change_nothing(spark)
 def test_till_files_are_loaded_once_and_bad_lines_kept(spark, tmp_path):
     def export(name, *endings):
         """Made-up till lines that differ only in department, quantity and price."""
-        header = "receipt_id,line_no,sold_at,shop,customer_id,is_member,product_id,department,quantity,unit_price"
+        header = ",".join(arrow_table(RECEIPT_LINES, []).column_names)
         lines = [f"1,1,2024-01-05T10:00:00,main,,true,7,{ending}" for ending in endings]
         (inbox / name).write_text("\n".join([header, *lines]))
 
@@ -137,7 +137,13 @@ def test_till_files_are_loaded_once_and_bad_lines_kept(spark, tmp_path):
     load()
     assert_same_rows(
         load().drop("sale_month").collect(),
-        [("accepted", 3, 35), ("malformed", 2, None), ("no_price", 1, None), ("not_a_sale", 1, -5), ("repeat", 2, 20)],
+        [
+            ("accepted", 3, 35),
+            ("malformed", 2, None),
+            ("no_price", 1, None),
+            ("not_a_sale", 1, -5),
+            ("repeat", 2, 20),
+        ],
     )
     raw = Store(spark, out_dir).read(receipts.REJECTED_LINES).select("raw_line").dropna().collect()
     assert sorted(line.strip()[-8:] for (line,) in raw) == ["1.5,5.00", "n/a,5.00"]
