@@ -63,7 +63,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             help=None if is_required else "default: %(default)s",
         )
     if "out_dir" not in hints:
-        command.add_argument("--out-dir", dest="save_in", help="write the result below this folder")
+        command.add_argument("--out-dir", dest="save_in", metavar="OUT_DIR", help="where to save the result")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
 
 

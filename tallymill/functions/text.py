@@ -26,6 +26,11 @@ def tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"{LETTER}+"), 0)
 
 
+def clean_text(text: ColumnOrName) -> Column:
+    """The text's ``tokens`` joined by single spaces. Cleaning it again changes nothing."""
+    return F.array_join(tokens(text), " ")
+
+
 def has_letters(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).rlike(LETTER), F.lit(False))
 

@@ -1,4 +1,4 @@
-"""A/B tests, from the raw event log to visitors, orders and outliers; and what to test first.
+"""A/B tests, from the raw event log to visitors, orders and the metrics of each arm.
 
 Only the arms ``A`` (control) and ``B`` take part. A visitor who was shown both arms of a test is
 left out of that test. An order is an event of kind ``order`` with a revenue.
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.periods import period_start
 from tallymill.functions.values import money, or_unknown, or_zero, ratio, sum_money
 from tallymill.operators.joins import Lookup, salted_join, union_all
-from tallymill.operators.ordering import percentiles, places
 from tallymill.operators.reshape import stack
 
 ARMS = ("A", "B")
 VISITOR = ("test_id", "visitor_id")
-MARKS = ("reach", "impact", "confidence", "effort")
+BUYING = (*VISITOR, "arm", "is_buyer", "order_count", "largest_order")
 
 
 def is_treated() -> Column:
@@ -62,7 +61,7 @@ def orders_of(log: DataFrame, taking_part: DataFrame) -> DataFrame:
     """The orders of the given ``visitors``, each with its buyer's order count and largest order."""
     orders = log.where(F.col("arm").isin(*ARMS) & (F.col("kind") == "order"))
     orders = orders.select(*VISITOR, "event_id", "revenue").where(F.isnotnull("revenue"))
-    buyers = taking_part.where("is_buyer").select(*VISITOR, "arm", "order_count", "largest_order")
+    buyers = taking_part.where("is_buyer").select(*BUYING)
     return salted_join(orders.distinct(), buyers, VISITOR, "inner", sized_like=orders)
 
 
@@ -164,60 +163,3 @@ def cumulative_metrics(log: DataFrame) -> DataFrame:
         a[lift] = F.lit(None).cast("double")
         b[lift] = ratio(b[metric], a[metric]) - 1
     return stack(totals, ["test_id", day], "arm", {"A": a, "B": b}).select("test_id", "arm", day, *a)
-
-
-def outlier_limits(
-    taking_part: DataFrame, orders: DataFrame, count_percent: int = 95, revenue_percent: int = 99
-) -> Lookup:
-    """Per test, the exact percentiles of buyers' order counts and of single orders' revenue."""
-    buyers = taking_part.where("is_buyer")
-    values = union_all(
-        buyers.select("test_id", F.lit(True).alias("is_count"), F.col("order_count").alias("value")),
-        orders.select("test_id", F.lit(False).alias("is_count"), F.col("revenue").alias("value")),
-    )
-    wanted = {"of_counts": count_percent, "of_revenues": revenue_percent}
-    limits = (
-        percentiles(values, "value", wanted, ["test_id", "is_count"])
-        .groupBy("test_id")
-        .agg(
-            F.max(F.when(F.col("is_count"), F.col("of_counts"))).alias("count_limit"),
-            F.max(F.when(~F.col("is_count"), F.col("of_revenues"))).alias("revenue_limit"),
-        )
-    )
-    return Lookup(limits, ["test_id"])
-
-
-def outlier_reason() -> Column:
-    """Which ``outlier_limits`` a visitor exceeds: ``count``, ``revenue``, ``both``, or null."""
-    too_many = F.col("order_count") > F.col("count_limit")
-    too_large = F.col("largest_order") > F.col("revenue_limit")
-    return F.when(too_many & too_large, "both").when(too_many, "count").when(too_large, "revenue")
-
-
-def prioritise(hypotheses: DataFrame) -> DataFrame:
-    """Score by ICE (impact * confidence / effort) and RICE (the same times reach), and rank.
-
-    A hypothesis takes part only if all four marks lie between 1 and 10. Each score is a single
-    division of whole numbers, so equal fractions tie exactly, and then the lower id goes first.
-    """
-    marks_fit = F.forall(F.array(*MARKS), lambda mark: mark.between(1, 10))
-    gain = F.when(F.col("is_valid"), F.col("impact") * F.col("confidence"))
-    scores = {"ice": gain / F.col("effort"), "rice": gain * F.col("reach") / F.col("effort")}
-    scored = stack(
-        hypotheses.withColumn("is_valid", F.coalesce(marks_fit, F.lit(False))),
-        ["hypothesis_id", "is_valid"],
-        "method",
-        {method: {"score": score} for method, score in scores.items()},
-    )
-
-    def of_method(method: str, name: str) -> Column:
-        return F.max(F.when(F.col("is_valid") & (F.col("method") == method), F.col(name)))
-
-    return (
-        places(scored, [F.desc_nulls_last("score"), "hypothesis_id"], ["method"])
-        .groupBy("hypothesis_id", "is_valid")
-        .agg(
-            *[of_method(method, "score").alias(method) for method in scores],
-            *[of_method(method, "place").cast("int").alias(f"{method}_place") for method in scores],
-        )
-    )

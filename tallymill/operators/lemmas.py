@@ -4,12 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import tokens
 from tallymill.operators.joins import Lookup
 
+# Language codes, and the names of the stop-word lists that come with Spark.
+STOP_LISTS = {"de": "german", "en": "english", "es": "spanish", "fr": "french", "ru": "russian"}
+
+
+def without_stop_words(texts: DataFrame) -> DataFrame:
+    """Drop from each text's ``words`` those on its language's built-in list; needs no dictionary."""
+
+    def is_kept(word: Column) -> Column:
+        is_stop = F.lit(False)
+        for lang, name in STOP_LISTS.items():
+            listed = word.isin(StopWordsRemover.loadDefaultStopWords(name))
+            is_stop = F.when(F.col("lang") == lang, listed).otherwise(is_stop)
+        return ~is_stop
+
+    return texts.withColumn("words", F.filter("words", is_kept))
+
 
 def dictionary(word_forms: DataFrame) -> Lookup:
     """One reading per language and form: a stop word if any reading is, else the first lemma."""

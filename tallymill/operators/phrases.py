@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import LETTER, word_windows
@@ -20,7 +20,11 @@ from tallymill.operators.ordering import top_k
 from tallymill.operators.reshape import stack
 from tallymill.sources.scratch import pin
 
-PHRASE = ("lang", "phrase_length", "phrase")
+RANKING = ["lang", "phrase_length"]
+BUCKET = [*RANKING, "bucket"]
+
+# Few enough for a task to count in memory, and enough for the top phrases to stand out.
+BUCKETS = 2**18
 
 # Sketches of one language are first merged in this many groups, so that no task receives all.
 SKETCH_MERGERS = 64
@@ -32,31 +36,48 @@ def _windows(texts: DataFrame, width: int, *keep: str) -> DataFrame:
 
 
 def phrases(texts: DataFrame, longest: int, *keep: str) -> DataFrame:
-    """One row per occurrence of 1 to ``longest`` consecutive words."""
-    phrase = F.col("w1")
-    cases = {1: {"phrase": phrase}}
-    for length in range(2, longest + 1):
-        phrase = F.concat(phrase, F.lit(" "), f"w{length}")
-        cases[length] = {"phrase": phrase}
-    occurrences = stack(_windows(texts, longest, *keep), ["lang", *keep], "phrase_length", cases)
-    return occurrences.where(F.isnotnull("phrase"))
+    """One row per occurrence of 1 to ``longest`` consecutive words, with a ``bucket`` by its hash."""
+    words = [f"w{n}" for n in range(1, longest + 1)]
+    cases = {
+        length: {"bucket": F.when(F.isnotnull(last), F.pmod(F.xxhash64(*words[:length]), F.lit(BUCKETS)))}
+        for length, last in enumerate(words, 1)
+    }
+    spelled = [F.when(F.col("phrase_length") >= n, F.col(word)) for n, word in enumerate(words, 1)]
+    return (
+        stack(_windows(texts, longest, *keep), ["lang", *keep, *words], "phrase_length", cases)
+        .where(F.isnotnull("bucket"))
+        .select(*keep, *BUCKET, F.concat_ws(" ", *spelled).alias("phrase"))
+    )
 
 
 def top_phrases(texts: DataFrame, text_id: str, k: int, longest: int = 3) -> DataFrame:
-    """The ``k`` most frequent phrases per language and length, and how many ``texts`` hold each.
+    """Exactly the ``k`` most frequent phrases per language and length, and the ``texts`` with each.
 
-    Texts are counted in a second pass for the winners only. Counting them for every phrase would
-    carry the text ids through the large shuffle and defeat its map-side combining.
+    Nearly all phrases are rare, and shuffling them would cost more than the corpus itself. So a
+    first pass counts only hash buckets, and a second the phrases in the fullest buckets. No phrase
+    is more frequent than its bucket, which proves the result; in the rare case that it doesn't,
+    one more pass takes in every bucket that could still hold a winner.
     """
-    counts = phrases(texts, longest).groupBy(*PHRASE).agg(F.count("*").alias("occurrences"))
-    winners = top_k(counts, k, [F.desc("occurrences"), "phrase"], ["lang", "phrase_length"])
-    return (
-        Lookup(winners, PHRASE)
-        .join(phrases(texts, longest, text_id), "inner")
-        .groupBy(*PHRASE, "occurrences", "place")
-        .agg(F.count_distinct(text_id).alias("texts"))
-        .select(*PHRASE, "occurrences", "texts", "place")
-    )
+    occurrences = phrases(texts, longest, text_id)
+    buckets = occurrences.groupBy(*BUCKET).agg(F.count("*").alias("bound"))
+
+    def best_within(chosen: Lookup) -> DataFrame:
+        counts = (
+            chosen.join(occurrences, "left_semi")
+            .groupBy(*RANKING, "phrase")
+            .agg(F.count("*").alias("occurrences"), F.count_distinct(text_id).alias("texts"))
+        )
+        return top_k(counts, k, [F.desc("occurrences"), "phrase"], RANKING)
+
+    fullness = F.rank().over(Window.partitionBy(*RANKING).orderBy(F.desc("bound")))
+    fullest = Lookup(buckets.withColumn("rank", fullness).where(F.col("rank") <= 4 * k), BUCKET)
+    winners = pin(best_within(fullest))
+
+    to_beat = winners.groupBy(*RANKING).agg(F.min("occurrences").alias("to_beat"))
+    searched = fullest.table.groupBy(*RANKING).agg(F.min("bound").alias("searched_down_to"))
+    if to_beat.join(searched, RANKING).where("to_beat < searched_down_to").isEmpty():
+        return winners
+    return best_within(Lookup(Lookup(to_beat, RANKING).join(buckets).where("bound >= to_beat"), BUCKET))
 
 
 def collocations(texts: DataFrame, min_count: int) -> DataFrame:

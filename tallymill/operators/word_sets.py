@@ -17,7 +17,8 @@ from tallymill.sources.scratch import pin
 def _extend(baskets: DataFrame) -> DataFrame:
     """Grow each ``word_set`` by each of its ``candidates``; later ones stay candidates."""
     each = F.posexplode_outer("candidates").alias("index", "word")
-    return baskets.drop("word").select("*", each).where(F.isnotnull("word")).select(
+    options = baskets.drop("word").select("*", each).where(F.isnotnull("word"))
+    return options.select(
         "lang",
         "copies",
         "word",

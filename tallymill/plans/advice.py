@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import duration_mentions, duration_minutes, tokens
+from tallymill.functions.text import clean_text, duration_mentions, duration_minutes, tokens
 from tallymill.functions.values import or_unknown
 from tallymill.operators import phrases
-from tallymill.operators.lemmas import dictionary, lemmatise, look_up
+from tallymill.operators.lemmas import dictionary, lemmatise, look_up, without_stop_words
 from tallymill.operators.morphology import lemmatise_in_context
 from tallymill.operators.reshape import spread
 from tallymill.operators.word_sets import frequent_word_sets
@@ -36,15 +36,11 @@ def _lemmatised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advice_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post cleaned down to lower-case words, as text and as tokens."""
-    return (
-        _posts(spark, data_dir)
-        .withColumn("tokens", tokens("body"))
-        .select(
-            "post_id",
-            F.array_join("tokens", " ").alias("clean_text"),
-            "tokens",
-            F.size("tokens").alias("token_count"),
-        )
+    return _posts(spark, data_dir).select(
+        "post_id",
+        clean_text("body").alias("clean_text"),
+        tokens("body").alias("tokens"),
+        F.size(tokens("body")).alias("token_count"),
     )
 
 
@@ -96,12 +92,21 @@ def approx_frequent_phrases(spark: SparkSession, data_dir: str, share: float = 0
     return phrases.heavy_pairs(_posts(spark, data_dir).withColumn("words", tokens("body")), share)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = spread(DOCUMENTS.read(spark, data_dir), "doc_id")
+    return documents.withColumns({"lang": or_unknown("lang"), "words": tokens("text")})
+
+
 def document_top_phrases(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most frequent words, pairs and triples of each language in a corpus with no dictionary."""
-    texts = spread(DOCUMENTS.read(spark, data_dir), "doc_id").withColumns(
-        {"lang": or_unknown("lang"), "words": tokens("text")}
-    )
-    return phrases.top_phrases(texts, "doc_id", k).withColumnRenamed("texts", "document_count")
+    top = phrases.top_phrases(_documents(spark, data_dir), "doc_id", k)
+    return top.withColumnRenamed("texts", "document_count")
+
+
+def document_content_phrases(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent words and pairs of each language once its common stop words are dropped."""
+    top = phrases.top_phrases(without_stop_words(_documents(spark, data_dir)), "doc_id", k, longest=2)
+    return top.withColumnRenamed("texts", "document_count")
 
 
 def advice_text_analysis(

@@ -9,22 +9,16 @@ from tallymill.functions.distributions import Z_95, Z_POWER_80, normal_two_sided
 from tallymill.functions.values import ratio
 from tallymill.operators import experiments
 from tallymill.operators.bootstrap import bootstrap_difference
-from tallymill.operators.experiments import is_treated, outlier_reason
-from tallymill.operators.joins import Lookup, union_all
+from tallymill.operators.experiments import BUYING, is_treated
+from tallymill.operators.hypotheses import prioritise
 from tallymill.operators.reshape import stack
-from tallymill.operators.significance import (
-    adjust_p_values,
-    is_significant,
-    mann_whitney_test,
-    proportion_test,
-    welch_test,
-)
+from tallymill.operators.significance import adjust_p_values, is_significant, proportion_test, welch_test
+from tallymill.operators.verdicts import outlier_limits, outliers, verdicts
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.scratch import pin
 from tallymill.sources.tables import AB_EVENTS, HYPOTHESES
 
 _ARM_SIZES = ("n_a AS visitors_a", "n_b AS visitors_b")
-_BUYING = (*experiments.VISITOR, "arm", "order_count", "largest_order")
 
 
 def _visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +29,7 @@ def hypothesis_prioritisation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """What to test first: ICE and RICE scores and places, written as ``ranked_hypotheses``."""
-    ranked = experiments.prioritise(HYPOTHESES.read_checked(spark, data_dir))
+    ranked = prioritise(HYPOTHESES.read_checked(spark, data_dir))
     return Outputs(spark, out_dir).table("ranked_hypotheses", ranked)
 
 
@@ -119,45 +113,11 @@ def ab_device_tests_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_p_values(tests.selectExpr("test_id", "device", *counts, "p_value"), ["test_id"])
 
 
-def _outliers(taking_part: DataFrame, limits: Lookup) -> DataFrame:
-    buyers = limits.join(taking_part.where("is_buyer").select(*_BUYING))
-    return buyers.withColumn("reason", outlier_reason()).where(F.isnotnull("reason"))
-
-
 def ab_outlier_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors who order so often or so much that they could decide a test on their own."""
     log = AB_EVENTS.read(spark, data_dir)
-    buyers = pin(experiments.visitors(log).where("is_buyer").select(*_BUYING, "is_buyer"))
-    return _outliers(buyers, experiments.outlier_limits(buyers, experiments.orders_of(log, buyers)))
-
-
-def _verdicts(taking_part: DataFrame, orders: DataFrame, limits: Lookup) -> DataFrame:
-    stages = F.when(outlier_reason().isNull(), F.lit(["raw", "cleaned"])).otherwise(F.lit(["raw"]))
-    people, sales = (
-        limits.join(rows).withColumn("stage", F.explode(stages)) for rows in (taking_part, orders)
-    )
-    by = ["test_id", "stage"]
-    measured = union_all(
-        proportion_test(people, is_treated(), "is_buyer", by)
-        .withColumnsRenamed({"rate_a": "value_a", "rate_b": "value_b"})
-        .withColumn("metric", F.lit("conversion")),
-        mann_whitney_test(sales, is_treated(), "revenue", by)
-        .withColumnsRenamed({"mean_a": "value_a", "mean_b": "value_b"})
-        .withColumn("metric", F.lit("order_value")),
-    )
-    questions = (
-        taking_part.select("test_id")
-        .distinct()
-        .withColumn("stage", F.explode(F.lit(["raw", "cleaned"])))
-        .withColumn("metric", F.explode(F.lit(["conversion", "order_value"])))
-    )
-    return (
-        questions.join(measured, questions.columns, "left")
-        .fillna(0, ["n_a", "n_b"])
-        .withColumn("lift", ratio("value_b", "value_a") - 1)
-        .select(*questions.columns, "n_a", "n_b", "value_a", "value_b", "lift", "z", "p_value")
-        .withColumn("significant", is_significant())
-    )
+    buyers = pin(experiments.visitors(log).where("is_buyer").select(*BUYING))
+    return outliers(buyers, outlier_limits(buyers, experiments.orders_of(log, buyers)))
 
 
 def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,14 +126,13 @@ def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Both are judged ``raw`` and ``cleaned`` of outlying visitors. Writes ``excluded_events``,
     ``outlying_visitors`` and the returned ``report``.
     """
-    log, outputs = AB_EVENTS.read_checked(spark, data_dir), Outputs(spark, out_dir)
-    everyone = pin(experiments.all_visitors(log).select(*_BUYING, "is_buyer"))
+    log = AB_EVENTS.read_checked(spark, data_dir)
+    everyone = pin(experiments.all_visitors(log).select(*BUYING))
     taking_part = everyone.where(F.isnotnull("arm"))
     orders = pin(experiments.orders_of(log, taking_part))
-    limits = experiments.outlier_limits(taking_part, orders)
-
-    return outputs.tables(
+    limits = outlier_limits(taking_part, orders)
+    return Outputs(spark, out_dir).tables(
         excluded_events=experiments.excluded_events(log, everyone),
-        outlying_visitors=_outliers(taking_part, limits),
-        report=_verdicts(taking_part, orders, limits),
+        outlying_visitors=outliers(taking_part, limits),
+        report=verdicts(taking_part, orders, limits),
     )["report"]

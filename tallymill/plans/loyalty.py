@@ -1,24 +1,19 @@
-"""Whether a retail chain's loyalty programme works, and who its customers are.
-
-Membership belongs to the receipt: customers join over time or forget their card, so one customer
-can appear on both sides.
-"""
+"""Whether a retail chain's loyalty programme works, and who its customers are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.periods import month_of, period_start
+from tallymill.functions.periods import month_of
 from tallymill.functions.values import ratio, sum_money
-from tallymill.operators import retail
+from tallymill.operators import membership, retail
 from tallymill.operators.cleaning import repeated_keys
 from tallymill.operators.clustering import cluster
 from tallymill.operators.cohorts import assign_cohorts, retention
-from tallymill.operators.joins import union_all
 from tallymill.operators.points import standardise
-from tallymill.operators.reshape import small_frame, stack
-from tallymill.operators.significance import adjust_p_values, is_significant, paired_test, welch_test
+from tallymill.operators.reshape import stack
+from tallymill.operators.significance import adjust_p_values, is_significant, welch_test
 from tallymill.operators.summaries import cross_table, with_subtotals
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.scratch import pin
@@ -65,28 +60,7 @@ def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loyalty_monthly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members against other buyers, month by month: receipts, revenue and the mean receipt."""
-    sides = {"member": F.col("is_member"), "other": ~F.col("is_member")}
-    return (
-        _receipts(spark, data_dir)
-        .groupBy(month_of("sold_at").alias("sale_month"))
-        .agg(
-            *[F.count_if(on).alias(f"{side}_receipts") for side, on in sides.items()],
-            *[
-                sum_money(F.when(on, F.col("amount"))).alias(f"{side}_revenue")
-                for side, on in sides.items()
-            ],
-        )
-        .withColumns({f"{side}_mean": ratio(f"{side}_revenue", f"{side}_receipts") for side in sides})
-        .withColumns(
-            {
-                "difference": F.col("member_mean") - F.col("other_mean"),
-                "ratio": ratio("member_mean", "other_mean"),
-                "member_share": ratio(
-                    "member_revenue", F.col("member_revenue") + F.col("other_revenue")
-                ),
-            }
-        )
-    )
+    return membership.side_by_side(_receipts(spark, data_dir), month_of("sold_at").alias("sale_month"))
 
 
 def loyalty_shop_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,32 +75,8 @@ def loyalty_shop_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loyalty_joining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether customers' mean receipt changed once they first showed a card.
-
-    Comparing each customer with themselves removes the objection that big spenders are simply
-    more likely to join. The day of joining counts for neither side, because cards are often taken
-    out for one large purchase.
-    """
-    days = (
-        _receipts(spark, data_dir)
-        .where(F.isnotnull("customer_id"))
-        .groupBy("customer_id", period_start("sold_at", "day").alias("day"))
-        .agg(
-            F.bool_or("is_member").alias("with_card"),
-            F.sum("amount").alias("amount"),
-            F.count("*").alias("n"),
-        )
-    )
-    day, joined = F.col("day"), F.col("joined")
-    first_card_day = F.min(F.when(F.col("with_card"), day)).over(Window.partitionBy("customer_id"))
-    means = [
-        ratio(F.sum(F.when(then, F.col("amount"))), F.sum(F.when(then, F.col("n")))).alias(name)
-        for name, then in {"before": day < joined, "after": day > joined}.items()
-    ]
-    customers = days.withColumn("joined", first_card_day).groupBy("customer_id").agg(*means)
-    return paired_test(customers, "before", "after").withColumnsRenamed(
-        {"n": "customers", "mean_a": "mean_before", "mean_b": "mean_after"}
-    )
+    """Whether customers' mean receipt changed once they first showed a card."""
+    return membership.joining_effect(_receipts(spark, data_dir))
 
 
 def loyalty_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,36 +88,6 @@ def loyalty_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _member_comparison(receipts: DataFrame) -> DataFrame:
-    customers = (
-        receipts.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id", "is_member")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("receipts"))
-    )
-    of_receipts = {"receipt_amount": {"value": "amount"}, "receipt_units": {"value": "units"}}
-    of_customers = {"customer_spend": {"value": "amount"}, "customer_receipts": {"value": "receipts"}}
-    metrics = [(name,) for name in of_receipts | of_customers]
-    observations = union_all(
-        stack(receipts, ["is_member"], "metric", of_receipts),
-        stack(customers, ["is_member"], "metric", of_customers),
-        # Rows without a value keep a metric in the report when nothing was observed for it.
-        small_frame(receipts.sparkSession, metrics, "metric string"),
-    )
-    return welch_test(observations, "is_member", "value", ["metric"]).select(
-        "metric",
-        F.col("n_b").alias("n_member"),
-        F.col("n_a").alias("n_other"),
-        F.col("mean_b").alias("mean_member"),
-        F.col("mean_a").alias("mean_other"),
-        "difference",
-        ratio("mean_b", "mean_a").alias("ratio"),
-        "t",
-        "dof",
-        "p_value",
-        is_significant().alias("significant"),
-    )
-
-
 def loyalty_programme_analysis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -177,7 +97,7 @@ def loyalty_programme_analysis(
     """
     lines, outputs = RECEIPT_LINES.read_checked(spark, data_dir), Outputs(spark, out_dir)
     stored = outputs.tables(unusable_lines=retail.unusable_lines(lines), receipts=retail.receipts(lines))
-    return outputs.table("comparison", _member_comparison(stored["receipts"]))
+    return outputs.table("comparison", membership.member_tests(stored["receipts"]))
 
 
 def loyalty_dashboard_extract(

@@ -1,66 +1,26 @@
-"""Churn of web users as seen from a cut-off date.
-
-Features use only rows that were both dated and loaded before the cut-off. A refund or a late
-visit that arrived afterwards would otherwise leak the future into the model.
-"""
+"""Churn of web users as seen from a cut-off date: features from before it, labels from after it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.periods import moment, period_start
-from tallymill.functions.values import money, or_unknown, or_zero
+from tallymill.functions.periods import moment
 from tallymill.operators.classifiers import fit_classifiers, linear
 from tallymill.operators.features import Features, last_digit_side
 from tallymill.operators.joins import union_all
 from tallymill.operators.orders import paid_orders
 from tallymill.operators.quality import model_quality
+from tallymill.operators.user_history import BEHAVIOUR, churn_labels, features_at
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.tables import VISITS, WEB_ORDERS
 
 DEFAULT_CUTOFF = "2024-04-01"
-BEHAVIOUR = (
-    "tenure_days",
-    "recency_days",
-    "sessions",
-    "sessions_30d",
-    "active_days",
-    "order_count",
-    "revenue",
-)
-
-
-def _features(visits: DataFrame, revisions: DataFrame, cutoff: Column) -> DataFrame:
-    started_at, was_loaded = F.col("started_at"), F.col("loaded_at") < cutoff
-    browsing = (
-        visits.where(was_loaded & (started_at < cutoff) & F.isnotnull("user_id"))
-        .select("visit_id", "user_id", "started_at", "channel")
-        .distinct()
-        .groupBy("user_id")
-        .agg(
-            or_unknown(F.min_by("channel", F.struct(started_at, "visit_id"))).alias("channel"),
-            F.datediff(cutoff, F.min(started_at)).alias("tenure_days"),
-            F.datediff(cutoff, F.max(started_at)).alias("recency_days"),
-            F.count("*").alias("sessions"),
-            F.count_if(started_at >= cutoff - F.expr("interval 30 days")).alias("sessions_30d"),
-            F.size(F.collect_set(period_start(started_at, "day"))).cast("long").alias("active_days"),
-        )
-    )
-    buying = (
-        paid_orders(revisions.where(was_loaded))
-        .where(F.col("ordered_at") < cutoff)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("order_count"), F.sum("revenue").alias("revenue"))
-    )
-    return browsing.join(buying, "user_id", "left").withColumns(
-        {"order_count": or_zero("order_count"), "revenue": money("revenue")}
-    )
 
 
 def user_churn_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Each user's browsing and buying as it was known at the cut-off."""
-    return _features(VISITS.read(spark, data_dir), WEB_ORDERS.read(spark, data_dir), moment(cutoff))
+    return features_at(VISITS.read(spark, data_dir), WEB_ORDERS.read(spark, data_dir), moment(cutoff))
 
 
 def user_churn_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -69,17 +29,7 @@ def user_churn_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
         VISITS.read(spark, data_dir).selectExpr("user_id", "started_at AS at"),
         paid_orders(WEB_ORDERS.read(spark, data_dir)).selectExpr("user_id", "ordered_at AS at"),
     )
-    at = F.col("at")
-    return (
-        activity.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
-        .agg(
-            F.max(F.when(at < moment(cutoff), at)).alias("last_active_at"),
-            F.min(F.when(at >= moment(cutoff), at)).alias("next_active_at"),
-        )
-        .where(F.isnotnull("last_active_at"))
-        .withColumn("churned", F.isnull("next_active_at"))
-    )
+    return churn_labels(activity, moment(cutoff))
 
 
 def user_churn_prediction(
@@ -94,7 +44,7 @@ def user_churn_prediction(
     outputs = Outputs(spark, out_dir)
     users = outputs.table(
         "features",
-        _features(visits, revisions, moment(cutoff))
+        features_at(visits, revisions, moment(cutoff))
         .join(later_visits, "user_id", "left")
         .withColumns({"side": last_digit_side("user_id"), "churned": F.isnull("count")})
         .drop("count"),

@@ -1,14 +1,16 @@
-"""Lemmatising in context and word sets, on made-up posts."""
+"""Lemmatising in context, top phrases and word sets, on made-up posts."""
 
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.morphology import guess_lemmas, lemmatise_in_context
 from tallymill.plans import advice
+from tallymill.plans.advice_sql import DOCUMENT_TOP_PHRASES
 from tallymill.sources.tables import ADVICE_POSTS, WORD_FORMS
-from tests.support import frame, write_tables
+from tests.support import assert_matches_sql, frame, write_tables
 
 READINGS = {
     "see": ["see", "sees", "saw"],
@@ -56,6 +58,24 @@ def test_context_changes_lemmas_but_never_their_number(spark, awkward_dir):
         assert before.unknown_count == after.guessed_count + after.unknown_count
 
 
+@pytest.mark.parametrize("buckets", [1, 200])
+def test_top_phrases_stay_exact_when_buckets_are_crowded(spark, awkward_dir, monkeypatch, buckets):
+    monkeypatch.setattr("tallymill.operators.phrases.BUCKETS", buckets)
+    assert_matches_sql(advice.document_top_phrases(spark, awkward_dir), DOCUMENT_TOP_PHRASES, awkward_dir)
+
+
+def test_stop_words_are_those_of_each_documents_language(spark, tmp_path):
+    documents = [(1, "The die is cast", "en"), (2, "Die the", "de"), (3, "the", None), (4, None, "en")]
+    top = advice.document_content_phrases(spark, write_tables(tmp_path, documents=documents))
+    assert sorted(top.select("lang", "phrase").collect()) == [
+        ("de", "the"),
+        ("en", "cast"),
+        ("en", "die"),
+        ("en", "die cast"),
+        ("unknown", "the"),
+    ]
+
+
 def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path):
     bodies = [" ".join("abcdefghijklmnopqrstuv")] * 20 + ["a b z", "z y a a", "y z", None] * 10
     held = Counter(
