@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def or_unknown(label: ColumnOrName) -> Column:
     return F.coalesce(label, F.lit(UNKNOWN))
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """Any number of group columns, even none, as one join key in which nulls equal each other."""
+    return F.struct(F.lit(0), *by)
+
+
 def sample_variance(value: ColumnOrName) -> Column:
     """``var_samp`` that is exactly 0 for constant values.
 

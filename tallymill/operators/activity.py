@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.periods import GRAINS, month_of, period_range, period_start
+from tallymill.functions.sketches import SKETCH_BITS
 from tallymill.functions.values import or_zero, ratio
 from tallymill.operators.joins import union_all
-from tallymill.operators.profiling import SKETCH_BITS
 from tallymill.operators.reshape import stack
 
 

@@ -80,7 +80,8 @@ def allocate(curves: DataFrame, budget: float | None = None, max_change: float =
         weight = F.when(level == chosen, share).otherwise(weight)
     recommended = F.col("recommended_spend")
     return (
-        trials.groupBy(*curves.columns)
+        trials.where(level.isin(*blend))
+        .groupBy(*curves.columns)
         .agg(F.sum(F.col("spend") * weight).alias("recommended_spend"))
         .withColumn("expected_revenue", F.col("usual_revenue") * (recommended / usual) ** elasticity)
         .withColumn("marginal_return", elasticity * F.col("expected_revenue") / recommended)

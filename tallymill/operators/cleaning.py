@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.values import ColumnOrName, column
+from tallymill.functions.values import ColumnOrName, column, group_key
 from tallymill.operators.joins import Lookup
 from tallymill.operators.ordering import percentiles
 from tallymill.operators.reshape import stack
@@ -50,7 +50,7 @@ def fill_with_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
 
     The filled columns become doubles. Null group keys form groups like any other.
     """
-    grouped = rows.withColumn("_group", F.struct(*by))
+    grouped = rows.withColumn("_group", group_key(by))
     # Each value is ranked twice: in its group, and in the null group that stands for the table.
     scopes = grouped.withColumn("_group", F.explode(F.array("_group", F.lit(None))))
     cases = {name: {"value": F.col(name).cast("double")} for name in columns}

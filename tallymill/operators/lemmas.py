@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import tokens
 from tallymill.operators.joins import Lookup
+from tallymill.session import cores, shuffle_width
 
 # Language codes, and the names of the stop-word lists that come with Spark.
 STOP_LISTS = {"de": "german", "en": "english", "es": "spanish", "fr": "french", "ru": "russian"}
@@ -45,8 +46,8 @@ def look_up(posts: DataFrame, forms: Lookup, keep: Sequence[str] = ()) -> DataFr
     stop word. The posts are partitioned by id while they are still compact text. With a broadcast
     dictionary, regrouping the tokens by post then needs no shuffle.
     """
-    texts = posts.select("post_id", "lang", *keep, "body")
-    tasks = max(texts.rdd.getNumPartitions(), posts.sparkSession.sparkContext.defaultParallelism)
+    spark, texts = posts.sparkSession, posts.select("post_id", "lang", *keep, "body")
+    tasks = max(min(texts.rdd.getNumPartitions(), shuffle_width(spark)), cores(spark))
     exploded = texts.repartition(tasks, "post_id").select(
         "post_id", "lang", *keep, F.posexplode_outer(tokens("body")).alias("position", "word_form")
     )

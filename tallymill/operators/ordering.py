@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.values import ColumnOrName, column
+from tallymill.functions.values import ColumnOrName, column, group_key, ratio
 from tallymill.sources.scratch import pin
 
 
@@ -20,12 +20,8 @@ def running_totals(
     a group is. Each range is summed by itself and then shifted by the totals of the ranges before
     it. The ranges are pinned because both steps must see the same cut.
     """
-    sliced = pin(
-        rows.repartitionByRange(*by, *order).withColumns(
-            # A struct makes null group keys equal to each other in the join below.
-            {"_slice": F.spark_partition_id(), "_keys": F.struct(F.lit(0), *by)}
-        )
-    )
+    ranges = rows.repartitionByRange(*by, *order)
+    sliced = pin(ranges.withColumns({"_slice": F.spark_partition_id(), "_keys": group_key(by)}))
     group = Window.partitionBy("_keys")
     slice_sums = sliced.groupBy("_keys", "_slice").agg(*[F.sum(w).alias(w) for w in weights])
     offsets = slice_sums.select(
@@ -65,13 +61,25 @@ def top_k(rows: DataFrame, k: int, order: Sequence[ColumnOrName], by: Sequence[s
 
 
 def distribution(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null ``value``.
+    """One row per group and distinct non-null number, its ``value``.
 
-    ``n`` counts the value's rows, ``n_before`` those with a smaller value and ``n_total`` all.
+    ``n`` counts the value's rows, ``n_before`` those with a smaller value and ``n_total`` all;
+    ``mean`` is the group's.
     """
     values = rows.select(*by, column(value).alias("value")).where(F.isnotnull("value"))
-    counts = values.groupBy(*by, "value").agg(F.count("*").alias("n"))
-    return running_totals(counts, ["value"], ["n"], by)
+    counts = values.groupBy(*by, "value").agg(
+        F.count("*").alias("n"), (F.count("*") * F.col("value").cast("double")).alias("mass")
+    )
+    return running_totals(counts, ["value"], ["n", "mass"], by).select(
+        *by, "value", "n", "n_before", "n_total", ratio("mass_total", "n_total").alias("mean")
+    )
+
+
+def stddev_of() -> Column:
+    """An aggregate over a ``distribution``: the sample deviation, exactly 0 for a constant."""
+    n = F.col("n")
+    squares = F.when(n < F.col("n_total"), n * (F.col("value") - F.col("mean")) ** 2).otherwise(0.0)
+    return F.sqrt(ratio(F.sum(squares), F.sum(n) - 1))
 
 
 def percentile_of(percent: int) -> Column:

@@ -13,6 +13,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.sketches import merger
 from tallymill.functions.text import LETTER, word_windows
 from tallymill.functions.values import ColumnOrName, column, or_zero, ratio
 from tallymill.operators.joins import Lookup
@@ -26,9 +27,6 @@ BUCKET = [*RANKING, "bucket"]
 # Few enough for a task to count in memory, and enough for the top phrases to stand out.
 BUCKETS = 2**18
 
-# Sketches of one language are first merged in this many groups, so that no task receives all.
-SKETCH_MERGERS = 64
-
 
 def _windows(texts: DataFrame, width: int, *keep: str) -> DataFrame:
     """One row per word, ``w1``, with those that follow it."""
@@ -114,11 +112,8 @@ def heavy_pairs(texts: DataFrame, share: float) -> DataFrame:
     2.6 / m of the total.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    pairs = _windows(texts, 2).where(F.isnotnull("w2")).select(
-        "lang",
-        F.concat_ws(" ", "w1", "w2").alias("phrase"),
-        (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"),
-    )
+    windows = _windows(texts, 2).where(F.isnotnull("w2"))
+    pairs = windows.select("lang", F.concat_ws(" ", "w1", "w2").alias("phrase"), merger().alias("merger"))
     sketch = F.call_function("approx_top_k_accumulate", "phrase", F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
     return (

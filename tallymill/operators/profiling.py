@@ -6,38 +6,34 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
+from tallymill.functions.sketches import SKETCH_BITS, merger
 from tallymill.functions.values import or_zero, ratio
-from tallymill.operators.reshape import stack
+from tallymill.operators.joins import union_all
+from tallymill.operators.reshape import small_frame, stack
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
 
-
-def _per_column(rows: DataFrame, measure: Callable[[StructField], Mapping[str, Column]]) -> DataFrame:
+def _per_column(rows: DataFrame, measure: Callable[[str], Mapping[str, Column]], *by: str) -> DataFrame:
     """Aggregate all columns in one scan and give each its own row."""
     row_count = F.count("*")
     profiles = [
         F.struct(
-            F.lit(field.name).alias("column_name"),
+            F.lit(name).alias("column_name"),
             row_count.alias("row_count"),
-            (row_count - F.count(field.name)).alias("null_count"),
-            *[value.alias(name) for name, value in measure(field).items()],
+            (row_count - F.count(name)).alias("null_count"),
+            *[value.alias(heading) for heading, value in measure(name).items()],
         )
-        for field in rows.schema
+        for name in rows.columns
+        if name not in by
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return rows.groupBy(*by).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and the extremes as text."""
 
-    def measure(field: StructField) -> dict[str, Column]:
-        return {
-            "min_value": F.min(field.name).cast("string"),
-            "max_value": F.max(field.name).cast("string"),
-        }
+    def extremes(name: str) -> dict[str, Column]:
+        return {"min_value": F.min(name).cast("string"), "max_value": F.max(name).cast("string")}
 
     # Counted apart: next to the extremes of text, Spark would sort the rows once per column.
     cells = {name: {"value": F.col(name).cast("string")} for name in rows.columns}
@@ -47,7 +43,7 @@ def profile(rows: DataFrame) -> DataFrame:
         .agg(F.count_distinct("value").alias("distinct_count"))
     )
     return (
-        _per_column(rows, measure)
+        _per_column(rows, extremes)
         .join(distinct, "column_name", "left")
         .select(
             "column_name",
@@ -64,14 +60,22 @@ def profile(rows: DataFrame) -> DataFrame:
 def quick_profile(rows: DataFrame) -> DataFrame:
     """Rows, nulls, estimated distinct values and the longest text; only sketches are shuffled."""
 
-    def measure(field: StructField) -> dict[str, Column]:
-        value = F.col(field.name)
-        # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        is_text = isinstance(field.dataType, StringType)
+    def summary(name: str) -> dict[str, Column]:
+        is_text = (name, "string") in rows.dtypes
         return {
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
-            "max_length": F.max(F.length(value)) if is_text else F.lit(None).cast("int"),
+            # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
+            "sketch": F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS),
+            "max_length": F.max(F.length(name)) if is_text else F.lit(None).cast("int"),
         }
 
-    return _per_column(rows, measure)
+    names = small_frame(rows.sparkSession, zip(rows.columns), "column_name string")
+    return (
+        union_all(_per_column(rows.withColumn("_merger", merger()), summary, "_merger"), names)
+        .groupBy("column_name")
+        .agg(
+            or_zero(F.sum("row_count")).alias("row_count"),
+            or_zero(F.sum("null_count")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            F.max("max_length").alias("max_length"),
+        )
+    )

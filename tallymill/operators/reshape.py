@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.functions.values import ColumnOrName, column
+from tallymill.session import cores
 
 
 def stack(
@@ -35,8 +36,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     An input that already fills more than one wave of tasks is left where it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks, key) if rows.rdd.getNumPartitions() <= tasks else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -20,10 +20,9 @@ from tallymill.functions.distributions import (
     normal_two_sided,
     student_two_sided,
 )
-from tallymill.functions.values import ColumnOrName, column, or_zero, ratio, sample_variance
+from tallymill.functions.values import ColumnOrName, column, group_key, or_zero, ratio, sample_variance
 from tallymill.operators.joins import Lookup
-from tallymill.operators.ordering import distribution, running_totals
-from tallymill.sources.scratch import pin
+from tallymill.operators.ordering import distribution, running_totals, stddev_of
 
 ALPHA = 0.05
 
@@ -198,13 +197,9 @@ def normality_test(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ())
 
     The p-value ignores that both were estimated from the same sample, so it is only indicative.
     """
-    values = rows.select(F.struct(F.lit(0), *by).alias("group"), column(value).alias("value"))
-    values = pin(values.dropna())
-    fitted = values.groupBy("group").agg(
-        F.avg(F.col("value").cast("double")).alias("mean"),
-        F.sqrt(sample_variance("value")).alias("stddev"),
-    )
-    steps = Lookup(fitted, ["group"]).join(distribution(values, "value", ["group"]))
+    steps = distribution(rows.withColumn("group", group_key(by)), value, ["group"])
+    fitted = steps.groupBy("group").agg(F.max("mean").alias("mean"), stddev_of().alias("stddev"))
+    steps = Lookup(fitted, ["group"]).join(steps.drop("mean"))
     steps = steps.withColumn("normal", normal_cdf(ratio(F.col("value") - F.col("mean"), "stddev")))
     gap = F.greatest(
         F.col("normal") - ratio("n_before", "n_total"),

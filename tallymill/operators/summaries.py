@@ -8,9 +8,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.values import ColumnOrName, column, or_zero, ratio
+from tallymill.functions.values import ColumnOrName, column, group_key, or_zero, ratio
 from tallymill.operators.joins import Lookup
-from tallymill.operators.ordering import percentile_of, percentiles, running_totals
+from tallymill.operators.ordering import distribution, percentile_of, percentiles, stddev_of
 from tallymill.operators.reshape import small_frame
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
@@ -19,25 +19,16 @@ TOTAL_LABEL = "ALL"
 
 def describe(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """``count``, ``mean``, ``stddev``, ``min``, exact quartiles and ``max`` of non-null values."""
-    x, n = F.col("value").cast("double"), F.col("n")
-    counts = (
-        rows.where(column(value).isNotNull())
-        .groupBy(*by, column(value).alias("value"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("mass", x * n)
-    )
-    mean = ratio("mass_total", "n_total")
-    squares = F.sum(F.when(n < F.col("n_total"), n * (x - mean) ** 2).otherwise(0.0))
     return (
-        running_totals(counts, ["value"], ["n", "mass"], by)
+        distribution(rows, value, by)
         .groupBy(*by)
         .agg(
-            F.sum(n).alias("count"),
-            F.max(mean).alias("mean"),
-            F.sqrt(ratio(squares, F.sum(n) - 1)).alias("stddev"),
-            F.min(x).alias("min"),
+            F.sum("n").alias("count"),
+            F.max("mean").alias("mean"),
+            stddev_of().alias("stddev"),
+            F.min("value").cast("double").alias("min"),
             *[percentile_of(percent).alias(name) for name, percent in QUARTILES.items()],
-            F.max(x).alias("max"),
+            F.max("value").cast("double").alias("max"),
         )
     )
 
@@ -74,7 +65,7 @@ def flag_outliers(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
     The flag is ``low`` or ``high`` beyond 1.5 interquartile ranges from the box, else null.
     """
     x = F.col(value)
-    measured = rows.where(x.isNotNull()).withColumn("_group", F.struct(F.lit(0), *by))
+    measured = rows.where(x.isNotNull()).withColumn("_group", group_key(by))
     quartiles = Lookup(percentiles(measured, value, QUARTILES, ["_group"]), ["_group"])
     reach = (F.col("q3") - F.col("q1")) * 1.5
     outlier = F.when(x < F.col("q1") - reach, "low").when(x > F.col("q3") + reach, "high")

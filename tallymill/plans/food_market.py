@@ -54,7 +54,7 @@ def eatery_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eatery_seats_box_plot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Box-plot numbers of seats per outlet type. Writes the ``outlying_outlets`` for review."""
+    """Box-plot numbers of seats per outlet type. Also writes the ``outlying_outlets``."""
     flagged = flag_outliers(_typed(EATERIES.read_checked(spark, data_dir)), "seats", ["outlet_type"])
     Outputs(spark, out_dir).table("outlying_outlets", flagged.where(F.isnotnull("outlier")))
     return box_plot(flagged, "seats", ["outlet_type"]).withColumnRenamed("count", "outlets")

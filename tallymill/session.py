@@ -31,6 +31,10 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -23,6 +23,10 @@ from tallymill.session import shuffle_width
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import new_folder
 
+# The partition of rows without a value to partition by.
+NO_PARTITION = "none"
+
+# A partition that appends have spread over this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
 
@@ -36,14 +40,16 @@ class StoredTable:
 
     name: str
     schema: str
-    partition_by: str = "'all'"
+    partition_by: str | None = None
     ordered_by: str | None = None
 
     def partition(self) -> Column:
-        return F.expr(f"coalesce(nullif(string({self.partition_by}), ''), 'none')")
+        return F.expr(f"coalesce(nullif(string({self.partition_by or 'NULL'}), ''), '{NO_PARTITION}')")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong in."""
+        if not self.partition_by:
+            return [NO_PARTITION]
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
 
@@ -112,10 +118,7 @@ class Store:
         return [f"{self.root}/{folder}/{name}" for name in names]
 
     def append(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        """Add rows, within a ``change``, and return their folders.
-
-        Partitions that many appends have left in pieces are first rewritten in one.
-        """
+        """Add rows, within a ``change``, and return their folders."""
         current = self._folders.get(table.name, {})
         if scattered := [name for name, paths in current.items() if len(paths) >= MAX_FOLDERS]:
             self.replace(table, self.read(table, scattered), scattered)

@@ -51,7 +51,7 @@ def merge_word_counts(store: Store, delivery: DataFrame, forms: Lookup) -> None:
         .groupBy(*keys)
         .agg(F.count("*").alias("occurrences"), F.count_distinct("post_id").alias("posts"))
     )
-    add_to_totals(store, WORD_COUNTS, counts, keys, WORD_COUNTS.partitions_of(counts))
+    add_to_totals(store, WORD_COUNTS, counts, keys)
 
 
 def load_advice_json(

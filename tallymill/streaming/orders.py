@@ -19,6 +19,7 @@ ORDERS = StoredTable(
     "ordered_at timestamp_ntz, order_status string, revenue decimal(12,2)",
     partition_by="trunc(ordered_at, 'month')",
 )
+ACCEPTED_REVISIONS = StoredTable("accepted_revisions", ORDERS.schema, ORDERS.partition_by)
 SELLER_REPORT = StoredTable(
     "seller_report",
     "seller_id bigint, report_month date, order_count bigint, revenue decimal(22,2)",
@@ -26,39 +27,40 @@ SELLER_REPORT = StoredTable(
 )
 
 
-def _upsert(store: Store, delivery: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Update ``ORDERS``; return the rows that came (``sign`` 1) and went (-1), and their months."""
+def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The order states that a delivery brings (``sign`` 1) and those it supersedes (-1).
+
+    A revision no higher than the stored one has no effect, so deliveries may come in any order.
+    """
     incoming = pin(current_orders(delivery))
-    row = F.struct(*incoming.columns)
+    state = F.struct(*incoming.columns)
     # A revision does not say which month held its order before, so all months are searched.
-    matched = store.read(ORDERS).join(incoming, "order_id", "left_semi")
-    versions = (
-        incoming.select("order_id", row.alias("new"))
-        .join(matched.select("order_id", row.alias("old")), "order_id", "left")
+    known = current_orders(stored.join(incoming, "order_id", "left_semi"))
+    return pin(
+        incoming.select("order_id", state.alias("new"))
+        .join(known.select("order_id", state.alias("old")), "order_id", "left")
         .where("old IS NULL OR new.revision > old.revision")
+        .selectExpr("stack(2, 1, new, -1, old) AS (sign, state)")
+        .where(F.isnotnull("state"))
+        .select("state.*", "sign")
     )
-    changes = pin(
-        versions.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .select("version.*", "sign")
-    )
+
+
+def merge_orders(store: Store, delivery: DataFrame) -> None:
+    """Insert new orders into ``ORDERS`` and update revised ones, rewriting the months that change."""
+    changes = _changes(store.read(ORDERS), delivery)
     months = ORDERS.partitions_of(changes)
     kept = store.read(ORDERS, months).join(changes.where("sign < 0"), "order_id", "left_anti")
     store.replace(ORDERS, kept.unionByName(changes.where("sign > 0").drop("sign")), months)
-    return changes, months
 
 
-def merge_orders(store: Store, delivery: DataFrame) -> None:
-    """Insert new orders and update revised ones, rewriting only the months that change.
+def merge_seller_report(store: Store, delivery: DataFrame) -> None:
+    """Move each changed order's share of ``SELLER_REPORT`` from its old state to its new one.
 
-    A revision no higher than the stored one has no effect, so deliveries may come in any order.
+    Order states are only appended, so one late refund does not rewrite a month of orders.
     """
-    _upsert(store, delivery)
-
-
-def merge_seller_report(store: Store, delivery: DataFrame) -> None:
-    """``merge_orders``, and move each changed order's share of ``SELLER_REPORT`` with it."""
-    changes, months = _upsert(store, delivery)
+    changes = _changes(store.read(ACCEPTED_REVISIONS), delivery)
+    store.append(ACCEPTED_REVISIONS, changes.where("sign > 0"))
     signed = changes.where(is_paid()).withColumns(
         {
             "report_month": month_of("ordered_at"),
@@ -66,7 +68,7 @@ def merge_seller_report(store: Store, delivery: DataFrame) -> None:
             "revenue": F.col("sign") * F.col("revenue"),
         }
     )
-    add_to_totals(store, SELLER_REPORT, signed, ["seller_id", "report_month"], months)
+    add_to_totals(store, SELLER_REPORT, signed, ["seller_id", "report_month"])
 
 
 def stream_current_orders(

@@ -46,18 +46,13 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(stored.select(*keys).join(rows, keys, "left_semi"), keys, "left_anti")
 
 
-def add_to_totals(
-    store: Store,
-    table: StoredTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partitions: Sequence[str] | None = None,
-) -> None:
-    """Add signed ``changes`` to a table of sums, rewriting only the ``partitions`` they touch.
+def add_to_totals(store: Store, table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Add signed ``changes`` to a table of sums, rewriting only the partitions they touch.
 
     The first column after the keys counts what a row stands for; a row where it reaches 0 goes.
     """
     measures = [name for name in StructType.fromDDL(table.schema).names if name not in keys]
+    partitions = table.partitions_of(changes)
     totals = (
         union_all(store.read(table, partitions), changes.select(*keys, *measures))
         .groupBy(*keys)

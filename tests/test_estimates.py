@@ -40,7 +40,7 @@ def test_active_users_from_sketches(spark, data_dir, tmp_path):
 def test_visit_profile(spark, data_dir):
     visits = duck(data_dir).table("visits").df()
     rows = audience.approx_visit_profile(spark, data_dir).collect()
-    assert [row.column_name for row in rows] == list(visits.columns)
+    assert sorted(row.column_name for row in rows) == sorted(visits.columns)
     for row in rows:
         values = visits[row.column_name]
         assert (row.row_count, row.null_count) == (len(values), values.isna().sum())
@@ -48,6 +48,11 @@ def test_visit_profile(spark, data_dir):
         assert row.max_length == (values.str.len().max() if values.dtype == object else None)
 
 
+def test_an_empty_table_still_has_a_profile(spark, empty_dir):
+    rows = audience.approx_visit_profile(spark, empty_dir).collect()
+    assert [row[1:] for row in rows] == [(0, 0, 0, None)] * 8
+
+
 def test_receipt_percentiles_are_real_amounts_of_about_that_rank(spark, data_dir):
     groups = exact(
         data_dir,
