@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_args, get_type_hints
 
@@ -36,6 +37,9 @@ MODULES = (
     web_churn, segments, sales_reports, visits, orders, receipts, experiment_streams, advice_streams,
 )
 
+# A scheduled run that forgets its date should fail, not work on an old one.
+NEVER_ASSUMED = ("month", "cutoff")
+
 
 def jobs() -> dict[str, Job]:
     """The public functions of ``MODULES`` that take a Spark session first."""
@@ -54,7 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """One option for each of the job's parameters after the session."""
     hints = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        hint, is_required = hints[parameter.name], parameter.default is parameter.empty
+        hint = hints[parameter.name]
+        is_required = parameter.default is parameter.empty or parameter.name in NEVER_ASSUMED
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=(get_args(hint) or (hint,))[0],
@@ -80,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, rows_to_show, save_in = options.pop("job"), options.pop("show"), options.pop("save_in", None)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = build_session(f"tallymill {name}")
     result = jobs()[name](spark, **options)
     if save_in:

@@ -6,6 +6,7 @@ nearly every join here does, so hot keys are split explicitly.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -17,6 +18,9 @@ from tallymill.operators.reshape import small_frame
 from tallymill.session import broadcast_limit, shuffle_width
 from tallymill.sources.scratch import pin_and_measure
 
+log = logging.getLogger(__name__)
+
+# A key with fewer rows is never worth splitting.
 HOT_KEY_ROWS = 10_000
 
 # Salts fall into partitions at random; several for each partition even out the collisions.
@@ -87,6 +91,8 @@ class Lookup:
         self.keys = list(keys)
         self.table, size = pin_and_measure(table)
         self.is_small = size <= broadcast_limit(table.sparkSession)
+        if not self.is_small:
+            log.info("the lookup by %s has %d bytes and will be shuffled, not broadcast", self.keys, size)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.is_small:

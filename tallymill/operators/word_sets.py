@@ -34,9 +34,10 @@ def frequent_word_sets(
     """Sets of 2 to ``largest`` words held by ``min_texts`` texts and ``min_percent`` of a language.
 
     ``tokens`` has the columns ``lang`` and ``word``; a text without words has a row with a null
-    word. Texts are cut down to their frequent words, and equal ones are merged. A set is extended
-    only by words that are frequent together with its parent, so little is counted in vain, and
-    only counts per set are shuffled.
+    word. Texts are cut down to their frequent words, and equal ones are merged. However large the
+    corpus, at most ``100 / min_percent`` times the words of an average text can be frequent. A set
+    is extended only by words that are frequent together with its parent, so little is counted in
+    vain, and only counts per set are shuffled.
     """
     held = pin(tokens.groupBy(text_id, "lang").agg(F.collect_set("word").alias("words")))
     sizes = Lookup(held.groupBy("lang").agg(F.count("*").alias("all_texts")), ["lang"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from tallymill.session import concurrently
 from tallymill.sources.files import write_csv
 from tallymill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class Outputs:
     """Writes each result to a subfolder of its own, in place of the previous run's.
@@ -23,9 +27,13 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _target(self, name: str) -> str:
+        log.info("writing %s", self.path(name))
+        return self.path(name)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so later steps don't compute it again."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self._target(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def tables(self, **rows: DataFrame) -> dict[str, DataFrame]:
@@ -33,7 +41,7 @@ class Outputs:
         return dict(zip(rows, concurrently(self.spark, lambda name: self.table(name, rows[name]), rows)))
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, self.path(name), mode="overwrite")
+        write_csv(rows, self._target(name), mode="overwrite")
 
     def model(self, name: str, model: PipelineModel) -> None:
-        model.write().overwrite().save(self.path(name))
+        model.write().overwrite().save(self._target(name))

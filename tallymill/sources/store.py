@@ -9,6 +9,7 @@ Only one job may write to a store at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tallymill.session import shuffle_width
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 # The partition of rows without a value to partition by.
 NO_PARTITION = "none"
 
@@ -85,6 +88,7 @@ class Store:
         except BaseException:
             self._load()
             raise
+        log.info("published version %d of %s", self.version, self.root)
 
     def folders(self, table: StoredTable, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that now hold the table, or the named partitions of it."""

@@ -1,13 +1,13 @@
 """Applying deliveries to a store exactly once, by hand or from a stream.
 
 Corrections here can come months late, so no watermark could ever retire the state. It is kept in
-the store's partitioned tables instead of executor memory, and each batch reads only the
-partitions it touches. A batch's results and its number are published in one change, so a batch
-that Spark replays after a stop is recognised and skipped.
+the store's partitioned tables instead of executor memory. A batch's results and its number are
+published in one change, so a batch that Spark replays after a stop is recognised and skipped.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,18 @@ from tallymill.operators.joins import union_all
 from tallymill.sources.scratch import short_lived_pins
 from tallymill.sources.store import Store, StoredTable
 
+log = logging.getLogger(__name__)
+
 Merge = Callable[[Store, DataFrame], None]
 
 
 def apply_once(store: Store, merge: Merge, rows: DataFrame, name: str, number: int = 0) -> None:
     """Merge a named delivery, unless the store has recorded it as done."""
-    if not store.is_done(name, number):
-        with short_lived_pins(), store.change(name, number=number):
-            merge(store, rows)
+    if store.is_done(name, number):
+        log.info("skipping %s (%d), which is already in %s", name, number, store.root)
+        return
+    with short_lived_pins(), store.change(name, number=number):
+        merge(store, rows)
 
 
 def follow(store: Store, merge: Merge, stream: DataFrame, name: str, every: str | None = None) -> None:

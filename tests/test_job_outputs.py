@@ -96,4 +96,6 @@ def test_command_line_options_come_from_the_signature():
     parser = cli.build_parser()
     options = parser.parse_args(["budget_reallocation", "--data-dir", "tables", "--budget", "5e4"])
     assert (options.budget, options.months) == (50_000.0, 6)
+    with pytest.raises(SystemExit):
+        parser.parse_args(["monthly_sheet_refresh", "--data-dir", "tables"])
     assert all(name in parser.format_help() for name in cli.jobs())
