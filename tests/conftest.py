@@ -6,7 +6,7 @@ import pytest
 
 from tallymill.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, configured, write_tables
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
@@ -30,28 +30,15 @@ def spark():
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    originals = {}
-
-    def change(name: str, value: object) -> None:
-        originals.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in originals.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def many_partitions(configure):
-    """Keep even tiny shuffles spread over all partitions, as large ones would be."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def many_partitions(spark):
+    with configured(spark, MANY_PARTITIONS):
+        yield
 
 
 @pytest.fixture
-def no_broadcasts(configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def no_broadcasts(spark):
+    with configured(spark, NO_BROADCASTS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,16 +1,17 @@
-"""Building input tables and comparing results."""
+"""Building input tables, comparing results and plans, and stopping jobs on purpose."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -26,6 +27,11 @@ from pyspark.sql.types import StructType
 from tallymill.sources.folders import Folder
 from tallymill.sources.tables import ALL_TABLES, Table
 
+# Keeps even tiny shuffles spread over all partitions, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+_STDOUT_LOCK = Lock()
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -101,7 +107,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
@@ -121,6 +127,16 @@ def standardised(rows: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
     return ((values - values.mean()) / values.std().where(values.nunique() > 1)).fillna(0)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
     """Make the block fail at the worst moment: with a change written but not yet published."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import Lookup, salted_join
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 ROWS = 60_000
 
@@ -43,11 +43,11 @@ def test_no_task_receives_a_hot_key_whole(facts, names, no_broadcasts, many_part
     assert largest_task(salted_join(facts, names, ["key"])) < ROWS / 5
 
 
-def test_lookup_is_broadcast_only_within_the_limit(facts, names, configure):
+def test_lookup_is_broadcast_only_within_the_limit(facts, names, spark):
     small = Lookup(names, ["key"]).join(facts)
     assert broadcasts_names(small)
 
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    large = Lookup(names, ["key"]).join(facts)
-    assert not broadcasts_names(large)
-    assert tally(large) == tally(small)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        large = Lookup(names, ["key"]).join(facts)
+        assert not broadcasts_names(large)
+        assert tally(large) == tally(small)

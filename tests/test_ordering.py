@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import distribution, percentiles, places, top_k
 from tallymill.operators.reshape import small_frame
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 GROUPS = ["a", "b", None]
 
@@ -18,10 +18,10 @@ def values():
 
 
 @pytest.fixture(params=[1, 23])
-def rows(spark, values, configure, many_partitions, request):
-    configure("spark.sql.shuffle.partitions", request.param)
+def rows(spark, values, many_partitions, request):
     pairs = [(g, x) for g in GROUPS for x in [*values[g], None]]
-    return small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "id int, g string, x int")
+    with configured(spark, {"spark.sql.shuffle.partitions": request.param}):
+        yield small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "id int, g string, x int")
 
 
 def test_distribution_counts_smaller_values(rows, values):

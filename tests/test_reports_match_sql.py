@@ -1,12 +1,17 @@
 """Every report that has a SQL twin gives the same columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
+from unittest.mock import patch
 
 import pytest
 
 from tallymill.cli import jobs
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tallymill.operators import joins
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_matches_sql, assert_scalable_plan, configured
 
 
 def sql_for(name, job):
@@ -38,6 +43,16 @@ WITH_SKEWED_JOINS = [
 ]
 
 
+# For each situation: the tables, the session settings and the reports to check.
+SITUATIONS = {
+    "sample": ("sample_dir", {}, REPORTS),
+    "awkward": ("awkward_dir", MANY_PARTITIONS, REPORTS),
+    "empty": ("empty_dir", {}, NEVER_EMPTY),
+    "salted": ("awkward_dir", NO_BROADCASTS, WITH_SKEWED_JOINS),
+}
+CASES = [(situation, name) for situation, (*_, names) in SITUATIONS.items() for name in names]
+
+
 def check(spark, name, data_dir):
     report, sql = REPORTS[name]
     result = report(spark, data_dir)
@@ -45,22 +60,23 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, sql, data_dir)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_awkward_rows(spark, awkward_dir, many_partitions, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Check the selected reports of a situation side by side, as each one mostly waits on tiny jobs."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    @cache
+    def run(situation):
+        tables, settings, _ = SITUATIONS[situation]
+        data_dir = request.getfixturevalue(tables)
+        names = [case["name"] for case in selected if case["situation"] == situation]
+        hot_keys = patch.object(joins, "HOT_KEY_ROWS", 2) if situation == "salted" else nullcontext()
+        with configured(spark, settings), hot_keys, ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
-@pytest.mark.parametrize("name", NEVER_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    return run
 
 
-@pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
-def test_when_joins_are_salted_instead_of_broadcast(spark, awkward_dir, no_broadcasts, monkeypatch, name):
-    monkeypatch.setattr("tallymill.operators.joins.HOT_KEY_ROWS", 2)
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("situation, name", CASES)
+def test_report_matches_sql(outcomes, situation, name):
+    outcomes(situation)[name].result()
