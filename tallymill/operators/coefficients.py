@@ -45,8 +45,8 @@ def logistic_coefficients(
     Spark ML stops when the loss no longer falls, which leaves digits that depend on the row
     order. Two or three Newton steps from its solution reach the minimum itself.
     """
-    terms = ("intercept", *measures)
-    models = fit_classifiers(rows, Features(tuple(measures)), label, {"linear": linear(penalty)})
+    terms, estimator = ("intercept", *measures), linear(penalty).setStandardization(False)
+    models = fit_classifiers(rows, Features(tuple(measures)), label, {"linear": estimator})
     start = models.classifiers["linear"]
     if not isinstance(start, LogisticRegressionModel):
         return dict.fromkeys(terms)

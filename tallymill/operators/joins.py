@@ -89,7 +89,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, size = pin_and_measure(table)
+        # Written by thousands of tasks, even a few rows would weigh megabytes in file footers.
+        self.table, size = pin_and_measure(table.hint("rebalance"))
         self.is_small = size <= broadcast_limit(table.sparkSession)
         if not self.is_small:
             log.info("the lookup by %s has %d bytes and will be shuffled, not broadcast", self.keys, size)

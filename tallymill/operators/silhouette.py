@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.points import centre_of, coordinates, squared_distances
 from tallymill.sources.scratch import pin
 
-CENTRES_PER_PASS = 1000
+CENTRES_PER_PASS = 256
 
 # Squared distances below this are rounding noise between equal points.
 SAME_POINT = 1e-20

@@ -42,18 +42,9 @@ def read_files(spark: SparkSession, table: Table, path: str, file_format: str) -
     return _load(spark.read, table, path, file_format)
 
 
-def stream_files(
-    spark: SparkSession,
-    table: Table,
-    inbox: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
+def stream_files(spark: SparkSession, table: Table, inbox: str, file_format: str = "parquet") -> DataFrame:
     """Like ``read_files``, as a stream of the files that arrive in the folder ``inbox``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, table, inbox, file_format)
+    return _load(spark.readStream, table, inbox, file_format)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.session import shuffle_width
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import new_folder
 
@@ -35,16 +34,11 @@ MAX_FOLDERS = 32
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store; ``partition_by`` is a SQL expression over its columns.
-
-    With an ``ordered_by`` key, files hold ranges of it and all tasks share the writing, which
-    suits tables with many partitions. Otherwise Spark sizes the files by itself.
-    """
+    """A table of a store; ``partition_by`` is a SQL expression over its columns."""
 
     name: str
     schema: str
     partition_by: str | None = None
-    ordered_by: str | None = None
 
     def partition(self) -> Column:
         return F.expr(f"coalesce(nullif(string({self.partition_by or 'NULL'}), ''), '{NO_PARTITION}')")
@@ -105,12 +99,12 @@ class Store:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> list[str]:
+    def _write(self, table: StoredTable, rows: DataFrame, writers: int | None = None) -> list[str]:
         """Write rows to new folders, one per partition, and add those to the current ones."""
         folder = f"{table.name}/{uuid4().hex}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition())
-        if table.ordered_by:
-            grouped = typed.repartitionByRange(shuffle_width(self.spark), "part", table.ordered_by)
+        if writers:
+            grouped = typed.repartitionByRange(writers, "part", typed.columns[0])
         else:
             grouped = typed.hint("rebalance", "part")
         grouped.write.partitionBy("part").parquet(f"{self.root}/{folder}")
@@ -121,12 +115,16 @@ class Store:
             current.setdefault(unquote(name.removeprefix("part=")), []).append(f"{folder}/{name}")
         return [f"{self.root}/{folder}/{name}" for name in names]
 
-    def append(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        """Add rows, within a ``change``, and return their folders."""
+    def append(self, table: StoredTable, rows: DataFrame, writers: int | None = None) -> list[str]:
+        """Add rows, within a ``change``, and return their folders.
+
+        Spark sizes the writing tasks by bytes, unless ``writers`` gives their number. Those then
+        take equal ranges of partition and first column.
+        """
         current = self._folders.get(table.name, {})
         if scattered := [name for name, paths in current.items() if len(paths) >= MAX_FOLDERS]:
             self.replace(table, self.read(table, scattered), scattered)
-        return self._write(table, rows)
+        return self._write(table, rows, writers)
 
     def append_and_read(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """``append`` rows and return them as stored, so later steps don't compute them again."""

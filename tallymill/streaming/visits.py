@@ -13,18 +13,18 @@ from tallymill.functions.periods import month_of, period_start, seconds_between
 from tallymill.functions.values import or_unknown
 from tallymill.operators.joins import union_all
 from tallymill.operators.reshape import stack
+from tallymill.session import cores
 from tallymill.sources.files import stream_files
-from tallymill.sources.scratch import pin
+from tallymill.sources.scratch import pin, pin_and_measure
 from tallymill.sources.store import Store, StoredTable
 from tallymill.sources.tables import VISITS
 from tallymill.streaming.runner import add_to_totals, follow, unseen
 
 DAY_SECONDS = 24 * 3600
 MAX_DELAY_DAYS = 7
+FILE_BYTES = 128 * 2**20
 
-CLEAN_VISITS = StoredTable(
-    "visits", VISITS.schema, partition_by="date(started_at)", ordered_by="visit_id"
-)
+CLEAN_VISITS = StoredTable("visits", VISITS.schema, partition_by="date(started_at)")
 FAULTY_VISITS = StoredTable(
     "faulty_visits", f"{VISITS.schema}, outcome string", partition_by="trunc(started_at, 'month')"
 )
@@ -52,14 +52,15 @@ COHORT_ACTIVITY = StoredTable(
 
 def merge_visits(store: Store, delivery: DataFrame) -> None:
     """Store each visit once: in ``CLEAN_VISITS``, or with its fault in ``FAULTY_VISITS``."""
-    fault = F.when(F.isnull("ended_at"), "no_end").when(
-        F.col("ended_at") < F.col("started_at"), "negative_length"
-    )
-    visits, is_clean = pin(delivery.distinct().withColumn("outcome", fault)), F.isnull("outcome")
-    for table, belongs in ((CLEAN_VISITS, is_clean), (FAULTY_VISITS, ~is_clean)):
-        rows = visits.where(belongs)
-        stored = store.read(table, table.partitions_of(rows))
-        store.append(table, unseen(rows, stored, ["visit_id"]))
+    ended_at = F.col("ended_at")
+    fault = F.when(ended_at.isNull(), "no_end").when(ended_at < F.col("started_at"), "negative_length")
+    visits, size = pin_and_measure(delivery.distinct().withColumn("outcome", fault))
+    clean, faulty = visits.where(F.isnull("outcome")), visits.where(F.isnotnull("outcome"))
+    days, months = CLEAN_VISITS.partitions_of(clean), FAULTY_VISITS.partitions_of(faulty)
+    # Even a small delivery can span many days, and opening a file for each is slow for one task.
+    writers = max(min(len(days), cores(store.spark)), size // FILE_BYTES)
+    store.append(CLEAN_VISITS, unseen(clean, store.read(CLEAN_VISITS, days), ["visit_id"]), writers)
+    store.append(FAULTY_VISITS, unseen(faulty, store.read(FAULTY_VISITS, months), ["visit_id"]))
 
 
 def visit_load_summary(store: Store) -> DataFrame:

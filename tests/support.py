@@ -138,14 +138,16 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 @contextmanager
-def stop_at_commit(number: int) -> Iterator[None]:
-    """Make the block fail at the worst moment: with a change written but not yet published."""
+def stop_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Make the block fail at the worst moments: just before or just after a change is published."""
     publish, commits = Folder.create_text, count(1)
 
     def fail_or_publish(folder: Folder, name: str, text: str) -> None:
-        if next(commits) == number:
+        is_last = next(commits) == number
+        if published or not is_last:
+            publish(folder, name, text)
+        if is_last:
             raise OSError("stopped by the test")
-        publish(folder, name, text)
 
     with patch.object(Folder, "create_text", fail_or_publish):
         with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):

@@ -77,6 +77,13 @@ def test_a_few_different_points_among_many_copies(spark, tmp_path, rare_ages, cl
     assert result.distance.max() == approx(0, abs=1e-12)
 
 
+def test_outliers_on_many_scales(spark, tmp_path):
+    ages = [*range(400), *[20**power for power in range(3, 8)]]
+    rows = [{"subscriber_id": n, "age": age} for n, age in enumerate(ages)]
+    result = segments.subscriber_clustering(spark, write_tables(tmp_path, subscribers=rows)).toPandas()
+    assert sorted(result.cluster_no.value_counts()) == [1, 1, 1, 1, 401]
+
+
 def test_no_subscribers_give_no_clusters(spark, empty_dir):
     assert segments.subscriber_clustering(spark, empty_dir).collect() == []
 

@@ -22,7 +22,7 @@ from tests.support import arrow_table, assert_same_rows, frame, stop_at_commit
 
 @pytest.fixture
 def replay(spark, tmp_path):
-    """Feed a job its awkward table in three files; the second batch fails once and is retried."""
+    """Feed a job its awkward table in three files; the last two batches are stopped and resumed."""
 
     def run(job, table):
         inbox, rows = tmp_path / "inbox", awkward_tables()[table.name]
@@ -30,8 +30,8 @@ def replay(spark, tmp_path):
         start = partial(job, spark, str(inbox), str(tmp_path / "store"))
         for number in range(3):
             pq.write_table(arrow_table(table, rows[number::3]), inbox / f"{number}.parquet")
-            if number == 1:
-                with stop_at_commit(1):
+            if number:
+                with stop_at_commit(1, published=number == 1):
                     start()
             result = start()
         return result.collect()
