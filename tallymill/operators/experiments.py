@@ -23,6 +23,11 @@ def is_treated() -> Column:
     return F.col("arm") == "B"
 
 
+def only_arm() -> Column:
+    """An aggregate over a visitor's rows with valid arms: that arm, or null if there are both."""
+    return F.when(F.bool_and(is_treated()), "B").when(~F.bool_or(is_treated()), "A")
+
+
 def arm_events(log: DataFrame) -> DataFrame:
     """The events with a valid arm. Each order occurs once, and only orders keep a revenue.
 
@@ -35,12 +40,11 @@ def arm_events(log: DataFrame) -> DataFrame:
 
 def all_visitors(log: DataFrame) -> DataFrame:
     """One row per test and visitor with a valid arm; ``arm`` is null if they were shown both."""
-    arm = F.when(F.bool_and(is_treated()), "B").when(~F.bool_or(is_treated()), "A")
     return (
         arm_events(log)
         .groupBy(*VISITOR)
         .agg(
-            arm.alias("arm"),
+            only_arm().alias("arm"),
             or_unknown(F.min_by("device", F.struct("event_at", "event_id"))).alias("device"),
             F.bool_or(F.col("kind") == "cart").alias("has_cart"),
             F.count("revenue").alias("order_count"),

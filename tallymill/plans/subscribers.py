@@ -89,9 +89,8 @@ def subscriber_train_test_split(
 ) -> DataFrame:
     """A split by hashed id that survives reruns and new rows. Writes ``train`` and ``test``."""
     subscribers = SUBSCRIBERS.read_checked(spark, data_dir)
-    outputs, side = Outputs(spark, out_dir), hashed_side("subscriber_id", test_percent)
-    for name in ("train", "test"):
-        outputs.table(name, subscribers.where(side == name))
+    side = hashed_side("subscriber_id", test_percent)
+    Outputs(spark, out_dir).tables(**{name: subscribers.where(side == name) for name in ("train", "test")})
     return subscribers.select("subscriber_id", "churned", side.alias("side"))
 
 

@@ -1,48 +1,105 @@
-"""Live metrics of running A/B tests."""
+"""Live metrics of running A/B tests. Tables are partitioned by test, so finished tests rest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.experiments import ARMS, VISITOR, arm_metrics, visitors
+from tallymill.functions.values import ratio
+from tallymill.operators.experiments import VISITOR, arm_events, arm_metrics, only_arm
+from tallymill.operators.joins import union_all
 from tallymill.sources.files import stream_files
+from tallymill.sources.scratch import pin
 from tallymill.sources.store import Store, StoredTable
 from tallymill.sources.tables import AB_EVENTS
-from tallymill.streaming.runner import follow
+from tallymill.streaming.runner import follow, unseen
 
 _BY_TEST = "pmod(test_id, 251)"
+_TOTALS = ("visitors", "buyers", "order_count", "revenue")
 
-TEST_EVENTS = StoredTable("test_events", AB_EVENTS.schema, partition_by=_BY_TEST)
+COUNTED_ORDERS = StoredTable("counted_orders", "test_id bigint, event_id bigint", _BY_TEST)
+EXPOSURES = StoredTable(
+    "exposures",
+    "test_id bigint, visitor_id bigint, arm string, order_count bigint, revenue decimal(22,2), "
+    "last_event_at timestamp_ntz",
+    _BY_TEST,
+)
 ARM_METRICS = StoredTable(
     "arm_metrics",
     "test_id bigint, arm string, visitors bigint, buyers bigint, order_count bigint, "
     "revenue decimal(22,2), conversion double, last_event_at timestamp_ntz",
-    partition_by=_BY_TEST,
+    _BY_TEST,
 )
 
 
+def _metrics(exposures: DataFrame) -> DataFrame:
+    """What the visitors with these exposures contribute to their arms."""
+    visitors = exposures.groupBy(*VISITOR).agg(
+        only_arm().alias("arm"),
+        F.sum("order_count").alias("order_count"),
+        (F.sum("order_count") > 0).alias("is_buyer"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_event_at").alias("last_event_at"),
+    )
+    return arm_metrics(visitors.where(F.isnotnull("arm")))
+
+
+def _adjusted(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stored metrics with some visitors' contribution ``before`` a delivery swapped for that ``after``.
+
+    A maximum cannot be subtracted, so an arm whose latest visitor was withdrawn ``is_stale``.
+    """
+    parts = {"stored": stored, "before": before, "after": after}
+    sign = F.when(F.col("source") == "before", -1).otherwise(1)
+
+    def latest(source: str) -> Column:
+        return F.max(F.when(F.col("source") == source, F.col("last_event_at")))
+
+    went_back = F.coalesce(latest("after") < latest("before"), latest("before").isNotNull())
+    return (
+        union_all(*[rows.withColumn("source", F.lit(name)) for name, rows in parts.items()])
+        .groupBy("test_id", "arm")
+        .agg(
+            *[F.sum(sign * F.col(name)).alias(name) for name in _TOTALS],
+            F.max("last_event_at").alias("last_event_at"),
+            (went_back & (latest("before") == latest("stored"))).alias("is_stale"),
+        )
+        .where(F.col("visitors") > 0)
+        .withColumn("conversion", ratio("buyers", "visitors"))
+    )
+
+
 def merge_test_events(store: Store, delivery: DataFrame) -> None:
-    """Store what matters of a delivery, and recompute ``ARM_METRICS`` for the tests it touches.
+    """Update ``ARM_METRICS`` for the visitors in a delivery.
 
-    What matters is each order, and each visitor's latest other event per arm. Recomputing is what
-    withdraws a visitor who turns up in the second arm, along with their claim to the arm's latest
-    event. Finished tests are not read again.
+    Their old contribution is withdrawn and their new one added, which is nothing for a visitor
+    who has now been shown both arms.
     """
-    order_id = F.when(F.col("kind") == "order", F.col("event_id"))
-    essentials = (
-        delivery.where(F.col("arm").isin(*ARMS))
-        .groupBy(*VISITOR, "arm", order_id)
-        .agg(F.max_by(F.struct(*delivery.columns), F.struct("event_at", "event_id")).alias("event"))
-        .select("event.*")
+    events = pin(arm_events(delivery))
+    tests, is_order = EXPOSURES.partitions_of(events), F.isnotnull("revenue")
+    history = store.read(EXPOSURES, tests)
+    orders = unseen(events.where(is_order), store.read(COUNTED_ORDERS, tests), ["event_id"])
+    store.append(COUNTED_ORDERS, orders)
+    gained = store.append_and_read(
+        EXPOSURES,
+        union_all(orders, events.where(~is_order))
+        .groupBy(*VISITOR, "arm")
+        .agg(
+            F.count("revenue").alias("order_count"),
+            F.sum("revenue").alias("revenue"),
+            F.max("event_at").alias("last_event_at"),
+        ),
     )
-    running = TEST_EVENTS.partitions_of(store.append_and_read(TEST_EVENTS, essentials))
-    store.replace(ARM_METRICS, arm_metrics(visitors(store.read(TEST_EVENTS, running))), running)
+
+    earlier = history.join(gained, list(VISITOR), "left_semi")
+    before, after = _metrics(earlier), _metrics(union_all(earlier, gained))
+    adjusted = pin(_adjusted(store.read(ARM_METRICS, tests), before, after))
+    store.replace(ARM_METRICS, adjusted, tests)
+    if stale := ARM_METRICS.partitions_of(adjusted.where("is_stale")):
+        store.replace(ARM_METRICS, _metrics(store.read(EXPOSURES, stale)), stale)
 
 
-def stream_ab_monitor(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
-) -> DataFrame:
+def stream_ab_monitor(spark: SparkSession, inbox: str, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep visitors, buyers and revenue of each test's arms current as events arrive."""
     store, events = Store(spark, out_dir), stream_files(spark, AB_EVENTS, inbox)
     follow(store, merge_test_events, events, ARM_METRICS.name, every)

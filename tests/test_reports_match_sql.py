@@ -63,7 +63,7 @@ def check(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
     """Check the selected reports of a situation side by side, as each one mostly waits on tiny jobs."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
 
     @cache
     def run(situation):
@@ -77,6 +77,17 @@ def outcomes(spark, request):
     return run
 
 
+def test_no_sql_query_is_left_without_a_report():
+    modules = {import_module(f"{report.__module__}_sql") for report, _ in REPORTS.values()}
+    queries = {
+        name.lower()
+        for module in modules
+        for name, text in vars(module).items()
+        if name.isupper() and str(text).lstrip().startswith(("WITH", "SELECT"))
+    }
+    assert queries == REPORTS.keys()
+
+
 @pytest.mark.parametrize("situation, name", CASES)
 def test_report_matches_sql(outcomes, situation, name):
     outcomes(situation)[name].result()

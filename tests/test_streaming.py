@@ -68,6 +68,21 @@ def test_arm_metrics(spark, replay, awkward_dir):
     assert_same_rows(replay(experiments.stream_ab_monitor, AB_EVENTS), expected.collect())
 
 
+def test_a_visitor_in_the_second_arm_takes_back_orders_and_the_latest_event(spark):
+    def event(number, visitor, arm, day, revenue=None):
+        return number, 1, visitor, arm, None, f"2024-01-0{day}", "order" if revenue else "visit", revenue
+
+    def deliver(name, *events):
+        apply_once(store, experiments.merge_test_events, frame(spark, AB_EVENTS, events), name)
+        rows = store.read(experiments.ARM_METRICS).collect()
+        return {row.arm: (row.visitors, row.revenue, row.last_event_at.day) for row in rows}
+
+    store, repeated_order = Store(spark), event(1, 10, "A", 2, 30)
+    first = deliver("a", repeated_order, event(2, 11, "A", 5, 70), event(3, 12, "B", 3))
+    assert first == {"A": (2, 100, 5), "B": (1, 0, 3)}
+    assert deliver("b", repeated_order, event(4, 11, "B", 1), event(5, 12, "A", 9)) == {"A": (1, 30, 2)}
+
+
 def test_word_counts(spark, replay, awkward_dir):
     expected = (
         advice_lemmatise(spark, awkward_dir)
