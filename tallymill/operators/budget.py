@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.values import ratio
+from tallymill.functions.values import or_zero, ratio
+from tallymill.operators.reshape import small_frame
 from tallymill.sources.scratch import pin
 
 # Without evidence, revenue is taken to grow with the square root of spend. That belief weighs as
@@ -14,12 +15,12 @@ PRIOR_ELASTICITY = 0.5
 PRIOR_WEIGHT = 1.0
 ELASTICITY_RANGE = (0.1, 0.9)
 
-# The marginal returns tried, as natural logarithms in thousandths.
-_LEVELS = (-20_000, 20_000)
+# Marginal returns are tried from e^-20 to e^20; a level is the exponent in thousandths.
+LAST_LEVEL = 20_000
 
 
-def _clip(value: Column, low: Column, high: Column) -> Column:
-    return F.least(F.greatest(value, low), high)
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def response_curves(history: DataFrame) -> DataFrame:
@@ -30,9 +31,8 @@ def response_curves(history: DataFrame) -> DataFrame:
     varied too little to tell.
     """
     x, y = F.log("spend"), F.log("revenue")
-    slope = (F.coalesce(F.regr_sxy(y, x), F.lit(0)) + PRIOR_WEIGHT * PRIOR_ELASTICITY) / (
-        F.coalesce(F.regr_sxx(y, x), F.lit(0)) + PRIOR_WEIGHT
-    )
+    covariation, variation = or_zero(F.regr_sxy(y, x)), or_zero(F.regr_sxx(y, x))
+    slope = (covariation + PRIOR_WEIGHT * PRIOR_ELASTICITY) / (variation + PRIOR_WEIGHT)
     return (
         history.where(F.col("spend") > 0)
         .groupBy("channel")
@@ -40,11 +40,36 @@ def response_curves(history: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("months"),
             ratio(F.sum("spend"), F.count("*")).alias("usual_spend"),
             F.greatest(ratio(F.sum("revenue"), F.count("*")), F.lit(0.0)).alias("usual_revenue"),
-            _clip(slope, *map(F.lit, ELASTICITY_RANGE)).alias("elasticity"),
+            _clip(slope, *ELASTICITY_RANGE).alias("elasticity"),
         )
     )
 
 
+def _trials(curves: DataFrame, max_change: float) -> DataFrame:
+    """Each channel's ``spend`` at every ``level`` of marginal return; the end levels are the limits."""
+    usual, elasticity, level = F.col("usual_spend"), F.col("elasticity"), F.col("level")
+    usual_return = elasticity * F.col("usual_revenue") / usual
+    factor = (
+        F.when(level == -LAST_LEVEL, max_change)
+        .when(level == LAST_LEVEL, 1 / max_change)
+        .otherwise((usual_return / F.exp(level / 1000)) ** (1 / (1 - elasticity)))
+    )
+    levels = curves.withColumn("level", F.explode(F.sequence(F.lit(-LAST_LEVEL), F.lit(LAST_LEVEL))))
+    return levels.withColumn("spend", usual * _clip(factor, 1 / max_change, max_change))
+
+
+def _blend(trials: DataFrame, budget: float | None) -> dict[int, float]:
+    """Weights for the two levels whose totals enclose the budget, or for the nearest one."""
+    target = F.sum("usual_spend") if budget is None else F.lit(budget)
+    totals = trials.groupBy("level").agg((F.sum("spend") - target).alias("excess"))
+    trial, is_enough = F.struct("level", "excess"), F.col("excess") >= 0
+    over, under = totals.agg(F.max(F.when(is_enough, trial)), F.min(F.when(~is_enough, trial))).first()
+    if not (over and under):
+        return {end.level: 1.0 for end in (over, under) if end}
+    share = under.excess / (under.excess - over.excess)
+    return {over.level: share, under.level: 1 - share}
+
+
 def allocate(curves: DataFrame, budget: float | None = None, max_change: float = 2.0) -> DataFrame:
     """Add the ``recommended_spend`` that earns most, its ``expected_revenue`` and marginal return.
 
@@ -56,33 +81,13 @@ def allocate(curves: DataFrame, budget: float | None = None, max_change: float =
     """
     if max_change < 1:
         raise ValueError(f"max_change is a factor of at least 1, not {max_change}")
-    curves = pin(curves)
-    usual, elasticity, level = F.col("usual_spend"), F.col("elasticity"), F.col("level")
-    usual_return = elasticity * F.col("usual_revenue") / usual
-    wish = F.when(level == _LEVELS[0], max_change).when(level == _LEVELS[1], 0.0)
-    wish = wish.otherwise((usual_return / F.exp(level / 1000)) ** (1 / (1 - elasticity)))
-    trials = curves.withColumn("level", F.explode(F.sequence(*map(F.lit, _LEVELS)))).withColumn(
-        "spend", usual * _clip(wish, F.lit(1 / max_change), F.lit(max_change))
-    )
-
-    target = F.sum(usual) if budget is None else F.lit(budget)
-    totals = trials.groupBy("level").agg((F.sum("spend") - target).alias("excess"))
-    trial, is_enough = F.struct("level", "excess"), F.col("excess") >= 0
-    over, under = totals.agg(F.max(F.when(is_enough, trial)), F.min(F.when(~is_enough, trial))).first()
-    if over and under:
-        share = under.excess / (under.excess - over.excess)
-        blend = {over.level: share, under.level: 1 - share}
-    else:
-        blend = {end.level: 1.0 for end in (over, under) if end}
-
-    weight = F.lit(0.0)
-    for chosen, share in blend.items():
-        weight = F.when(level == chosen, share).otherwise(weight)
-    recommended = F.col("recommended_spend")
+    trials, recommended = _trials(pin(curves), max_change), F.col("recommended_spend")
+    usual, elasticity = F.col("usual_spend"), F.col("elasticity")
+    weights = small_frame(curves.sparkSession, _blend(trials, budget).items(), "level int, weight double")
     return (
-        trials.where(level.isin(*blend))
+        trials.join(weights, "level")
         .groupBy(*curves.columns)
-        .agg(F.sum(F.col("spend") * weight).alias("recommended_spend"))
+        .agg(F.sum(F.col("spend") * F.col("weight")).alias("recommended_spend"))
         .withColumn("expected_revenue", F.col("usual_revenue") * (recommended / usual) ** elasticity)
         .withColumn("marginal_return", elasticity * F.col("expected_revenue") / recommended)
     )

@@ -106,6 +106,8 @@ def choose_lemmas(tokens: DataFrame, word_forms: DataFrame) -> DataFrame:
 def lemmatise_in_context(posts: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Each post's ``lemmas`` without stop words, and how many were chosen, guessed or unknown."""
     in_text = Window.partitionBy("post_id").orderBy("position")
+    # The marks keep a word on the left apart from the same word on the right, and alone they
+    # stand for the edge of the post.
     base_form = F.coalesce("lemma", "word_form")
     tokens = pin(
         look_up(posts, dictionary(word_forms)).withColumns(

@@ -2,10 +2,14 @@
 
 Spark's FP-growth cannot limit the size of a set, so one widely reposted text of 30 words would
 make it list a billion subsets. Here sets grow one word at a time and stop at the wanted size.
+Frequent sets that differ only in their last word form a *family*: a ``prefix`` and its
+``children``. Every frequent set of the next size is a prefix with two of its children.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +17,39 @@ from tallymill.functions.values import ratio
 from tallymill.operators.joins import Lookup, union_all
 from tallymill.sources.scratch import pin
 
+TEXTS_PER_BLOCK = 20_000
 
-def _extend(baskets: DataFrame) -> DataFrame:
-    """Grow each ``word_set`` by each of its ``candidates``; later ones stay candidates."""
-    each = F.posexplode_outer("candidates").alias("index", "word")
-    options = baskets.drop("word").select("*", each).where(F.isnotnull("word"))
-    return options.select(
-        "lang",
-        "copies",
-        "word",
-        F.col("word_set").alias("parent"),
-        F.concat_ws(" ", "word_set", "word").alias("word_set"),
-        F.slice("candidates", F.col("index") + 2, F.size("candidates")).alias("candidates"),
+
+def _count_next_size(baskets: DataFrame, families: DataFrame) -> DataFrame:
+    """The number of ``texts`` that hold each family's prefix and two of its children.
+
+    A block of texts becomes a words-by-texts matrix, and one product of it counts a whole family.
+    No text's combinations are ever listed, so long texts cost no more than short ones.
+    """
+
+    def count_block(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        held = texts["words"].explode()
+        codes, vocabulary = pd.factorize(held)
+        # The extra last row stays empty; words that this block lacks get its index, -1.
+        holds = np.zeros((len(vocabulary) + 1, len(texts)), bool)
+        holds[codes, held.index] = True
+        found = []
+        for lang, prefix, children in zip(wanted["lang"], wanted["prefix"], wanted["children"]):
+            with_prefix = holds[vocabulary.get_indexer(prefix)].all(axis=0)
+            family = holds[vocabulary.get_indexer(children)][:, with_prefix].astype(np.float32)
+            together = np.triu(family @ family.T, 1)
+            found += [
+                (lang, [*prefix, children[i]], children[j], int(together[i, j]))
+                for i, j in zip(*together.nonzero())
+            ]
+        return pd.DataFrame(found)
+
+    return (
+        baskets.groupBy("lang", "block")
+        .cogroup(families.groupBy("lang", "block"))
+        .applyInPandas(count_block, "lang string, prefix array<string>, word string, texts bigint")
+        .groupBy("lang", "prefix", "word")
+        .agg(F.sum("texts").alias("texts"))
     )
 
 
@@ -34,13 +59,12 @@ def frequent_word_sets(
     """Sets of 2 to ``largest`` words held by ``min_texts`` texts and ``min_percent`` of a language.
 
     ``tokens`` has the columns ``lang`` and ``word``; a text without words has a row with a null
-    word. Texts are cut down to their frequent words, and equal ones are merged. However large the
-    corpus, at most ``100 / min_percent`` times the words of an average text can be frequent. A set
-    is extended only by words that are frequent together with its parent, so little is counted in
-    vain, and only counts per set are shuffled.
+    word. Texts are cut down to their frequent words. However large the corpus, there are at most
+    ``100 / min_percent`` times as many of those as an average text has words.
     """
     held = pin(tokens.groupBy(text_id, "lang").agg(F.collect_set("word").alias("words")))
     sizes = Lookup(held.groupBy("lang").agg(F.count("*").alias("all_texts")), ["lang"])
+    blocks = F.ceil(F.col("all_texts") / TEXTS_PER_BLOCK)
 
     def frequent(counts: DataFrame) -> DataFrame:
         texts = F.col("texts")
@@ -48,35 +72,25 @@ def frequent_word_sets(
         return sizes.join(counts).where(enough)
 
     words = held.select(text_id, "lang", F.explode("words").alias("word"))
-    common = frequent(words.groupBy("lang", "word").agg(F.count("*").alias("texts")))
-    baskets = pin(
-        Lookup(common, ["lang", "word"])
-        .join(words, "left_semi")
-        .groupBy(text_id, "lang")
-        .agg(F.sort_array(F.collect_list("word")).alias("candidates"))
-        .groupBy("lang", "candidates")
-        .agg(F.count("*").alias("copies"))
-    )
+    word_counts = words.groupBy("lang", "word").agg(F.count("*").alias("texts"))
+    common = Lookup(frequent(word_counts), ["lang", "word"])
+    reduced = common.join(words, "inner").withColumn("block", F.pmod(F.xxhash64(text_id), blocks))
+    baskets = pin(reduced.groupBy(text_id, "lang", "block").agg(F.collect_list("word").alias("words")))
 
-    growing = _extend(baskets.withColumn("word_set", F.lit(None).cast("string")))
-    found = []
-    for size in range(2, largest + 1):
-        counts = _extend(growing).groupBy("lang", "parent", "word").agg(F.sum("copies").alias("texts"))
-        sets = pin(frequent(counts).withColumn("set_size", F.lit(size)))
+    sets, found = common.table.withColumn("prefix", F.array().cast("array<string>")), []
+    for _ in range(2, largest + 1):
+        families = (
+            sets.groupBy("lang", "all_texts", "prefix")
+            .agg(F.sort_array(F.collect_list("word")).alias("children"))
+            .where(F.size("children") > 1)
+            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        )
+        sets = pin(frequent(_count_next_size(baskets, families)))
         found.append(sets)
-        if size < largest:
-            children = sets.groupBy("lang", F.col("parent").alias("word_set")).agg(
-                F.collect_list("word").alias("children")
-            )
-            growing = _extend(
-                Lookup(children.where(F.size("children") > 1), ["lang", "word_set"])
-                .join(growing, "inner")
-                .withColumn("candidates", F.array_intersect("candidates", "children"))
-            )
     return union_all(*found).select(
         "lang",
-        F.concat_ws(" ", "parent", "word").alias("word_set"),
-        "set_size",
+        F.concat_ws(" ", "prefix", "word").alias("word_set"),
+        (F.size("prefix") + 1).alias("set_size"),
         "texts",
         ratio("texts", "all_texts").alias("support"),
     )

@@ -76,7 +76,9 @@ def test_stop_words_are_those_of_each_documents_language(spark, tmp_path):
     ]
 
 
-def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path):
+@pytest.mark.parametrize("block", [2, 1000])
+def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr("tallymill.operators.word_sets.TEXTS_PER_BLOCK", block)
     bodies = [" ".join("abcdefghijklmnopqrstuv")] * 20 + ["a b z", "z y a a", "y z", None] * 10
     held = Counter(
         " ".join(words)
