@@ -1,63 +1,91 @@
-"""How well a grouping of standardised points separates, without comparing points in pairs."""
+"""How well a grouping of standardised points separates, without comparing points in pairs.
+
+A point's mean squared distance to a group equals that to the group's centre plus the group's
+scatter, so silhouettes under squared distance are exact from each group's ``centre_of``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallymill.operators.features import prepared
 from tallymill.operators.points import centre_of, coordinates, squared_distances
 from tallymill.sources.scratch import pin
 
-CENTRES_PER_PASS = 256
+POINTS_PER_BLOCK = 100_000
+CENTRES_PER_BLOCK = 2048
 
 # Squared distances below this are rounding noise between equal points.
 SAME_POINT = 1e-20
 
 
-def _mean_distances(measures: Sequence[str], group: str, groups: Sequence[Row]) -> Column:
-    """A point's mean squared distance to the rest of its ``own`` group and to the nearest ``other``.
+def _score(own: Column, other: Column) -> Column:
+    """From the mean distances to the rest of a point's own group and to the nearest other one."""
+    farther = F.greatest(own, other)
+    score = F.when(own.isNull() | (farther < SAME_POINT), 0.0).otherwise((other - own) / farther)
+    return F.when(other.isNotNull(), score)
+
 
-    Each is null if there is no such group among ``groups``.
-    """
-    to_centres = squared_distances([row.centre for row in groups])
-    scatter = np.array([row.scatter for row in groups])
-    without_itself = np.array([n / (n - 1) if (n := row.members) > 1 else np.nan for row in groups])
+def cluster_silhouette(measures: Sequence[str], clusters: Sequence[Row]) -> Column:
+    """Each point's silhouette among the few described ``clusters`` of k-means; null without a second one."""
+    to_centres = squared_distances([row.centre for row in clusters])
+    numbers, scatter = (np.array([row[name] for row in clusters]) for name in ("cluster_no", "scatter"))
+    without_itself = np.array([n / (n - 1) if (n := row.members) > 1 else np.nan for row in clusters])
 
     @F.pandas_udf("own double, other double")
-    def measure(position: pd.Series, *point: pd.Series) -> pd.DataFrame:
-        means = to_centres(point) + scatter
-        is_own = position.to_numpy()[:, None] == np.arange(1, len(scatter) + 1)
+    def measure(number: pd.Series, *point: pd.Series) -> pd.DataFrame:
+        means, is_own = to_centres(point) + scatter, number.to_numpy()[:, None] == numbers
         own, others = np.where(is_own, means * without_itself, np.nan), np.where(is_own, np.nan, means)
         return pd.DataFrame({"own": np.fmin.reduce(own, axis=1), "other": np.fmin.reduce(others, axis=1)})
 
-    labels = F.lit([row[group] for row in groups])
-    return measure(F.array_position(labels, F.col(group)), *coordinates(measures))
+    means = measure("cluster_no", *coordinates(measures))
+    return _score(means["own"], means["other"])
 
 
-def silhouettes(
-    points: DataFrame, measures: Sequence[str], group: str, groups: Iterable[Row] | None = None
-) -> DataFrame:
-    """Add each point's exact ``silhouette`` under squared distance; null without a second group.
+def mean_silhouettes(points: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
+    """The mean ``silhouette`` of each of any number of groups; null without a second group.
 
-    A point's mean squared distance to a group equals that to the group's centre plus the group's
-    scatter. Those are computed here, unless ``groups`` already holds each group's ``centre_of``.
-    However many groups there are, they reach the tasks in bounded portions. Group labels must not
-    be null.
+    Bounded blocks of points meet bounded blocks of centres, and Spark keeps each point's least
+    distances. Group labels must not be null.
     """
-    if groups is None:
-        groups = points.groupBy(group).agg(*centre_of(measures)).toLocalIterator()
-    own, other = F.col("_own"), F.col("_other")
-    measured = points.withColumns(dict.fromkeys(["_own", "_other"], F.lit(None).cast("double")))
-    for number, portion in enumerate(batched(groups, CENTRES_PER_PASS)):
-        means = _mean_distances(measures, group, portion)
-        measured = (pin(measured) if number else measured).withColumns(
-            {"_own": F.least(own, means["own"]), "_other": F.least(other, means["other"])}
-        )
-    farther = F.greatest(own, other)
-    score = F.when(own.isNull() | (farther < SAME_POINT), 0.0).otherwise((other - own) / farther)
-    return measured.withColumn("silhouette", F.when(other.isNotNull(), score)).drop("_own", "_other")
+    axes = [prepared(name) for name in measures]
+    centres = pin(points.groupBy(group).agg(*centre_of(measures)))
+    groups, members = centres.agg(F.count("*"), F.sum("members")).first()
+    point_blocks, centre_blocks = (members or 0) // POINTS_PER_BLOCK + 1, groups // CENTRES_PER_BLOCK + 1
+
+    def measure(block: pa.Table, met: pa.Table) -> pa.Table:
+        point = np.array([block[axis].to_numpy() for axis in axes])
+        places = pd.Index(met[group].to_pandas()).get_indexer(block[group].to_pandas())
+        own, other = np.full((2, len(block)), np.nan)
+        for place, row in enumerate(met.to_pylist()):
+            mean = np.square(point - np.array(row["centre"])[:, None]).sum(axis=0) + row["scatter"]
+            np.fmin(other, mean, out=other, where=places != place)
+            if row["members"] > 1:
+                np.multiply(mean, row["members"] / (row["members"] - 1), out=own, where=places == place)
+        block = block.append_column("own", pa.array(own, from_pandas=True))
+        return block.append_column("other", pa.array(other, from_pandas=True))
+
+    def one_of(count: int, *keys: Column | str) -> Column:
+        return F.pmod(F.hash(*keys), F.lit(count))
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    distinct = points.groupBy(group, *axes).agg(F.count("*").alias("copies"))
+    left = distinct.select("*", one_of(point_blocks, group, *axes).alias("p"), each_of(centre_blocks).alias("c"))
+    right = centres.select("*", each_of(point_blocks).alias("p"), one_of(centre_blocks, group).alias("c"))
+    return (
+        left.groupBy("p", "c")
+        .cogroup(right.groupBy("p", "c"))
+        .applyInArrow(measure, f"{left.schema.toDDL()}, own double, other double")
+        .groupBy(*distinct.columns)
+        .agg(_score(F.min("own"), F.min("other")).alias("score"))
+        .groupBy(group)
+        .agg((F.sum(F.col("score") * F.col("copies")) / F.sum("copies")).alias("silhouette"))
+    )

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tallymill.operators import silhouette
-from tallymill.plans import loyalty, segments
+from tallymill.operators import clustering, silhouette
+from tallymill.plans import loyalty, segments, segments_sql
 from tallymill.plans.subscribers import MEASURES
-from tests.support import duck, standardised, write_tables
+from tests.support import assert_matches_sql, duck, standardised, write_tables
 
 
 def squared_distances(a, b):
@@ -125,7 +125,8 @@ def test_hierarchy_nests_and_ends_in_the_planted_groups(spark, three_groups):
 
 
 def test_silhouette_equals_the_comparison_of_all_pairs(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(silhouette, "CENTRES_PER_PASS", 8)
+    monkeypatch.setattr(silhouette, "CENTRES_PER_BLOCK", 2)
+    monkeypatch.setattr(silhouette, "POINTS_PER_BLOCK", 100)
     rows, points = subscriber_points(awkward_dir)
     tariff = rows.tariff.fillna("unknown")
     pairs = squared_distances(points, points)
@@ -138,3 +139,29 @@ def test_silhouette_equals_the_comparison_of_all_pairs(spark, awkward_dir, monke
     found = segments.segment_profile_silhouette(spark, awkward_dir).select("segment", "silhouette")
     assert len(expected) > 2 * 8
     assert dict(found.collect()) == approx(expected.to_dict())
+
+
+def test_silhouettes_of_two_thousand_tariffs(spark, tmp_path):
+    ages = np.random.default_rng(3).integers(18, 80, 2600).tolist()
+    rows = [{"subscriber_id": n, "tariff": f"t{n % 2000}", "age": age, "months_left": n} for n, age in enumerate(ages)]
+    data_dir = write_tables(tmp_path, subscribers=rows)
+    profile = segments.segment_profile_silhouette(spark, data_dir)
+    assert_matches_sql(profile, segments_sql.SEGMENT_PROFILE_SILHOUETTE, data_dir)
+
+
+def test_the_leaves_of_the_hierarchy_have_settled(spark, sample_dir, monkeypatch):
+    def cluster_and_check(*arguments):
+        clustered = clustering.cluster(*arguments)
+        labels.extend(row.cluster_no for row in clustered.orderBy("subscriber_id").collect())
+        return clustered
+
+    labels, (_, points) = [], subscriber_points(sample_dir)
+    monkeypatch.setattr(segments, "cluster", cluster_and_check)
+    segments.subscriber_cluster_hierarchy(spark, sample_dir)
+    assert (squared_distances(points, means(points, np.array(labels))).argmin(axis=1) == labels).mean() >= 0.99
+
+
+def test_an_unsettled_clustering_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "STEP_LIMIT", 1)
+    with pytest.raises(clustering.NotSettled):
+        segments.subscriber_clustering(spark, small_dir)
