@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import or_zero
-from tallymill.operators.features import Features, fit_preparation, slot_owners
+from tallymill.operators.features import Features, fit_preparation, moments_of, slot_owners
 from tallymill.operators.joins import union_all
 from tallymill.operators.reshape import stack
 from tallymill.operators.training import SEED, balanced, cached
@@ -39,6 +39,7 @@ class Models:
 
     preparation: PipelineModel
     classifiers: Mapping[str, Transformer]
+    train_rows: int
 
     def pipeline(self, name: str) -> PipelineModel:
         """One classifier together with the preparation, ready to be saved."""
@@ -67,17 +68,19 @@ def fit_classifiers(
     Rows that don't show both classes teach nothing but their base rate, which the models then
     give to everyone.
     """
-    preparation, outcome = fit_preparation(train, features), F.col(label).cast("double")
-    count, base_rate = train.agg(F.count("*"), or_zero(F.avg(outcome))).first()
+    outcome = F.col(label).cast("double")
+    summary = train.agg(F.count("*"), or_zero(F.avg(outcome)), *moments_of(features.measures))
+    count, base_rate, *moments = summary.first()
+    preparation = fit_preparation(train, features, moments)
     if not 0 < base_rate < 1:
-        return Models(preparation, dict.fromkeys(estimators, _constant_model(base_rate)))
+        return Models(preparation, dict.fromkeys(estimators, _constant_model(base_rate)), count)
 
     # Declaring the two classes saves every estimator a pass to count them.
     target = outcome.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     ready = preparation.transform(balanced(train.select(*features.columns, label), count))
     with cached(ready.select("features", target)) as examples:
         fitted = concurrently(train.sparkSession, lambda e: e.fit(examples), estimators.values())
-    return Models(preparation, dict(zip(estimators, fitted)))
+    return Models(preparation, dict(zip(estimators, fitted)), count)
 
 
 def fit_classifier(

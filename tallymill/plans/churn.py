@@ -65,7 +65,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
         .fillna(0, ["tp", "fp", "fn", "tn"])
         .select(
             "model",
-            train.agg(F.count("*")).scalar().alias("train_rows"),
+            F.lit(models.train_rows).cast("bigint").alias("train_rows"),
             F.expr("tp + fp + fn + tn").alias("test_rows"),
             F.expr("tp + fn").alias("test_churned"),
             *quality.drop("model").columns,

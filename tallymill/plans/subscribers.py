@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from tallymill.operators.features import (
     hashed_side,
     last_digit_side,
     prepared,
+    with_category_flags,
 )
 from tallymill.operators.quality import confusion, roc_auc
 from tallymill.operators.reshape import small_frame, stack
@@ -97,12 +97,11 @@ def subscriber_train_test_split(
 def subscriber_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's features as the models see them: filled, scaled and encoded."""
     subscribers, is_training = with_side(SUBSCRIBERS.read(spark, data_dir)), F.col("side") == "train"
-    ready = fit_preparation(subscribers.where(is_training), FEATURES).transform(subscribers)
-    tariff = prepared("tariff")
-    flags = vector_to_array(F.col(tariff)) if tariff in ready.columns else F.array()
-    return ready.select(
+    train = subscribers.where(is_training)
+    scaled = fit_preparation(train, Features(MEASURES, FLAGS)).transform(subscribers).drop("features")
+    return with_category_flags(scaled, train, "tariff").select(
         "subscriber_id",
         is_training.alias("is_training"),
         *[F.col(prepared(name)).alias(name) for name in MEASURES + FLAGS],
-        flags.cast("array<int>").alias("tariff_flags"),
+        F.col(prepared("tariff")).alias("tariff_flags"),
     )
