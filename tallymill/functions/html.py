@@ -1,4 +1,8 @@
-"""Reading URLs and stored HTML with patterns, which tolerate cut-off and malformed pages."""
+"""Reading URLs and stored HTML with patterns, which tolerate cut-off and malformed pages.
+
+A pattern that searches for a closing marker from each of many unclosed openings takes quadratic
+time. Every pattern here gets past such openings in one step, so any page takes linear time.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +14,28 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import fold, squeeze
 from tallymill.functions.values import ColumnOrName, column
 
-TAG = r"<[^>]*>"
-HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
-TITLE = r"<title(?=[\s/>])[^>]*>(.*?)</title\s*>"
-LINK = r'(?i)<a(?=\s)[^>]*?\shref\s*=\s*"([^"]*)"'
+# A tag; or, as the group, the rest of a page in which no tag is closed any more.
+TAG = r"<[^>]*+>|(<[^>]*+)"
+HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>"
+# What precedes the first title element, and its content. If that one is unclosed, so are all others.
+TITLE = r"(?is)\A(?>(.*?)<title(?=[\s/>]))[^>]*+>(.*?)</title\s*+>"
+# An anchor's target with its opening quote; the group is empty for an anchor without one.
+LINK = r'(?i)<a(?=\s)(?:[^>]*?\shref\s*+=\s*+("[^"]*+)"|[^>]*+)'
+
+# For each kind of hidden element: how it opens after "<", and the part of a page where it can still be closed.
+_OPENINGS = {
+    "!--": r".*(?=-->)",
+    r"script[\s/>]": r".*>(?=[^>]*?</script\s*+>)",
+    r"style[\s/>]": r".*>(?=[^>]*?</style\s*+>)",
+}
 
 # Named entities and their characters. "amp" comes last so that nothing is decoded twice.
 ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "copy": "©", "middot": "·", "amp": "&"}
 
 
-def _first_match(text: ColumnOrName, pattern: str) -> Column:
-    """The pattern's first group; null, not empty, where the pattern does not occur."""
-    return F.when(column(text).rlike(pattern), F.regexp_extract(text, pattern, 1))
+def _first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the first match; null, not empty, where the pattern does not occur."""
+    return F.when(column(text).rlike(pattern), F.regexp_extract(text, pattern, group))
 
 
 def _readable(text: Column) -> Column:
@@ -41,28 +55,33 @@ def query_parameter(url: ColumnOrName, name: str) -> Column:
 
 def without_hidden(html: ColumnOrName) -> Column:
     """Blank out comments, scripts and styles. Apply it before the three functions below."""
-    return F.regexp_replace(html, HIDDEN, " ")
+    # A NUL after its "<" hides an opening that is never closed. NULs already there are doubled.
+    marked = F.replace(column(html), F.lit("<\0"), F.lit("<\0\0"))
+    for opening, closable in _OPENINGS.items():
+        up_to_unclosed = rf"(?is)\G(?:\A{closable})?+.*?<(?={opening})"
+        marked = F.regexp_replace(marked, up_to_unclosed, "$0\0")
+    return F.replace(F.regexp_replace(marked, HIDDEN, " "), F.lit("<\0"), F.lit("<"))
 
 
 def title(html: ColumnOrName) -> Column:
-    return _readable(_first_match(html, f"(?is){TITLE}"))
+    return _readable(_first_match(html, TITLE, group=2))
 
 
 def links(html: ColumnOrName) -> Column:
     """The double-quoted targets of all anchors, in page order."""
-    return F.regexp_extract_all(html, F.lit(LINK), 1)
+    quoted = F.array_remove(F.regexp_extract_all(html, F.lit(LINK), 1), "")
+    return F.transform(quoted, lambda target: F.substr(target, F.lit(2)))
 
 
 def visible_text(html: ColumnOrName) -> Column:
     """The page's text without its title and tags."""
-    untitled = F.regexp_replace(html, rf"(?is)\A(.*?){TITLE}", "$1 ")
-    return _readable(F.regexp_replace(untitled, TAG, " "))
+    return _readable(F.regexp_replace(F.regexp_replace(html, TITLE, "$1 "), TAG, "$1 "))
 
 
 def element_texts(html: ColumnOrName, opening: str, closing: str) -> Column:
     """The folded text between each literal ``opening`` tag and the nearest ``closing`` tag."""
-    pattern = f"(?s){re.escape(opening)}(.*?){re.escape(closing)}"
+    pattern = f"(?s){re.escape(opening)}(?:(.*?{re.escape(closing)})|.*)"
     return F.transform(
-        F.regexp_extract_all(html, F.lit(pattern), 1),
-        lambda content: fold(F.regexp_replace(content, TAG, "")),
+        F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), ""),
+        lambda closed: fold(F.regexp_replace(F.substring_index(closed, closing, 1), TAG, "$1")),
     )

@@ -1,5 +1,8 @@
 """Column expressions against answers worked by hand. All texts and pages are made up."""
 
+import random
+import re
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -7,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions import html, periods, text
+from tallymill.operators.reshape import small_frame
 
 
 @pytest.fixture
@@ -73,6 +77,40 @@ def test_page_parts(value_of):
     assert value_of(html.visible_text(shown)) == "one two&nbsp; later"
 
 
+def parsed(spark, pages):
+    rows = small_frame(spark, zip(pages), "page string").repartition(1).withColumn("shown", html.without_hidden("page"))
+    parts = [part("shown") for part in (html.title, html.links, html.visible_text)]
+    return {row[0]: row[1:] for row in rows.select("*", *parts, html.element_texts("page", "<b>", "</b>")).collect()}
+
+
+def test_broken_pages_read_as_with_plain_patterns(spark):
+    def plainly(page):
+        shown = re.sub(r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>", " ", page)
+        title = re.compile(r"(?is)<title(?=[\s/>])[^>]*>(.*?)</title\s*>")
+        return (
+            shown,
+            (found := title.search(shown)) and " ".join(found[1].split()),
+            re.findall(r'(?i)<a(?=\s)[^>]*?\shref\s*=\s*"([^"]*)"', shown),
+            " ".join(re.sub("<[^>]*>", " ", title.sub(" ", shown, 1)).split()),
+            [" ".join(re.sub("<[^>]*>", "", x).lower().split()) for x in re.findall("(?s)<b>(.*?)</b>", page)],
+        )
+
+    pieces = '<!--|-->|<script|</SCRIPT >|<style>|</style>|<title|</title>|<a|<b>|</b>| href="|"|<|>|-| |\n|\0|x'
+    chance = random.Random(0)
+    pages = ["".join(chance.choices(pieces.split("|"), k=25)) for _ in range(5000)]
+    assert parsed(spark, pages) == {page: plainly(page) for page in pages}
+
+
+def test_a_megabyte_of_unclosed_markup_is_read_whole_and_fast(spark):
+    openings = ["<!--", "<script>", "<style ", "<title>", "<a ", "<b>"]
+    pages = [f"<!-- old -->{opening * (2**20 // len(opening))}</style>end" for opening in openings]
+    started = time.monotonic()
+    results = parsed(spark, [*pages, "<" * 2**20])
+    assert time.monotonic() - started < 60
+    assert all(results[page] == (f" {page[12:]}", None, [], "end", []) for page in pages)
+    assert results["<" * 2**20][3] == "<" * 2**20
+
+
 def test_first_campaign_parameter_counts_even_if_empty(value_of):
     def campaign(url):
         return value_of(html.query_parameter(literal(url), "utm_campaign"))
