@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.tables import Table
 
+OPTION_PREFIX = "spark.tallymill.jdbc."
+
 
 def read_database(
     spark: SparkSession,
@@ -20,10 +22,19 @@ def read_database(
     """Read ``table`` over ``connections`` ranges of its numeric key ``split_by``.
 
     The database itself finds the key's bounds, and Spark passes later filters and column choices
-    on to it. ``options`` takes further JDBC options such as credentials; the vendor's JDBC jar
-    must be on Spark's class path.
+    on to it. The vendor's JDBC jar must be on Spark's class path.
+
+    Further JDBC options come from ``options`` and from session settings such as
+    ``spark.tallymill.jdbc.password``, which a properties file keeps off the command line. The
+    option ``numPartitions`` overrules ``connections``.
     """
-    common = {"url": url, "preferTimestampNTZ": True, "fetchsize": 10_000, **(options or {})}
+    configured = {
+        name.removeprefix(OPTION_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(OPTION_PREFIX)
+    }
+    common = {"url": url, "preferTimestampNTZ": True, "fetchsize": 10_000, **configured, **(options or {})}
+    connections = common.pop("numPartitions", connections)
     bounds = f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {table.name}"
     low, high = spark.read.load(format="jdbc", query=bounds, **common).first()
     if low is not None:

@@ -1,14 +1,28 @@
-"""CSV and JSON-lines files in dialects that carry every value through unchanged."""
+"""CSV and JSON-lines files in dialects that carry every value through unchanged.
+
+Both have one record per physical line. So a large file is read by many tasks, and a stray quote
+spoils only its own line. In CSV text, a backslash escapes a line break or another backslash.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.sources.tables import Table
 
 RAW_LINE = "raw_line"
 
+# A stream works off a backlog in batches of about this size, each of which is committed by itself.
+BATCH_BYTES_SETTING = "spark.tallymill.maxBytesPerTrigger"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
+# Line breaks, and how CSV text spells them.
+_LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _KEEP_BROKEN_LINES = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE}
 _CSV = {
@@ -20,17 +34,39 @@ _CSV = {
 _READ_OPTIONS = {
     "parquet": {},
     "json": _KEEP_BROKEN_LINES,
-    # A bare empty field is null whatever the null marker is. Making the marker a Unicode
-    # non-character keeps a quoted empty field as empty text.
-    "csv": {**_CSV, **_KEEP_BROKEN_LINES, "multiLine": True, "nullValue": "\uffff"},
+    # A bare empty field is null whatever the null marker is. A marker that no line can hold
+    # keeps a quoted empty field, and every other one, as text.
+    "csv": {**_CSV, **_KEEP_BROKEN_LINES, "nullValue": "\n"},
 }
 
 
+def _escaped(text: Column) -> Column:
+    for character, spelling in {"\\": r"\\", **_LINE_BREAKS}.items():
+        text = F.replace(text, F.lit(character), F.lit(spelling))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    def with_line_breaks(piece: Column) -> Column:
+        for character, spelling in _LINE_BREAKS.items():
+            piece = F.replace(piece, F.lit(spelling), F.lit(character))
+        return piece
+
+    pieces = F.transform(F.split(text, r"\\\\"), with_line_breaks)
+    return F.when(text.contains("\\"), F.array_join(pieces, "\\")).otherwise(text)
+
+
+def _change_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    names = [name for name, kind in rows.dtypes if kind == "string" and name != RAW_LINE]
+    return rows.withColumns({name: change(F.col(name)) for name in names})
+
+
 def _load(
     reader: DataFrameReader | DataStreamReader, table: Table, path: str, file_format: str
 ) -> DataFrame:
     schema = table.schema if file_format == "parquet" else f"{table.schema}, {RAW_LINE} string"
-    return reader.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+    rows = reader.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+    return _change_texts(rows, _unescaped) if file_format == "csv" else rows
 
 
 def read_files(spark: SparkSession, table: Table, path: str, file_format: str) -> DataFrame:
@@ -44,12 +80,16 @@ def read_files(spark: SparkSession, table: Table, path: str, file_format: str) -
 
 def stream_files(spark: SparkSession, table: Table, inbox: str, file_format: str = "parquet") -> DataFrame:
     """Like ``read_files``, as a stream of the files that arrive in the folder ``inbox``."""
-    return _load(spark.readStream, table, inbox, file_format)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), table, inbox, file_format)
+
 
+def write_csv(rows: DataFrame, path: str, mode: str = "error", escape: bool = True) -> None:
+    """Write CSV files with a header. Null is an empty field; empty text is ``""``.
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write CSV files with a header. Null is an empty field; empty text is ``""``."""
-    rows.write.save(path, "csv", mode, **_CSV, **_MICROSECONDS)
+    Without ``escape``, line breaks stay inside quotes, as spreadsheets expect and ``read_files`` does not.
+    """
+    (_change_texts(rows, _escaped) if escape else rows).write.save(path, "csv", mode, **_CSV, **_MICROSECONDS)
 
 
 def write_json_lines(rows: DataFrame, path: str, mode: str = "error") -> None:

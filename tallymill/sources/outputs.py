@@ -41,7 +41,7 @@ class Outputs:
         return dict(zip(rows, concurrently(self.spark, lambda name: self.table(name, rows[name]), rows)))
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, self._target(name), mode="overwrite")
+        write_csv(rows, self._target(name), mode="overwrite", escape=False)
 
     def model(self, name: str, model: PipelineModel) -> None:
         model.write().overwrite().save(self._target(name))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHARED_FOLDER_VARIABLE = "TALLYMILL_SCRATCH_DIR"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallymill-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only local mode can do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, it is ``$TALLYMILL_SCRATCH_DIR`` or else a folder in the session's
+    warehouse. On a cluster, these two must name a shared file system by its scheme.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
-        return _single_machine_folder()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = os.environ.get(SHARED_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    if urlparse(folder).scheme in ("", "file") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

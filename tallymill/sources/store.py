@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.folders import Folder
+from tallymill.sources.key_ranges import near_keys
 from tallymill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -28,17 +29,27 @@ log = logging.getLogger(__name__)
 # The partition of rows without a value to partition by.
 NO_PARTITION = "none"
 
-# A partition that appends have spread over this many folders is rewritten as one.
+# A partition that appends have spread over this many folders has its newest ones merged.
 MAX_FOLDERS = 32
 
+# Small pages without a dictionary let a lookup read little more than the rows that it wants.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 2000, "parquet.enable.dictionary": False}
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store; ``partition_by`` is a SQL expression over its columns."""
+    """A table of a store; ``partition_by`` is a SQL expression over its columns.
+
+    Files are sorted by the integer column ``key``, if there is one, for ``Store.read_near``. With a
+    ``fold``, which reduces rows to one per key, changes are appended instead of rewriting old rows;
+    they are folded when the table is read or compacted.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    key: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def partition(self) -> Column:
         return F.expr(f"coalesce(nullif(string({self.partition_by or 'NULL'}), ''), '{NO_PARTITION}')")
@@ -70,6 +81,10 @@ class Store:
         """Whether a change has recorded ``step`` with this or a later sequence number."""
         return self._done.get(step, -1) >= number
 
+    def steps(self) -> list[str]:
+        """The steps that changes have recorded."""
+        return list(self._done)
+
     @contextmanager
     def change(self, *steps: str, number: int = 0) -> Iterator[None]:
         """Publish all writes of the block at once and record ``steps`` as done."""
@@ -92,7 +107,22 @@ class Store:
 
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes don't alter the returned frame."""
-        return self._read_folders(table, self.folders(table, partitions))
+        return self._folded(table, self._read_folders(table, self.folders(table, partitions)))
+
+    def read_near(
+        self, table: StoredTable, wanted: DataFrame, partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The stored rows, unfolded, whose ``key`` is in ``wanted``, and some with keys between them.
+
+        Files and pages without such keys are skipped, so the cost follows ``wanted``, not the table.
+        """
+        folders = self.folders(table, partitions)
+        rows = self._read_folders(table, folders)
+        return rows.where(near_keys(wanted, table.key)) if folders else rows
+
+    @staticmethod
+    def _folded(table: StoredTable, rows: DataFrame) -> DataFrame:
+        return table.fold(rows).to(StructType.fromDDL(table.schema)) if table.fold else rows
 
     def _read_folders(self, table: StoredTable, folders: list[str]) -> DataFrame:
         if not folders:
@@ -103,11 +133,14 @@ class Store:
         """Write rows to new folders, one per partition, and add those to the current ones."""
         folder = f"{table.name}/{uuid4().hex}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition())
-        if writers:
+        if table.key:
+            grouped = typed.repartitionByRange("part", table.key).sortWithinPartitions("part", table.key)
+        elif writers:
             grouped = typed.repartitionByRange(writers, "part", typed.columns[0])
         else:
             grouped = typed.hint("rebalance", "part")
-        grouped.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        writer = grouped.write.options(**_FOR_LOOKUPS) if table.key else grouped.write
+        writer.partitionBy("part").parquet(f"{self.root}/{folder}")
 
         names = Folder(self.spark, f"{self.root}/{folder}").names()
         current = self._folders.setdefault(table.name, {})
@@ -121,11 +154,26 @@ class Store:
         Spark sizes the writing tasks by bytes, unless ``writers`` gives their number. Those then
         take equal ranges of partition and first column.
         """
-        current = self._folders.get(table.name, {})
-        if scattered := [name for name, paths in current.items() if len(paths) >= MAX_FOLDERS]:
-            self.replace(table, self.read(table, scattered), scattered)
+        self._compact(table)
         return self._write(table, rows, writers)
 
+    def _compact(self, table: StoredTable) -> None:
+        """Merge the newest folders of scattered partitions, back to one much larger than them all.
+
+        So a row is rewritten only a few times in its life, and old history not for a small batch.
+        """
+        merged = []
+        for paths in self._folders.get(table.name, {}).values():
+            if len(paths) >= MAX_FOLDERS:
+                sizes = [Folder(self.spark, f"{self.root}/{path}").size() for path in paths]
+                first = len(paths) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                merged += [f"{self.root}/{path}" for path in paths[first:]]
+                del paths[first:]
+        if merged:
+            self._write(table, self._folded(table, self._read_folders(table, merged)))
+
     def append_and_read(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """``append`` rows and return them as stored, so later steps don't compute them again."""
         return self._read_folders(table, self.append(table, rows))

@@ -5,11 +5,37 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructType,
+)
+
+# The integer types, with the decimal digits of their largest values.
+_INTEGER_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 19}
 
 
 class SchemaMismatch(ValueError):
-    """A source lacks a declared column or holds it in another type."""
+    """A source lacks a declared column or holds it in a type that does not fit."""
+
+
+def _fits(found: DataType | None, declared: DataType) -> bool:
+    """Whether every value of the type ``found`` can be cast to ``declared`` without loss."""
+    if found in _INTEGER_DIGITS and declared in _INTEGER_DIGITS:
+        return _INTEGER_DIGITS[found] <= _INTEGER_DIGITS[declared]
+    if found in _INTEGER_DIGITS:
+        found = DecimalType(_INTEGER_DIGITS[found])
+    if declared in _INTEGER_DIGITS:
+        declared = DecimalType(_INTEGER_DIGITS[declared] - 1)
+    if isinstance(found, DecimalType) and isinstance(declared, DecimalType):
+        return 0 <= declared.scale - found.scale <= declared.precision - found.precision
+    return found == declared or (found, declared) == (FloatType(), DoubleType())
 
 
 @dataclass(frozen=True)
@@ -31,22 +57,21 @@ class Table:
 
         Parquet reads an absent column as nulls, so jobs check before they publish anything.
         """
-        self.conform(spark.read.parquet(self.path(data_dir)))
-        return self.read(spark, data_dir)
+        return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def conform(self, source: DataFrame) -> DataFrame:
-        """The declared columns of ``source``; ``SchemaMismatch`` names every one that is wrong."""
+        """The declared columns of ``source``, widened if need be; ``SchemaMismatch`` names all that don't fit."""
         declared = StructType.fromDDL(self.schema)
-        found = dict(source.dtypes)
+        found, spelled = {field.name: field.dataType for field in source.schema}, dict(source.dtypes)
         faults = [
             f"{field.name} should be {field.dataType.simpleString()} "
-            f"but is {found.get(field.name, 'missing')}"
+            f"but is {spelled.get(field.name, 'missing')}"
             for field in declared
-            if found.get(field.name) != field.dataType.simpleString()
+            if not _fits(found.get(field.name), field.dataType)
         ]
         if faults:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
-        return source.select(*declared.fieldNames())
+        return source.to(declared)
 
 
 VISITS = Table(

@@ -17,12 +17,23 @@ from tallymill.streaming.runner import follow, unseen
 _BY_TEST = "pmod(test_id, 251)"
 _TOTALS = ("visitors", "buyers", "order_count", "revenue")
 
-COUNTED_ORDERS = StoredTable("counted_orders", "test_id bigint, event_id bigint", _BY_TEST)
+
+def _per_arm(exposures: DataFrame) -> DataFrame:
+    return exposures.groupBy(*VISITOR, "arm").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_event_at").alias("last_event_at"),
+    )
+
+
+COUNTED_ORDERS = StoredTable("counted_orders", "test_id bigint, event_id bigint", _BY_TEST, key="event_id")
 EXPOSURES = StoredTable(
     "exposures",
     "test_id bigint, visitor_id bigint, arm string, order_count bigint, revenue decimal(22,2), "
     "last_event_at timestamp_ntz",
     _BY_TEST,
+    key="visitor_id",
+    fold=_per_arm,
 )
 ARM_METRICS = StoredTable(
     "arm_metrics",
@@ -77,19 +88,14 @@ def merge_test_events(store: Store, delivery: DataFrame) -> None:
     """
     events = pin(arm_events(delivery))
     tests, is_order = EXPOSURES.partitions_of(events), F.isnotnull("revenue")
-    history = store.read(EXPOSURES, tests)
-    orders = unseen(events.where(is_order), store.read(COUNTED_ORDERS, tests), ["event_id"])
+    history = store.read_near(EXPOSURES, events, tests)
+    counted = store.read_near(COUNTED_ORDERS, events.where(is_order), tests)
+    orders = pin(unseen(events.where(is_order), counted, ["event_id"]))
     store.append(COUNTED_ORDERS, orders)
-    gained = store.append_and_read(
-        EXPOSURES,
-        union_all(orders, events.where(~is_order))
-        .groupBy(*VISITOR, "arm")
-        .agg(
-            F.count("revenue").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-            F.max("event_at").alias("last_event_at"),
-        ),
+    fresh = union_all(orders, events.where(~is_order)).withColumns(
+        {"order_count": is_order.cast("bigint"), "last_event_at": F.col("event_at")}
     )
+    gained = store.append_and_read(EXPOSURES, _per_arm(fresh))
 
     earlier = history.join(gained, list(VISITOR), "left_semi")
     before, after = _metrics(earlier), _metrics(union_all(earlier, gained))

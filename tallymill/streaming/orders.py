@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ ORDERS = StoredTable(
     "orders",
     "order_id bigint, revision int, user_id bigint, seller_id bigint, category string, "
     "ordered_at timestamp_ntz, order_status string, revenue decimal(12,2)",
-    partition_by="trunc(ordered_at, 'month')",
+    key="order_id",
+    fold=current_orders,
 )
-ACCEPTED_REVISIONS = StoredTable("accepted_revisions", ORDERS.schema, ORDERS.partition_by)
+ACCEPTED_REVISIONS = replace(ORDERS, name="accepted_revisions")
 SELLER_REPORT = StoredTable(
     "seller_report",
     "seller_id bigint, report_month date, order_count bigint, revenue decimal(22,2)",
@@ -27,14 +30,14 @@ SELLER_REPORT = StoredTable(
 )
 
 
-def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def _changes(store: Store, delivery: DataFrame) -> DataFrame:
     """The order states that a delivery brings (``sign`` 1) and those it supersedes (-1).
 
     A revision no higher than the stored one has no effect, so deliveries may come in any order.
     """
     incoming = pin(current_orders(delivery))
     state = F.struct(*incoming.columns)
-    # A revision does not say which month held its order before, so all months are searched.
+    stored = store.read_near(ACCEPTED_REVISIONS, incoming)
     known = current_orders(stored.join(incoming, "order_id", "left_semi"))
     return pin(
         incoming.select("order_id", state.alias("new"))
@@ -47,19 +50,16 @@ def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def merge_orders(store: Store, delivery: DataFrame) -> None:
-    """Insert new orders into ``ORDERS`` and update revised ones, rewriting the months that change."""
-    changes = _changes(store.read(ORDERS), delivery)
-    months = ORDERS.partitions_of(changes)
-    kept = store.read(ORDERS, months).join(changes.where("sign < 0"), "order_id", "left_anti")
-    store.replace(ORDERS, kept.unionByName(changes.where("sign > 0").drop("sign")), months)
+    """Insert new orders into ``ORDERS`` and update revised ones.
 
+    The table folds to each order's highest revision, so this reads and rewrites nothing stored.
+    """
+    store.append(ORDERS, current_orders(delivery))
 
-def merge_seller_report(store: Store, delivery: DataFrame) -> None:
-    """Move each changed order's share of ``SELLER_REPORT`` from its old state to its new one.
 
-    Order states are only appended, so one late refund does not rewrite a month of orders.
-    """
-    changes = _changes(store.read(ACCEPTED_REVISIONS), delivery)
+def merge_seller_report(store: Store, delivery: DataFrame) -> None:
+    """Move each changed order's share of ``SELLER_REPORT`` from its old state to its new one."""
+    changes = _changes(store, delivery)
     store.append(ACCEPTED_REVISIONS, changes.where("sign > 0"))
     signed = changes.where(is_paid()).withColumns(
         {

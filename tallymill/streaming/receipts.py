@@ -15,7 +15,7 @@ from tallymill.sources.store import Store, StoredTable
 from tallymill.sources.tables import RECEIPT_LINES
 from tallymill.streaming.runner import follow
 
-SALE_LINES = StoredTable("sale_lines", RECEIPT_LINES.schema, partition_by="trunc(sold_at, 'month')")
+SALE_LINES = StoredTable("sale_lines", RECEIPT_LINES.schema, "trunc(sold_at, 'month')", key="receipt_id")
 REJECTED_LINES = StoredTable(
     "rejected_lines",
     f"{RECEIPT_LINES.schema}, {RAW_LINE} string, outcome string, copies bigint",
@@ -34,13 +34,15 @@ def merge_lines(store: Store, delivery: DataFrame) -> None:
         .when(~is_sale(), "not_a_sale")
     )
     arrived = pin(delivery.groupBy(*delivery.columns).agg(F.count("*").alias("copies")))
-    stored = store.read(SALE_LINES, SALE_LINES.partitions_of(arrived))
+    stored = store.read_near(SALE_LINES, arrived, SALE_LINES.partitions_of(arrived))
     # Lines are compared as structs, in which nulls are equal.
     line = F.struct(*stored.columns).alias("line")
-    judged = (
+    repeated = stored.select(line).join(arrived.select(line), "line", "left_semi")
+    judged = pin(
         arrived.select("*", line, fault.alias("fault"))
-        .join(stored.select(line, F.lit(True).alias("is_stored")), "line", "left")
+        .join(repeated.withColumn("is_stored", F.lit(True)), "line", "left")
         .withColumn("is_new", F.isnull("fault") & F.isnull("is_stored"))
+        .drop("line", "is_stored")
     )
     rejected = judged.withColumns(
         {

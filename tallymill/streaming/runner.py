@@ -7,6 +7,7 @@ published in one change, so a batch that Spark replays after a stop is recognise
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import union_all
+from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import short_lived_pins
 from tallymill.sources.store import Store, StoredTable
 
@@ -23,6 +25,10 @@ log = logging.getLogger(__name__)
 Merge = Callable[[Store, DataFrame], None]
 
 
+class CheckpointMismatch(RuntimeError):
+    """A store was filled under another checkpoint, whose batch numbers mean other files."""
+
+
 def apply_once(store: Store, merge: Merge, rows: DataFrame, name: str, number: int = 0) -> None:
     """Merge a named delivery, unless the store has recorded it as done."""
     if store.is_done(name, number):
@@ -32,16 +38,28 @@ def apply_once(store: Store, merge: Merge, rows: DataFrame, name: str, number: i
         merge(store, rows)
 
 
+def _stream_step(name: str, checkpoint: Folder) -> str | None:
+    """The step under which batches are recorded: the name, and the id that Spark gave the checkpoint."""
+    if "metadata" not in checkpoint.names():
+        return None
+    return f"{name}@{json.loads(checkpoint.read_text('metadata'))['id']}"
+
+
 def follow(store: Store, merge: Merge, stream: DataFrame, name: str, every: str | None = None) -> None:
-    """Merge what has arrived and return; or, given an interval such as ``1 minute``, keep going."""
+    """Merge what has arrived and return; or, given an interval such as ``1 minute``, keep going.
+
+    Raises ``CheckpointMismatch`` if the stream's checkpoint in the store was lost or replaced.
+    """
+    checkpoint = Folder(store.spark, f"{store.root}/_streams/{name}")
+    if {step for step in store.steps() if step.partition("@")[0] == name} - {_stream_step(name, checkpoint)}:
+        raise CheckpointMismatch(f"{checkpoint.path} did not fill this store; restore it or start a new store")
+
+    def merge_batch(rows: DataFrame, number: int) -> None:
+        apply_once(store, merge, rows, _stream_step(name, checkpoint), number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    (
-        stream.writeStream.foreachBatch(lambda rows, n: apply_once(store, merge, rows, name, n))
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint.path)
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:

@@ -40,10 +40,13 @@ DAILY_AUDIENCE = StoredTable(
 )
 
 COUNTED_VISITS = StoredTable(
-    "counted_visits", "visit_id bigint, activity_month date", partition_by="activity_month"
+    "counted_visits", "visit_id bigint, activity_month date", partition_by="activity_month", key="visit_id"
 )
 USER_ACTIVITY = StoredTable(
-    "user_activity", "user_id bigint, activity_month date, sessions bigint", partition_by="activity_month"
+    "user_activity",
+    "user_id bigint, activity_month date, sessions bigint",
+    key="user_id",
+    fold=lambda rows: rows.groupBy("user_id", "activity_month").agg(F.sum("sessions").alias("sessions")),
 )
 COHORT_ACTIVITY = StoredTable(
     "cohort_activity", "cohort_month date, activity_month date, active_users bigint, sessions bigint"
@@ -113,8 +116,9 @@ def merge_cohort_activity(store: Store, delivery: DataFrame) -> None:
         .select("visit_id", "user_id", month_of("started_at").alias("activity_month"))
         .distinct()
     )
-    counted = store.read(COUNTED_VISITS, COUNTED_VISITS.partitions_of(arrived))
-    fresh, history = unseen(arrived, counted, ["visit_id"]), store.read(USER_ACTIVITY)
+    counted = store.read_near(COUNTED_VISITS, arrived, COUNTED_VISITS.partitions_of(arrived))
+    fresh = pin(unseen(arrived, counted, ["visit_id"]))
+    history = store.read_near(USER_ACTIVITY, fresh)
     store.append(COUNTED_VISITS, fresh)
     gained = store.append_and_read(
         USER_ACTIVITY, fresh.groupBy("user_id", "activity_month").agg(F.count("*").alias("sessions"))

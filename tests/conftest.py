@@ -6,18 +6,19 @@ import pytest
 
 from tallymill.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import MANY_PARTITIONS, NO_BROADCASTS, configured, write_tables
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, checking_written_plans, configured, write_tables
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tallymill tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "2m",
@@ -26,7 +27,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with checking_written_plans():
+        yield session
 
 
 @pytest.fixture
@@ -41,14 +43,25 @@ def no_broadcasts(spark):
         yield
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from itertools import count
 from pathlib import Path
-from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -20,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,7 +29,6 @@ from tallymill.sources.tables import ALL_TABLES, Table
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
-_STDOUT_LOCK = Lock()
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -107,9 +104,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints, in a way that threads can share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:
@@ -121,6 +117,19 @@ def assert_scalable_plan(rows: DataFrame) -> None:
     assert not re.search(whole_table, plan), "the plan has a window without partitions"
 
 
+@contextmanager
+def checking_written_plans() -> Iterator[None]:
+    """Apply ``assert_scalable_plan`` to every table that is pinned, published or stored in the block."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def standardised(rows: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
     """Standard scores, with 0 for nulls and for constant columns."""
     values = rows[list(names)].astype(float)
@@ -132,7 +141,10 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
     """Change session settings for the block."""
     with ExitStack() as restore:
         for name, value in settings.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
             spark.conf.set(name, value)
         yield
 

@@ -4,14 +4,16 @@ from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators.reshape import small_frame
 from tallymill.sources import files
 from tallymill.sources.database import read_database
+from tallymill.sources.key_ranges import near_keys
 from tallymill.sources.scratch import pin, shared_folder, short_lived_pins
 from tallymill.sources.store import Store, StoredTable
 from tallymill.sources.tables import ADVICE_POSTS, WEB_ORDERS, SchemaMismatch
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, configured, frame
 
 SALES = StoredTable("sales", "month date, amount int", partition_by="month")
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
@@ -74,7 +76,8 @@ def test_a_writer_that_missed_a_change_is_refused(spark, store):
 @pytest.mark.parametrize("file_format, write", [("csv", files.write_csv), ("json", files.write_json_lines)])
 def test_text_files_round_trip(spark, tmp_path, file_format, write):
     # Made-up bodies that each trip a careless reader or writer.
-    bodies = [None, "", " ", ' "a",\\\r\nb\n', "#null", "ёж🙂\N{COMBINING ACUTE ACCENT}\N{LINE SEPARATOR}"]
+    bodies = [None, "", " ", "\n", "￿", "\0", "\\n\\\\r\\", ' "a",\\\r\nb\n', "#null"]
+    bodies.append("ёж🙂\N{COMBINING ACUTE ACCENT}\N{LINE SEPARATOR}")
     posts = frame(spark, ADVICE_POSTS, [(1, "2024-03-10 02:30:00.000001", "ru", b) for b in bodies])
     write(posts, str(tmp_path / "posts"))
     loaded = files.read_files(spark, ADVICE_POSTS, str(tmp_path / "posts"), file_format)
@@ -111,11 +114,61 @@ def test_only_the_pins_of_a_block_end_with_it(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = MagicMock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.delenv("TALLYMILL_SCRATCH_DIR", raising=False)
+    session = MagicMock(conf={"spark.sql.warehouse.dir": "file:/work/warehouse"})
+    session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "local[2]"
-    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == "file:/work/warehouse/scratch"
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    posts = frame(spark, ADVICE_POSTS, [(n, "2024-01-01", "en", "two\nlines") for n in range(2000)])
+    files.write_csv(posts.coalesce(1), str(tmp_path / "posts"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        loaded = files.read_files(spark, ADVICE_POSTS, str(tmp_path / "posts"), "csv")
+        assert loaded.rdd.getNumPartitions() > 3
+        assert_same_rows(loaded.drop(files.RAW_LINE).collect(), posts.collect())
+
+
+def test_narrower_types_are_widened_but_wider_ones_refused(spark):
+    declared = frame(spark, WEB_ORDERS, [])
+    narrow = declared.withColumns({"order_id": F.lit(1), "revenue": F.lit(1).cast("decimal(9,1)")})
+    assert WEB_ORDERS.conform(narrow).dtypes == declared.dtypes
+    wide = declared.withColumns({"revision": F.col("order_id"), "revenue": F.lit(1).cast("decimal(9,3)")})
+    with pytest.raises(SchemaMismatch, match="revision .* bigint; revenue .* decimal"):
+        WEB_ORDERS.conform(wide)
+
+
+def test_database_options_come_from_the_session(spark):
+    session, bounds = MagicMock(), small_frame(spark, [(5, 900)], "low long, high long")
+    # The password is made up for the test.
+    options = {"password": "made-up", "numPartitions": "3"}
+    session.conf.getAll = {f"spark.tallymill.jdbc.{name}": value for name, value in options.items()}
+    session.read.load.side_effect = [bounds, frame(spark, WEB_ORDERS, [])]
+    read_database(session, WEB_ORDERS, "jdbc:made-up://shop", "order_id")
+    assert session.read.load.call_args.kwargs.items() >= options.items()
+
+
+def test_compaction_folds_new_rows_and_leaves_large_old_ones(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store.MAX_FOLDERS", 4)
+    counts = StoredTable("counts", "id long, n long", key="id", fold=lambda r: r.groupBy("id").sum("n").toDF("id", "n"))
+    store = Store(spark)
+    for keys in (50_000, 3, 3, 3, 3):
+        with store.change():
+            store.append(counts, spark.range(keys).withColumn("n", F.lit(1)))
+    assert [spark.read.parquet(folder).count() for folder in store.folders(counts)] == [50_000, 3, 3]
+    assert sorted(store.read(counts).where("id < 4").collect()) == [(0, 5), (1, 5), (2, 5), (3, 1)]
+
+
+def test_key_ranges_hold_every_wanted_key_and_few_others(spark):
+    def kept(wanted, among):
+        near = near_keys(small_frame(spark, zip(wanted), "k long"), "k")
+        return [row.k for row in small_frame(spark, zip(among), "k long").where(near).collect()]
+
+    assert kept([5, 6, 4000, 9000], range(10_000)) == [5, 6, 4000, 9000]
+    assert kept([None, -(2**63), 2**63 - 1], [None, -(2**63), 0, 2**63 - 1]) == [None, -(2**63), 2**63 - 1]
+    assert kept([], [None, 1]) == []

@@ -1,8 +1,11 @@
 """Streams end where a computation over all rows does, whatever the order, copies and stops."""
 
+import json
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
+from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,9 +18,9 @@ from tallymill.plans.advice import advice_lemmatise
 from tallymill.sources.store import Store
 from tallymill.sources.tables import AB_EVENTS, ADVICE_POSTS, RECEIPT_LINES, VISITS, WEB_ORDERS
 from tallymill.streaming import advice, experiments, orders, receipts, visits
-from tallymill.streaming.runner import apply_once
+from tallymill.streaming.runner import CheckpointMismatch, apply_once
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, frame, stop_at_commit
+from tests.support import arrow_table, assert_same_rows, configured, frame, stop_at_commit
 
 
 @pytest.fixture
@@ -178,3 +181,75 @@ def test_posts_are_stored_by_language_or_quarantined(spark, awkward_dir, tmp_pat
     outcomes = {1: "accepted", 2: "no_text", 3: "unknown_language", None: "malformed"}
     assert dict(loaded.select("post_id", "outcome").collect()) == outcomes
     assert Store(spark, f"{tmp_path}/store").read(advice.POSTS, ["ru"]).first().body == "Спите\nбольше"
+
+
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
+    # Made-up till lines; the fourth has an unclosed quote on purpose.
+    lines = [f"{n},1,2024-01-05T10:00:00,main,,true,7,food,1,2.00" for n in range(100)]
+    lines[3] = lines[3].replace("food", '"food')
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("\n".join(["header", *lines]))
+    summary = receipts.load_receipt_csv(spark, f"{tmp_path}/inbox", f"{tmp_path}/store")
+    assert dict(summary.select("outcome", "line_count").collect()) == {"accepted": 99, "malformed": 1}
+
+
+def test_a_backlog_is_split_and_another_checkpoint_refused(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for n in range(2):
+        pq.write_table(arrow_table(WEB_ORDERS, [(n, 1)]), tmp_path / "inbox" / f"{n}.parquet")
+    start = partial(orders.stream_current_orders, spark, f"{tmp_path}/inbox", f"{tmp_path}/store")
+    with configured(spark, {"spark.tallymill.maxBytesPerTrigger": 1}):
+        assert start().count() == Store(spark, f"{tmp_path}/store").version == 2
+
+    checkpoint = tmp_path / "store" / "_streams" / "orders"
+    checkpoint.rename(tmp_path / "lost")
+    with pytest.raises(CheckpointMismatch):
+        start()
+    checkpoint.mkdir()
+    (checkpoint / "metadata").write_text(json.dumps({"id": str(uuid4())}))
+    with pytest.raises(CheckpointMismatch):
+        start()
+
+
+@pytest.mark.parametrize(
+    "merge, table",
+    [
+        (orders.merge_orders, WEB_ORDERS),
+        (orders.merge_seller_report, WEB_ORDERS),
+        (visits.merge_cohort_activity, VISITS),
+        (experiments.merge_test_events, AB_EVENTS),
+    ],
+)
+def test_a_small_delivery_costs_the_same_after_a_tenfold_history(spark, merge, table):
+    def delivery(ids):
+        at = F.lit("2024-01-05").cast("timestamp_ntz")
+        values = {name: F.col("id") for name in ("order_id", "visit_id", "event_id", "user_id", "visitor_id")}
+        values |= {"order_status": F.lit("paid"), "arm": F.lit("A"), "kind": F.lit("order")}
+        fields = frame(spark, table, []).dtypes
+        values |= {name: at for name, _ in fields if name.endswith("_at")}
+        return ids.select(*[values.get(name, F.lit(1)).cast(kind).alias(name) for name, kind in fields])
+
+    def rows_scanned(rows):
+        with configured(spark, {"spark.sql.adaptive.enabled": False}):
+            plan = rows.select("*")._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+        return plan.collectLeaves().head().longMetric("numOutputRows").value()
+
+    def counting(method, count):
+        def counted(*arguments):
+            costs.append(count(result := method(*arguments)))
+            return result
+
+        return patch.object(Store, method.__name__, counted)
+
+    def cost_after(history):
+        store = Store(spark)
+        apply_once(store, merge, delivery(spark.range(history)), "history")
+        costs.clear()
+        written = counting(Store._write, lambda folders: sum(len(pq.read_table(folder)) for folder in folders))
+        with counting(Store.read, rows_scanned), counting(Store.read_near, rows_scanned), written:
+            apply_once(store, merge, delivery(spark.range(3).union(spark.range(history, history + 20))), "small")
+        return sum(costs)
+
+    costs = []
+    assert 0 < cost_after(100_000) <= 1.1 * cost_after(10_000) < 10_000
