@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.periods import month_of, within_months
 from tallymill.functions.values import ColumnOrName, sum_money
+from tallymill.operators.joins import Lookup
+from tallymill.sources.key_ranges import near_keys
+from tallymill.sources.scratch import pin
 
 STATE = ("user_id", "seller_id", "category", "ordered_at", "order_status", "revenue")
 
@@ -33,16 +36,18 @@ def current_orders_within(revisions: DataFrame, first: date, last: date) -> Data
     """The ``current_orders`` dated in the months ``first`` to ``last``.
 
     Filtering by date alone would keep orders that a later revision moved elsewhere. So the
-    months' rows are read in full, and of all other rows just the key that can overrule them.
+    months' rows are read in full, and of the other rows just the keys that can overrule them:
+    later revisions of the months' own orders. Ranges of those ids reach the source.
     """
     inside = within_months("ordered_at", first, last)
-    elsewhere = revisions.where(~inside).groupBy("order_id").agg(F.max("revision").alias("other"))
-    return (
-        current_orders(revisions.where(inside))
-        .join(elsewhere, "order_id", "left")
-        .where(F.isnull("other") | (F.col("other") < F.col("revision")))
-        .drop("other")
+    dated = pin(current_orders(revisions.where(inside)))
+    is_later = F.col("revision") > F.lit(dated.agg(F.min("revision")).first()[0])
+    suspects = revisions.where(~inside & is_later & near_keys(dated, "order_id"))
+    suspects = Lookup(dated.select("order_id"), ["order_id"]).join(
+        suspects.select("order_id", "revision"), "left_semi"
     )
+    overruling = suspects.selectExpr("order_id AS other_id", "revision AS other_revision")
+    return dated.join(overruling, F.expr("other_id = order_id AND other_revision > revision"), "left_anti")
 
 
 def paid_orders(revisions: DataFrame, months: tuple[date, date] | None = None) -> DataFrame:

@@ -28,6 +28,11 @@ SHEET = StoredTable(
     "plan_text string, remark string",
     partition_by="trunc(report_month, 'month')",
 )
+SHEET_FIGURES = StoredTable(
+    "sheet_figures",
+    "seller_id bigint, report_month date, order_count bigint, revenue decimal(22,2)",
+    partition_by="report_month",
+)
 CATEGORY_REPORT = StoredTable(
     "category_report",
     "report_month date, category string, order_count bigint, buyers bigint, sellers bigint, "
@@ -40,6 +45,8 @@ MONTH_TOTALS = StoredTable(
     partition_by="report_month",
 )
 
+_REFRESH_STEP = "refresh sheet "
+
 
 def _revisions(spark: SparkSession, data_dir: str, orders_url: str | None) -> DataFrame:
     if orders_url:
@@ -93,17 +100,18 @@ def sheet_plan_against_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed_rows(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """One month's sheet rows with that month's figures, and new rows for unlisted sellers."""
-    figures = sales.selectExpr("seller_id", "order_count AS new_count", "revenue AS new_revenue")
-    has_seller = F.isnotnull("seller_id")
-    updated = salted_join(rows, figures, ["seller_id"]).withColumns(
+    """Some months' sheet rows with those months' figures, and new rows for unlisted sellers."""
+    key, has_seller = ["seller_id", "month"], F.isnotnull("seller_id")
+    listed = rows.withColumn("month", month_of("report_month"))
+    figures = sales.select("seller_id", "report_month", "order_count", "revenue")
+    updated = salted_join(listed, figures.toDF(*key, "new_count", "new_revenue"), key).withColumns(
         {
             "order_count": F.when(has_seller, or_zero("new_count")).otherwise(F.col("order_count")),
             "revenue": F.when(has_seller, money("new_revenue")).otherwise(F.col("revenue")),
         }
     )
-    unlisted = sales.join(rows.select("seller_id").distinct(), "seller_id", "left_anti")
-    return union_all(updated.select(*rows.columns), unlisted)
+    sellers = listed.select(*key).distinct().toDF("seller_id", "report_month")
+    return union_all(updated.select(*rows.columns), figures.join(sellers, sellers.columns, "left_anti"))
 
 
 def monthly_sheet_refresh(
@@ -116,19 +124,51 @@ def monthly_sheet_refresh(
     """Update one month's order counts and revenue in the hand-kept report, and return all of it.
 
     The first run copies the sheet into the stored table ``sheet``; later runs work on that copy.
-    Other months, plans, remarks and repeated rows stay as they are.
+    Other months, plans, remarks and repeated rows stay as they are. ``reimport_sheet`` brings in
+    later hand edits.
     """
     first_day = parse_month(month)
     paid = paid_orders(_revisions(spark, data_dir, orders_url), (first_day, first_day))
     store, partition = Store(spark, out_dir), [first_day.isoformat()]
-    with store.change("import sheet"):
+    with store.change("import sheet", f"{_REFRESH_STEP}{first_day}"):
         if not store.is_done("import sheet"):
             store.append(SHEET, REPORT_SHEET.read_checked(spark, data_dir))
-        rows = _refreshed_rows(store.read(SHEET, partition), monthly_sales(paid, "seller_id"))
+        store.replace(SHEET_FIGURES, monthly_sales(paid, "seller_id"), partition)
+        rows = _refreshed_rows(store.read(SHEET, partition), store.read(SHEET_FIGURES, partition))
         store.replace(SHEET, rows, partition)
     return store.read(SHEET)
 
 
+def merge_sheet_edits(store: Store, edited: DataFrame) -> DataFrame:
+    """Make the stored sheet equal ``edited``, except for the figures of every month refreshed so far.
+
+    Those figures are stored apart, so they survive even a deleted row. Only months that differ are
+    rewritten, all at once. Returns the stored sheet; a row ``is_changed`` if none before equalled it.
+    """
+    refreshed = [step.removeprefix(_REFRESH_STEP) for step in store.steps() if step.startswith(_REFRESH_STEP)]
+    before, is_refreshed = store.read(SHEET), SHEET.partition().isin(refreshed)
+    typed = REPORT_SHEET.conform(edited).to(before.schema)
+    with_figures = _refreshed_rows(typed.where(is_refreshed), store.read(SHEET_FIGURES))
+    after = pin(union_all(typed.where(~is_refreshed), with_figures))
+
+    signed = union_all(after.withColumn("copies", F.lit(1)), before.withColumn("copies", F.lit(-1)))
+    differing = signed.groupBy(*before.columns).agg(F.sum("copies").alias("gain")).where("gain != 0")
+    months = SHEET.partitions_of(differing)
+    with store.change("import sheet"):
+        store.replace(SHEET, after.where(SHEET.partition().isin(months)), months)
+
+    # Rows are compared as structs, in which nulls are equal.
+    cells = F.struct(*before.columns).alias("cells")
+    known = before.select(cells, F.lit(False).alias("is_changed")).distinct()
+    compared = salted_join(store.read(SHEET).select(cells), known, ["cells"])
+    return compared.select("cells.*", "is_changed").fillna({"is_changed": True})
+
+
+def reimport_sheet(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Bring later hand edits of ``report_sheet`` into the stored sheet, keeping refreshed figures."""
+    return merge_sheet_edits(Store(spark, out_dir), REPORT_SHEET.read_checked(spark, data_dir))
+
+
 def _category_report(paid: DataFrame) -> DataFrame:
     return (
         paid.groupBy(

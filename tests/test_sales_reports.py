@@ -1,10 +1,11 @@
 """Stored monthly reports: what is rewritten, and what happens after a stop."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tallymill.operators.orders import current_orders_within
+from tallymill.operators import orders
 from tallymill.plans import sales_reports as reports
 from tallymill.plans import sales_reports_sql as sql
 from tallymill.sources.store import Store
@@ -19,18 +20,22 @@ def order(number, revision, day, status, loaded):
 @pytest.fixture(scope="module")
 def corrected(spark, tmp_path_factory):
     """A late revision moves January's only order to February; March stays as it was."""
-    orders = [
+    revisions = [
         order(1, 1, "01-31", "paid", "01-31"),
         order(1, 2, "02-01", "paid", "05-01"),
         order(2, 1, "03-05", "paid", "03-05"),
     ]
-    return write_tables(tmp_path_factory.mktemp("orders"), web_orders=orders)
+    return write_tables(tmp_path_factory.mktemp("orders"), web_orders=revisions)
 
 
-def test_month_filter_reaches_the_scan(spark, corrected):
-    month = date(2024, 2, 1)
-    plan = plan_of(current_orders_within(WEB_ORDERS.read(spark, corrected), month, month))
-    assert "GreaterThanOrEqual(ordered_at,2024-02-01T00:00), LessThan(ordered_at,2024-03-01" in plan
+def test_month_and_id_filters_reach_the_scans_before_any_shuffle(spark, corrected):
+    month = date(2024, 1, 1)
+    with patch.object(orders, "pin", wraps=orders.pin) as pin:
+        others = plan_of(orders.current_orders_within(WEB_ORDERS.read(spark, corrected), month, month))
+    own = plan_of(pin.call_args.args[0])
+    assert "GreaterThanOrEqual(ordered_at,2024-01-01T00:00), LessThan(ordered_at,2024-02-01" in own
+    assert "GreaterThan(revision,1), GreaterThanOrEqual(order_id,1), LessThanOrEqual(order_id,1)" in others
+    assert "LeftSemi" in others and "hashpartitioning" not in others
 
 
 def test_a_moved_order_is_only_in_its_new_months_extract(spark, corrected, tmp_path):
@@ -85,3 +90,23 @@ def test_late_changes_rewrite_only_stale_months_and_only_once(spark, corrected,
 
     assert reports.late_change_month_refresh(spark, corrected, str(tmp_path)).collect() == []
     assert Store(spark, str(tmp_path)).version == store.version
+
+
+def test_hand_edits_arrive_once_and_refreshed_figures_survive(spark, corrected, tmp_path):
+    out_dir = str(tmp_path / "store")
+    for month in ("2024-01", "2024-02", "2024-03"):
+        reports.monthly_sheet_refresh(spark, corrected, out_dir, month)
+    typed = [(1, f"2024-0{month}-01", 99, 99, "new plan") for month in (1, 2, 4, 4)]
+    edited = write_tables(tmp_path / "edited", report_sheet=typed)
+    with stop_at_commit(1):
+        reports.reimport_sheet(spark, edited, out_dir)
+    sheet = sorted(reports.reimport_sheet(spark, edited, out_dir).collect())
+    assert [(row.report_month.month, row.revenue, row.plan_text, row.is_changed) for row in sheet] == [
+        (1, 0, "new plan", True),
+        (2, 10, "new plan", True),
+        (3, 10, None, False),
+        *[(4, 99, "new plan", True)] * 2,
+    ]
+    folders = Store(spark, out_dir).folders(reports.SHEET)
+    assert sorted(reports.reimport_sheet(spark, edited, out_dir).collect()) == [(*r[:-1], False) for r in sheet]
+    assert Store(spark, out_dir).folders(reports.SHEET) == folders
