@@ -14,6 +14,8 @@ from tallymill.sources.scratch import pin
 PRIOR_ELASTICITY = 0.5
 PRIOR_WEIGHT = 1.0
 ELASTICITY_RANGE = (0.1, 0.9)
+# A curve counts as the prior alone if the channel's own months weigh less than this.
+LEAST_EVIDENCE = 0.05
 
 # Marginal returns are tried from e^-20 to e^20; a level is the exponent in thousandths.
 LAST_LEVEL = 20_000
@@ -23,44 +25,58 @@ def _clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def response_curves(history: DataFrame) -> DataFrame:
-    """Fit ``revenue = usual_revenue * (spend / usual_spend) ^ elasticity`` for each paid channel.
+def response_curves(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Fit ``revenue = current_revenue * (spend / current_spend) ^ elasticity`` for each current channel.
 
-    ``history`` has a row per ``channel`` and month with its ``spend`` and the ``revenue`` that
-    this bought. The elasticity is the log-log slope, drawn towards the prior where spend has
-    varied too little to tell.
+    ``current`` has each ``channel``'s ``current_spend``. ``history`` has a row per channel and month
+    with its ``spend`` and the ``revenue`` that this bought, which is a forecast unless the month
+    ``is_matured``. All months set the curve's height; a channel without any gets the mean return
+    of the others. The elasticity is the log-log slope over matured months, drawn towards the prior
+    where spend has varied too little to tell. Its ``basis`` is ``fitted``, ``prior``, or
+    ``clipped`` if the ``fitted_elasticity`` lay outside ``ELASTICITY_RANGE``.
     """
-    x, y = F.log("spend"), F.log("revenue")
-    covariation, variation = or_zero(F.regr_sxy(y, x)), or_zero(F.regr_sxx(y, x))
-    slope = (covariation + PRIOR_WEIGHT * PRIOR_ELASTICITY) / (variation + PRIOR_WEIGHT)
-    return (
-        history.where(F.col("spend") > 0)
-        .groupBy("channel")
-        .agg(
-            F.count("*").cast("int").alias("months"),
-            ratio(F.sum("spend"), F.count("*")).alias("usual_spend"),
-            F.greatest(ratio(F.sum("revenue"), F.count("*")), F.lit(0.0)).alias("usual_revenue"),
-            _clip(slope, *ELASTICITY_RANGE).alias("elasticity"),
-        )
+    paid = pin(history.where(F.col("spend") > 0))
+    x, y = F.when(F.col("is_matured"), F.log("spend")), F.log("revenue")
+    mean_return = ratio(F.sum("revenue"), F.sum("spend"))
+    fits = paid.groupBy("channel").agg(
+        F.count_if("is_matured").cast("int").alias("matured_months"),
+        F.avg(F.col("spend").cast("double")).alias("usual_spend"),
+        mean_return.alias("usual_return"),
+        F.regr_sxy(y, x).alias("covariation"),
+        F.regr_sxx(y, x).alias("variation"),
+    )
+    variation, spend = or_zero("variation"), F.col("current_spend").cast("double")
+    slope = (or_zero("covariation") + PRIOR_WEIGHT * PRIOR_ELASTICITY) / (variation + PRIOR_WEIGHT)
+    elasticity, usual = _clip(slope, *ELASTICITY_RANGE), F.coalesce("usual_spend", spend)
+    usual_return = F.greatest(F.coalesce("usual_return", paid.agg(mean_return).scalar()), F.lit(0.0))
+    basis = F.when(slope != elasticity, "clipped").when(variation < LEAST_EVIDENCE, "prior").otherwise("fitted")
+    return current.join(fits, "channel", "left").select(
+        "channel",
+        or_zero("matured_months").alias("matured_months"),
+        basis.alias("basis"),
+        slope.alias("fitted_elasticity"),
+        elasticity.alias("elasticity"),
+        spend.alias("current_spend"),
+        (usual_return * usual * (spend / usual) ** elasticity).alias("current_revenue"),
     )
 
 
 def _trials(curves: DataFrame, max_change: float) -> DataFrame:
     """Each channel's ``spend`` at every ``level`` of marginal return; the end levels are the limits."""
-    usual, elasticity, level = F.col("usual_spend"), F.col("elasticity"), F.col("level")
-    usual_return = elasticity * F.col("usual_revenue") / usual
+    current, elasticity, level = F.col("current_spend"), F.col("elasticity"), F.col("level")
+    current_return = elasticity * F.col("current_revenue") / current
     factor = (
         F.when(level == -LAST_LEVEL, max_change)
         .when(level == LAST_LEVEL, 1 / max_change)
-        .otherwise((usual_return / F.exp(level / 1000)) ** (1 / (1 - elasticity)))
+        .otherwise((current_return / F.exp(level / 1000)) ** (1 / (1 - elasticity)))
     )
     levels = curves.withColumn("level", F.explode(F.sequence(F.lit(-LAST_LEVEL), F.lit(LAST_LEVEL))))
-    return levels.withColumn("spend", usual * _clip(factor, 1 / max_change, max_change))
+    return levels.withColumn("spend", current * _clip(factor, 1 / max_change, max_change))
 
 
 def _blend(trials: DataFrame, budget: float | None) -> dict[int, float]:
     """Weights for the two levels whose totals enclose the budget, or for the nearest one."""
-    target = F.sum("usual_spend") if budget is None else F.lit(budget)
+    target = F.sum("current_spend") if budget is None else F.lit(budget)
     totals = trials.groupBy("level").agg((F.sum("spend") - target).alias("excess"))
     trial, is_enough = F.struct("level", "excess"), F.col("excess") >= 0
     over, under = totals.agg(F.max(F.when(is_enough, trial)), F.min(F.when(~is_enough, trial))).first()
@@ -73,21 +89,21 @@ def _blend(trials: DataFrame, budget: float | None) -> dict[int, float]:
 def allocate(curves: DataFrame, budget: float | None = None, max_change: float = 2.0) -> DataFrame:
     """Add the ``recommended_spend`` that earns most, its ``expected_revenue`` and marginal return.
 
-    The budget defaults to the channels' usual total. No channel moves by more than the factor
-    ``max_change``, beyond which its curve is guesswork; a budget outside those limits is met as
-    nearly as they allow. At the optimum, one more unit of money earns the same in every channel
-    that is not at a limit. All levels of that return are tried at once, and the two whose totals
-    enclose the budget are blended to meet it exactly.
+    The budget defaults to the channels' current total. No channel moves from its current spend by
+    more than the factor ``max_change``, beyond which its curve is guesswork; a budget outside those
+    limits is met as nearly as they allow. At the optimum, one more unit of money earns the same in
+    every channel that is not at a limit. All levels of that return are tried at once, and the two
+    whose totals enclose the budget are blended to meet it exactly.
     """
     if max_change < 1:
         raise ValueError(f"max_change is a factor of at least 1, not {max_change}")
     trials, recommended = _trials(pin(curves), max_change), F.col("recommended_spend")
-    usual, elasticity = F.col("usual_spend"), F.col("elasticity")
+    current, elasticity = F.col("current_spend"), F.col("elasticity")
     weights = small_frame(curves.sparkSession, _blend(trials, budget).items(), "level int, weight double")
     return (
         trials.join(weights, "level")
         .groupBy(*curves.columns)
         .agg(F.sum(F.col("spend") * F.col("weight")).alias("recommended_spend"))
-        .withColumn("expected_revenue", F.col("usual_revenue") * (recommended / usual) ** elasticity)
+        .withColumn("expected_revenue", F.col("current_revenue") * (recommended / current) ** elasticity)
         .withColumn("marginal_return", elasticity * F.col("expected_revenue") / recommended)
     )

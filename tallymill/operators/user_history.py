@@ -20,8 +20,13 @@ BEHAVIOUR = (
 )
 
 
+def known_at(rows: DataFrame, dated: str, cutoff: Column) -> DataFrame:
+    """The rows that were both dated and loaded before the cut-off."""
+    return rows.where((F.col(dated) < cutoff) & (F.col("loaded_at") < cutoff))
+
+
 def features_at(visits: DataFrame, revisions: DataFrame, cutoff: Column) -> DataFrame:
-    """Each user's first channel and ``BEHAVIOUR``, from rows dated and loaded before the cut-off.
+    """Each user's first channel and ``BEHAVIOUR``, as they stood at the cut-off.
 
     A refund or a late visit that arrived afterwards would leak the future into a model.
     """

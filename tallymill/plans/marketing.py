@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.html import query_parameter
-from tallymill.functions.periods import month_of, seconds_between
+from tallymill.functions.periods import moment, month_of, periods_between, seconds_between
 from tallymill.functions.values import UNKNOWN, money, or_zero, ratio, sum_money
 from tallymill.operators.activity import monthly_audience
+from tallymill.operators.attribution import MODELS, order_shares
 from tallymill.operators.budget import allocate, response_curves
 from tallymill.operators.cohorts import assign_cohorts, label_sources, last_observed_month, retention
+from tallymill.operators.forecast import projected_revenue
 from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import distribution, percentile_of, places
 from tallymill.operators.orders import paid_orders
@@ -26,6 +30,7 @@ from tallymill.operators.unit_economics import (
     unit_metrics,
     unit_ratios,
 )
+from tallymill.operators.user_history import known_at
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.scratch import pin
 from tallymill.sources.tables import AD_COSTS, VISITS, WEB_ORDERS
@@ -149,15 +154,99 @@ def budget_reallocation(
     budget: float | None = None,
     months: int = 6,
     max_change: float = 2.0,
+    recent_days: int = 30,
 ) -> DataFrame:
     """The split of next month's advertising budget among channels that is expected to earn most.
 
-    Each channel's response to spend is fitted on what its past cohorts earned in their first
-    ``months``. The history is observational, so the advice is a starting point for an experiment.
-    Spend without a channel cannot be steered and is left out.
+    The channels, the default budget and the limits come from the last ``recent_days`` of costs, so
+    a new channel has a row and a discontinued one has none. A channel's response to spend is fitted
+    on what its cohorts earn in their first ``months``, and ``basis`` says how far the data support
+    it. The history is observational, so the advice is a starting point for an experiment. Spend
+    without a channel cannot be steered and is left out.
+    """
+    users, orders = _channel_users_and_orders(spark, data_dir)
+    last_month, cohort = last_observed_month(VISITS.read(spark, data_dir)), ["channel", "cohort_month"]
+    costs = AD_COSTS.read(spark, data_dir)
+    steered = costs.where(F.col("channel") != UNKNOWN)
+    age = periods_between("cohort_month", last_month)
+    history = (
+        ad_spend(steered)
+        .groupBy(*cohort)
+        .agg(F.sum("spend").alias("spend"))
+        .where(age >= 0)
+        .join(projected_revenue(revenue_curve(users, orders, last_month, ["channel"]), months), cohort, "left")
+        .withColumns({"revenue": or_zero("forecast_revenue"), "is_matured": age >= months - 1})
+    )
+    recent = steered.where(F.datediff(costs.agg(F.max("cost_date")).scalar(), "cost_date") < recent_days)
+    current = ad_spend(recent).groupBy("channel").agg(F.sum("spend").alias("current_spend"))
+    return allocate(response_curves(history, current.where("current_spend > 0")), budget, max_change)
+
+
+def young_cohort_ltv_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2024-02-01", months: int = 6
+) -> DataFrame:
+    """The LTV over ``months`` of the cohorts too young to have one at the cut-off, and how it turned out.
+
+    Forecasts use only rows dated and loaded before the cut-off, the start of a month. Writes the
+    returned ``forecasts``, and ``forecast_errors`` by channel and, with a null channel, in all.
+    """
+    if date.fromisoformat(cutoff).day != 1:
+        raise ValueError(f"the cut-off must be the first day of a month, not {cutoff}")
+    visits, revisions = VISITS.read_checked(spark, data_dir), WEB_ORDERS.read_checked(spark, data_dir)
+    then, cohort = moment(cutoff), ["channel", "cohort_month"]
+    known_visits = label_sources(known_at(visits, "started_at", then))
+    users = pin(assign_cohorts(known_visits, ["channel"]).drop("active_lags"))
+    known_orders = counted_orders(users, known_at(revisions, "ordered_at", then))
+    curve = revenue_curve(users, known_orders, F.add_months(month_of(then), -1), ["channel"])
+    in_time = counted_orders(users, revisions).where(F.col("lag_months") < months)
+
+    outputs = Outputs(spark, out_dir)
+    forecasts = outputs.table(
+        "forecasts",
+        projected_revenue(curve, months)
+        .where(~F.col("is_matured"))
+        .join(in_time.groupBy(*cohort).agg(F.sum("revenue").alias("actual")), cohort, "left")
+        .select(*cohort, "users", "known_revenue", money("actual").alias("actual_revenue"), "forecast_revenue")
+        .withColumn("forecast_ltv", ratio("forecast_revenue", "users")),
+    )
+    error = F.col("forecast_revenue") - F.col("actual_revenue")
+    errors = forecasts.rollup("channel").agg(
+        F.sum("forecast_revenue").alias("forecast_revenue"),
+        sum_money("actual_revenue").alias("actual_revenue"),
+        ratio(F.sum(error), F.sum("actual_revenue")).alias("relative_error"),
+        F.sum(F.abs(error)).alias("absolute_error"),
+    )
+    outputs.table("forecast_errors", errors)
+    return forecasts
+
+
+def multi_touch_attribution(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lookback_hours: int = 720
+) -> DataFrame:
+    """Each channel's monthly orders, revenue and ROMI by first touch, last touch and equal shares.
+
+    Comparing the models shows which channels open, assist and close sales. Writes ``order_shares``
+    and the returned ``channel_report``.
     """
-    history = _matured(spark, data_dir, months).withColumnRenamed(f"revenue_{months - 1}", "revenue")
-    return allocate(response_curves(history.where(F.col("channel") != UNKNOWN)), budget, max_change)
+    visits, revisions, costs = (t.read_checked(spark, data_dir) for t in (VISITS, WEB_ORDERS, AD_COSTS))
+    paid = pin(paid_orders(revisions).select("order_id", "user_id", "ordered_at", "revenue"))
+    outputs = Outputs(spark, out_dir)
+    shares = outputs.table("order_shares", order_shares(paid, visits, lookback_hours))
+    spend = ad_spend(costs).groupBy("channel", "cohort_month").agg(F.sum("spend").alias("spend"))
+    report = (
+        union_all(
+            shares.withColumn("cohort_month", month_of("ordered_at")),
+            spend.withColumn("model", F.explode(F.lit(list(MODELS)))),
+        )
+        .groupBy("model", F.col("cohort_month").alias("report_month"), "channel")
+        .agg(
+            or_zero(F.sum("share")).alias("credited_orders"),
+            or_zero(F.sum(F.col("share") * F.col("revenue"))).alias("revenue"),
+            sum_money("spend").alias("spend"),
+        )
+        .withColumn("romi", unit_ratios()["romi"])
+    )
+    return outputs.table("channel_report", report)
 
 
 def campaign_romi(spark: SparkSession, data_dir: str) -> DataFrame:

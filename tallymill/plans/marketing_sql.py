@@ -1,7 +1,7 @@
 """The marketing reports in DuckDB SQL."""
 
 from tallymill.plans.cohorts_sql import RETURNS
-from tallymill.plans.shared_sql import COUNTED, LAST_MONTH, PAID, money, normal_p, ratio
+from tallymill.plans.shared_sql import COUNTED, LAST_MONTH, PAID, USERS, money, normal_p, ratio
 
 _SPEND = """
 costs AS (
@@ -128,3 +128,43 @@ SELECT channel, cohort_month, coalesce(n, 0) AS users, coalesce(paying, 0) AS bu
        CASE WHEN cohort_month < {LAST_MONTH} THEN kept / n END AS retention
 FROM brought FULL JOIN costs USING (channel, cohort_month)
 """
+
+MULTI_TOUCH_ATTRIBUTION = f"""
+WITH {PAID}, {_SPEND},
+touches AS (
+    SELECT order_month, revenue, if(visit_id IS NULL, 'unattributed', coalesce(channel, 'unknown')) AS channel,
+           row_number() OVER (PARTITION BY order_id ORDER BY started_at, visit_id) AS place,
+           count(*) OVER (PARTITION BY order_id) AS n
+    FROM paid LEFT JOIN (SELECT DISTINCT * FROM visits) AS visit
+      ON visit.user_id = paid.user_id AND started_at BETWEEN ordered_at - INTERVAL 720 HOURS AND ordered_at
+),
+entries AS (
+    SELECT unnest(['first', 'last', 'linear']) AS model, order_month AS report_month, channel,
+           unnest([(place = 1)::DOUBLE, (place = n)::DOUBLE, 1 / n]) AS part, revenue AS amount
+    FROM touches
+    UNION ALL BY NAME
+    SELECT unnest(['first', 'last', 'linear']) AS model, cohort_month AS report_month, channel, spent FROM costs
+)
+SELECT model, report_month, channel, coalesce(sum(part), 0) AS credited_orders,
+       coalesce(sum(part * amount), 0) AS revenue, {money("sum(spent)")} AS spend,
+       {ratio("revenue - spend", "spend")} AS romi
+FROM entries WHERE part IS DISTINCT FROM 0 GROUP BY 1, 2, 3
+"""
+
+_KNOWN_VISITS = "FROM (FROM visits WHERE greatest(loaded_at, started_at) < '2024-02-01')"
+_KNOWN_ORDERS = "FROM (FROM web_orders WHERE greatest(loaded_at, ordered_at) < '2024-02-01')"
+_SIX_MONTHS = f"""
+    WITH {PAID}
+    SELECT user_id, sum(revenue) AS revenue FROM paid JOIN users USING (user_id)
+    WHERE ordered_at >= first_visit_at AND ordered_at < cohort_month + INTERVAL 6 MONTHS GROUP BY 1"""
+
+# The columns of the forecast of young cohorts that do not depend on its method.
+YOUNG_COHORT_REVENUE = f"""
+WITH {USERS.replace("FROM visits", _KNOWN_VISITS)},
+known AS ({_SIX_MONTHS.replace("FROM web_orders", _KNOWN_ORDERS)}),
+actual AS ({_SIX_MONTHS})
+SELECT channel, cohort_month, count(*) AS users, {money("sum(known.revenue)")} AS known_revenue,
+       {money("sum(actual.revenue)")} AS actual_revenue
+FROM users LEFT JOIN known USING (user_id) LEFT JOIN actual USING (user_id)
+WHERE cohort_month >= '2023-09-01' GROUP BY 1, 2
+"""

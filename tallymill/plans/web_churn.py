@@ -11,7 +11,7 @@ from tallymill.operators.features import Features, last_digit_side
 from tallymill.operators.joins import union_all
 from tallymill.operators.orders import paid_orders
 from tallymill.operators.quality import model_quality
-from tallymill.operators.user_history import BEHAVIOUR, churn_labels, features_at
+from tallymill.operators.user_history import BEHAVIOUR, churn_labels, features_at, known_at
 from tallymill.sources.outputs import Outputs
 from tallymill.sources.tables import VISITS, WEB_ORDERS
 
@@ -44,7 +44,7 @@ def user_churn_prediction(
     outputs = Outputs(spark, out_dir)
     users = outputs.table(
         "features",
-        features_at(visits, revisions, moment(cutoff))
+        features_at(visits, known_at(revisions, "ordered_at", moment(cutoff)), moment(cutoff))
         .join(later_visits, "user_id", "left")
         .withColumns({"side": last_digit_side("user_id"), "churned": F.isnull("count")})
         .drop("count"),

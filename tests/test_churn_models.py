@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from tallymill.operators.classifiers import fit_classifier, linear, score
+from tallymill.operators.features import Features, with_category_flags
 from tallymill.operators.quality import gains
 from tallymill.operators.reshape import small_frame
 from tallymill.plans import churn, subscribers, web_churn
@@ -165,3 +167,25 @@ def test_orders_loaded_after_the_cutoff_never_reach_the_web_model(spark, awkward
         for d in (awkward_dir, write_tables(tmp_path, visits=tables["visits"], web_orders=known))
     )
     assert after == approx(before, abs=1e-9)
+
+
+def test_any_number_of_category_values_gets_flags(spark):
+    train = spark.range(100_000, 220_000).selectExpr("string(id) AS code")
+    rows = with_category_flags(small_frame(spark, [("219998",), ("unseen",)], "code string"), train, "code")
+    found = rows.selectExpr("code", "size(code_prepared)", "array_position(code_prepared, 1)")
+    assert sorted(found.collect()) == [("219998", 120_000, 119_999), ("unseen", 120_000, 0)]
+
+
+def test_a_model_learns_from_more_category_values_than_slots(spark):
+    rows = spark.range(400).selectExpr("id AS x", "id % 2 = 0 AS left", "if(id % 2 = 0, 'a', string(id)) AS code")
+    model = fit_classifier(rows, Features(("x",), categories=("code",), category_slots=64), "left", linear())
+    assert score(model, rows, "risk").where("left = (risk > 0.5)").count() > 380
+
+
+def test_a_revision_dated_after_the_cut_off_changes_no_feature(spark, tmp_path):
+    days = ["2024-03-01", "2024-04-09"]
+    revisions = [(1, n, 5, 1, None, day, "paid", 10, "2024-03-02") for n, day in enumerate(days)]
+    visit = {"visit_id": 1, "user_id": 5, "started_at": "2024-03-01", "loaded_at": "2024-03-01"}
+    data_dir = write_tables(tmp_path, visits=[visit], web_orders=revisions)
+    web_churn.user_churn_prediction(spark, data_dir, data_dir)
+    assert spark.read.parquet(f"{data_dir}/features").first().order_count == 1

@@ -4,17 +4,18 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tallymill.operators.budget import allocate, response_curves
 from tallymill.operators.cohorts import assign_cohorts, retention
 from tallymill.operators.reshape import small_frame
-from tallymill.plans import cohorts, marketing
+from tallymill.plans import cohorts, marketing, marketing_sql
 from tallymill.sources.tables import VISITS
-from tests.support import assert_same_rows, plan_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, write_tables
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
-CURVES = "channel string, usual_spend double, usual_revenue double, elasticity double"
+CURVES = "channel string, current_spend double, current_revenue double, elasticity double"
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +72,13 @@ def test_romi_counts_non_payers_and_credits_but_not_refunds_or_copies(spark, sho
 def test_response_curve_follows_evidence_and_otherwise_the_prior(spark):
     history = [("varied", x, 9 * x**0.8) for x in np.geomspace(10, 1e5, 12).tolist()]
     history += [("steady", 100.0, x) for x in (0.0, 50.0, 400.0)] + [("free", 0.0, 70.0)]
+    history += [("flat", x, 5.0) for x in (1.0, 100.0, 1e4)]
     rows = small_frame(spark, history, "channel string, spend double, revenue double")
-    found = dict(response_curves(rows).select("channel", "elasticity").collect())
-    assert found == approx({"varied": 0.8, "steady": 0.5}, abs=0.01)
+    current = rows.where("spend > 0").selectExpr("channel", "400 AS current_spend").distinct()
+    curves = response_curves(rows.withColumn("is_matured", F.lit(True)), current).toPandas().set_index("channel")
+    assert curves.elasticity.to_dict() == approx({"varied": 0.8, "steady": 0.5, "flat": 0.1}, abs=0.01)
+    assert curves.basis.to_dict() == {"varied": "fitted", "steady": "prior", "flat": "clipped"}
+    assert curves.current_revenue["steady"] == approx(300)
 
 
 @pytest.mark.parametrize("budget", [None, 500.0, 950.0])
@@ -96,6 +101,21 @@ def test_an_unreachable_budget_stops_at_the_limits(spark, budget, spend):
 
 def test_reallocation_keeps_the_budget_and_gains_revenue(spark, sample_dir):
     plan = marketing.budget_reallocation(spark, sample_dir).toPandas()
-    assert plan.recommended_spend.sum() == approx(plan.usual_spend.sum())
-    assert plan.expected_revenue.sum() > plan.usual_revenue.sum()
-    assert (plan.recommended_spend / plan.usual_spend).round(9).between(0.5, 2).all()
+    assert plan.recommended_spend.sum() == approx(plan.current_spend.sum())
+    assert plan.expected_revenue.sum() > plan.current_revenue.sum()
+    assert (plan.recommended_spend / plan.current_spend).round(9).between(0.5, 2).all()
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_young_cohorts_match_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    forecast = marketing.young_cohort_ltv_forecast(spark, data_dir)
+    assert_matches_sql(forecast.select(*forecast.columns[:5]), marketing_sql.YOUNG_COHORT_REVENUE, data_dir)
+    assert forecast.where("forecast_ltv IS NULL").isEmpty()
+
+
+def test_the_forecast_beats_the_revenue_known_so_far(spark, large_dir):
+    rows = marketing.young_cohort_ltv_forecast(spark, large_dir).toPandas()
+    known, actual, forecast = (rows[f"{name}_revenue"].astype(float) for name in ("known", "actual", "forecast"))
+    assert forecast.sum() == approx(actual.sum(), rel=0.1)
+    assert (forecast - actual).abs().sum() <= 0.7 * (known - actual).abs().sum()

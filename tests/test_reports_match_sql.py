@@ -11,6 +11,7 @@ import pytest
 
 from tallymill.cli import jobs
 from tallymill.operators import joins
+from tallymill.sources.scratch import pin
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_matches_sql, assert_scalable_plan, configured
 
 
@@ -40,6 +41,7 @@ WITH_SKEWED_JOINS = [
     "eatery_fill_missing",
     "eatery_seats_box_plot",
     "monthly_sheet_refresh",
+    "multi_touch_attribution",
 ]
 
 
@@ -85,7 +87,12 @@ def test_no_sql_query_is_left_without_a_report():
         for name, text in vars(module).items()
         if name.isupper() and str(text).lstrip().startswith(("WITH", "SELECT"))
     }
-    assert queries == REPORTS.keys()
+    assert queries == {*REPORTS, "young_cohort_revenue"}
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_pin(spark):
+    with pytest.raises(AssertionError, match="the plan has a"):
+        pin(spark.range(3).crossJoin(spark.range(3).toDF("other")))
 
 
 @pytest.mark.parametrize("situation, name", CASES)
