@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import tokens
 from tallymill.operators.joins import Lookup
+from tallymill.operators.reshape import spread
 from tallymill.session import cores, shuffle_width
 
 # Language codes, and the names of the stop-word lists that come with Spark.
 STOP_LISTS = {"de": "german", "en": "english", "es": "spanish", "fr": "french", "ru": "russian"}
 
+# Stands for any stop word where readings are compared.
+STOP_READING = "<stop>"
+
+
+def _stop_tokens(list_name: str) -> list[str]:
+    """A built-in list cut into runs of letters like the texts, so that "isn't" gives "isn" and "t"."""
+    return sorted(set(re.findall(r"[^\W\d_]+", " ".join(StopWordsRemover.loadDefaultStopWords(list_name)))))
+
+
+def reading() -> Column:
+    """What a dictionary row makes of its form: the lemma, or ``STOP_READING``."""
+    return F.when(F.col("is_stop"), STOP_READING).otherwise(F.col("lemma"))
+
 
 def without_stop_words(texts: DataFrame) -> DataFrame:
     """Drop from each text's ``words`` those on its language's built-in list; needs no dictionary."""
@@ -22,8 +40,7 @@ def without_stop_words(texts: DataFrame) -> DataFrame:
     def is_kept(word: Column) -> Column:
         is_stop = F.lit(False)
         for lang, name in STOP_LISTS.items():
-            listed = word.isin(StopWordsRemover.loadDefaultStopWords(name))
-            is_stop = F.when(F.col("lang") == lang, listed).otherwise(is_stop)
+            is_stop = F.when(F.col("lang") == lang, word.isin(_stop_tokens(name))).otherwise(is_stop)
         return ~is_stop
 
     return texts.withColumn("words", F.filter("words", is_kept))
@@ -34,7 +51,7 @@ def dictionary(word_forms: DataFrame) -> Lookup:
     readings = word_forms.groupBy("lang", "word_form").agg(
         F.min("lemma").alias("lemma"),
         F.bool_or("is_stop").alias("is_stop"),
-        (F.min("lemma") != F.max("lemma")).alias("is_ambiguous"),
+        (F.min(reading()) != F.max(reading())).alias("is_ambiguous"),
     )
     return Lookup(readings, ["lang", "word_form"])
 
@@ -61,11 +78,38 @@ def words_in_order() -> Column:
     return F.sort_array(F.collect_list(placed))["word"]
 
 
+def _lemmatise_in_place(posts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Apply a dictionary of a measured, small size within each post, so that no text is shuffled."""
+    entries = forms.select(F.concat_ws(" ", "lang", "word_form").alias("form"), "lemma", "is_stop")
+    shared = posts.sparkSession.sparkContext.broadcast(entries.toArrow().combine_chunks())
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        form, lemma, is_stop = (values.combine_chunks() for values in shared.value.columns)
+        for batch in batches:
+            words, post = batch["tokens"].flatten(), pc.list_parent_indices(batch["tokens"])
+            entry = pc.index_in(pc.binary_join_element_wise(batch["lang"].take(post), words, " "), form)
+            is_kept = pc.invert(is_stop.take(entry).fill_null(False))
+            total, kept, unknown = (
+                np.bincount(owners.to_numpy(), minlength=len(batch)).astype(np.int32)
+                for owners in (post, post.filter(is_kept), post.filter(entry.is_null()))
+            )
+            offsets = pa.array(np.append(0, kept.cumsum()), pa.int32())
+            lemmas = pa.ListArray.from_arrays(offsets, pc.coalesce(lemma.take(entry), words).filter(is_kept))
+            counts = {"token_count": total, "stop_count": total - kept, "unknown_count": unknown}
+            yield pa.record_batch({"post_id": batch["post_id"], "lang": batch["lang"], "lemmas": lemmas, **counts})
+
+    tokenised = spread(posts, "post_id").select("post_id", "lang", tokens("body").alias("tokens"))
+    added = "lemmas array<string>, token_count int, stop_count int, unknown_count int"
+    return tokenised.mapInArrow(apply, f"{tokenised.drop('tokens').schema.toDDL()}, {added}")
+
+
 def lemmatise(posts: DataFrame, forms: Lookup) -> DataFrame:
     """Each post's ``lemmas`` without stop words, and how many tokens were dropped or unknown.
 
     Context is not consulted and unknown words stay as they are; ``morphology`` does both.
     """
+    if forms.is_small:
+        return _lemmatise_in_place(posts, forms.table)
     return (
         look_up(posts, forms)
         .groupBy("post_id", "lang")

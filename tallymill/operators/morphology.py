@@ -1,7 +1,8 @@
 """Lemmatising beyond a dictionary lookup, with what the dictionary and the corpus can teach.
 
 Unknown words are inflected like the known words that end the same way. A form with several
-lemmas takes the one whose unambiguous forms keep the most similar company in the corpus.
+readings takes the one whose unambiguous forms keep the most similar company in the corpus. Being
+a stop word is one such reading, so a form is dropped only where that reading wins.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.values import or_zero
 from tallymill.operators.joins import Lookup
-from tallymill.operators.lemmas import dictionary, look_up, words_in_order
+from tallymill.operators.lemmas import STOP_READING, dictionary, look_up, reading, words_in_order
 from tallymill.sources.scratch import pin
 
 LONGEST_ENDING = 5
@@ -76,18 +77,20 @@ def _beside(tokens: DataFrame) -> DataFrame:
 def choose_lemmas(tokens: DataFrame, word_forms: DataFrame) -> DataFrame:
     """The naive Bayes ``choice`` for each ambiguous form between its two neighbours.
 
-    Each lemma scores its frequency times, per neighbour, how much more often than by chance the
-    two stand together. All counts come from tokens that have only one lemma.
+    Each reading scores its frequency times, per neighbour, how much more often than by chance the
+    two stand together. All counts come from tokens that have only one reading. Stop words pool
+    their neighbours, but a form cannot be one more often than it occurs.
     """
     case = ["lang", "word_form", "before", "after"]
-    kept = tokens.where(~F.col("is_stop"))
     together = pin(
-        _beside(kept.where(~F.col("is_ambiguous")))
-        .groupBy("lang", "lemma", "neighbour")
+        _beside(tokens.where(~F.col("is_ambiguous")))
+        .groupBy("lang", reading().alias("lemma"), "neighbour")
         .agg(F.count("*").alias("together"))
     )
-    readings = Lookup(word_forms.select("lang", "word_form", "lemma").distinct(), case[:2])
-    options = _beside(readings.join(kept.where("is_ambiguous").select(*case).distinct(), "inner"))
+    cases = pin(tokens.where("is_ambiguous").groupBy(*case).count())
+    readings = word_forms.select(*case[:2], reading().alias("lemma")).distinct()
+    readings = readings.join(cases.groupBy(*case[:2]).agg(F.sum("count").alias("of_form")), case[:2])
+    options = _beside(Lookup(readings, case[:2]).join(cases, "inner"))
     margins = {"of_lemma": ["lang", "lemma"], "of_neighbour": ["lang", "neighbour"], "all": ["lang"]}
     for name, keys in margins.items():
         options = Lookup(together.groupBy(*keys).agg(F.sum("together").alias(name)), keys).join(options)
@@ -95,9 +98,10 @@ def choose_lemmas(tokens: DataFrame, word_forms: DataFrame) -> DataFrame:
 
     by_chance = or_zero(F.col("of_lemma") / F.col("all") * F.col("of_neighbour"))
     affinity = F.log((or_zero("together") + SMOOTHING) / (by_chance + SMOOTHING))
+    frequency = F.when(F.col("lemma") == STOP_READING, F.col("of_form")).otherwise(or_zero("of_lemma"))
     return (
         options.groupBy(*case, "lemma")
-        .agg((F.log1p(F.max(or_zero("of_lemma"))) + F.sum(affinity)).alias("score"))
+        .agg((F.log1p(F.max(frequency)) + F.sum(affinity)).alias("score"))
         .groupBy(*case)
         .agg(F.min_by("lemma", F.struct(-F.col("score"), "lemma")).alias("choice"))
     )
@@ -123,12 +127,12 @@ def lemmatise_in_context(posts: DataFrame, word_forms: DataFrame) -> DataFrame:
     choices = Lookup(choose_lemmas(tokens, word_forms), ["lang", "word_form", "before", "after"])
     return (
         choices.join(guesses.join(tokens))
-        .withColumn("word", F.coalesce("choice", "guess", "word"))
+        .withColumn("word", F.nullif(F.coalesce("choice", "guess", "word"), F.lit(STOP_READING)))
         .groupBy("post_id")
         .agg(
             words_in_order().alias("lemmas"),
             F.count("word_form").cast("int").alias("token_count"),
-            F.count_if("is_stop").cast("int").alias("stop_count"),
+            (F.count("word_form") - F.count("word")).cast("int").alias("stop_count"),
             F.count("choice").cast("int").alias("chosen_count"),
             F.count("guess").cast("int").alias("guessed_count"),
             F.count_if(is_unknown & F.isnull("guess")).cast("int").alias("unknown_count"),

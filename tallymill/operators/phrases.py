@@ -53,11 +53,11 @@ def top_phrases(texts: DataFrame, text_id: str, k: int, longest: int = 3) -> Dat
 
     Nearly all phrases are rare, and shuffling them would cost more than the corpus itself. So a
     first pass counts only hash buckets, and a second the phrases in the fullest buckets. No phrase
-    is more frequent than its bucket, which proves the result; in the rare case that it doesn't,
-    one more pass takes in every bucket that could still hold a winner.
+    is more frequent than its bucket, which proves the result; for the rare ranking where it
+    doesn't, one more pass takes in every bucket that could still hold a winner.
     """
     occurrences = phrases(texts, longest, text_id)
-    buckets = occurrences.groupBy(*BUCKET).agg(F.count("*").alias("bound"))
+    buckets = pin(occurrences.groupBy(*BUCKET).agg(F.count("*").alias("bound")))
 
     def best_within(chosen: Lookup) -> DataFrame:
         counts = (
@@ -73,9 +73,12 @@ def top_phrases(texts: DataFrame, text_id: str, k: int, longest: int = 3) -> Dat
 
     to_beat = winners.groupBy(*RANKING).agg(F.min("occurrences").alias("to_beat"))
     searched = fullest.table.groupBy(*RANKING).agg(F.min("bound").alias("searched_down_to"))
-    if to_beat.join(searched, RANKING).where("to_beat < searched_down_to").isEmpty():
+    unproven = to_beat.join(searched, RANKING).where("to_beat < searched_down_to")
+    if unproven.isEmpty():
         return winners
-    return best_within(Lookup(Lookup(to_beat, RANKING).join(buckets).where("bound >= to_beat"), BUCKET))
+    redone = Lookup(unproven, RANKING)
+    candidates = Lookup(redone.join(buckets, "inner").where("bound >= to_beat"), BUCKET)
+    return redone.join(winners, "left_anti").unionByName(best_within(candidates))
 
 
 def collocations(texts: DataFrame, min_count: int) -> DataFrame:

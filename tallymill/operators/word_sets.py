@@ -2,55 +2,108 @@
 
 Spark's FP-growth cannot limit the size of a set, so one widely reposted text of 30 words would
 make it list a billion subsets. Here sets grow one word at a time and stop at the wanted size.
-Frequent sets that differ only in their last word form a *family*: a ``prefix`` and its
-``children``. Every frequent set of the next size is a prefix with two of its children.
+Frequent sets that differ only in their last word form a *family*: a ``prefix`` and its children.
+Every frequent set of the next size is a prefix with two of its children. A large family is split
+into *tiles*, each of which pairs a bounded number of children with a bounded number of others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import ratio
 from tallymill.operators.joins import Lookup, union_all
+from tallymill.operators.reshape import small_frame
 from tallymill.sources.scratch import pin
 
-TEXTS_PER_BLOCK = 20_000
+TILE_WORDS = 512
+# A task holds at most this many counts, and this many cells of a words-by-texts matrix.
+MAX_CELLS = 1 << 24
+# What describing a tile weighs, in cells. It keeps the broadcast of many tiny tiles small.
+TILE_OVERHEAD = 256
 
+_SETS = "lang string, all_texts bigint, needed bigint, prefix array<string>, word string, texts bigint"
 
-def _count_next_size(baskets: DataFrame, families: DataFrame) -> DataFrame:
-    """The number of ``texts`` that hold each family's prefix and two of its children.
 
-    A block of texts becomes a words-by-texts matrix, and one product of it counts a whole family.
-    No text's combinations are ever listed, so long texts cost no more than short ones.
-    """
+def _tiles(sets: DataFrame) -> DataFrame:
+    family = ["lang", "all_texts", "needed", "prefix"]
+    place = F.row_number().over(Window.partitionBy(*family).orderBy("word")) - 1
+    parts = (
+        sets.withColumn("part", F.floor(place / TILE_WORDS))
+        .groupBy(*family, "part")
+        .agg(F.sort_array(F.collect_list("word")).alias("firsts"))
+    )
+    paired = parts.join(parts.toDF(*family, "later_part", "seconds"), family)
+    return paired.where("part < later_part or (part = later_part and size(firsts) > 1)")
+
+
+def _portions(tiles: Iterable[Row]) -> Iterator[list[Row]]:
+    """As many tiles at a time as one pass may count; with usual thresholds, all of them."""
+    portion, cells = [], 0
+    for tile in tiles:
+        portion.append(tile)
+        cells += len(tile.firsts) * len(tile.seconds) + TILE_OVERHEAD
+        if cells >= MAX_CELLS:
+            yield portion
+            portion, cells = [], 0
+    if portion:
+        yield portion
+
 
-    def count_block(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        held = texts["words"].explode()
-        codes, vocabulary = pd.factorize(held)
-        # The extra last row stays empty; words that this block lacks get its index, -1.
-        holds = np.zeros((len(vocabulary) + 1, len(texts)), bool)
-        holds[codes, held.index] = True
-        found = []
-        for lang, prefix, children in zip(wanted["lang"], wanted["prefix"], wanted["children"]):
-            with_prefix = holds[vocabulary.get_indexer(prefix)].all(axis=0)
-            family = holds[vocabulary.get_indexer(children)][:, with_prefix].astype(np.float32)
-            together = np.triu(family @ family.T, 1)
-            found += [
-                (lang, [*prefix, children[i]], children[j], int(together[i, j]))
-                for i, j in zip(*together.nonzero())
+def _frequent_in(held: DataFrame, tiles: Sequence[Row]) -> DataFrame:
+    """The sets of the tiles that enough texts hold.
+
+    A block of texts becomes a words-by-texts matrix, and one product of it counts a whole tile. No
+    text's combinations are ever listed, and a task sends just one array of counts for each tile.
+    """
+    numbers: dict[str, int] = {}
+
+    def numbered(lang: str, words: Sequence[str]) -> list[int]:
+        return [numbers.setdefault(f"{lang} {word}", len(numbers)) for word in words]
+
+    coded = [[numbered(tile.lang, words) for words in (tile.prefix, tile.firsts, tile.seconds)] for tile in tiles]
+    shared = held.sparkSession.sparkContext.broadcast((list(numbers), coded, tiles))
+    texts_at_once = max(MAX_CELLS // max(len(numbers), 4 * TILE_WORDS), 1)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, wanted = pa.array(shared.value[0]), shared.value[1]
+        counts = [np.zeros((len(firsts), len(seconds)), np.int32) for _, firsts, seconds in wanted]
+        for block in (b.slice(i, texts_at_once) for b in batches for i in range(0, len(b), texts_at_once)):
+            text = pc.list_parent_indices(block["words"]).to_numpy()
+            words = pc.binary_join_element_wise(block["lang"].take(text), block["words"].flatten(), " ")
+            # The extra last row takes the words that no tile asks for.
+            holds = np.zeros((len(vocabulary) + 1, len(block)), bool)
+            holds[pc.index_in(words, vocabulary).fill_null(-1).to_numpy(), text] = True
+            for together, (prefix, firsts, seconds) in zip(counts, wanted):
+                with_prefix = np.flatnonzero(holds[prefix].all(axis=0))
+                left, right = (holds[rows].take(with_prefix, axis=1).astype(np.float32) for rows in (firsts, seconds))
+                together += (left @ right.T).astype(np.int32)
+        yield pa.record_batch({"tile": np.arange(len(counts)), "counts": [part.tobytes() for part in counts]})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch["tile"].to_pylist(), batch["counts"]):
+                totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+        for number, total in totals.items():
+            tile = shared.value[2][number]
+            pairs = (divmod(cell, len(tile.seconds)) + (cell,) for cell in np.flatnonzero(total >= tile.needed))
+            found = [
+                (tile.lang, tile.all_texts, tile.needed, [*tile.prefix, tile.firsts[i]], tile.seconds[j], total[cell])
+                for i, j, cell in pairs
+                if tile.part < tile.later_part or i < j
             ]
-        return pd.DataFrame(found)
-
-    return (
-        baskets.groupBy("lang", "block")
-        .cogroup(families.groupBy("lang", "block"))
-        .applyInPandas(count_block, "lang string, prefix array<string>, word string, texts bigint")
-        .groupBy("lang", "prefix", "word")
-        .agg(F.sum("texts").alias("texts"))
-    )
+            if found:
+                yield pa.record_batch(list(zip(*found)), ["lang", "all_texts", "needed", "prefix", "word", "texts"])
+
+    counted = held.select("lang", "words").mapInArrow(count, "tile bigint, counts binary")
+    return pin(counted.repartition("tile").mapInArrow(add_up, _SETS))
 
 
 def frequent_word_sets(
@@ -59,35 +112,22 @@ def frequent_word_sets(
     """Sets of 2 to ``largest`` words held by ``min_texts`` texts and ``min_percent`` of a language.
 
     ``tokens`` has the columns ``lang`` and ``word``; a text without words has a row with a null
-    word. Texts are cut down to their frequent words. However large the corpus, there are at most
-    ``100 / min_percent`` times as many of those as an average text has words.
+    word. However large the corpus, there are at most ``100 / min_percent`` times as many frequent
+    words as an average text has words, so the tiles do not grow with it.
     """
     held = pin(tokens.groupBy(text_id, "lang").agg(F.collect_set("word").alias("words")))
-    sizes = Lookup(held.groupBy("lang").agg(F.count("*").alias("all_texts")), ["lang"])
-    blocks = F.ceil(F.col("all_texts") / TEXTS_PER_BLOCK)
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        texts = F.col("texts")
-        enough = (texts >= min_texts) & (texts * 100 >= F.col("all_texts") * min_percent)
-        return sizes.join(counts).where(enough)
-
-    words = held.select(text_id, "lang", F.explode("words").alias("word"))
-    word_counts = words.groupBy("lang", "word").agg(F.count("*").alias("texts"))
-    common = Lookup(frequent(word_counts), ["lang", "word"])
-    reduced = common.join(words, "inner").withColumn("block", F.pmod(F.xxhash64(text_id), blocks))
-    baskets = pin(reduced.groupBy(text_id, "lang", "block").agg(F.collect_list("word").alias("words")))
+    needed = F.expr(f"greatest(1, {min_texts}, (count(*) * {min_percent} + 99) div 100)")
+    sizes = Lookup(held.groupBy("lang").agg(F.count("*").alias("all_texts"), needed.alias("needed")), ["lang"])
+    word_counts = held.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    sets = pin(sizes.join(word_counts).where("count >= needed").withColumn("prefix", F.array().cast("array<string>")))
 
-    sets, found = common.table.withColumn("prefix", F.array().cast("array<string>")), []
+    nothing = small_frame(tokens.sparkSession, [], _SETS)
+    found = []
     for _ in range(2, largest + 1):
-        families = (
-            sets.groupBy("lang", "all_texts", "prefix")
-            .agg(F.sort_array(F.collect_list("word")).alias("children"))
-            .where(F.size("children") > 1)
-            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        )
-        sets = pin(frequent(_count_next_size(baskets, families)))
+        portions = _portions(_tiles(sets).toLocalIterator())
+        sets = union_all(nothing, *[_frequent_in(held, tiles) for tiles in portions])
         found.append(sets)
-    return union_all(*found).select(
+    return union_all(nothing, *found).select(
         "lang",
         F.concat_ws(" ", "prefix", "word").alias("word_set"),
         (F.size("prefix") + 1).alias("set_size"),

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import clean_text, duration_mentions, duration_minutes, tokens
 from tallymill.functions.values import or_unknown
 from tallymill.operators import phrases
+from tallymill.operators.joins import Lookup
 from tallymill.operators.lemmas import dictionary, lemmatise, look_up, without_stop_words
 from tallymill.operators.morphology import lemmatise_in_context
 from tallymill.operators.reshape import spread
+from tallymill.operators.topics import assign_topics, describe_topics
 from tallymill.operators.word_sets import frequent_word_sets
 from tallymill.sources.outputs import Outputs
+from tallymill.sources.scratch import pin
 from tallymill.sources.tables import ADVICE_POSTS, DOCUMENTS, WORD_FORMS
 
 # The English and Russian word beginnings that mention each theme.
@@ -122,3 +125,19 @@ def advice_text_analysis(
     texts = outputs.table("lemmatised_posts", lemmatise(posts, forms))
     top = phrases.top_phrases(texts.withColumnRenamed("lemmas", "words"), "post_id", k)
     return outputs.table("frequencies", top.withColumnRenamed("texts", "posts"))
+
+
+def advice_topic_discovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: int = 6
+) -> DataFrame:
+    """What the advice is about, without a list of themes: each post's topic and its typical words.
+
+    Posts with nothing but stop words have no topic. Writes ``topics`` and the returned ``post_topics``.
+    """
+    posts = ADVICE_POSTS.read_checked(spark, data_dir)
+    lemmatised = lemmatise(posts, dictionary(WORD_FORMS.read_checked(spark, data_dir)))
+    texts = pin(lemmatised.selectExpr("post_id", "lang", "lemmas AS words")).where(F.size("words") > 0)
+    assigned, outputs = pin(assign_topics(texts, topics)), Outputs(spark, out_dir)
+    described = Lookup(outputs.table("topics", describe_topics(assigned)), ["lang", "topic_no"])
+    columns = ("post_id", "lang", "size(words) AS word_count", "topic_no", "texts AS topic_posts", "topic_words")
+    return outputs.table("post_topics", described.join(assigned).selectExpr(*columns))

@@ -1,7 +1,8 @@
-"""Lemmatising in context, top phrases and word sets, on made-up posts."""
+"""Lemmatising in context, top phrases, word sets and topics, on made-up posts."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,12 +50,23 @@ def test_forms_held_out_of_the_dictionary_are_guessed(spark, sample_dir):
     assert hits.count() / truth.count() > 0.95
 
 
-def test_context_changes_lemmas_but_never_their_number(spark, awkward_dir):
+def test_a_form_is_dropped_only_where_its_stop_reading_wins(spark):
+    forms = [("can", "can", True), ("can", "can", False), ("cans", "can", False), ("will", "will", True)]
+    bodies = ["rusty can leaks", "we can walk"] + ["rusty cans leaks", "we will walk"] * 20
+    result = lemmatise_in_context(
+        frame(spark, ADVICE_POSTS, posts_of(bodies)), frame(spark, WORD_FORMS, [(f, "en", *r) for f, *r in forms])
+    )
+    noun, verb, *_ = (row[1:4] for row in sorted(result.collect()))
+    assert (noun, verb) == ((["rusty", "can", "leaks"], 3, 0), (["we", "walk"], 3, 1))
+
+
+def test_context_changes_only_chosen_and_guessed_tokens(spark, awkward_dir):
     plain = sorted(advice.advice_lemmatise(spark, awkward_dir).collect())
     refined = sorted(advice.advice_lemmatise_in_context(spark, awkward_dir).collect())
     for before, after in zip(plain, refined, strict=True):
-        changed = sum(a != b for a, b in zip(before.lemmas, after.lemmas, strict=True))
-        assert changed <= after.chosen_count + after.guessed_count
+        assert len(after.lemmas) + after.stop_count == after.token_count == before.token_count
+        assert 0 <= before.stop_count - after.stop_count <= after.chosen_count
+        assert (Counter(after.lemmas) - Counter(before.lemmas)).total() <= after.chosen_count + after.guessed_count
         assert before.unknown_count == after.guessed_count + after.unknown_count
 
 
@@ -66,6 +78,7 @@ def test_top_phrases_stay_exact_when_buckets_are_crowded(spark, awkward_dir, mon
 
 def test_stop_words_are_those_of_each_documents_language(spark, tmp_path):
     documents = [(1, "The die is cast", "en"), (2, "Die the", "de"), (3, "the", None), (4, None, "en")]
+    documents.append((5, "It isn't, we'll, I've", "en"))
     top = advice.document_content_phrases(spark, write_tables(tmp_path, documents=documents))
     assert sorted(top.select("lang", "phrase").collect()) == [
         ("de", "the"),
@@ -76,9 +89,10 @@ def test_stop_words_are_those_of_each_documents_language(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("block", [2, 1000])
-def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path, monkeypatch, block):
-    monkeypatch.setattr("tallymill.operators.word_sets.TEXTS_PER_BLOCK", block)
+@pytest.mark.parametrize("tile, cells", [(8, 60_000), (512, 2**24)])
+def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path, monkeypatch, tile, cells):
+    monkeypatch.setattr("tallymill.operators.word_sets.TILE_WORDS", tile)
+    monkeypatch.setattr("tallymill.operators.word_sets.MAX_CELLS", cells)
     bodies = [" ".join("abcdefghijklmnopqrstuv")] * 20 + ["a b z", "z y a a", "y z", None] * 10
     held = Counter(
         " ".join(words)
@@ -88,3 +102,34 @@ def test_word_sets_survive_a_post_that_is_a_third_of_the_corpus(spark, tmp_path,
     )
     sets = advice.advice_frequent_word_sets(spark, write_tables(tmp_path, advice_posts=posts_of(bodies)))
     assert dict(sets.select("word_set", "posts").collect()) == held
+
+
+def test_word_sets_among_ten_thousand_frequent_words(spark, tmp_path):
+    """Posts are the rows and the columns of a grid of words, so two words share two posts only if planted."""
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    lines = [words[100 * n : 100 * n + 100] for n in range(100)] + [words[n::100] for n in range(100)]
+    bodies = [*map(" ".join, lines), *["aaaa efgh jjjj"] * 2]
+    data_dir = write_tables(tmp_path, advice_posts=posts_of(bodies))
+    sets = advice.advice_frequent_word_sets(spark, data_dir, min_posts=2, min_percent=0)
+    assert sorted(row.word_set for row in sets.collect()) == ["aaaa efgh", "aaaa efgh jjjj", "aaaa jjjj", "efgh jjjj"]
+
+
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir", "empty_dir"])
+def test_topics_are_informative_and_named_by_their_typical_words(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    words = {row.post_id: row.lemmas for row in advice.advice_lemmatise(spark, data_dir).collect() if row.lemmas}
+    rows = advice.advice_topic_discovery(spark, data_dir).collect()
+    assert sorted((row.post_id, row.word_count) for row in rows) == sorted((i, len(w)) for i, w in words.items())
+    for lang in {row.lang for row in rows}:
+        posts = [row for row in rows if row.lang == lang]
+        overall, bits = Counter(word for row in posts for word in words[row.post_id]), 0
+        wordings = {(tuple(sorted(words[row.post_id])), row.topic_no) for row in posts}
+        assert len(wordings) == len(dict(wordings)) and {row.topic_no for row in posts} <= set(range(6))
+        for topic in range(6):
+            members = [row for row in posts if row.topic_no == topic]
+            counts = Counter(word for row in members for word in words[row.post_id])
+            size, total = counts.total(), overall.total()
+            typical = sorted((-n, word) for word, n in counts.items() if n * total >= overall[word] * size)
+            assert all(row[4:] == (len(members), [word for _, word in typical[:10]]) for row in members)
+            bits += sum(n / total * log2(n * total / (overall[word] * size)) for word, n in counts.items())
+        assert bits >= 0.6 or len(posts) < 2000
