@@ -28,20 +28,29 @@ def only_arm() -> Column:
     return F.when(F.bool_and(is_treated()), "B").when(~F.bool_or(is_treated()), "A")
 
 
-def arm_events(log: DataFrame) -> DataFrame:
+def _is_order() -> Column:
+    return (F.col("kind") == "order") & F.isnotnull("revenue")
+
+
+def distinct_orders(log: DataFrame) -> DataFrame:
+    """The orders with a valid arm, each once."""
+    return log.where(F.col("arm").isin(*ARMS) & _is_order()).distinct()
+
+
+def arm_events(log: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """The events with a valid arm. Each order occurs once, and only orders keep a revenue.
 
     Other events are only ever tested for presence, so their copies need no shuffle to remove.
+    ``orders`` may hold the log's ``distinct_orders``, already stored.
     """
-    valid = log.where(F.col("arm").isin(*ARMS))
-    is_order = (F.col("kind") == "order") & F.isnotnull("revenue")
-    return union_all(valid.where(is_order).distinct(), valid.where(~is_order).drop("revenue"))
+    others = log.where(F.col("arm").isin(*ARMS) & ~_is_order()).drop("revenue")
+    return union_all(distinct_orders(log) if orders is None else orders, others)
 
 
-def all_visitors(log: DataFrame) -> DataFrame:
+def all_visitors(log: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """One row per test and visitor with a valid arm; ``arm`` is null if they were shown both."""
     return (
-        arm_events(log)
+        arm_events(log, orders)
         .groupBy(*VISITOR)
         .agg(
             only_arm().alias("arm"),
@@ -61,22 +70,18 @@ def visitors(log: DataFrame) -> DataFrame:
     return all_visitors(log).where(F.isnotnull("arm"))
 
 
-def orders_of(log: DataFrame, taking_part: DataFrame) -> DataFrame:
-    """The orders of the given ``visitors``, each with its buyer's order count and largest order."""
-    orders = log.where(F.col("arm").isin(*ARMS) & (F.col("kind") == "order"))
-    orders = orders.select(*VISITOR, "event_id", "revenue").where(F.isnotnull("revenue"))
+def orders_of(orders: DataFrame, taking_part: DataFrame) -> DataFrame:
+    """The given ``visitors``' ``distinct_orders``, each with its buyer's order count and largest order."""
     buyers = taking_part.where("is_buyer").select(*BUYING)
-    return salted_join(orders.distinct(), buyers, VISITOR, "inner", sized_like=orders)
+    return salted_join(orders.select(*VISITOR, "event_id", "revenue"), buyers, VISITOR, "inner")
 
 
 def excluded_events(log: DataFrame, everyone: DataFrame) -> DataFrame:
     """The log rows that no analysis uses, with the ``reason``, given ``all_visitors``."""
-    is_valid = F.coalesce(F.col("arm").isin(*ARMS), F.lit(False))
-    in_both = Lookup(everyone.where(F.isnull("arm")).select(*VISITOR), VISITOR)
-    return union_all(
-        log.where(~is_valid).withColumn("reason", F.lit("no_valid_arm")),
-        in_both.join(log.where(is_valid), "left_semi").withColumn("reason", F.lit("both_arms")),
-    )
+    in_both = everyone.where(F.isnull("arm")).select(*VISITOR, F.lit("both_arms").alias("reason"))
+    reason = F.when(F.col("arm").isin(*ARMS), F.col("reason")).otherwise("no_valid_arm")
+    judged = Lookup(in_both, VISITOR).join(log).select(*log.columns, reason.alias("reason"))
+    return judged.where(F.isnotnull("reason"))
 
 
 def assignment_counts(log: DataFrame) -> DataFrame:

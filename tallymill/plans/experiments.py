@@ -116,8 +116,9 @@ def ab_device_tests_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_outlier_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors who order so often or so much that they could decide a test on their own."""
     log = AB_EVENTS.read(spark, data_dir)
-    buyers = pin(experiments.visitors(log).where("is_buyer").select(*BUYING))
-    return outliers(buyers, outlier_limits(buyers, experiments.orders_of(log, buyers)))
+    placed = pin(experiments.distinct_orders(log))
+    buyers = pin(experiments.all_visitors(log, placed).where("is_buyer AND arm IS NOT NULL").select(*BUYING))
+    return outliers(buyers, outlier_limits(buyers, experiments.orders_of(placed, buyers)))
 
 
 def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,9 +128,10 @@ def ab_test_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``outlying_visitors`` and the returned ``report``.
     """
     log = AB_EVENTS.read_checked(spark, data_dir)
-    everyone = pin(experiments.all_visitors(log).select(*BUYING))
+    placed = pin(experiments.distinct_orders(log))
+    everyone = pin(experiments.all_visitors(log, placed).select(*BUYING))
     taking_part = everyone.where(F.isnotnull("arm"))
-    orders = pin(experiments.orders_of(log, taking_part))
+    orders = pin(experiments.orders_of(placed, taking_part))
     limits = outlier_limits(taking_part, orders)
     return Outputs(spark, out_dir).tables(
         excluded_events=experiments.excluded_events(log, everyone),

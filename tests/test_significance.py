@@ -89,3 +89,10 @@ def test_bootstrap_matches_resampling_the_rows(samples, largest_order):
 
 def test_bootstrap_needs_both_sides(samples):
     assert bootstrap_difference(samples([1, 2], []), "treated", "x").collect() == []
+
+
+def test_paired_test_by_hand(spark):
+    pairs = small_frame(spark, [(1.0, 2.0), (5.0, 8.0), (9.0, None)], "a double, b double")
+    # The changes 1 and 3 give t = 2; with one degree of freedom, t follows the Cauchy distribution.
+    expected = (2, 3, 5, 2, 2, 1 - 2 * math.atan(2) / math.pi)
+    assert significance.paired_test(pairs, "a", "b").first() == approx(expected)
