@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,17 @@ MODULES = (
 NEVER_ASSUMED = ("month", "cutoff")
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of ``MODULES`` that take a Spark session first."""
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Job]:
+    """The public functions of ``modules`` that take a Spark session first, and no DataFrame."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
+        and DataFrame not in map(get_type_hints(function).get, inspect.signature(function).parameters)
     }
 
 
@@ -72,23 +74,23 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill", description="Product analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallymill", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(argv))
     name, rows_to_show, save_in = options.pop("job"), options.pop("show"), options.pop("save_in", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     spark = build_session(f"tallymill {name}")
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save_in:
         result = Outputs(spark, save_in).table(name, result)
     if result is not None and rows_to_show:
