@@ -9,11 +9,13 @@
 5. A tile accumulates exact overlap counts and discards the pairs below the bound of their sizes.
 
 The order of the rows affects only the cost. Shingles are compared by 64-bit hashes.
+
+Counting the links among n different near copies takes (n / 1024)² tiles. Where only the groups are
+wanted, tiles whose rows are already connected are skipped, and the cost follows n.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -144,23 +146,29 @@ def _classes(matrix: DataFrame, rule: Similarity) -> DataFrame:
     return pin(placed.select("digest", "first", "first.row", "copies", strip.alias("strip")))
 
 
-def _meetings(rows: DataFrame, rule: Similarity) -> DataFrame:
-    """For each ``strip`` and ``other`` strip that may hold a linked pair, the columns where they ``meet``.
+def _prefix_columns(rows: DataFrame, rule: Similarity, *by: str) -> DataFrame:
+    """Each strip's prefix columns, with the ``smallest`` size and the furthest ``reach`` of their rows.
 
     If a column is the first that two rows share, their overlap is at most what either has left
-    from there on. That bounds the size of a partner, and the bound is the entry's ``reach``.
+    from there on. That bounds the size of a partner, and the bound is the row's reach.
     """
     reach = F.expr(f"(shared - place) * {100 + rule.percent} div {rule.percent} - size")
-    columns = (
-        rows.select("strip", "size", "shared", F.posexplode("prefix").alias("place", "column"))
-        .groupBy("column", "strip")
+    return (
+        rows.select("strip", *by, "size", "shared", F.posexplode("prefix").alias("place", "column"))
+        .groupBy("column", "strip", *by)
         .agg(F.min("size").alias("smallest"), F.max(reach).alias("reach"))
     )
-    return (
-        columns.join(columns.toDF("column", "other", "other_smallest", "other_reach"), "column")
-        .where("strip != other and other_smallest <= reach and smallest <= other_reach")
+
+
+def _meetings(a: DataFrame, b: DataFrame, condition: str) -> DataFrame:
+    """For each ``strip`` and ``other`` strip that may hold a linked pair, the columns where they ``meet``."""
+    may_link = "a.column = b.column and a.smallest <= b.reach and b.smallest <= a.reach"
+    return pin(
+        a.alias("a")
+        .join(b.alias("b"), F.expr(f"{may_link} and {condition}"))
+        .selectExpr("a.column", "stack(2, a.strip, b.strip, b.strip, a.strip) as (strip, other)")
         .groupBy("strip", "other")
-        .agg(F.collect_list("column").alias("meet"))
+        .agg(F.collect_set("column").alias("meet"))
     )
 
 
@@ -190,26 +198,20 @@ def _links_in(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.
     return left[a], right[b], product[a, b]
 
 
-def _map_tiles(
-    matrix: DataFrame,
-    classes: DataFrame,
-    rule: Similarity,
-    work: Callable[[pa.Table, int], pa.Table],
-    schema: str,
-) -> DataFrame:
-    rows = matrix.where(F.isnotnull("digest")).join(classes.select("row", "copies", "strip"), "row")
+def _dealt(rows: DataFrame, meetings: DataFrame, rule: Similarity) -> DataFrame:
+    """The rows of the tiles that are worth computing, each named by its ``low`` and ``high`` strip."""
     strips = rows.select("strip", "row", "doc_id", "copies", "size", "columns")
-    meetings = pin(_meetings(rows, rule))
-    dealt = (
+    return (
         strips.groupBy("strip")
         .cogroup(meetings.groupBy("strip"))
-        .applyInArrow(
-            lambda strip, met: _deal_to_tiles(rule, strip, met),
-            "strip bigint, row bigint, doc_id bigint, copies bigint, size bigint, columns binary, other bigint",
-        )
+        .applyInArrow(lambda strip, met: _deal_to_tiles(rule, strip, met), f"{strips.schema.toDDL()}, other bigint")
+        .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
     )
-    tiles = dealt.withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
-    return tiles.groupBy("low", "high").applyInArrow(lambda tile: work(tile, rule.percent), schema)
+
+
+def _all_tiles(rows: DataFrame, rule: Similarity) -> DataFrame:
+    columns = _prefix_columns(rows, rule)
+    return _dealt(rows, _meetings(columns, columns, "a.strip < b.strip"), rule)
 
 
 def _spanning_forest(tile: pa.Table, percent: int) -> pa.Table:
@@ -236,6 +238,51 @@ def _listed_pairs(tile: pa.Table, percent: int) -> pa.Table:
     )
 
 
+def _forest(tiles: DataFrame, rule: Similarity) -> DataFrame:
+    return pin(
+        tiles.groupBy("low", "high").applyInArrow(
+            lambda tile: _spanning_forest(tile, rule.percent), "node bigint, parent bigint, links bigint"
+        )
+    )
+
+
+def _edges(forest: DataFrame) -> DataFrame:
+    return forest.where("parent < node").select("node", "parent")
+
+
+def _roots_and_links(rows: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``root`` and the number of ``links`` of every linked ``node``, from all tiles."""
+    forest = _forest(_all_tiles(rows, rule), rule)
+    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    return links.join(connected_components(_edges(forest)), "node", "left")
+
+
+def _roots(rows: DataFrame, rule: Similarity) -> DataFrame:
+    """The same roots, without the tiles that could only confirm a connection.
+
+    The tiles on and next to the diagonal connect most of any large group. A further link joins two
+    components, and at least one of them is not the most widespread in the column where they meet.
+    """
+    columns = _prefix_columns(rows, rule)
+    band = _dealt(rows, _meetings(columns, columns, "a.strip + 1 = b.strip"), rule)
+    roots = connected_components(_edges(_forest(band, rule)))
+
+    rooted = rows.join(roots.toDF("row", "root"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    columns = pin(_prefix_columns(rooted, rule, "root"))
+    spread = columns.groupBy("column", "root").count()
+    widest = spread.groupBy("column").agg(F.max_by("root", "count").alias("root"))
+    strays = pin(columns.join(widest, ["column", "root"], "left_anti"))
+    meetings = _meetings(strays, columns, "a.root != b.root and abs(a.strip - b.strip) > 1")
+    if meetings.isEmpty():
+        return roots
+    further = _forest(_dealt(rows, meetings, rule).where("low < high"), rule)
+    return connected_components(_edges(further).union(roots))
+
+
+def _placed_rows(matrix: DataFrame, classes: DataFrame) -> DataFrame:
+    return matrix.where(F.isnotnull("digest")).join(classes.select("row", "copies", "strip"), "row")
+
+
 def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Every link between different sets: ``doc_id``, ``other_id``, ``n_common`` and ``jaccard``.
 
@@ -244,29 +291,27 @@ def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> Data
     """
     with workspace(documents.sparkSession) as keep:
         matrix = _matrix(documents, rule)
+        tiles = _all_tiles(_placed_rows(matrix, _classes(matrix, rule)), rule).groupBy("low", "high")
         schema = "doc_id bigint, other_id bigint, n_common bigint, jaccard double"
-        return keep(_map_tiles(matrix, _classes(matrix, rule), rule, _listed_pairs, schema))
+        return keep(tiles.applyInArrow(lambda tile: _listed_pairs(tile, rule.percent), schema))
 
 
-def _with_components(classes: DataFrame, forest: DataFrame) -> DataFrame:
+def _grouped_classes(matrix: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
     """Each class with its ``n_links`` and the ``leader``, the first document of its component."""
-    roots = connected_components(forest.where("parent < node").select("node", "parent"))
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = _classes(matrix, rule)
+    rows = _placed_rows(matrix, classes)
+    nodes = _roots_and_links(rows, rule) if count_links else _roots(rows, rule).withColumn("links", F.lit(0))
     rooted = pin(
-        classes.withColumnRenamed("row", "node")
-        .join(links, "node", "left")
-        .join(roots, "node", "left")
-        .select(
-            "digest",
-            "first",
-            F.coalesce("root", "node").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        classes.join(nodes.withColumnRenamed("node", "row"), "row", "left").selectExpr(
+            "digest", "first", "coalesce(root, row) as root", "copies - 1 + coalesce(links, 0) as n_links"
         )
     )
     return salted_join(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
 
 
-def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, rule: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Each document's group of near duplicates, one row for each input row.
 
     A document's set is the distinct runs of ``rule.shingle_words`` words of its ``text``, split at
@@ -274,27 +319,26 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     an empty set and no links. Texts of any length are used whole.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links),
-    ``class_id`` (the least id with the same set), ``n_links`` (rows linked directly), ``is_first``
-    (true for exactly one row of each component, one with the least id) and ``text_hash``.
+    ``class_id`` (the least id with the same set), ``n_links`` (rows linked directly; only with
+    ``count_links``), ``is_first`` (true for exactly one row of each component, one with the least
+    id) and ``text_hash``.
 
     Rows that are equal or share an id are separate documents. A null id is linked as usual but
     names a component only if that has no other. Other columns are ignored.
     """
     with workspace(documents.sparkSession) as keep:
         matrix = _matrix(documents, rule)
-        classes = _classes(matrix, rule)
-        forest = pin(
-            _map_tiles(matrix, classes, rule, _spanning_forest, "node bigint, parent bigint, links bigint")
-        )
+        classes = _grouped_classes(matrix, rule, count_links)
         members = matrix.select("row", "doc_id", "text_hash", "size", "digest")
-        linked = salted_join(members.where(F.isnotnull("digest")), _with_components(classes, forest), ["digest"])
+        linked = salted_join(members.where(F.isnotnull("digest")), classes, ["digest"])
         linked = linked.selectExpr(
             "doc_id", "size", "leader.doc_id", "first.doc_id", "n_links", "row = leader.row", "text_hash"
         )
         alone = members.where(F.isnull("digest"))
         alone = alone.selectExpr("doc_id", "size", "doc_id", "doc_id", "0L", "true", "text_hash")
         names = ("doc_id", "n_shingles", "component_id", "class_id", "n_links", "is_first", "text_hash")
-        return keep(linked.toDF(*names).union(alone.toDF(*names)))
+        groups = linked.toDF(*names).union(alone.toDF(*names))
+        return keep(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -302,7 +346,7 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 
     Null and blank texts are in no group and stay. Of rows with the same id and text, one stays.
     """
-    firsts = near_duplicate_groups(documents, rule).where("is_first")
+    firsts = near_duplicate_groups(documents, rule, count_links=False).where("is_first")
     kept = match_documents(documents, firsts, "left_semi").select(F.struct("*").alias("document"))
     repeats = Window.partitionBy("document.doc_id", F.xxhash64("document.text"))
     place = F.row_number().over(repeats.orderBy(F.to_json(F.col("document").dropFields("text"))))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymill.llm import jobs, jobs_sql
+from tallymill.llm import jaccard, jobs, jobs_sql
 from tallymill.llm.arrays import offsets_of
 from tallymill.llm.components import connected_components, local_roots
 from tallymill.llm.incidence import Incidence, overlaps
@@ -75,6 +75,24 @@ def test_groups_equal_brute_force_across_many_strips(spark, rule):
     assert groups_of(spark, rows, rule) == expected_groups(rows, rule)
 
 
+def test_skipping_connected_tiles_gives_the_same_groups(spark):
+    rule, rows = Similarity(strip_rows=3), families(2) + odd_documents()
+    groups = near_duplicate_groups(documents(spark, rows), rule, count_links=False)
+    assert rows_of(groups, *groups.columns[:4]) == Counter(row[:4] for row in expected_groups(rows, rule).elements())
+
+
+def test_a_huge_group_of_near_copies_takes_few_tiles(spark, monkeypatch):
+    def counted(tiles, rule):
+        dealt.append(tiles.count())
+        return forest(tiles, rule)
+
+    dealt, forest = [], jaccard._forest
+    monkeypatch.setattr(jaccard, "_forest", counted)
+    rows = [(i, " ".join([*prose("near copy", 60), f"n{i}"])) for i in range(3000)]
+    assert rows_of(drop_near_duplicates(documents(spark, rows), Similarity(strip_rows=30)), "doc_id") == {(0,): 1}
+    assert sum(dealt) <= 3 * len(rows)
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rule, rows = Similarity(strip_rows=16), families(1)
     sets, links = all_links(rows, rule)
