@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.packing_plan import Placement, plan_packing
 from tallymill.llm.runtime import workspace
 from tallymill.llm.tokens import ID_TYPE
+from tallymill.operators.joins import Lookup
 from tallymill.operators.reshape import small_frame
 
 SEQUENCE_TOKENS = 4096
@@ -68,10 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     raises an error. Further columns are carried along, but replaced if named like the new ones.
     Repeated rows and null ids are pieces like any other. Pieces of equal length are placed in the
-    order of a hash of their id and number, whatever the partitioning. No pieces give no rows.
+    order of a hash of their id and number, so with unique ids the partitioning makes no
+    difference. No pieces give no rows.
     """
     spark = pieces.sparkSession
-    draw = F.xxhash64("doc_id", "piece")
+    draw = F.xxhash64("doc_id", "piece", F.when(F.isnull("doc_id"), F.monotonically_increasing_id()))
     with workspace(spark) as keep:
         stored = keep(
             pieces.select(
@@ -92,8 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("draw")) - 1
     ranked = stored.join(groups, ["length", "group"]).withColumn("rank", F.col("earlier") + within)
 
-    # The plan has one row per length, and no more steps for a length than there are open patterns.
-    planned = ranked.join(F.broadcast(_plan_by_length(spark, placements)), "length")
+    planned = Lookup(_plan_by_length(spark, placements), ["length"]).join(ranked, "inner")
     step = F.element_at(F.filter("steps", lambda step: step["first_rank"] <= F.col("rank")), -1)
     sequence, offset = _place(F.col("rank"), F.col("step"))
     return planned.withColumn("step", step).select(
