@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py run --sf-dir tables``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given,
@@ -7,9 +7,12 @@ extra ones included. Texts of any length are used whole, and an empty table pass
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.llm.decontamination import drop_contaminated
 from tallymill.llm.jaccard import drop_near_duplicates
 from tallymill.llm.jobs import standard_vocabulary
@@ -85,3 +88,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with short_lived_pins():
             docs = outputs.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]])
