@@ -153,16 +153,17 @@ FROM entries WHERE part IS DISTINCT FROM 0 GROUP BY 1, 2, 3
 
 _KNOWN_VISITS = "FROM (FROM visits WHERE greatest(loaded_at, started_at) < '2024-02-01')"
 _KNOWN_ORDERS = "FROM (FROM web_orders WHERE greatest(loaded_at, ordered_at) < '2024-02-01')"
-_SIX_MONTHS = f"""
+_SIX_MONTHS = f"""(
     WITH {PAID}
     SELECT user_id, sum(revenue) AS revenue FROM paid JOIN users USING (user_id)
-    WHERE ordered_at >= first_visit_at AND ordered_at < cohort_month + INTERVAL 6 MONTHS GROUP BY 1"""
+    WHERE ordered_at >= first_visit_at AND ordered_at < cohort_month + INTERVAL 6 MONTHS GROUP BY 1
+)"""
 
 # The columns of the forecast of young cohorts that do not depend on its method.
 YOUNG_COHORT_REVENUE = f"""
 WITH {USERS.replace("FROM visits", _KNOWN_VISITS)},
-known AS ({_SIX_MONTHS.replace("FROM web_orders", _KNOWN_ORDERS)}),
-actual AS ({_SIX_MONTHS})
+known AS {_SIX_MONTHS.replace("FROM web_orders", _KNOWN_ORDERS)},
+actual AS {_SIX_MONTHS}
 SELECT channel, cohort_month, count(*) AS users, {money("sum(known.revenue)")} AS known_revenue,
        {money("sum(actual.revenue)")} AS actual_revenue
 FROM users LEFT JOIN known USING (user_id) LEFT JOIN actual USING (user_id)
