@@ -3,7 +3,8 @@
 A row for each n-gram would shuffle many times the size of the text. Instead each block counts its
 own n-grams and sends them, packed at five bytes apiece, to the buckets that own them. A bucket adds
 them up and answers only about the repeated ones. However common an n-gram is, it travels once per
-block.
+block. The packing pays while a block has many n-grams for each bucket, up to some hundred gigabytes
+of text; beyond that, the shuffle approaches one short row for each distinct n-gram of a block.
 
 N-grams are counted by bucket and 32-bit fingerprint. About one in a few thousand shares that cell
 with another, so a count can be too high but never too low, and it is the same in every block.

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import pack, unpack, whole
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 TREES = 64
 SHARD_BYTES = 16 << 20
-QUERIES_PER_BLOCK = 4096
+QUERY_BLOCK_BYTES = 16 << 20
 TARGET_RECALL = 0.95
 TUNING_QUERIES = 200
 
@@ -151,7 +151,7 @@ class NeighbourIndex:
     ) -> DataFrame:
         """Do ``work`` for every shard and block of queries, and keep each query's ``k`` best."""
 
-        def every(count: int):
+        def every(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
         def visit(stored: pa.Table, asked: pa.Table) -> pa.Table:
@@ -160,7 +160,8 @@ class NeighbourIndex:
             shard, starts = _Shard(stored), range(0, len(asked), _QUERIES_AT_ONCE)
             return pa.concat_tables(work(shard, asked.slice(start, _QUERIES_AT_ONCE)) for start in starts)
 
-        blocks = queries.count() // QUERIES_PER_BLOCK + 1
+        # A query weighs its own components and the three numbers of each result.
+        blocks = queries.count() * 8 * (self.dimension + 3 * k) // QUERY_BLOCK_BYTES + 1
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
         visitors = queries.withColumn("block", block).withColumn("shard", every(self.shards))
         hosts = self.stored.withColumn("block", every(blocks))

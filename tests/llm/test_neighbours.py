@@ -60,7 +60,7 @@ def test_clustered_vectors_need_few_candidates(spark):
 
 
 def test_unequal_lengths_and_many_copies_in_several_shards_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 60)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_BYTES", 50_000)
     matrix = clustered(3000) * np.random.default_rng(1).lognormal(0, 0.5, (3000, 1)).astype(np.float32)
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
