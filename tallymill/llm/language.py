@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.values import ColumnOrName, column
 from tallymill.llm.arrays import in_slices, lists
-from tallymill.llm.kneser_ney import TEXT_SLICE_BYTES, CharacterModel, cross_entropies, train_models
+from tallymill.llm.kneser_ney import SYMBOL_BITS, TEXT_SLICE_BYTES, CharacterModel, cross_entropies, train_models
 from tallymill.llm.runtime import workspace
 
 UNDETERMINED = "und"
@@ -125,7 +125,8 @@ class LanguageIdentifier:
             "lang_pred": pa.array([*self.models, UNDETERMINED]).take(best),
             "score": scores,
             "cross_entropy": pa.array(bits, mask=np.isnan(bits)),
-            "rejected": ~has_letter | (bits > limits[best]),
+            # One odd character is forgiven, or it would decide the mean of a very short text.
+            "rejected": ~has_letter | (bits > limits[best] + SYMBOL_BITS / np.maximum(lengths, 1)),
         }
         return pa.record_batch(fields).to_struct_array()
 

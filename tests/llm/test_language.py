@@ -89,6 +89,10 @@ def test_unknown_languages_and_gibberish_are_rejected(spark, identifier):
     assert all(r.rejected and r.lang_pred in identifier.models for r in results)
 
 
+def test_a_very_short_text_is_not_rejected_for_one_odd_character(spark, identifier):
+    assert not identified(spark, identifier, ["Kam."])[0].rejected
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     assert list(identifier.models) == ["aa", "bb", "cc"]
     assert identified(spark, identifier, [None, "", " \n", "12 + 3 😀", "́"]) == [("und", 0, None, True)] * 5
