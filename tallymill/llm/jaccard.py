@@ -11,7 +11,7 @@
 The order of the rows affects only the cost. Shingles are compared by 64-bit hashes.
 
 Counting the links among n different near copies takes (n / 1024)² tiles. Where only the groups are
-wanted, tiles whose rows are already connected are skipped, and the cost follows n.
+wanted, the tiles along the diagonal come first, and only what they leave unconnected is compared.
 """
 
 from __future__ import annotations

@@ -4,13 +4,24 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _BETWEEN_SPACES = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _words(text: str, pattern: str) -> str:
+    """A query for every ``word`` of every document, with its ``place`` from 0 and the words that ``remain``."""
+    return f"""
+    select doc_id, unnest(w) as word, unnest(range(len(w))) as place, unnest(range(len(w), 0, -1)) as remain
+    from (select doc_id, regexp_extract_all({text}, {pattern}) as w from documents)"""
+
+
+def _run_of(size: int) -> str:
+    """Over ``_words``: a word and its successors, joined by spaces."""
+    successors = ", ".join(f"lead(word, {n}) over (partition by doc_id order by place)" for n in range(1, size))
+    return f"concat_ws(' ', word, {successors})"
+
+
 NEAR_DUPLICATES = f"""
-with recursive words as (
-    select doc_id, regexp_extract_all({_LOWER}, {_BETWEEN_SPACES}) as w from documents
-), shingles as (
-    select distinct doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') for i in range(1, greatest(len(w) - 3, 2))]) as shingle
-    from words where len(w) > 0
+with recursive shingles as (
+    select distinct doc_id, {_run_of(5)} as shingle
+    from ({_words(_LOWER, _BETWEEN_SPACES)}) qualify remain >= 5 or place = 0
 ), sizes as (
     select doc_id, count(shingle) as n from documents left join shingles using (doc_id) group by doc_id
 ), common as (
@@ -33,12 +44,8 @@ from sizes
 """
 
 REPEATED_PASSAGES = f"""
-with texts as (
-    select doc_id, regexp_extract_all(coalesce(text, ''), {_BETWEEN_SPACES}) as w from documents
-), words as (
-    select doc_id, unnest(range(len(w))) as place, unnest(w) as word,
-           unnest([array_to_string(w[i:i + 34], ' ') for i in range(1, len(w) - 33)]) as passage
-    from texts
+with words as (
+    select *, if(remain >= 35, {_run_of(35)}, null) as passage from ({_words("text", _BETWEEN_SPACES)})
 ), counted as (
     select *, count(passage) over (partition by passage) > 1 as repeats from words
 ), covered as (
