@@ -21,6 +21,7 @@ from tallymill.llm.arrays import in_slices
 from tallymill.llm.quality_views import CATEGORIES, Logistic, PageView, Rows, TextView, describe, probability
 from tallymill.llm.runtime import workspace
 from tallymill.operators.joins import salted_join
+from tallymill.operators.reshape import stack
 from tallymill.sources.scratch import pin
 
 log = logging.getLogger(__name__)
@@ -95,57 +96,60 @@ def _draw(seed: int) -> Column:
     return F.xxhash64("doc_id", "text_hash", F.lit(seed)) / 2.0**64 + 0.5
 
 
-def _collect(rows: DataFrame, most: int) -> pa.Table:
-    return rows.limit(most).toArrow().sort_by([("text_hash", "ascending"), ("doc_id", "ascending")])
+def _outline(described: DataFrame, *more: Column) -> DataFrame:
+    """What choosing rows needs. The features themselves are never shuffled."""
+    return described.select("row", "doc_id", "text_hash", F.length("tokens").alias("size"), *more)
 
 
-def _labelled_sample(labelled: DataFrame, plan: CoTraining) -> pa.Table:
-    rows, size = labelled.agg(F.count("*"), F.sum(F.length("tokens"))).first()
+def _with_features(described: DataFrame, chosen: DataFrame, most: int) -> pa.Table:
+    bounded = F.broadcast(chosen.drop("size").limit(most))
+    rows = described.select("row", *_FEATURES).join(bounded, "row").drop("row")
+    return rows.toArrow().sort_by([("text_hash", "ascending"), ("doc_id", "ascending")])
+
+
+def _labelled_sample(described: DataFrame, labels: DataFrame, plan: CoTraining) -> pa.Table:
+    labelled = pin(salted_join(_outline(described), labels, ["doc_id"], "inner"))
+    rows, size = labelled.agg(F.count("*"), F.sum("size")).first()
     # Aiming a little low keeps the random draw within the bound.
     share = 1.0 if rows <= plan.max_labelled else 0.95 * plan.max_labelled / rows
     share = min(share, plan.max_sample_bytes / max(size or 0, 1))
-    return _collect(labelled.where(_draw(0) <= share), plan.max_labelled)
-
-
-def _pseudo_labels(
-    unlabelled: DataFrame, classifier: Classifier, positive_share: float, number: int, plan: CoTraining
-) -> pa.Table:
-    """A sample of the rows that each ``teacher`` view is confident about, in the classes' true proportion."""
-
-    def confident(rows: DataFrame) -> DataFrame:
-        def verdict(view: str) -> Column:
-            score = F.col("scores")[view]
-            return F.when(score >= plan.confidence, 1).when(score <= 1 - plan.confidence, 0)
-
-        lessons = [
-            F.struct(F.lit(view).alias("teacher"), F.nullif(verdict(view), 1 - verdict(other)).alias("label"))
-            for view, other in OTHER_VIEW.items()
-        ]
-        scored = rows.drop("label").withColumn("scores", classifier.column())
-        return scored.select("*", F.inline(F.array(*lessons))).drop("scores").where(F.isnotnull("label"))
-
-    offered = confident(unlabelled).groupBy("teacher", "label").agg(F.count("*"), F.sum(F.length("tokens")))
-    wanted, largest, is_drawn = number * plan.pseudo_labels, 0.0, F.lit(False)
-    for teacher, label, rows, size in offered.collect():
-        part = positive_share if label else 1 - positive_share
+    return _with_features(described, labelled.where(_draw(0) <= share), plan.max_labelled)
+
+
+def _pseudo_labels(described: DataFrame, labels: DataFrame, classifier: Classifier, confidence: float) -> DataFrame:
+    """The ``label`` of every unlabelled row that a ``teacher`` view is confident of and the other does not dispute."""
+
+    def verdict(view: str) -> Column:
+        score = F.col("scores")[view]
+        return F.when(score >= confidence, 1).when(score <= 1 - confidence, 0)
+
+    scored = pin(_outline(described, classifier.column().alias("scores")))
+    unlabelled = scored.join(labels, "doc_id", "left_anti")
+    lessons = {view: {"label": F.nullif(verdict(view), 1 - verdict(other))} for view, other in OTHER_VIEW.items()}
+    return stack(unlabelled, scored.drop("scores").columns, "teacher", lessons).where(F.isnotnull("label"))
+
+
+def _lessons(described: DataFrame, offered: DataFrame, positives: float, number: int, plan: CoTraining) -> pa.Table:
+    """A round's sample of each teacher's pseudo-labels, with the labelled rows' share of ``positives``."""
+    wanted, is_drawn = number * plan.pseudo_labels, F.lit(False)
+    for teacher, label, rows, size in offered.groupBy("teacher", "label").agg(F.count("*"), F.sum("size")).collect():
+        part = positives if label else 1 - positives
         share = part * min(wanted / rows, plan.max_sample_bytes / len(VIEWS) / max(size, 1))
         is_drawn |= (F.col("teacher") == teacher) & (F.col("label") == label) & (_draw(number) < share)
-        largest = max(largest, share)
         log.info("round %d: the %s view is confident of label %d for %d rows", number, teacher, label, rows)
-    drawn = confident(unlabelled.where(_draw(number) < largest)).where(is_drawn)
-    return _collect(drawn, 2 * len(VIEWS) * wanted)
+    return _with_features(described, offered.where(is_drawn), 2 * len(VIEWS) * wanted)
 
 
-def co_train(described: DataFrame, plan: CoTraining = CoTraining()) -> Classifier:
-    """Fit on the columns of ``describe`` and a ``label`` of 0, 1 or null. Pseudo-labels are drawn anew each round."""
-    sample = _labelled_sample(described.where(F.isnotnull("label")), plan)
+def co_train(described: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> Classifier:
+    """Fit on pinned rows of ``describe`` and one ``label`` per ``doc_id``. Each round draws its lessons anew."""
+    sample = _labelled_sample(described, labels, plan)
     calibrates = sample["text_hash"].to_numpy() % CALIBRATION_SHARE == 0
     seeds, calibration = sample.filter(~calibrates), sample.filter(calibrates)
-    positive_share = (sample["label"].to_numpy().sum() + 1) / (len(sample) + 2)
+    positives = (sample["label"].to_numpy().sum() + 1) / (len(sample) + 2)
     classifier = Classifier.fit(dict.fromkeys(VIEWS, seeds), calibration)
     for number in range(1, plan.rounds + 1):
-        lessons = _pseudo_labels(described.where(F.isnull("label")), classifier, positive_share, number, plan)
-        training = {}
+        offered = _pseudo_labels(described, labels, classifier, plan.confidence)
+        lessons, training = _lessons(described, offered, positives, number, plan), {}
         for view, teacher in OTHER_VIEW.items():
             taught = lessons.filter(pc.equal(lessons["teacher"], teacher)).select(seeds.column_names)
             training[view] = pa.concat_tables([seeds, taught.cast(seeds.schema)])
@@ -172,11 +176,9 @@ def score_documents(
         return F.when(share != 0.5, (share > 0.5).cast("int"))
 
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    votes = labels.groupBy(doc_id).agg(F.array(*map(majority, targets)).alias("labels"))
     with workspace(documents.sparkSession) as keep:
-        described = pin(salted_join(describe(documents), votes, ["doc_id"], sized_like=documents.select(doc_id)))
-        scores = [
-            co_train(described.withColumn("label", F.col("labels")[number]).drop("labels"), plan).column().alias(target)
-            for number, target in enumerate(targets)
-        ]
+        described, scores = pin(describe(documents)), []
+        for target in targets:
+            votes = pin(labels.groupBy(doc_id).agg(majority(target).alias("label")).dropna())
+            scores.append(co_train(described, votes, plan).column().alias(target))
         return keep(described.select("doc_id", *scores))

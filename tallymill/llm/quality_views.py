@@ -62,15 +62,16 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and what both views need, in a fraction of the size of the text."""
+    """A unique ``row``, ``doc_id``, ``text_hash`` and what both views need, in a fraction of the size of the text."""
     text = F.col("text").cast("string")
     present = [F.col(name) if name in documents.columns else F.lit(None) for name in CATEGORIES]
     slots = [F.pmod(F.hash(value.cast("string")), F.lit(CATEGORY_SLOTS)) for value in present]
     rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), *slots, text)
     categories = ", ".join(f"{name} int" for name in CATEGORIES)
-    return rows.toDF("doc_id", "text_hash", *CATEGORIES, "text").mapInArrow(
+    described = rows.toDF("doc_id", "text_hash", *CATEGORIES, "text").mapInArrow(
         _describe, f"doc_id bigint, text_hash bigint, {categories}, tokens binary, layout binary"
     )
+    return described.withColumn("row", F.monotonically_increasing_id())
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
