@@ -7,13 +7,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.arrays import ArrowColumn, in_slices, offsets_of, pack, ranges, strings
+from tallymill.llm.arrays import ArrowColumn, in_slices, offsets_of, pack, ranges, strings, unpack
 from tallymill.llm.runtime import make_importable
 from tallymill.llm.tables import texts_of
 from tallymill.llm.words import Words, byte_class
@@ -24,8 +25,11 @@ CACHE_SLOT_BITS = 21
 CACHE_IDS = 8 << 20
 
 # The tokenizer holds about 150 bytes per token, so it is given few texts at a time.
-_TEXTS_AT_ONCE = 2048
+_TEXTS_AT_ONCE = 256
 _NOT_BLANK = byte_class(rb"[^ \t\r\n]")
+_LETTER = byte_class(rb"[A-Za-z]")
+# A rare one-token word that follows each of the words that are encoded as one text.
+_DIVIDER = "`"
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,10 +42,25 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.
     return np.fromiter(chain.from_iterable(ids), ID_TYPE, offsets[-1]), offsets
 
 
+def _is_sum_of_parts(tokenizer: Tokenizer, text: str, parts: Sequence[str]) -> bool:
+    return np.array_equal(_encode(tokenizer, [text])[0], _encode(tokenizer, parts)[0])
+
+
 def _drops_blanks(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are just those of its words, whatever blanks lie between them."""
     probe = " It's\ta  probe,\r\nof 12 3 blanks. \n"
-    return np.array_equal(_encode(tokenizer, [probe])[0], _encode(tokenizer, probe.split())[0])
+    return _is_sum_of_parts(tokenizer, probe, probe.split())
+
+
+def _detachable_marks(tokenizer: Tokenizer) -> bytes:
+    """As a byte class, the punctuation that the tokenizer never joins to the letters before it."""
+    reserved = {"'", *"".join(token.content for token in tokenizer.get_added_tokens_decoder().values())}
+    marks = {
+        ord(mark)
+        for mark in set(punctuation) - reserved
+        if _is_sum_of_parts(tokenizer, f"probe{mark}s{mark}", ["probe", f"{mark}s", mark])
+    }
+    return bytes(byte in marks for byte in range(256))
 
 
 class _WordCache:
@@ -52,11 +71,29 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.marks = _detachable_marks(tokenizer)
+        self.divider = _encode(tokenizer, [_DIVIDER])[0]
         entry = [("hash", np.uint64), ("head", np.uint64), ("start", np.int32), ("length", np.int32)]
         self.entries = np.zeros(1 << CACHE_SLOT_BITS, entry)
         self.ids = np.empty(CACHE_IDS, ID_TYPE)
         self.used = 0
 
+    def _words(self, texts: ArrowColumn) -> Words:
+        """Cutting punctuation off lets "word", "word," and "word." share one entry."""
+        data, offsets = unpack(texts, np.uint8)
+        is_letter, is_mark = (np.frombuffer(data.tobytes().translate(t), bool) for t in (_LETTER, self.marks))
+        cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+        return Words(pack(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets)), _NOT_BLANK)
+
+    def _encode_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words and how many each has. One long text is much faster than many short ones."""
+        text = f" {_DIVIDER} ".encode().join([*words, b""]).decode(errors="replace")
+        ids = _encode(self.tokenizer, [text])[0]
+        if len(self.divider) == 1 and len(ends := np.flatnonzero(ids == self.divider)) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        ids, offsets = _encode(self.tokenizer, [word.decode(errors="replace") for word in words])
+        return ids, np.diff(offsets)
+
     def _store(self, ids: np.ndarray) -> int:
         start, self.used = self.used, self.used + len(ids)
         if self.used > len(self.ids):
@@ -68,17 +105,19 @@ class _WordCache:
         if self.used >= CACHE_IDS:
             self.entries.fill(0)
             self.used = 0
-        words = Words(texts, _NOT_BLANK)
+        words = self._words(texts)
         slots = (words.hashes >> np.uint64(64 - CACHE_SLOT_BITS)).view(np.int64)
         found = self.entries.take(slots)
         missed = np.flatnonzero((found["hash"] != words.hashes) | (found["head"] != words.heads))
         _, firsts, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
         new = missed[firsts]
-        ids, offsets = _encode(self.tokenizer, [word.decode(errors="replace") for word in words.pick(new)])
 
         entries = np.empty(len(new), self.entries.dtype)
         entries["hash"], entries["head"] = words.hashes[new], words.heads[new]
-        entries["start"], entries["length"] = self._store(ids) + offsets[:-1], np.diff(offsets)
+        for first in range(0, len(new), _TEXTS_AT_ONCE):
+            some = slice(first, first + _TEXTS_AT_ONCE)
+            ids, lengths = self._encode_together(words.pick(new[some]))
+            entries["start"][some], entries["length"][some] = self._store(ids) + offsets_of(lengths)[:-1], lengths
         self.entries[slots[new]] = entries
         found[missed] = entries[which]
         lengths = found["length"].astype(np.int64)

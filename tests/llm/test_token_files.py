@@ -16,6 +16,7 @@ from tallymill.llm.token_files import decode_documents, encode_documents, read_t
 from tests.llm.support import documents, odd_documents, plain_ids, prose, rows_of, sample_rows, tokenizer
 
 FRAGMENTS = [" ", "\n", "\r\t", "\x1c", "\x85", " ", "́", "'s", "ΟΔΟΣ", "<|endoftext|>", "12", "\0"]
+FRAGMENTS += ["word", "J", "̌", ",", "!!", "`", "=", "̸"]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=40)).map("".join)
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 400)), min_size=1, max_size=5)
 
