@@ -17,6 +17,7 @@ from tallymill.llm.packing_plan import Placement, plan_packing
 from tallymill.llm.runtime import workspace
 from tallymill.llm.tokens import ID_TYPE
 from tallymill.operators.joins import Lookup
+from tallymill.operators.ordering import running_totals
 from tallymill.operators.reshape import small_frame
 
 SEQUENCE_TOKENS = 4096
@@ -89,10 +90,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     placements, fixed = plan_packing(histogram, capacity)
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
-    groups = stored.groupBy("length", "group").count().select("length", "group", earlier.alias("earlier"))
+    groups = running_totals(stored.groupBy("length", "group").count(), ["group"], ["count"], ["length"])
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("draw")) - 1
-    ranked = stored.join(groups, ["length", "group"]).withColumn("rank", F.col("earlier") + within)
+    ranked = stored.join(groups, ["length", "group"]).withColumn("rank", F.col("count_before") + within)
 
     planned = Lookup(_plan_by_length(spark, placements), ["length"]).join(ranked, "inner")
     step = F.element_at(F.filter("steps", lambda step: step["first_rank"] <= F.col("rank")), -1)
