@@ -30,6 +30,8 @@ SPACE = ord(" ")
 TEXT_SLICE_BYTES = 1 << 20
 # A task hands its counts to Spark once it holds this many.
 _COUNTS_PER_TASK = 1 << 20
+# A task remembers about this many costs, over all languages.
+_REMEMBERED_COSTS = 1 << 21
 
 
 @cache
@@ -97,18 +99,31 @@ class CharacterModel:
         return probability
 
 
-def cross_entropies(models: Iterable[CharacterModel], texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per symbol of each text (rows) under each model (columns), and each text's symbols."""
-    ngrams, offsets = ngrams_of(texts)
-    distinct, _ = runs_of(np.sort(ngrams))
-    distinct = distinct[np.argsort(mix(distinct))]
-    places = SortedHashes(mix(distinct)).find(mix(ngrams))
-    lengths = np.diff(offsets)
-    costs = [-np.log2(model.probabilities(distinct)) for model in models]
-    bits = np.zeros((len(lengths), len(costs)))
-    for number, cost in enumerate(costs):
-        bits[lengths > 0, number] = np.add.reduceat(cost.take(places), offsets[:-1][lengths > 0])
-    return bits / np.maximum(lengths, 1)[:, None], lengths
+class Scorer:
+    """Scores texts under several models, remembering the cost of the n-grams that it has met."""
+
+    def __init__(self, models: Iterable[CharacterModel]):
+        self.models = list(models)
+        self.bits = (_REMEMBERED_COSTS // (len(self.models) + 1)).bit_length()
+        self.ngrams = np.zeros(1 << self.bits, np.uint64)
+        self.costs = np.empty((len(self.models), len(self.ngrams)))
+
+    def cross_entropies(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+        """The bits per symbol of each text (rows) under each model (columns), and each text's symbols."""
+        ngrams, offsets = ngrams_of(texts)
+        slots = (mix(ngrams) >> np.uint64(64 - self.bits)).view(np.int64)
+        missed = np.flatnonzero(self.ngrams.take(slots) != ngrams)
+        new, which = np.unique(ngrams[missed], return_inverse=True)
+        new_slots, stored = np.unique(mix(new) >> np.uint64(64 - self.bits), return_index=True)
+        self.ngrams[new_slots] = new[stored]
+
+        lengths = np.diff(offsets)
+        totals = np.zeros((len(self.models), len(lengths)))
+        for model, remembered, total in zip(self.models, self.costs, totals):
+            costs, new_costs = remembered.take(slots), -np.log2(model.probabilities(new))
+            costs[missed], remembered[new_slots] = new_costs[which], new_costs[stored]
+            total[lengths > 0] = np.add.reduceat(costs, offsets[:-1][lengths > 0])
+        return (totals / np.maximum(lengths, 1)).T, lengths
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

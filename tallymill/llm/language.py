@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.values import ColumnOrName, column
 from tallymill.llm.arrays import in_slices, lists
-from tallymill.llm.kneser_ney import SYMBOL_BITS, TEXT_SLICE_BYTES, CharacterModel, cross_entropies, train_models
+from tallymill.llm.kneser_ney import SYMBOL_BITS, TEXT_SLICE_BYTES, CharacterModel, Scorer, train_models
 from tallymill.llm.runtime import workspace
 
 UNDETERMINED = "und"
@@ -81,12 +82,17 @@ class LanguageIdentifier:
             sharpness=SHARPNESSES[np.argmin(known[None]["losses"])],
         )
 
+    @cached_property
+    def _scorer(self) -> Scorer:
+        """Made in each task, when it is first needed."""
+        return Scorer(self.models.values())
+
     def _summarise(self, labelled: DataFrame) -> dict[str | None, Mapping]:
         """The moments of the best cross-entropy and the log loss at each sharpness; None is all languages."""
 
         def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, size=TEXT_SLICE_BYTES):
-                entropies, lengths = cross_entropies(self.models.values(), batch["text"])
+                entropies, lengths = self._scorer.cross_entropies(batch["text"])
                 truth = pc.index_in(batch["lang"], pa.array(self.models.keys(), pa.string()))
                 truth = truth.fill_null(-1).to_numpy()
                 is_true = truth[:, None] == np.arange(len(self.models))
@@ -111,7 +117,7 @@ class LanguageIdentifier:
         return {row["lang"]: row for row in summary.collect()}
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        entropies, lengths = cross_entropies(self.models.values(), texts)
+        entropies, lengths = self._scorer.cross_entropies(texts)
         has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         judged = np.flatnonzero(has_letter & bool(self.models))
         best, scores = np.full(len(texts), len(self.models)), np.zeros(len(texts))

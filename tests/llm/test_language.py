@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import jobs
-from tallymill.llm.kneser_ney import cross_entropies, train_models
+from tallymill.llm.kneser_ney import Scorer, train_models
 from tallymill.llm.language import LanguageIdentifier, drop_unidentified
 from tallymill.llm.tables import DOCUMENTS
 from tests.llm.support import documents, rows_of, sample_rows
@@ -60,13 +60,17 @@ def identifier(spark):
     return LanguageIdentifier.fit(documents(spark, labelled(["aa", "bb", "cc"], 200) + unusable))
 
 
-def test_cross_entropy_equals_the_textbook_recursion(spark):
+@pytest.mark.parametrize("memory", [20, 1 << 21])
+def test_cross_entropy_equals_the_textbook_recursion(spark, monkeypatch, memory):
+    monkeypatch.setattr("tallymill.llm.kneser_ney._REMEMBERED_COSTS", memory)
     rows = labelled(["aa", "bb"], 5)
     models = train_models(documents(spark, rows), 10_000)
     texts = [sentence("aa", 99), sentence("bb", 99), "q"]
     expected = [list(map(plain_kneser_ney([r[1] for r in rows if r[2] == lang]), texts)) for lang in models]
     shouted = pa.array(f"12 {text.upper().replace(' ', ', ')}!" for text in texts)
-    assert cross_entropies(models.values(), shouted)[0].T == pytest.approx(np.array(expected))
+    scorer = Scorer(models.values())
+    for _ in ("fresh", "remembered"):
+        assert scorer.cross_entropies(shouted)[0].T == pytest.approx(np.array(expected))
 
 
 def test_a_pruned_model_keeps_its_bound_and_is_a_distribution(spark):
