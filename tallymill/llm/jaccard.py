@@ -258,7 +258,7 @@ def _roots_and_links(rows: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _roots(rows: DataFrame, rule: Similarity) -> DataFrame:
-    """The same roots, without the tiles that could only confirm a connection.
+    """The same roots from pinned rows, without the tiles that could only confirm a connection.
 
     The tiles on and next to the diagonal connect most of any large group. A further link joins two
     components, and at least one of them is not the most widespread in the column where they meet.
@@ -300,7 +300,7 @@ def _grouped_classes(matrix: DataFrame, rule: Similarity, count_links: bool) ->
     """Each class with its ``n_links`` and the ``leader``, the first document of its component."""
     classes = _classes(matrix, rule)
     rows = _placed_rows(matrix, classes)
-    nodes = _roots_and_links(rows, rule) if count_links else _roots(rows, rule).withColumn("links", F.lit(0))
+    nodes = _roots_and_links(rows, rule) if count_links else _roots(pin(rows), rule).withColumn("links", F.lit(0))
     rooted = pin(
         classes.join(nodes.withColumnRenamed("node", "row"), "row", "left").selectExpr(
             "digest", "first", "coalesce(root, row) as root", "copies - 1 + coalesce(links, 0) as n_links"
