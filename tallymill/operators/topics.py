@@ -19,7 +19,7 @@ from tallymill.operators.ordering import top_k
 from tallymill.operators.training import SEED, NotSettled, summed
 from tallymill.sources.scratch import pin
 
-# The model knows this many of the most frequent words; rarer ones say nothing about a topic.
+# The model knows this many words, the most frequent in their language; rarer ones say little about a topic.
 MODEL_WORDS = 100_000
 SMOOTHING = 0.1
 
@@ -34,6 +34,13 @@ def _word_counts(texts: DataFrame, *by: str) -> DataFrame:
     return texts.select("lang", *by, F.explode("words").alias("word")).groupBy("lang", *by, "word").count()
 
 
+def _common_words(texts: DataFrame, size: int) -> pa.Table:
+    """Words compete by their share of their own language, so a large language cannot crowd out a small one."""
+    totals = Lookup(texts.groupBy("lang").agg(F.sum(F.size("words")).alias("total")), ["lang"])
+    ranked = totals.join(_word_counts(texts)).orderBy(F.desc(F.col("count") / F.col("total")), "lang", "word")
+    return ranked.limit(size).toArrow().sort_by([("count", "descending"), ("lang", "ascending"), ("word", "ascending")])
+
+
 def _scorer(vocabulary: pa.Array, log_odds: np.ndarray) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, ...]]:
     """For use in tasks: each text's log likelihood by topic (rows), and each known word's text and number."""
 
@@ -65,7 +72,7 @@ def _expected_counts(texts: DataFrame, vocabulary: pa.Array, log_odds: np.ndarra
 
 def assign_topics(texts: DataFrame, topics: int, model_words: int = MODEL_WORDS) -> DataFrame:
     """Add ``topic_no``, from 0 to ``topics - 1``, to pinned texts. Equal texts share a topic."""
-    common = _word_counts(texts).orderBy(F.desc("count"), "lang", "word").limit(model_words).toArrow()
+    common = _common_words(texts, model_words)
     if not len(common):
         return texts.withColumn("topic_no", F.lit(0))
     vocabulary = pc.binary_join_element_wise(common["lang"], common["word"], " ").combine_chunks()

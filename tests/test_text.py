@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.morphology import guess_lemmas, lemmatise_in_context
+from tallymill.operators.reshape import small_frame
+from tallymill.operators.topics import assign_topics
 from tallymill.plans import advice
 from tallymill.plans.advice_sql import DOCUMENT_TOP_PHRASES
 from tallymill.sources.tables import ADVICE_POSTS, WORD_FORMS
@@ -133,3 +135,11 @@ def test_topics_are_informative_and_named_by_their_typical_words(spark, request,
             assert all(row[4:] == (len(members), [word for _, word in typical[:10]]) for row in members)
             bits += sum(n / total * log2(n * total / (overall[word] * size)) for word, n in counts.items())
         assert bits >= 0.6 or len(posts) < 2000
+
+
+def test_a_small_language_gets_topics_beside_a_large_one(spark):
+    large = [("en", [f"word{(post + step) % 20}" for step in range(5)]) for post in range(400)]
+    small = [("ru", ["сон", "ночь"] * 10), ("ru", ["бег", "зал"] * 10)] * 2
+    texts = small_frame(spark, large + small, "lang string, words array<string>")
+    found = assign_topics(texts, 2, model_words=12).where("lang = 'ru'").collect()
+    assert {row.topic_no for row in found} == {0, 1}
