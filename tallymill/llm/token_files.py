@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import simple8b
@@ -130,15 +130,24 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _overlaps(shards: DataFrame, start: int, stop: int | None) -> Column:
+    """Whether a ``shard`` may hold ids of a stretch, as a range that Parquet's statistics can answer."""
+    shard, begins = F.col("shard"), F.col("shard_start")
+    before_stop = shards if stop is None else shards.where(begins < stop)
+    first, last = before_stop.agg(F.max(F.when(begins <= start, shard)), F.max(shard)).first()
+    return F.lit(False) if last is None else shard.between(first or 0, last)
+
+
 def read_token_files(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids``.
 
     ``start`` and ``stop`` select a stretch of the corpus's ids, as when training resumes. The
-    documents at its ends are cut to it.
+    documents at its ends are cut to it, and the scan skips the shards outside it.
     """
     make_importable(spark)
-    shards = Lookup(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), ["shard"])
-    stored = shards.join(spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents"), "inner")
+    shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+    documents = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
+    stored = Lookup(shards, ["shard"]).join(documents.where(_overlaps(shards, start, stop)), "inner")
     begins = F.col("shard_start") + F.col("position")
     skip = F.greatest(start - begins, F.lit(0))
     take = F.least("n_tokens", F.lit(stop).cast("bigint") - begins) - skip

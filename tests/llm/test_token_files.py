@@ -14,6 +14,7 @@ from tallymill.llm.arrays import offsets_of
 from tallymill.llm.tables import DOCUMENTS
 from tallymill.llm.token_files import decode_documents, encode_documents, read_token_files, write_token_files
 from tests.llm.support import documents, odd_documents, plain_ids, prose, rows_of, sample_rows, tokenizer
+from tests.support import plan_of
 
 FRAGMENTS = [" ", "\n", "\r\t", "\x1c", "\x85", " ", "́", "'s", "ΟΔΟΣ", "<|endoftext|>", "12", "\0"]
 FRAGMENTS += ["word", "J", "̌", ",", "!!", "`", "=", "̸"]
@@ -81,6 +82,19 @@ def test_odd_documents_in_several_shards(spark, tmp_path, many_partitions):
     assert b"".join(r.ids for r in stretch) == b"".join(r.ids for r in stored)[4 * 700 : 4 * 50_001]
 
 
+def test_a_stretch_is_read_from_its_own_shards(spark, tmp_path, many_partitions):
+    folder, rows = str(tmp_path), [(i, " ".join(prose(i, 5))) for i in range(80)]
+    write_token_files(documents(spark, rows), folder, jobs.standard_vocabulary())
+    ids = np.concatenate([plain_ids(text) for _, text in rows])
+    (shard, begins), (_, ends) = sorted(spark.read.parquet(f"{folder}/shards").collect())[2:4]
+
+    plan = plan_of(read_token_files(spark, folder, begins, ends))
+    assert f"GreaterThanOrEqual(shard,{shard})" in plan and f"LessThanOrEqual(shard,{shard})" in plan
+    for start, stop in ((begins, ends), (begins - 1, ends + 1), (0, 0), (len(ids), None)):
+        stretch = sorted(read_token_files(spark, folder, start, stop).select("start", "ids").collect())
+        assert b"".join(row.ids for row in stretch) == ids[start:stop].tobytes()
+
+
 def test_empty_table_and_no_overwriting(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), jobs.standard_vocabulary())
     assert read_token_files(spark, str(tmp_path)).collect() == []
