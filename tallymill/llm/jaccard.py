@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import ArrowColumn, lists, mix, offsets_of, owners_of, pack, ranges, unpack, whole
@@ -32,10 +32,10 @@ from tallymill.llm.components import connected_components, local_roots
 from tallymill.llm.counting import CountOf, in_blocks, map_with_counts
 from tallymill.llm.incidence import Incidence, overlaps
 from tallymill.llm.runtime import workspace
-from tallymill.llm.tables import match_documents
+from tallymill.llm.tables import identity_columns
 from tallymill.llm.words import Words
 from tallymill.operators.joins import salted_join
-from tallymill.operators.ordering import running_totals
+from tallymill.operators.ordering import running_totals, top_k
 from tallymill.sources.scratch import pin
 
 # A row weighs as much as this many shingles at least, which bounds a strip's rows and its entries.
@@ -346,8 +346,11 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 
     Null and blank texts are in no group and stay. Of rows with the same id and text, one stays.
     """
-    firsts = near_duplicate_groups(documents, rule, count_links=False).where("is_first")
-    kept = match_documents(documents, firsts, "left_semi").select(F.struct("*").alias("document"))
-    repeats = Window.partitionBy("document.doc_id", F.xxhash64("document.text"))
-    place = F.row_number().over(repeats.orderBy(F.to_json(F.col("document").dropFields("text"))))
-    return kept.withColumn("place", place).where("place = 1").select("document.*")
+    groups = near_duplicate_groups(documents, rule, count_links=False)
+    # Rows are matched as structs, in which null ids are equal.
+    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
+    identity = F.struct(*identity_columns()).cast(firsts.schema["identity"].dataType)
+    keyed = documents.select(identity.alias("identity"), F.struct("*").alias("document"))
+    # Repeats shrink within each task before the texts are shuffled. With keys of one type, the join reuses that.
+    once = top_k(keyed, 1, [F.to_json(F.col("document").dropFields("text"))], ["identity"])
+    return once.join(firsts, "identity").select("document.*")

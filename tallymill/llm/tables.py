@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.sources.tables import Table
@@ -13,12 +13,15 @@ LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 
 
+def identity_columns() -> list[Column]:
+    """A document's ``doc_id`` and ``text_hash``, which tells apart rows that share an id or have none."""
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash")]
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id``, ``text`` and ``text_hash``, which tells apart rows that share an id or have none."""
-    text = F.col("text").cast("string")
-    return documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")
-    )
+    """Only the ``identity_columns`` and ``text``."""
+    return documents.select(*identity_columns(), F.col("text").cast("string").alias("text"))
 
 
 def match_documents(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:

@@ -12,7 +12,9 @@ from tallymill.llm.components import connected_components, local_roots
 from tallymill.llm.incidence import Incidence, overlaps
 from tallymill.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallymill.operators.reshape import small_frame
+from tallymill.sources.scratch import pin
 from tests.llm.support import assert_equals_sql, documents, odd_documents, prose, rows_of
+from tests.support import plan_of
 
 
 def shingles(text, size):
@@ -148,3 +150,11 @@ def test_components_of_a_shuffled_path_and_a_random_graph(spark):
     directed = [(max(edge), min(edge)) for edge in edges if edge[0] != edge[1]]
     found = connected_components(small_frame(spark, directed, "node bigint, parent bigint"))
     assert rows_of(found) == Counter((node, root) for node, root in enumerate(expected) if node != root)
+
+
+def test_dropping_shuffles_the_texts_once_without_a_broadcast(spark, no_broadcasts):
+    passage = " ".join(prose("copied", 30))
+    kept = drop_near_duplicates(pin(documents(spark, [(1, passage), (2, passage), (3, ""), (None, None)] * 5)))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(kept))
+    assert sum(bool(re.search(r"\b(text|document)#", columns)) for columns in shuffled) == 1
+    assert rows_of(kept, "doc_id", "text") == Counter([(1, passage), (3, ""), (None, None)])
