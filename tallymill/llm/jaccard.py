@@ -270,7 +270,8 @@ def _roots(rows: DataFrame, rule: Similarity) -> DataFrame:
     rooted = rows.join(roots.toDF("row", "root"), "row", "left").withColumn("root", F.coalesce("root", "row"))
     columns = pin(_prefix_columns(rooted, rule, "root"))
     spread = columns.groupBy("column", "root").count()
-    widest = spread.groupBy("column").agg(F.max_by("root", "count").alias("root"))
+    # A retried task must break ties the same way, or two components could each pass for the widest.
+    widest = spread.groupBy("column").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     strays = pin(columns.join(widest, ["column", "root"], "left_anti"))
     meetings = _meetings(strays, columns, "a.root != b.root and abs(a.strip - b.strip) > 1")
     if meetings.isEmpty():
