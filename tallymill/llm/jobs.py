@@ -88,9 +88,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A third is ``held_out`` of training, so accuracy can be measured."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     documents = _documents(spark, data_dir)
-    language = LanguageIdentifier.fit(documents.where(~held_out)).identify("text")
-    identified = documents.select("doc_id", held_out.alias("held_out"), language.alias("language"))
-    return identified.select("doc_id", "held_out", "language.*")
+    identifier = LanguageIdentifier.fit(documents.where(~held_out))
+    return identifier.identify_rows(documents, "doc_id", held_out.alias("held_out"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,38 @@
 A text is read as its lower-case letters, with one space for whatever lies between words. An n-gram
 is one 64-bit number with 16 bits per symbol and the oldest symbol lowest. No symbol is 0, so
 n-grams of all orders differ, and the empty context is 0.
+
+N-grams whose contexts end in the same two symbols are a *family*; a shorter context is one by itself.
+Every task gets the most frequent families, the *head*. What the head lacks is looked up in shards.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import ArrowColumn, SortedHashes, in_slices, mix, offsets_of, runs_of, strings
+from tallymill.llm.arrays import (
+    ArrowColumn,
+    SortedHashes,
+    in_slices,
+    lists,
+    mix,
+    offsets_of,
+    pack,
+    runs_of,
+    strings,
+    unpack,
+)
 from tallymill.operators.joins import Lookup, union_all
 from tallymill.sources.scratch import pin
 
@@ -32,6 +48,9 @@ TEXT_SLICE_BYTES = 1 << 20
 _COUNTS_PER_TASK = 1 << 20
 # A task remembers about this many costs, over all languages.
 _REMEMBERED_COSTS = 1 << 21
+# A shard holds about this many n-grams, and one task looks up about this many in it.
+_SHARD_NGRAMS = 1 << 18
+_LOOKUPS_PER_TASK = 1 << 20
 
 
 @cache
@@ -111,6 +130,11 @@ class Scorer:
     def cross_entropies(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The bits per symbol of each text (rows) under each model (columns), and each text's symbols."""
         ngrams, offsets = ngrams_of(texts)
+        lengths = np.diff(offsets)
+        return self.total_costs(ngrams, offsets) / np.maximum(lengths, 1)[:, None], lengths
+
+    def total_costs(self, ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The bits of each item of a ragged array of n-grams (rows) under each model (columns)."""
         slots = (mix(ngrams) >> np.uint64(64 - self.bits)).view(np.int64)
         missed = np.flatnonzero(self.ngrams.take(slots) != ngrams)
         new, which = np.unique(ngrams[missed], return_inverse=True)
@@ -123,7 +147,127 @@ class Scorer:
             costs, new_costs = remembered.take(slots), -np.log2(model.probabilities(new))
             costs[missed], remembered[new_slots] = new_costs[which], new_costs[stored]
             total[lengths > 0] = np.add.reduceat(costs, offsets[:-1][lengths > 0])
-        return (totals / np.maximum(lengths, 1)).T, lengths
+        return totals.T
+
+
+def _models_of(entries: pa.Table, languages: Iterable[str]) -> dict[str, CharacterModel]:
+    entries, models = entries.sort_by("ngram"), {}
+    for lang in languages:
+        own = entries.filter(pc.equal(entries["lang"], lang))
+        ngrams, orders, shares = (own[name].to_numpy() for name in ("ngram", "order", "share"))
+        models[lang] = CharacterModel(ngrams.view(np.uint64), orders, shares)
+    return models
+
+
+def _families(ngrams: np.ndarray) -> np.ndarray:
+    return _context(ngrams, ORDER) >> np.uint64(SYMBOL_BITS * (ORDER - 3))
+
+
+def _shards_of_entry(side: int) -> Column:
+    """Shards are a square grid over a family's two symbols. Short n-grams go to all that back off to them."""
+    older, newer = F.col("family") % (1 << SYMBOL_BITS) % side, F.shiftright("family", SYMBOL_BITS) % side
+    return (
+        F.when(F.col("order") == 1, F.sequence(F.lit(0), F.lit(side * side - 1)))
+        .when(F.col("order") == 2, F.sequence(older * side, older * side + side - 1))
+        .otherwise(F.array(newer * side + older))
+    )
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+@dataclass(frozen=True, eq=False)
+class LanguageModels(Mapping[str, CharacterModel]):
+    """The head of each language's model. Unless that is all, its ``families`` and a grid of ``shards``."""
+
+    head: Mapping[str, CharacterModel]
+    families: _HashArray | None = None
+    shards: DataFrame | None = None
+    side: int = 0
+
+    def __getitem__(self, lang: str) -> CharacterModel:
+        return self.head[lang]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.head)
+
+    def __len__(self) -> int:
+        return len(self.head)
+
+    def __getstate__(self) -> dict:
+        """Shards reach tasks only by a join."""
+        return {**vars(self), "shards": None}
+
+    @property
+    def is_sharded(self) -> bool:
+        return self.families is not None
+
+    def costs(self, texts: DataFrame) -> DataFrame:
+        """For each row of ``key`` and ``text``: its ``key``, ``length`` in symbols and ``bits`` by language."""
+        schema = texts.select("key").schema.toDDL() + ", length bigint, bits array<double>, missed binary"
+        scored = texts.select("key", "text").mapInArrow(self._score_by_head, schema)
+        if not self.is_sharded:
+            return scored.drop("missed")
+        scored = pin(scored.withColumn("row", F.monotonically_increasing_id()))
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda head, rest: head + rest), "bits")
+        return scored.join(self._score_by_shards(scored), "row", "left").select("key", "length", bits.alias("bits"))
+
+    def _is_in_head(self, ngrams: np.ndarray) -> np.ndarray:
+        """Whether the head has each n-gram's family and all those that it backs off to."""
+        families = _families(ngrams)
+        return np.all([self.families[families >> np.uint64(SYMBOL_BITS * lost)] for lost in range(3)], axis=0)
+
+    def _score_by_head(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(self.values())
+        for batch in in_slices(batches, size=TEXT_SLICE_BYTES):
+            ngrams, offsets = ngrams_of(batch["text"])
+            missed, known_offsets = ngrams[:0], offsets
+            if self.is_sharded:
+                is_known = self._is_in_head(ngrams)
+                ngrams, missed, known_offsets = ngrams[is_known], ngrams[~is_known], offsets_of(is_known)[offsets]
+            yield pa.record_batch(
+                {
+                    "key": batch["key"],
+                    "length": np.diff(offsets),
+                    "bits": _as_lists(scorer.total_costs(ngrams, known_offsets)),
+                    "missed": pack(missed, offsets - known_offsets),
+                }
+            )
+
+    def _score_by_shards(self, scored: DataFrame) -> DataFrame:
+        """The bits of each ``row``'s ``missed`` n-grams, as ``rest``. A busy shard is copied to several tasks."""
+        side, languages = self.side, list(self)
+
+        def address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, "missed"):
+                ngrams, offsets = unpack(batch["missed"], np.uint64)
+                newer, older = np.divmod(_families(ngrams).view(np.int64), 1 << SYMBOL_BITS)
+                wanted = newer % side * side + older % side
+                order = np.argsort(wanted, kind="stable")
+                shards, runs = runs_of(wanted[order])
+                rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))[order]
+                yield pa.record_batch({"shard": shards, "rows": pack(rows, runs), "ngrams": pack(ngrams[order], runs)})
+
+        def look_up(requests: pa.Table, entries: pa.Table) -> pa.Table:
+            rows, offsets = runs_of(unpack(requests["rows"], np.int64)[0])
+            scorer = Scorer(_models_of(entries, languages).values())
+            rest = scorer.total_costs(unpack(requests["ngrams"], np.uint64)[0], offsets)
+            return pa.table({"row": rows, "rest": _as_lists(rest)})
+
+        requests = scored.select("row", "missed").mapInArrow(address, "shard bigint, rows binary, ngrams binary")
+        needed = F.ceil(F.sum(F.length("ngrams")) / (8 * _LOOKUPS_PER_TASK))
+        copies = Lookup(pin(requests.groupBy("shard").agg(needed.alias("copies"))), ["shard"])
+
+        def by_task(rows: DataFrame, copy: Column) -> GroupedData:
+            # Both sides descend from ``copies``; naming the columns anew lets Spark tell them apart.
+            dealt = copies.join(rows).select(copy, *rows.columns).toDF("copy", *rows.columns)
+            return dealt.groupBy("copy", "shard")
+
+        one, every = F.pmod(F.xxhash64("rows"), F.col("copies")), F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        paired = by_task(requests, one).cogroup(by_task(self.shards, every))
+        sums = F.array(*[F.sum(F.col("rest")[i]) for i in range(len(languages))])
+        return paired.applyInArrow(look_up, "row bigint, rest array<double>").groupBy("row").agg(sums.alias("rest"))
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +302,11 @@ def _counts_of_all_orders(labelled: DataFrame) -> DataFrame:
     return pin(union_all(*[counts.withColumn("order", F.lit(order)) for order, counts in orders.items()]))
 
 
-def train_models(labelled: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang``, from all of its ``text``.
+def train_models(labelled: DataFrame, max_ngrams: int, keep: Callable[[DataFrame], DataFrame] = pin) -> LanguageModels:
+    """A model for each ``lang``, with every n-gram of all of its ``text``.
 
-    Counts, discounts and shares are exact. If the models have more than ``max_ngrams`` n-grams
-    together, those with the least part of their language's counts are not stored, and their
-    probability passes to the shorter contexts. That bounds what is collected and broadcast.
+    ``max_ngrams`` bounds the head, which is collected and broadcast, and has no effect on costs.
+    If the models have more n-grams together, ``keep`` stores all of them as shards.
     """
     counts = _counts_of_all_orders(labelled)
     n = F.col("n")
@@ -174,19 +317,32 @@ def train_models(labelled: DataFrame, max_ngrams: int) -> dict[str, CharacterMod
     )
     context = F.expr(f"ngram & (shiftleft(1L, {SYMBOL_BITS} * (order - 1)) - 1)")
     share = (n - F.col("discount")) / F.sum(n).over(Window.partitionBy("lang", context))
-    rarity = F.floor(4 * F.log2(F.col("total") / n))
+    family = F.call_function("shiftright", context, F.expr(f"{SYMBOL_BITS} * greatest(order - 3, 0)"))
     discounted = Lookup(totals, ["lang", "order"]).join(counts)
-    entries = pin(discounted.select("lang", "ngram", "order", share.alias("share"), rarity.alias("rarity")))
-
-    rarest, stored = -1, 0
-    for level, count in sorted(entries.groupBy("rarity").count().collect()):
-        stored += count
+    stored = ["lang", "ngram", "order", "share"]
+    entries = discounted.withColumns({"share": share, "family": family, "part": n / F.col("total")})
+    entries = pin(entries.select(*stored, "family", "part"))
+
+    sizes = dict(entries.groupBy("lang").count().collect())
+    languages, size = sorted(sizes), sum(sizes.values())
+    if size <= max_ngrams:
+        return LanguageModels(_models_of(entries.select(*stored).toArrow(), languages))
+
+    head = entries.join(_frequent_families(entries, max_ngrams), "family").select(*stored, "family").toArrow()
+    families = np.unique(head["family"].to_numpy()).view(np.uint64)
+    side = math.ceil(math.sqrt(size / _SHARD_NGRAMS))
+    shards = keep(entries.select(F.explode(_shards_of_entry(side)).alias("shard"), *stored))
+    is_held = _HashArray(families, np.ones(len(families), bool), False)
+    return LanguageModels(_models_of(head, languages), is_held, shards, side)
+
+
+def _frequent_families(entries: DataFrame, max_ngrams: int) -> DataFrame:
+    """The families with the largest parts of their languages' counts, with ``max_ngrams`` entries at most."""
+    rarity = F.floor(-4 * F.log2(F.sum("part")))
+    families = pin(entries.groupBy("family").agg(F.count("*").alias("size"), rarity.alias("rarity")))
+    levels, stored = [], 0
+    for level, size in sorted(families.groupBy("rarity").sum("size").collect()):
+        stored += size
         if stored <= max_ngrams:
-            rarest = level
-    table = entries.where(F.col("rarity") <= rarest).drop("rarity").toArrow().sort_by("ngram")
-    models = {}
-    for lang in sorted(pc.unique(table["lang"]).to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        ngrams, orders, shares = (own[name].to_numpy() for name in ("ngram", "order", "share"))
-        models[lang] = CharacterModel(ngrams.view(np.uint64), orders, shares)
-    return models
+            levels.append(level)
+    return families.where(F.col("rarity").isin(levels)).select("family")

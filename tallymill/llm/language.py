@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import ColumnOrName, column
-from tallymill.llm.arrays import in_slices, lists
-from tallymill.llm.kneser_ney import SYMBOL_BITS, TEXT_SLICE_BYTES, CharacterModel, Scorer, train_models
+from tallymill.llm.arrays import in_slices, lists, whole
+from tallymill.llm.kneser_ney import SYMBOL_BITS, TEXT_SLICE_BYTES, LanguageModels, Scorer, train_models
 from tallymill.llm.runtime import workspace
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
+# Every task gets at most this many n-grams; the others are looked up by a join.
 MAX_NGRAMS = 2_000_000
 FALSE_REJECTION_BOUND = 0.01
 
@@ -31,6 +32,12 @@ LEAST_CALIBRATION_TEXTS = 30
 # The values tried for the factor that turns differences in cross-entropy into log odds.
 SHARPNESSES = tuple(2.0 ** (step / 2) for step in range(-8, 3))
 
+_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, LETTER).fill_null(False)
+
 
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     """Neighbouring characters are not independent evidence, so it grows as the root of the length."""
@@ -42,7 +49,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
 class LanguageIdentifier:
     """A character model per language, and the bits per character beyond which each is not believed."""
 
-    models: Mapping[str, CharacterModel]
+    models: LanguageModels
     limits: Mapping[str, float] = field(default_factory=dict)
     sharpness: float = 1.0
 
@@ -63,13 +70,13 @@ class LanguageIdentifier:
         labelled = documents.select(*[F.col(name).cast("string").alias(name) for name in ("lang", "text")])
         labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-        with workspace(documents.sparkSession):
-            identifier = cls(train_models(labelled.where(~calibrates), max_ngrams))
+        with workspace(documents.sparkSession) as keep:
+            identifier = cls(train_models(labelled.where(~calibrates), max_ngrams, keep))
             summary = identifier._summarise(labelled.where(calibrates))
             if unlearned := sorted(summary.keys() - {None, *identifier.models}):
                 # These have so few texts that all fell to calibration, so they learn from those.
                 learns = ~calibrates | F.col("lang").isin(unlearned)
-                identifier = cls(train_models(labelled.where(learns), max_ngrams))
+                identifier = cls(train_models(labelled.where(learns), max_ngrams, keep))
 
         known = {lang: row for lang, row in summary.items() if row["n"] >= LEAST_CALIBRATION_TEXTS}
         if None not in known:
@@ -87,13 +94,18 @@ class LanguageIdentifier:
         """Made in each task, when it is first needed."""
         return Scorer(self.models.values())
 
+    def _entropies(self, costs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        lengths = costs["length"].to_numpy()
+        bits = whole(costs["bits"]).flatten().to_numpy().reshape(len(costs), len(self.models))
+        return bits / np.maximum(lengths, 1)[:, None], lengths
+
     def _summarise(self, labelled: DataFrame) -> dict[str | None, Mapping]:
         """The moments of the best cross-entropy and the log loss at each sharpness; None is all languages."""
 
         def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, size=TEXT_SLICE_BYTES):
-                entropies, lengths = self._scorer.cross_entropies(batch["text"])
-                truth = pc.index_in(batch["lang"], pa.array(self.models.keys(), pa.string()))
+            for batch in batches:
+                entropies, lengths = self._entropies(batch)
+                truth = pc.index_in(batch["key"], pa.array(list(self.models), pa.string()))
                 truth = truth.fill_null(-1).to_numpy()
                 is_true = truth[:, None] == np.arange(len(self.models))
                 losses = np.column_stack(
@@ -101,13 +113,14 @@ class LanguageIdentifier:
                 )
                 yield pa.record_batch(
                     {
-                        "lang": batch["lang"],
+                        "lang": batch["key"],
                         "bits": pa.array(entropies.min(axis=1, initial=np.inf), mask=truth < 0),
                         "losses": lists(losses.reshape(-1), len(SHARPNESSES) * np.arange(len(batch) + 1)),
                     }
                 )
 
-        measured = labelled.mapInArrow(measure, "lang string, bits double, losses array<double>")
+        costs = self.models.costs(labelled.withColumnRenamed("lang", "key"))
+        measured = costs.mapInArrow(measure, "lang string, bits double, losses array<double>")
         summary = measured.rollup("lang").agg(
             F.count("bits").alias("n"),
             F.avg("bits").alias("mean"),
@@ -116,12 +129,11 @@ class LanguageIdentifier:
         )
         return {row["lang"]: row for row in summary.collect()}
 
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
-        entropies, lengths = self._scorer.cross_entropies(texts)
-        has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+    def _judge(self, entropies: np.ndarray, lengths: np.ndarray, has_letter: pa.Array) -> pa.StructArray:
+        has_letter = has_letter.to_numpy(zero_copy_only=False)
         judged = np.flatnonzero(has_letter & bool(self.models))
-        best, scores = np.full(len(texts), len(self.models)), np.zeros(len(texts))
-        bits = np.full(len(texts), np.nan)
+        best, scores = np.full(len(lengths), len(self.models)), np.zeros(len(lengths))
+        bits = np.full(len(lengths), np.nan)
         if len(judged):
             entropies = entropies[judged]
             best[judged], bits[judged] = entropies.argmin(axis=1), entropies.min(axis=1)
@@ -145,17 +157,45 @@ class LanguageIdentifier:
 
         A null, empty or letterless text is ``und`` with score 0, and rejected. If no language was
         learned, every other text is ``und`` too, but is not rejected.
+
+        A column cannot join in shards, so models that have any need ``identify_rows``.
         """
+        if self.models.is_sharded:
+            raise ValueError("these models are stored in shards; use identify_rows")
+
+        def judge(texts: pa.Array) -> pa.Array:
+            return self._judge(*self._scorer.cross_entropies(texts), _has_letter(texts))
 
         def identify(texts: pa.Array) -> pa.Array:
             slices = in_slices([pa.record_batch({"text": texts})], size=TEXT_SLICE_BYTES)
-            return pa.concat_arrays([self._identify(batch["text"]) for batch in slices])
+            return pa.concat_arrays([judge(batch["text"]) for batch in slices])
+
+        return F.arrow_udf(identify, _VERDICT)(column(text).cast("string"))
+
+    def identify_rows(self, documents: DataFrame, *kept: ColumnOrName) -> DataFrame:
+        """Each row's ``kept`` columns and the fields of ``identify`` for its ``text``, with models of any size."""
+        text = F.col("text").cast("string")
+        if not self.models.is_sharded:
+            identified = documents.select(F.struct(*kept).alias("kept"), self.identify(text).alias("language"))
+            return identified.select("kept.*", "language.*")
+
+        def judge(costs: pa.Array, has_letter: pa.Array) -> pa.Array:
+            return self._judge(*self._entropies(pa.RecordBatch.from_struct_array(costs)), has_letter)
 
-        result = "lang_pred string, score double, cross_entropy double, rejected boolean"
-        return F.arrow_udf(identify, result)(column(text).cast("string"))
+        key = F.struct(F.struct(*kept).alias("kept"), F.arrow_udf(_has_letter, "boolean")(text).alias("has_letter"))
+        language = F.arrow_udf(judge, _VERDICT)(F.struct("length", "bits"), "key.has_letter")
+        with workspace(documents.sparkSession) as keep:
+            costs = self.models.costs(documents.select(key.alias("key"), text.alias("text")))
+            return keep(costs.select("key.kept", language.alias("language")).select("kept.*", "language.*"))
 
 
 def drop_unidentified(documents: DataFrame, identifier: LanguageIdentifier | None = None) -> DataFrame:
     """The rows whose text is not rejected, unchanged. By default the models learn from these rows."""
     identifier = identifier or LanguageIdentifier.fit(documents)
-    return documents.where(~identifier.identify("text")["rejected"])
+    if not identifier.models.is_sharded:
+        return documents.where(~identifier.identify("text")["rejected"])
+    digest = F.sha2(documents["text"].cast("string"), 256)
+    with workspace(documents.sparkSession) as keep:
+        identified = identifier.identify_rows(documents, digest.alias("digest"))
+        rejected = keep(identified.where("rejected").select("digest").distinct())
+    return documents.join(rejected, digest.eqNullSafe(rejected["digest"]), "left_anti")

@@ -11,6 +11,7 @@ from tallymill.llm.kneser_ney import Scorer, train_models
 from tallymill.llm.language import LanguageIdentifier, drop_unidentified
 from tallymill.llm.tables import DOCUMENTS
 from tests.llm.support import documents, rows_of, sample_rows
+from tests.support import assert_same_rows
 
 # The syllables of four made-up languages.
 SYLLABLES = {
@@ -81,6 +82,21 @@ def test_a_pruned_model_keeps_its_bound_and_is_a_distribution(spark):
     assert model.probabilities(context | every_symbol).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("max_ngrams", [0, 600])
+def test_results_do_not_depend_on_how_many_ngrams_tasks_get(spark, monkeypatch, identifier, max_ngrams):
+    monkeypatch.setattr("tallymill.llm.kneser_ney._SHARD_NGRAMS", 150)
+    monkeypatch.setattr("tallymill.llm.kneser_ney._LOOKUPS_PER_TASK", 500)
+    sharded = LanguageIdentifier.fit(documents(spark, labelled(["aa", "bb", "cc"], 200)), max_ngrams=max_ngrams)
+    assert sharded.limits == pytest.approx(identifier.limits, rel=1e-9)
+
+    texts = [None, "", "12", "Kam.", "ka\U00010400mi 語語語", *[sentence(lang, 1000) for lang in SYLLABLES] * 2]
+    source = documents(spark, [(i % 3 or None, text) for i, text in enumerate(texts)])
+    expected = source.select("doc_id", "text", identifier.identify("text").alias("language"))
+    found = sharded.identify_rows(source, "doc_id", "text")
+    assert_same_rows(found.collect(), expected.select("doc_id", "text", "language.*").collect())
+    assert rows_of(drop_unidentified(source, sharded)) == rows_of(drop_unidentified(source, identifier))
+
+
 def test_new_texts_of_any_length_are_identified(spark, identifier):
     cases = [(lang, words) for lang in ("aa", "bb", "cc") for words in (5, 50, 50)] + [("bb", 300_000)]
     results = identified(spark, identifier, [sentence(lang, 1000, words) for lang, words in cases])
