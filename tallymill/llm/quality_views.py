@@ -6,7 +6,7 @@ its metadata: source, language, size and layout, but not one word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,7 @@ Rows = pa.Table | pa.RecordBatch
 CATEGORIES = ("source", "lang")
 CATEGORY_SLOTS = 64
 TOKEN_SLOT_BITS = 22
-# The text classifier uses at most this many tokens, each with at least this G statistic.
-TELLING_TOKENS = 384
+# The text classifier uses every token with at least this G statistic.
 LEAST_EVIDENCE = 8.0
 
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
@@ -78,6 +77,60 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    sums, is_filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
+    sums[is_filled] = np.add.reduceat(values, offsets[:-1][is_filled])
+    return sums
+
+
+@dataclass(frozen=True)
+class Indicators:
+    """A sparse matrix of 0 and 1, ``width`` columns wide: the columns of each row's ones, as a ragged array."""
+
+    columns: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return _sums(weights.take(self.columns), self.offsets)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.offsets)), self.width)
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` to a twentieth of its length; the next Newton step mends the rest."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    error = residual @ residual
+    enough = error / 20**2
+    while error > enough:
+        image = times(direction)
+        stride = error / (direction @ image)
+        solution, residual, earlier = solution + stride * direction, residual - stride * image, error
+        error = residual @ residual
+        direction = residual + error / earlier * direction
+    return solution
+
+
+def _dense_step(features: np.ndarray, errors: np.ndarray, variances: np.ndarray, pull: np.ndarray, ridge: float):
+    design = np.column_stack([features, np.ones(len(errors), np.float32)])
+    weighted = design * np.sqrt(variances).astype(design.dtype)[:, None]
+    slope = design.T @ errors.astype(design.dtype) + pull
+    return np.linalg.solve(weighted.T @ weighted + ridge * np.eye(len(pull)), slope)
+
+
+def _sparse_step(features: Indicators, errors: np.ndarray, variances: np.ndarray, pull: np.ndarray, ridge: float):
+    """The Hessian would grow with the square of the width, so only its products are formed."""
+
+    def gathered(values: np.ndarray) -> np.ndarray:
+        return np.append(features.column_sums(values), values.sum())
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        return gathered(variances * Logistic(direction).log_odds(features)) + ridge * direction
+
+    return _conjugate_gradients(curvature, gathered(errors) + pull)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Ridge logistic regression; the last weight is the intercept."""
@@ -85,34 +138,33 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float, prior: float = 0.0) -> Logistic:
+    def fit(cls, features: np.ndarray | Indicators, labels: np.ndarray, ridge: float, prior: float = 0.0) -> Logistic:
         """Newton steps, halved until they help. Weights shrink to ``prior``, and the intercept to 0."""
-        design = np.column_stack([features, np.ones(len(labels), np.float32)])
-        centre = np.append(np.full(features.shape[1], prior), 0.0)
+        is_sparse = isinstance(features, Indicators)
+        width, newton_step = (features.width, _sparse_step) if is_sparse else (features.shape[1], _dense_step)
+        centre = np.append(np.full(width, prior), 0.0)
 
         def loss(weights: np.ndarray) -> float:
-            log_odds = (design @ weights.astype(design.dtype)).astype(float)
+            log_odds = cls(weights).log_odds(features)
             return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + ridge * np.square(weights - centre).sum() / 2
 
         weights, gain = centre, np.inf
         while gain > 1e-2:
-            chances = probability(design @ weights.astype(design.dtype))
-            weighted = design * np.sqrt(chances * (1 - chances))[:, None]
-            slope = design.T @ (chances - labels).astype(design.dtype) + ridge * (weights - centre)
-            step = np.linalg.solve(weighted.T @ weighted + ridge * np.eye(len(weights)), slope)
+            chances = probability(cls(weights).log_odds(features))
+            step = newton_step(features, chances - labels, chances * (1 - chances), ridge * (weights - centre), ridge)
             before = loss(weights)
             while (gain := before - loss(weights - step)) < 0:
                 step /= 2
             weights = weights - step
         return cls(weights)
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, features: np.ndarray | Indicators) -> np.ndarray:
         return features @ self.weights[:-1] + self.weights[-1]
 
 
 @dataclass(frozen=True)
 class TextView:
-    """Whether a document holds each of the tokens that tell the classes apart best."""
+    """Whether a document holds each of the tokens that tell the classes apart."""
 
     slots: np.ndarray
 
@@ -129,17 +181,14 @@ class TextView:
 
         n, positives = len(labels), labels.sum()
         evidence = 2 * (fit_of(hits, holding) + fit_of(positives - hits, n - holding) - fit_of(positives, n))
-        telling = np.flatnonzero(evidence >= LEAST_EVIDENCE)
-        return cls(slots[telling[np.argsort(-evidence[telling], kind="stable")[:TELLING_TOKENS]]])
+        return cls(slots[evidence >= LEAST_EVIDENCE])
 
-    def features(self, rows: Rows) -> np.ndarray:
+    def features(self, rows: Rows) -> Indicators:
         tokens, offsets = unpack(rows["tokens"], np.int32)
-        numbers = np.zeros(1 << TOKEN_SLOT_BITS, np.int16)
+        numbers = np.zeros(1 << TOKEN_SLOT_BITS, np.int32)
         numbers[self.slots] = np.arange(len(self.slots)) + 1
         held = np.flatnonzero(numbers.take(tokens))
-        features = np.zeros((len(rows), len(self.slots)), np.float32)
-        features[np.searchsorted(offsets, held, "right") - 1, numbers[tokens[held]] - 1] = 1
-        return features
+        return Indicators(numbers[tokens[held]].astype(np.intp) - 1, np.searchsorted(held, offsets), len(self.slots))
 
 
 @dataclass(frozen=True)

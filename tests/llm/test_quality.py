@@ -5,6 +5,7 @@ import pytest
 
 from tallymill.llm import jobs
 from tallymill.llm.quality import CoTraining, score_documents
+from tallymill.llm.quality_views import Indicators, Logistic
 from tallymill.llm.tables import DOCUMENTS, LABELS
 from tests.llm.support import documents, odd_documents, prose, rows_of, sample_rows, with_clashes
 from tests.support import frame
@@ -40,6 +41,27 @@ def test_each_view_learns_what_only_the_other_could_teach_it(spark):
     assert min(margins(2)) > 0.8
 
 
+def test_every_word_of_a_wide_telling_vocabulary_counts(spark):
+    rows = [(i, f"w{i // 2 % 500 if i % 2 else 999:03} n{i:05}") for i in range(12_000)]
+    rows = [(i, f"{text} w{(i // 2 + 1) % 500 if i % 2 else 998:03}") for i, text in rows]
+    probes = [(20_000 + word, f"w{word:03}") for word in range(500)] + [(30_000, "w777")]
+    labels = frame(spark, LABELS, [(i, None, i % 2) for i, _ in rows])
+    scores = score_documents(documents(spark, rows + probes), labels, ["toxic"], CoTraining(rounds=0))
+    by_text = dict(scores.where("doc_id >= 20000").select("doc_id", "toxic.text").collect())
+    unknown = by_text.pop(30_000)
+    assert sum(score > unknown for score in by_text.values()) == 500
+
+
+def test_sparse_and_dense_features_give_the_same_regression():
+    chance = np.random.default_rng(0)
+    dense = (chance.random((400, 30)) < 0.1).astype(np.float32)
+    labels = (dense @ chance.normal(size=30) + chance.normal(size=400) > 0).astype(int)
+    rows, columns = np.nonzero(dense)
+    sparse = Indicators(columns, np.searchsorted(rows, np.arange(401)), 30)
+    expected = Logistic.fit(dense, labels, 0.3).log_odds(dense)
+    assert Logistic.fit(sparse, labels, 0.3).log_odds(sparse) == pytest.approx(expected, abs=0.01)
+
+
 def test_held_out_accuracy_and_calibration(spark, sample_dir):
     labels = LABELS.read(spark, sample_dir).where("doc_id % 4 != 0")
     scores = score_documents(DOCUMENTS.read(spark, sample_dir), labels, ["quality", "toxic"])
