@@ -33,6 +33,8 @@ SHAPES = {
     "hex": (r"[0-9a-f]{16,}", 16),
 }
 SUSPECT = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+# A run that mixes the signs of both base64 alphabets is split at those of one, of the other, and of both.
+_PARTS = tuple(re.compile(rf"([A-Za-z0-9{signs}]{{20,}})={{0,2}}") for signs in ("_-", "+/", ""))
 
 FALSE_DISCOVERY_RATE = 0.005
 PLACEHOLDER = "[REDACTED]"
@@ -58,14 +60,24 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
+def _tokens(run: re.Match) -> Iterator[re.Match]:
+    """The run itself or, if no alphabet holds it, its distinct long parts, outer ones first."""
+    if infer_encoding(run[1]):
+        yield run
+        return
+    parts = {part.span(1): part for pattern in _PARTS for part in pattern.finditer(run.string, *run.span())}
+    yield from sorted(parts.values(), key=lambda part: (part.start(), -part.end()))
+
+
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, Span, int, int]]:
     """The row, span, length class and grade of each suspect. Lengths double from class to class."""
-    for row, match in _matches(texts, SUSPECT):
-        if encoding := infer_encoding(match[1]):
-            name, alphabet = encoding
-            p_value = max(randomness(match[1], alphabet), LEAST_P_VALUE)
-            grade = math.floor(-GRADES_PER_DECADE * math.log10(p_value))
-            yield row, Span(name, *match.span()), len(match[1]).bit_length(), grade
+    for row, run in _matches(texts, SUSPECT):
+        for match in _tokens(run):
+            if encoding := infer_encoding(match[1]):
+                name, alphabet = encoding
+                p_value = max(randomness(match[1], alphabet), LEAST_P_VALUE)
+                grade = math.floor(-GRADES_PER_DECADE * math.log10(p_value))
+                yield row, Span(name, *match.span()), len(match[1]).bit_length(), grade
 
 
 def _count_grades(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
