@@ -1,6 +1,6 @@
 """Grouping each language's texts into topics, as a mixture of word distributions fitted by EM.
 
-Every step is one pass over all texts for all languages. The input has one row per text, with its
+Every step covers all words of all texts for all languages. The input has one row per text, with its
 ``lang`` and its ``words``, of which there is at least one.
 """
 
@@ -11,15 +11,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Lookup
-from tallymill.operators.ordering import top_k
-from tallymill.operators.training import SEED, NotSettled, summed
+from tallymill.operators.joins import Lookup, salted_join
+from tallymill.operators.ordering import places, top_k
+from tallymill.operators.training import SEED, NotSettled, cached, summed
 from tallymill.sources.scratch import pin
 
-# The model knows this many words, the most frequent in their language; rarer ones say little about a topic.
+# A model of up to this many words is sent to every task; a larger one stays in a table and is joined in.
 MODEL_WORDS = 100_000
 SMOOTHING = 0.1
 
@@ -28,19 +28,14 @@ SETTLED_GAIN = 0.002
 STEP_LIMIT = 200
 # The first guess gives every word a random weight in every topic, with this spread of its logarithm.
 INITIAL_SPREAD = 0.5
+# Tasks draw the weights of this many words at a time.
+_DRAWN_WORDS = 1 << 16
 
 
 def _word_counts(texts: DataFrame, *by: str) -> DataFrame:
     return texts.select("lang", *by, F.explode("words").alias("word")).groupBy("lang", *by, "word").count()
 
 
-def _common_words(texts: DataFrame, size: int) -> pa.Table:
-    """Words compete by their share of their own language, so a large language cannot crowd out a small one."""
-    totals = Lookup(texts.groupBy("lang").agg(F.sum(F.size("words")).alias("total")), ["lang"])
-    ranked = totals.join(_word_counts(texts)).orderBy(F.desc(F.col("count") / F.col("total")), "lang", "word")
-    return ranked.limit(size).toArrow().sort_by([("count", "descending"), ("lang", "ascending"), ("word", "ascending")])
-
-
 def _scorer(vocabulary: pa.Array, log_odds: np.ndarray) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, ...]]:
     """For use in tasks: each text's log likelihood by topic (rows), and each known word's text and number."""
 
@@ -70,27 +65,95 @@ def _expected_counts(texts: DataFrame, vocabulary: pa.Array, log_odds: np.ndarra
     return totals[:-1].reshape(log_odds.shape), totals[-1] / totals[:-1].sum()
 
 
+def _settled[Model](model: Model, improve: Callable[[Model], tuple[Model, float]]) -> Model:
+    earlier = -np.inf
+    for _ in range(STEP_LIMIT):
+        model, likelihood = improve(model)
+        if likelihood - earlier < SETTLED_GAIN:
+            return model
+        earlier = likelihood
+    raise NotSettled(f"the topics still improve after {STEP_LIMIT} steps")
+
+
+def _first_guess(words: DataFrame, topics: int) -> DataFrame:
+    """Each word's ``counts`` by topic, from the same random numbers as if all were drawn in one array."""
+    numbered = pin(places(words, [F.desc("count"), "lang", "word"]))
+    size, chance, states = numbered.count(), np.random.default_rng(SEED), {}
+    for topic in range(topics):
+        for block, first in enumerate(range(0, size, _DRAWN_WORDS)):
+            states[topic, block] = chance.bit_generator.state
+            chance.lognormal(0, INITIAL_SPREAD, min(_DRAWN_WORDS, size - first))
+
+    def draw(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        within, counts = (block["place"].to_numpy() - 1) % _DRAWN_WORDS, []
+        for topic in range(topics):
+            chance.bit_generator.state = states[topic, key[0].as_py()]
+            counts.append(block["count"].to_numpy() * chance.lognormal(0, INITIAL_SPREAD, len(block))[within])
+        return block.select(["lang", "word"]).append_column("counts", pa.array(np.transpose(counts).tolist()))
+
+    blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / _DRAWN_WORDS)).groupBy("block")
+    return blocks.applyInArrow(draw, "lang string, word string, counts array<double>")
+
+
+def _assign_by_joins(texts: DataFrame, topics: int) -> DataFrame:
+    """The same fit with the model in a table. Texts with the same words are scored once, as one ``bag``."""
+    bag, term = F.struct("lang", F.sort_array("words").alias("words")), F.struct("lang", "word").alias("term")
+    bags = texts.groupBy(bag.alias("_bag")).agg(F.count("*").alias("copies"))
+    bags = pin(bags.withColumn("bag_no", F.monotonically_increasing_id()))
+    uses = bags.select("bag_no", "copies", "_bag.lang", F.explode("_bag.words").alias("word"))
+    total = uses.agg(F.sum("copies")).first()[0]
+
+    def sums(name: str) -> Column:
+        return F.array(*[F.sum(F.col(name)[topic]) for topic in range(topics)])
+
+    def normalised(counts: DataFrame) -> DataFrame:
+        smoothed = pin(counts.withColumn("counts", F.transform("counts", lambda count: count + SMOOTHING)))
+        totals = Lookup(smoothed.groupBy("lang").agg(sums("counts").alias("totals")), ["lang"])
+        log_odds = F.zip_with("counts", "totals", lambda count, of_all: F.log(count / of_all))
+        return totals.join(smoothed).select(term, log_odds.alias("log_odds"))
+
+    def scored(model: DataFrame) -> DataFrame:
+        weighted = salted_join(uses.select("bag_no", "copies", term), model, ["term"], "inner")
+        return weighted.groupBy("bag_no", "copies").agg(sums("log_odds").alias("scores"))
+
+    def improve(model: DataFrame) -> tuple[DataFrame, float]:
+        best = F.array_max("scores")
+        likelihood = best + F.log(F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best)))
+        beliefs = F.transform("scores", lambda score: F.col("copies") * F.exp(score - F.col("likelihood")))
+        with cached(scored(model).withColumn("likelihood", likelihood)) as judged:
+            overall = judged.agg(F.sum(F.col("copies") * F.col("likelihood"))).first()[0]
+            believed = uses.join(judged.select("bag_no", beliefs.alias("beliefs")), "bag_no")
+            return normalised(believed.groupBy("lang", "word").agg(sums("beliefs").alias("counts"))), overall / total
+
+    model = _settled(normalised(_first_guess(_word_counts(texts), topics)), improve)
+    likeliest = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    assigned = pin(bags.join(scored(model), "bag_no").select("_bag", likeliest.alias("topic_no")))
+    return salted_join(texts.withColumn("_bag", bag), assigned, ["_bag"]).select(*texts.columns, "topic_no")
+
+
 def assign_topics(texts: DataFrame, topics: int, model_words: int = MODEL_WORDS) -> DataFrame:
-    """Add ``topic_no``, from 0 to ``topics - 1``, to pinned texts. Equal texts share a topic."""
-    common = _common_words(texts, model_words)
-    if not len(common):
+    """Add ``topic_no``, from 0 to ``topics - 1``, to pinned texts. Equal texts share a topic.
+
+    Every word takes part; ``model_words`` only decides where the model is held.
+    """
+    words = _word_counts(texts).limit(model_words + 1).toArrow()
+    if not len(words):
         return texts.withColumn("topic_no", F.lit(0))
-    vocabulary = pc.binary_join_element_wise(common["lang"], common["word"], " ").combine_chunks()
-    language = common["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    if len(words) > model_words:
+        return _assign_by_joins(texts, topics)
+    words = words.sort_by([("count", "descending"), ("lang", "ascending"), ("word", "ascending")])
+    vocabulary = pc.binary_join_element_wise(words["lang"], words["word"], " ").combine_chunks()
+    language = words["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
 
     def normalised(counts: np.ndarray) -> np.ndarray:
         return np.log([topic / np.bincount(language, topic)[language] for topic in counts + SMOOTHING])
 
-    noise = np.random.default_rng(SEED).lognormal(0, INITIAL_SPREAD, (topics, len(common)))
-    log_odds, earlier = normalised(common["count"].to_numpy() * noise), -np.inf
-    for _ in range(STEP_LIMIT):
+    def improve(log_odds: np.ndarray) -> tuple[np.ndarray, float]:
         counts, likelihood = _expected_counts(texts, vocabulary, log_odds)
-        log_odds, gain, earlier = normalised(counts), likelihood - earlier, likelihood
-        if gain < SETTLED_GAIN:
-            break
-    else:
-        raise NotSettled(f"the topics still improve after {STEP_LIMIT} steps")
-    score = _scorer(vocabulary, log_odds)
+        return normalised(counts), likelihood
+
+    noise = np.random.default_rng(SEED).lognormal(0, INITIAL_SPREAD, (topics, len(words)))
+    score = _scorer(vocabulary, _settled(normalised(words["count"].to_numpy() * noise), improve))
 
     @F.arrow_udf("int")
     def likeliest(lang: pa.Array, words: pa.Array) -> pa.Array:

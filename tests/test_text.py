@@ -137,6 +137,17 @@ def test_topics_are_informative_and_named_by_their_typical_words(spark, request,
         assert bits >= 0.6 or len(posts) < 2000
 
 
+def test_topics_do_not_depend_on_how_many_words_tasks_get(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.operators.topics._DRAWN_WORDS", 7)
+    frequent = [("en", ["sleep", "night"] * 10), ("en", ["run", "gym"] * 10)] * 20
+    rare = [(lang, [f"rare{post}", f"odd{post}"] * 5) for lang in ("en", "ru") for post in range(8)]
+    rows = [(post_id, *post) for post_id, post in enumerate(frequent + rare)]
+    texts = small_frame(spark, rows, "post_id int, lang string, words array<string>")
+    found = sorted(assign_topics(texts, 3, model_words=4).collect())
+    assert found == sorted(assign_topics(texts, 3).collect())
+    assert len({row.topic_no for row in found[len(frequent) :]}) > 1
+
+
 def test_a_small_language_gets_topics_beside_a_large_one(spark):
     large = [("en", [f"word{(post + step) % 20}" for step in range(5)]) for post in range(400)]
     small = [("ru", ["сон", "ночь"] * 10), ("ru", ["бег", "зал"] * 10)] * 2
