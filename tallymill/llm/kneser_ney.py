@@ -41,6 +41,7 @@ from tallymill.sources.scratch import pin
 ORDER = 4
 SYMBOL_BITS = 16
 SPACE = ord(" ")
+LETTER = r"\p{L}"
 
 # Each character takes some fifty bytes while it is scored, so slices are smaller than usual.
 TEXT_SLICE_BYTES = 1 << 20
@@ -66,6 +67,10 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
+def have_letters(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, LETTER).fill_null(False)
+
+
 def ngrams_of(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of each text, as a ragged array. Texts start after spaces."""
     padded = [f"{' ' * (ORDER - 1)}{unicodedata.normalize('NFC', text)} " for text in strings(texts)]
@@ -203,15 +208,22 @@ class LanguageModels(Mapping[str, CharacterModel]):
     def is_sharded(self) -> bool:
         return self.families is not None
 
-    def costs(self, texts: DataFrame) -> DataFrame:
-        """For each row of ``key`` and ``text``: its ``key``, ``length`` in symbols and ``bits`` by language."""
-        schema = texts.select("key").schema.toDDL() + ", length bigint, bits array<double>, missed binary"
-        scored = texts.select("key", "text").mapInArrow(self._score_by_head, schema)
+    def map_costs(self, texts: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+        """What ``finish`` makes of the costs of rows of ``key`` and ``text``, as a frame of ``schema``.
+
+        It gets batches of ``key``, ``has_letter``, ``length`` in symbols and ``bits`` by language.
+        A task never has two Python steps: each would take a worker of its own, and the spare workers
+        would stay in the executor and fill up with the caches of later jobs.
+        """
+        texts = texts.select("key", "text")
         if not self.is_sharded:
-            return scored.drop("missed")
+            return texts.mapInArrow(lambda batches: map(finish, self._score_by_head(batches)), schema)
+        added = "has_letter boolean, length bigint, bits array<double>, missed binary"
+        scored = texts.mapInArrow(self._score_by_head, f"{texts.select('key').schema.toDDL()}, {added}")
         scored = pin(scored.withColumn("row", F.monotonically_increasing_id()))
-        bits = F.coalesce(F.zip_with("bits", "rest", lambda head, rest: head + rest), "bits")
-        return scored.join(self._score_by_shards(scored), "row", "left").select("key", "length", bits.alias("bits"))
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda head, rest: head + rest), "bits").alias("bits")
+        costs = scored.join(self._score_by_shards(scored), "row", "left").select("key", "has_letter", "length", bits)
+        return costs.mapInArrow(lambda batches: map(finish, batches), schema)
 
     def _is_in_head(self, ngrams: np.ndarray) -> np.ndarray:
         """Whether the head has each n-gram's family and all those that it backs off to."""
@@ -229,6 +241,7 @@ class LanguageModels(Mapping[str, CharacterModel]):
             yield pa.record_batch(
                 {
                     "key": batch["key"],
+                    "has_letter": have_letters(batch["text"]),
                     "length": np.diff(offsets),
                     "bits": _as_lists(scorer.total_costs(ngrams, known_offsets)),
                     "missed": pack(missed, offsets - known_offsets),

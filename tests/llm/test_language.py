@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -8,10 +9,10 @@ import pytest
 
 from tallymill.llm import jobs
 from tallymill.llm.kneser_ney import Scorer, train_models
-from tallymill.llm.language import LanguageIdentifier, drop_unidentified
+from tallymill.llm.language import MAX_NGRAMS, LanguageIdentifier, drop_unidentified
 from tallymill.llm.tables import DOCUMENTS
 from tests.llm.support import documents, rows_of, sample_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 # The syllables of four made-up languages.
 SYLLABLES = {
@@ -97,6 +98,28 @@ def test_results_do_not_depend_on_how_many_ngrams_tasks_get(spark, monkeypatch,
     assert rows_of(drop_unidentified(source, sharded)) == rows_of(drop_unidentified(source, identifier))
 
 
+@pytest.mark.parametrize("max_ngrams", [100, MAX_NGRAMS])
+def test_a_task_needs_only_one_python_worker(spark, monkeypatch, max_ngrams):
+    source = documents(spark, labelled(["aa", "bb"], 20))
+    map_in_arrow, workers = type(source).mapInArrow, []
+
+    def python_steps(plan):
+        if "Exchange" in plan.nodeName():
+            return 0
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        return bool(re.search("Arrow|Python", plan.nodeName())) + sum(map(python_steps, children))
+
+    def map_and_count(*args):
+        mapped = map_in_arrow(*args)
+        workers.append(python_steps(mapped._jdf.queryExecution().executedPlan()))
+        return mapped
+
+    monkeypatch.setattr(type(source), "mapInArrow", map_and_count)
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        assert LanguageIdentifier.fit(source, max_ngrams=max_ngrams).identify_rows(source, "doc_id").count() == 40
+    assert set(workers) == {1}
+
+
 def test_new_texts_of_any_length_are_identified(spark, identifier):
     cases = [(lang, words) for lang in ("aa", "bb", "cc") for words in (5, 50, 50)] + [("bb", 300_000)]
     results = identified(spark, identifier, [sentence(lang, 1000, words) for lang, words in cases])
