@@ -11,12 +11,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Lookup, salted_join
+from tallymill.operators.joins import Lookup
 from tallymill.operators.ordering import places, top_k
 from tallymill.operators.training import SEED, NotSettled, cached, summed
+from tallymill.session import cores
 from tallymill.sources.scratch import pin
 
 # A model of up to this many words is sent to every task; a larger one stays in a table and is joined in.
@@ -30,6 +31,8 @@ STEP_LIMIT = 200
 INITIAL_SPREAD = 0.5
 # Tasks draw the weights of this many words at a time.
 _DRAWN_WORDS = 1 << 16
+# A model in a table is joined to blocks of whole texts with about this many words.
+_BLOCK_WORDS = 1 << 21
 
 
 def _word_counts(texts: DataFrame, *by: str) -> DataFrame:
@@ -95,40 +98,100 @@ def _first_guess(words: DataFrame, topics: int) -> DataFrame:
     return blocks.applyInArrow(draw, "lang string, word string, counts array<double>")
 
 
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Add ids of the ``_text`` and its ``_block``, and ``_slots``: its words' places in the block's sorted words."""
+
+    def ranks(values: pa.Array) -> np.ndarray:
+        encoded = values.dictionary_encode(null_encoding="encode")
+        return pc.rank(encoded.dictionary).take(encoded.indices).to_numpy().astype(np.int64) - 1
+
+    def as_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block = pa.concat_batches(batches)
+        words, lengths = ranks(block["words"].flatten()), block["words"].value_lengths().to_numpy()
+        slots = ranks(pa.array(np.repeat(ranks(block["lang"]), lengths) * len(words) + words))
+        slots = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), slots.astype(np.int32))
+        return block.append_column("_block", pa.repeat(block["_text"][0], len(block))).append_column("_slots", slots)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = [], 0
+        for batch in batches:
+            held.append(batch)
+            words += len(batch["words"].flatten())
+            if words >= _BLOCK_WORDS:
+                yield as_block(held)
+                held, words = [], 0
+        if held:
+            yield as_block(held)
+
+    numbered = texts.withColumn("_text", F.monotonically_increasing_id())
+    return pin(numbered.mapInArrow(cut, f"{numbered.schema.toDDL()}, _block bigint, _slots array<int>"))
+
+
+def _block_steps() -> tuple[Callable[[pa.Table, pa.Table], pa.Table], ...]:
+    """For use in tasks, on a block's texts and its words' weights: one step of the fit, and the assignment."""
+
+    def score(texts: pa.Table, weights: pa.Table) -> tuple[np.ndarray, ...]:
+        log_odds = pc.list_flatten(weights.sort_by("slot")["log_odds"]).to_numpy().reshape(len(weights), -1).T
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(texts["_slots"]).to_numpy())
+        slot = pc.list_flatten(texts["_slots"]).to_numpy().astype(np.int64)
+        return np.array([np.bincount(text, topic[slot], len(texts)) for topic in log_odds]), text, slot
+
+    def expect(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        scores, text, slot = score(texts, weights)
+        likelihoods, size = np.logaddexp.reduce(scores, axis=0), len(weights)
+        counts = np.transpose([np.bincount(slot, belief[text], size) for belief in np.exp(scores - likelihoods)])
+        offsets = len(scores) * np.arange(size + 1, dtype=np.int32)
+        counts = pa.ListArray.from_arrays(offsets, counts[weights["slot"].to_numpy()].ravel())
+        # Each word carries an equal part of the block's log likelihood, so one pass gives both.
+        parts = np.full(size, likelihoods.sum() / size)
+        return pa.table({"lang": weights["lang"], "word": weights["word"], "counts": counts, "likelihood": parts})
+
+    def assign(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        return pa.table({"_text": texts["_text"], "topic_no": score(texts, weights)[0].argmax(axis=0).astype(np.int32)})
+
+    return expect, assign
+
+
 def _assign_by_joins(texts: DataFrame, topics: int) -> DataFrame:
-    """The same fit with the model in a table. Texts with the same words are scored once, as one ``bag``."""
-    bag, term = F.struct("lang", F.sort_array("words").alias("words")), F.struct("lang", "word").alias("term")
-    bags = texts.groupBy(bag.alias("_bag")).agg(F.count("*").alias("copies"))
-    bags = pin(bags.withColumn("bag_no", F.monotonically_increasing_id()))
-    uses = bags.select("bag_no", "copies", "_bag.lang", F.explode("_bag.words").alias("word"))
-    total = uses.agg(F.sum("copies")).first()[0]
+    """The same fit with the model in a table, and the texts in blocks that stay where they are.
+
+    A step sends each block the weights of its distinct words and gets their counts back, so what
+    is shuffled does not depend on how often a block uses a word.
+    """
+    blocked, (expect, assign) = _in_blocks(texts), _block_steps()
+    total = texts.agg(F.sum(F.size("words"))).first()[0]
+    tasks, term = max(cores(texts.sparkSession), total // _BLOCK_WORDS), F.struct("lang", "word").alias("term")
+    labelled = blocked.where(F.isnotnull("lang"))
+    uses = labelled.select("_block", "lang", F.inline(F.arrays_zip("words", "_slots")))
+    needs = uses.toDF("block", "lang", "word", "slot").distinct().select("block", term, "slot")
+    needs = needs.repartition(tasks, "term").sortWithinPartitions("term")
+    # Every block orders its words alike, so texts with the same words get the same sums in any block.
+    blocks = labelled.select("_block", "_text", F.sort_array("_slots").alias("_slots"))
+    blocks = blocks.repartition(tasks, "_block").sortWithinPartitions("_block")
 
     def sums(name: str) -> Column:
         return F.array(*[F.sum(F.col(name)[topic]) for topic in range(topics)])
 
-    def normalised(counts: DataFrame) -> DataFrame:
-        smoothed = pin(counts.withColumn("counts", F.transform("counts", lambda count: count + SMOOTHING)))
+    def with_weights(counts: DataFrame) -> PandasCogroupedOps:
+        smoothed = counts.withColumn("counts", F.transform("counts", lambda count: count + SMOOTHING))
         totals = Lookup(smoothed.groupBy("lang").agg(sums("counts").alias("totals")), ["lang"])
         log_odds = F.zip_with("counts", "totals", lambda count, of_all: F.log(count / of_all))
-        return totals.join(smoothed).select(term, log_odds.alias("log_odds"))
-
-    def scored(model: DataFrame) -> DataFrame:
-        weighted = salted_join(uses.select("bag_no", "copies", term), model, ["term"], "inner")
-        return weighted.groupBy("bag_no", "copies").agg(sums("log_odds").alias("scores"))
-
-    def improve(model: DataFrame) -> tuple[DataFrame, float]:
-        best = F.array_max("scores")
-        likelihood = best + F.log(F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best)))
-        beliefs = F.transform("scores", lambda score: F.col("copies") * F.exp(score - F.col("likelihood")))
-        with cached(scored(model).withColumn("likelihood", likelihood)) as judged:
-            overall = judged.agg(F.sum(F.col("copies") * F.col("likelihood"))).first()[0]
-            believed = uses.join(judged.select("bag_no", beliefs.alias("beliefs")), "bag_no")
-            return normalised(believed.groupBy("lang", "word").agg(sums("beliefs").alias("counts"))), overall / total
-
-    model = _settled(normalised(_first_guess(_word_counts(texts), topics)), improve)
-    likeliest = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
-    assigned = pin(bags.join(scored(model), "bag_no").select("_bag", likeliest.alias("topic_no")))
-    return salted_join(texts.withColumn("_bag", bag), assigned, ["_bag"]).select(*texts.columns, "topic_no")
+        weights = needs.join(totals.join(smoothed).select(term, log_odds.alias("log_odds")), "term")
+        return blocks.groupBy("_block").cogroup(weights.select("block", "term.*", "slot", "log_odds").groupBy("block"))
+
+    def improve(counts: DataFrame) -> tuple[DataFrame, float]:
+        schema = "lang string, word string, counts array<double>, likelihood double"
+        expected = with_weights(counts).applyInArrow(expect, schema).groupBy("lang", "word")
+        counts = pin(expected.agg(sums("counts").alias("counts"), F.sum("likelihood").alias("likelihood")))
+        return counts, counts.agg(F.sum("likelihood")).first()[0] / total
+
+    with cached(blocks), cached(needs):
+        # Spark relies on the partitioning of a cache only once it is filled.
+        blocks.count()
+        needs.count()
+        counts = _settled(pin(_first_guess(_word_counts(texts), topics)), improve)
+        assigned = pin(with_weights(counts).applyInArrow(assign, "_text bigint, topic_no int"))
+    return blocked.join(assigned, "_text", "left").select(*texts.columns, "topic_no")
 
 
 def assign_topics(texts: DataFrame, topics: int, model_words: int = MODEL_WORDS) -> DataFrame:

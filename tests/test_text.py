@@ -12,8 +12,9 @@ from tallymill.operators.reshape import small_frame
 from tallymill.operators.topics import assign_topics
 from tallymill.plans import advice
 from tallymill.plans.advice_sql import DOCUMENT_TOP_PHRASES
+from tallymill.sources.scratch import pin
 from tallymill.sources.tables import ADVICE_POSTS, WORD_FORMS
-from tests.support import assert_matches_sql, frame, write_tables
+from tests.support import assert_matches_sql, configured, frame, write_tables
 
 READINGS = {
     "see": ["see", "sees", "saw"],
@@ -148,6 +149,36 @@ def test_topics_do_not_depend_on_how_many_words_tasks_get(spark, monkeypatch):
     assert len({row.topic_no for row in found[len(frequent) :]}) > 1
 
 
+def test_a_joined_topic_model_is_not_shuffled_to_every_use_of_a_word(spark, monkeypatch, no_broadcasts):
+    def shuffled_rows(plan):
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    def measure_and_pin(step):
+        step.collect()
+        assert shuffled_rows(step._jdf.queryExecution().executedPlan()) < posts * length / 20
+        return pin(step)
+
+    posts, length = 100, 500
+    wordings = [[f"w{post % 2}{(post + i * i) % 23}" for i in range(length)] for post in range(posts)]
+    rows = [(post, "en" if post % 3 else "ru", [*words, f"rare{post}"]) for post, words in enumerate(wordings)]
+    texts = pin(small_frame(spark, rows, "post_id int, lang string, words array<string>").repartition(2))
+    monkeypatch.setattr("tallymill.operators.topics.pin", measure_and_pin)
+    monkeypatch.setattr("tallymill.operators.topics._BLOCK_WORDS", 20 * length, raising=False)
+    with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        found = sorted(assign_topics(texts, 2, model_words=4).collect())
+    assert found == sorted(assign_topics(texts, 2).collect())
+    assert {row.topic_no for row in found} == {0, 1}
+
+
+def test_a_joined_topic_model_keeps_repeated_rows_and_those_without_a_language(spark):
+    rows = [("en", ["sleep", "night"]), ("en", ["night", "sleep"]), ("en", [None, "gym"]), (None, ["gym"])] * 2
+    found = assign_topics(small_frame(spark, rows, "lang string, words array<string>"), 2, model_words=1).collect()
+    assert Counter((row.lang, *row.words) for row in found) == Counter((lang, *words) for lang, words in rows)
+    assert all((row.topic_no is None) == (row.lang is None) for row in found)
+    assert len({row.topic_no for row in found if "sleep" in row.words}) == 1
+
+
 def test_a_small_language_gets_topics_beside_a_large_one(spark):
     large = [("en", [f"word{(post + step) % 20}" for step in range(5)]) for post in range(400)]
     small = [("ru", ["сон", "ночь"] * 10), ("ru", ["бег", "зал"] * 10)] * 2
