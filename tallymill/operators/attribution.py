multi_touch_attribution: sort less of the timeline in each task

Symptom: The step that sorts visits and order windows into a timeline held far more per task than any other, so it is the first to spill as data grows.
Evidence: On 0.06 GB it sorted 4,171,866 rows, visits of people who never order included, and whole ranges collided in one task, which read 26 of the stage's 77 MB and held 168 MB.
Fix: Leave visits and order windows that cannot meet off the timeline, and number the rest in many small sections whose count follows the shuffle partitions.
Effect: at 1 GB of input CPU 742 -> 676 s, shuffle 4.54 -> 3.25 GB, spill 0.08 -> 0.00 GB, read 2.78 -> 1.80 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 254 MB; at 6 GB of input CPU 3458 -> 2420 s, shuffle 30.20 -> 20.85 GB, spill 0.49 -> 0.02 GB, read 19.77 -> 12.53 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 831 -> 666 s, shuffle 4.72 -> 3.19 GB, spill 0.07 -> 0.00 GB, read 3.17 -> 1.93 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -1,56 +1,87 @@
 """Sharing an order among the channels of the visits that led to it.
 
 Joining orders to their visits would multiply the rows of a very active account. Instead visits and
-the two ends of each order's look-back window are numbered along one timeline, by user, channel and
+the two ends of each order's look-back window are numbered along a timeline, by user, channel and
 time. An order's touches in a channel are then the stretch of numbers between its two ends.
+
+Sorting the timeline takes the most memory, so it leaves out what no order can reach. It is numbered
+in separate sections; a lane, one user's rows in one channel, lies whole in one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.values import or_unknown, or_zero
 from tallymill.operators.joins import salted_join, union_all
 from tallymill.operators.ordering import running_totals
 from tallymill.operators.reshape import stack
+from tallymill.session import shuffle_width
 from tallymill.sources.scratch import pin
 
 MODELS = ("first", "last", "linear")
 UNATTRIBUTED = "unattributed"
 
+# Sections of the timeline fall into sorting tasks at random; many small ones load those evenly.
+SECTIONS_PER_PARTITION = 16
+
+_LANE = ("user_id", "channel")
+
 # At one instant a window opens before the visits and closes after them, so both its ends count.
 _OPENS, _VISIT, _CLOSES = range(3)
 
 
-def _touches_by_channel(orders: DataFrame, visits: DataFrame, hours: int) -> DataFrame:
-    """For each order and channel with ``touches``, the ``first`` and ``last`` as time and visit id."""
-    lane = ["user_id", "channel"]
-    sessions = pin(
-        visits.where(F.isnotnull("user_id"))
+def _may_overlap(start: str, end: str) -> Column:
+    """Whether a period meets that from ``since`` to ``until``, ends included. A missing time rules nothing out."""
+    return F.coalesce((F.col(start) <= F.col("until")) & (F.col(end) >= F.col("since")), F.lit(True))
+
+
+def _sessions_in_reach(visits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each buyer's distinct visits from the opening of their first window to the close of their last."""
+    reach = windows.groupBy("user_id").agg(F.min("opens_at").alias("since"), F.max("ordered_at").alias("until"))
+    known = visits.where(F.isnotnull("user_id")).select("user_id", "channel", "started_at", "visit_id")
+    return (
+        salted_join(known, reach, ["user_id"], "inner")
+        .where(_may_overlap("started_at", "started_at"))
         .select("user_id", or_unknown("channel").alias("channel"), "started_at", "visit_id")
         .distinct()
-        .toDF(*lane, "at", "id")
+        .toDF(*_LANE, "at", "id")
     )
-    lanes = sessions.select(*lane).distinct()
-    windows = salted_join(orders.select("order_id", "user_id", "ordered_at"), lanes, ["user_id"], "inner")
+
+
+def _timeline(orders: DataFrame, visits: DataFrame, hours: int) -> DataFrame:
+    """The visits in reach of an order, and both ends of each window in the lanes whose visits it overlaps."""
     opens_at = F.col("ordered_at") - F.make_dt_interval(hours=F.lit(hours))
-    ends = {_OPENS: {"at": opens_at, "id": "order_id"}, _CLOSES: {"at": "ordered_at", "id": "order_id"}}
-    timeline = union_all(sessions.withColumn("kind", F.lit(_VISIT)), stack(windows, lane, "kind", ends))
-    timeline = timeline.withColumn("visits", (F.col("kind") == _VISIT).cast("int"))
-    numbered = pin(running_totals(timeline, [*lane, "at", "kind", "id"], ["visits"]))
+    windows = orders.select("order_id", "user_id", opens_at.alias("opens_at"), "ordered_at")
+    sessions = pin(_sessions_in_reach(visits, windows))
+    lanes = sessions.groupBy(*_LANE).agg(F.min("at").alias("since"), F.max("at").alias("until"))
+    in_lanes = salted_join(windows, lanes, ["user_id"], "inner").where(_may_overlap("opens_at", "ordered_at"))
+    ends = {_OPENS: {"at": "opens_at", "id": "order_id"}, _CLOSES: {"at": "ordered_at", "id": "order_id"}}
+    return union_all(sessions.withColumn("kind", F.lit(_VISIT)), stack(in_lanes, _LANE, "kind", ends))
+
+
+def _touches_by_channel(orders: DataFrame, visits: DataFrame, hours: int) -> DataFrame:
+    """For each order and channel with ``touches``, the ``first`` and ``last`` as time and visit id."""
+    sections = SECTIONS_PER_PARTITION * shuffle_width(orders.sparkSession)
+    timeline = _timeline(orders, visits, hours).withColumns(
+        {"section": F.pmod(F.hash(*_LANE), sections), "visits": (F.col("kind") == _VISIT).cast("int")}
+    )
+    numbered = running_totals(timeline, [*_LANE, "at", "kind", "id"], ["visits"], by=["section"])
+    numbered = pin(numbered.select("section", "channel", "at", "id", "visits", "visits_before"))
 
     first, beyond = F.min("visits_before"), F.max("visits_before")
     stretches = touches = pin(
         numbered.where("visits = 0")
-        .groupBy(F.col("id").alias("order_id"), "channel")
+        .groupBy(F.col("id").alias("order_id"), "channel", "section")
         .agg((beyond - first).alias("touches"), first.alias("first_no"), (beyond - 1).alias("last_no"))
         .where("touches > 0")
     )
-    by_number = numbered.where("visits = 1").select("visits_before", F.struct("at", "id"))
+    by_number = numbered.where("visits = 1").select("section", "visits_before", F.struct("at", "id"))
     for end in ("first", "last"):
-        touches = salted_join(touches, by_number.toDF(f"{end}_no", end), [f"{end}_no"], sized_like=stretches)
-    return touches.drop("first_no", "last_no")
+        place = ["section", f"{end}_no"]
+        touches = salted_join(touches, by_number.toDF(*place, end), place, sized_like=stretches)
+    return touches.drop("section", "first_no", "last_no")
 
 
 def order_shares(orders: DataFrame, visits: DataFrame, hours: int) -> DataFrame:
