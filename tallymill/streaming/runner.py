@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import union_all
+from tallymill.session import broadcast_limit
 from tallymill.sources.folders import Folder
 from tallymill.sources.scratch import short_lived_pins
 from tallymill.sources.store import Store, StoredTable
@@ -62,10 +63,16 @@ def follow(store: Store, merge: Merge, stream: DataFrame, name: str, every: str
     writer.trigger(**trigger).start().awaitTermination()
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Those of a batch's pinned ``rows`` whose keys are not among the ``stored`` rows."""
-    # The semi join comes first so that a small batch filters the stored rows without a shuffle.
-    return rows.join(stored.select(*keys).join(rows, keys, "left_semi"), keys, "left_anti")
+def unseen(rows: DataFrame, stored: DataFrame, keys: list[str], size: int | None = None) -> DataFrame:
+    """Those of a batch's pinned ``rows`` whose keys are not among the ``stored`` rows.
+
+    Given its pinned ``size`` in bytes, a batch with too many keys to broadcast is read only once.
+    """
+    known = stored.select(*keys)
+    if size is None or size * len(keys) / len(rows.columns) <= broadcast_limit(rows.sparkSession):
+        # The semi join comes first so that a small batch filters the stored rows without a shuffle.
+        known = known.join(rows, keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
 
 
 def add_to_totals(store: Store, table: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:

@@ -6,13 +6,13 @@ far apart they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.periods import month_of, period_start, seconds_between
 from tallymill.functions.values import or_unknown
 from tallymill.operators.joins import union_all
-from tallymill.operators.reshape import stack
+from tallymill.operators.reshape import small_frame, stack
 from tallymill.session import cores
 from tallymill.sources.files import stream_files
 from tallymill.sources.scratch import pin, pin_and_measure
@@ -22,7 +22,9 @@ from tallymill.streaming.runner import add_to_totals, follow, unseen
 
 DAY_SECONDS = 24 * 3600
 MAX_DELAY_DAYS = 7
-FILE_BYTES = 128 * 2**20
+
+# By default, Spark merges shuffle partitions smaller than this.
+MIN_TASK_BYTES = 2**20
 
 CLEAN_VISITS = StoredTable("visits", VISITS.schema, partition_by="date(started_at)")
 FAULTY_VISITS = StoredTable(
@@ -53,17 +55,28 @@ COHORT_ACTIVITY = StoredTable(
 )
 
 
+def _pin_with_days(visits: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """``pin_and_measure``, with one row for each day of ``started_at`` and ``outcome`` seen while writing."""
+    seen, day = Observation(), F.unix_date(period_start("started_at", "day"))
+    pinned, size = pin_and_measure(visits.observe(seen, F.collect_set(F.struct(day, "outcome")).alias("days")))
+    days = small_frame(visits.sparkSession, seen.get["days"], "day int, outcome string")
+    return pinned, size, days.select(F.date_from_unix_date("day").alias("started_at"), "outcome")
+
+
 def merge_visits(store: Store, delivery: DataFrame) -> None:
     """Store each visit once: in ``CLEAN_VISITS``, or with its fault in ``FAULTY_VISITS``."""
-    ended_at = F.col("ended_at")
+    ended_at, is_clean = F.col("ended_at"), F.isnull("outcome")
     fault = F.when(ended_at.isNull(), "no_end").when(ended_at < F.col("started_at"), "negative_length")
-    visits, size = pin_and_measure(delivery.distinct().withColumn("outcome", fault))
-    clean, faulty = visits.where(F.isnull("outcome")), visits.where(F.isnotnull("outcome"))
-    days, months = CLEAN_VISITS.partitions_of(clean), FAULTY_VISITS.partitions_of(faulty)
+    visits, size, starts = _pin_with_days(delivery.distinct().withColumn("outcome", fault))
+    days = CLEAN_VISITS.partitions_of(starts.where(is_clean))
+    months = FAULTY_VISITS.partitions_of(starts.where(~is_clean))
+    clean = unseen(visits.where(is_clean), store.read(CLEAN_VISITS, days), ["visit_id"], size)
+    faulty = unseen(visits.where(~is_clean), store.read(FAULTY_VISITS, months), ["visit_id"], size)
     # Even a small delivery can span many days, and opening a file for each is slow for one task.
-    writers = max(min(len(days), cores(store.spark)), size // FILE_BYTES)
-    store.append(CLEAN_VISITS, unseen(clean, store.read(CLEAN_VISITS, days), ["visit_id"]), writers)
-    store.append(FAULTY_VISITS, unseen(faulty, store.read(FAULTY_VISITS, months), ["visit_id"]))
+    # Spark spreads a larger one by its bytes, without first computing it to find equal ranges.
+    writers = min(len(days), cores(store.spark))
+    store.append(CLEAN_VISITS, clean, writers if size < writers * MIN_TASK_BYTES else None)
+    store.append(FAULTY_VISITS, faulty)
 
 
 def visit_load_summary(store: Store) -> DataFrame:

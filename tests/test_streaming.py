@@ -1,6 +1,7 @@
 """Streams end where a computation over all rows does, whatever the order, copies and stops."""
 
 import json
+import re
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
@@ -9,6 +10,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.functions.periods import month_of
@@ -20,7 +22,7 @@ from tallymill.sources.tables import AB_EVENTS, ADVICE_POSTS, RECEIPT_LINES, VIS
 from tallymill.streaming import advice, experiments, orders, receipts, visits
 from tallymill.streaming.runner import CheckpointMismatch, apply_once
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, configured, frame, stop_at_commit
+from tests.support import arrow_table, assert_same_rows, configured, frame, plan_of, stop_at_commit
 
 
 @pytest.fixture
@@ -109,6 +111,53 @@ def test_visit_load(replay, sessions):
     assert_same_rows(replay(visits.stream_visit_load, VISITS), expected)
 
 
+def test_a_large_delivery_is_scanned_once_for_each_table(spark, no_broadcasts):
+    def delivery(first):
+        at = F.expr("timestamp_ntz '2024-01-05' + make_dt_interval(int(id % 2))")
+        values = {"visit_id": F.col("id"), "started_at": at, "ended_at": F.when(F.col("id") % 10 > 0, at)}
+        values["landing_url"] = F.sha2(F.hex("id"), 256)
+        fields = frame(spark, VISITS, []).dtypes
+        columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields]
+        return spark.range(first, first + 60_000).select(*columns)
+
+    def recording(owner, action, rows_of):
+        def recorded(self, *arguments):
+            plans.append(plan_of(rows_of(self)))
+            return run(self, *arguments)
+
+        run = getattr(owner, action)
+        return patch.object(owner, action, recorded)
+
+    store, plans, second = Store(spark), [], delivery(50_000)
+    apply_once(store, visits.merge_visits, delivery(0), "first")
+    with recording(DataFrameWriter, "parquet", lambda w: w._df), recording(type(second), "collect", lambda rows: rows):
+        apply_once(store, visits.merge_visits, second, "second")
+    assert len(re.findall("Location: .*/temporary-", "".join(plans))) == 2
+    assert "rangepartitioning" not in "".join(plans)
+    assert (store.read(visits.CLEAN_VISITS).count(), store.read(visits.FAULTY_VISITS).count()) == (99_000, 11_000)
+
+
+@pytest.mark.parametrize("broadcast_limit, task_bytes", [("10m", 2**20), (-1, 0)], ids=["as small", "as large"])
+def test_visits_with_missing_values_and_repeated_ids(spark, broadcast_limit, task_bytes):
+    # Made-up visits. An id counts as seen only in the table that holds it, and a missing id never does.
+    day, next_day, long_ago = "2024-01-31", "2024-02-01", "1969-12-31 23:59:59"
+    rows = [(1, None, day, day), (2, 5, day, None), (3, 5, None, day), (4, 5, None, None)]
+    rows += [(None, 5, day, day), (5, 5, long_ago, day)]
+    same_ids = [(1, 6, day, day), (1, 6, next_day, next_day), (1, 6, day, None), (2, 6, next_day, day)]
+    store, settings = Store(spark), {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(spark, settings), patch.dict(vars(visits), MIN_TASK_BYTES=task_bytes):
+        for number, delivery in enumerate([[], rows + rows, [], rows + same_ids, rows[1:2]]):
+            apply_once(store, visits.merge_visits, frame(spark, VISITS, delivery), "delivery", number)
+    assert_same_rows(
+        store.read(visits.CLEAN_VISITS).select("visit_id", "user_id").collect(),
+        [(1, None), (3, 5), (5, 5), (None, 5), (None, 5)],
+    )
+    assert_same_rows(
+        store.read(visits.FAULTY_VISITS).select("visit_id", "outcome").collect(),
+        [(1, "no_end"), (2, "no_end"), (4, "no_end")],
+    )
+
+
 def test_daily_audience(replay, sessions):
     counted = [v for v in sessions if v.user_id is not None and v.loaded_at - v.started_at <= timedelta(7)]
     expected = users_and_sessions(
