loyalty_programme_analysis: shuffle till lines once, by receipt

Symptom: The job shuffled 64 MB to analyse 10 MB of till lines.
Evidence: Dropping copies shuffled whole lines by every column (39 MB) and scattered each receipt, so summing 242,876 receipts shuffled another 639,464 rows (23 MB).
Fix: Shuffle and sort the lines once by receipt, then drop copies and sum in that order; a count over receipt_id first finds receipts too long for one task, and those keep both shuffles.
Effect: at 1 GB of input CPU 194 -> 249 s, shuffle 0.74 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 551 -> 438 s, shuffle 4.67 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 245 -> 242 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.periods import period_start
-from tallymill.functions.values import sum_money
+from tallymill.functions.values import money, sum_money
+from tallymill.operators.joins import HOT_KEY_ROWS, union_all
 from tallymill.operators.ordering import distribution
 from tallymill.operators.reshape import stack
+from tallymill.session import shuffle_width
 
 RECEIPT = ("receipt_id", "sold_at", "shop", "customer_id", "is_member")
 
+# Counting lines by buckets of receipt ids shows a huge receipt without shuffling a row for every receipt.
+RECEIPT_BUCKETS = 1024
+
 
 def is_sale() -> Column:
     return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
@@ -28,16 +33,45 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def receipts(lines: DataFrame) -> DataFrame:
-    """One row per receipt with its ``amount`` and ``units``; repeated lines count once."""
+def _is_crowded(lines: DataFrame) -> Column:
+    """True for receipt ids with more lines than a shuffle partition's fair share, and the rest of their buckets."""
+    bucket = F.pmod(F.xxhash64("receipt_id"), RECEIPT_BUCKETS)
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = total / RECEIPT_BUCKETS + max(total / shuffle_width(lines.sparkSession), HOT_KEY_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _summed_in_one_sort(sales: DataFrame, amount: Column) -> DataFrame:
+    """Shuffle and sort the lines once, by receipt. Copies tie in that order, so only the first has its own rank."""
+    receipt = Window.partitionBy(*RECEIPT)
+    in_order = receipt.orderBy(*[name for name in sales.columns if name not in RECEIPT])
     return (
-        lines.where(is_sale())
-        .distinct()
-        .groupBy(*RECEIPT)
-        .agg(
-            sum_money(F.col("quantity") * F.col("unit_price")).alias("amount"),
-            F.sum("quantity").alias("units"),
-        )
+        sales.withColumns({"_place": F.row_number().over(in_order), "_rank": F.rank().over(in_order)})
+        .where("_place = _rank")
+        .withColumns({"amount": money(F.sum(amount).over(receipt)), "units": F.sum("quantity").over(receipt)})
+        .where("_place = 1")
+        .select(*RECEIPT, "amount", "units")
+    )
+
+
+def _summed_across_tasks(sales: DataFrame, amount: Column) -> DataFrame:
+    """Shuffle twice, to drop copies and to add up, so that no task gets a whole receipt."""
+    return sales.distinct().groupBy(*RECEIPT).agg(sum_money(amount).alias("amount"), F.sum("quantity").alias("units"))
+
+
+def receipts(lines: DataFrame, one_shuffle: bool = False) -> DataFrame:
+    """One row per receipt with its ``amount`` and ``units``; repeated lines count once.
+
+    ``one_shuffle`` gives the same rows in another order, which can move estimates and fitted clusters.
+    It first takes a pass over ``receipt_id``; a receipt too long for one task is still shuffled twice.
+    """
+    sales, amount = lines.where(is_sale()), F.col("quantity") * F.col("unit_price")
+    if not one_shuffle:
+        return _summed_across_tasks(sales, amount)
+    crowded = _is_crowded(lines)
+    return union_all(
+        _summed_in_one_sort(sales.where(~crowded), amount), _summed_across_tasks(sales.where(crowded), amount)
     )
 
 

@@ -96,7 +96,8 @@ def loyalty_programme_analysis(
     Writes ``unusable_lines``, ``receipts`` and the returned ``comparison``.
     """
     lines, outputs = RECEIPT_LINES.read_checked(spark, data_dir), Outputs(spark, out_dir)
-    stored = outputs.tables(unusable_lines=retail.unusable_lines(lines), receipts=retail.receipts(lines))
+    receipts = retail.receipts(lines, one_shuffle=True)
+    stored = outputs.tables(unusable_lines=retail.unusable_lines(lines), receipts=receipts)
     return outputs.table("comparison", membership.member_tests(stored["receipts"]))
 
 
